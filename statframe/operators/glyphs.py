@@ -152,10 +152,8 @@ def character_census(df: DataFrame, text: str) -> DataFrame:
     """The non-ASCII code points: ``(code_point, glyph, utf8_bytes, n_occurrences, n_rows)``."""
     found = df.select(characters(F.regexp_replace(col(text), r"\p{ASCII}+", "")).alias("all"))
     # Each row's distinct characters follow all its characters, so one pass gives both counts.
-    marks = found.select(
-        F.array_size("all").alias("size"),
-        F.posexplode(F.concat("all", F.array_distinct("all"))).alias("place", "glyph"),
-    )
+    both = F.posexplode(F.concat("all", F.array_distinct("all"))).alias("place", "glyph")
+    marks = found.withColumn("size", F.array_size("all")).select("size", both)
     is_occurrence = F.col("place") < F.col("size")
     counts = marks.groupBy("glyph").agg(
         F.count_if(is_occurrence).alias("n_occurrences"), F.count_if(~is_occurrence).alias("n_rows")
