@@ -1,67 +1,137 @@
-"""The command line: list the jobs, run one, or run a study into a database of your choice."""
+"""Run a ready-made job, or a study, stream or publication with storage of your own choosing."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statframe.operators.profile import contents
 from statframe.plans.car_study import run_car_study
 from statframe.plans.fractions import MAX_D, run_fraction_study
+from statframe.plans.publishing import CurrentCars
 from statframe.plans.registry import jobs
+from statframe.plans.streams import STREAMS
 from statframe.session import build_session
+from statframe.sources import catalog
+from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
+from statframe.sources.tables import SCHEMAS
+from statframe.streaming.landing import Landing
+
+Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
+    args = _parser().parse_args(argv)
+    if args.command is None:
         for name, job in jobs().items():
-            print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:27} {inspect.getdoc(job)}")
         return
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("statframe").setLevel(logging.INFO)
-    result = _run(build_session(arguments.local), arguments)
-    if arguments.output is None:
+    result = args.command(build_session(args.local), args)
+    if args.output is None:
         result.show(truncate=60)
     else:
-        result.write.parquet(arguments.output)
+        result.write.parquet(args.output)
+
+
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one ready-made job."""
+    return jobs()[args.job](spark, args.data_dir)
+
 
+def _car_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run or finish the holdout study of the fuel model."""
+    return run_car_study(spark.read.parquet(args.source), args.database, args.folder)
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "run":
-        return jobs()[arguments.job](spark, arguments.data_dir)
-    source = spark.read.parquet(arguments.source)
-    if arguments.command == "car-study":
-        return run_car_study(source, arguments.database, arguments.folder)
-    labels, _ = run_fraction_study(source, arguments.folder, arguments.max_d)
+
+def _fraction_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Label fractions with each source file's own glyphs."""
+    labels, _ = run_fraction_study(spark.read.parquet(args.source), args.folder, args.max_d)
     return labels
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
-    shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a Parquet table, by default as a managed table, and list its columns."""
+    rows = spark.read.parquet(args.source)
+    if args.jdbc:
+        database = Database.for_session(spark)
+        write_jdbc(rows, database, args.table)
+        return contents(read_jdbc(spark, database, args.table, split_on=args.jdbc))
+    if args.external:
+        catalog.save_external(rows, args.table, args.external)
+        return contents(catalog.scan_table(spark, args.table))
+    return contents(catalog.save_managed(rows, args.table))
+
+
+def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a batch of tests into the current car table."""
+    current = CurrentCars(spark, args.folder)
+    if current.table.revisions.latest() is None:
+        current.publish(spark.read.parquet(args.cars))
+    current.merge(spark.read.parquet(args.batch))
+    return current.table.read()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a streaming job, and process what has landed."""
+    stream = STREAMS[args.job]
+    job = stream.job(spark, args.folder, args.data_dir)
+    rows = Landing(spark, args.landing, SCHEMAS[stream.table]).stream()
+    if args.every:
+        job.start(rows, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(rows)
+    return job.result()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="statframe", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="Say what each ready-made job does.").set_defaults(command=None)
+
+    def add(name: str, command: Command) -> Callable:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        options.add_argument("--output", help="new folder for the result, which is else shown")
+        options.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+        return options.add_argument
+
+    argument = add("run", _run)
+    argument("job", choices=jobs(), metavar="job", help="a name that the list command gives")
+    argument("data_dir", help="folder of the input tables")
+
+    argument = add("car-study", _car_study)
+    argument("source", help="Parquet table of cars")
+    argument("database", help="database for the study's tables")
+    argument("folder", help="folder for the splits and the scoring code")
 
-    parser = argparse.ArgumentParser(prog="statframe", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
+    argument = add("fraction-study", _fraction_study)
+    argument("source", help="Parquet table of source files")
+    argument("folder", help="folder for entries, labels and rejected files")
+    argument("--max-d", type=int, default=MAX_D, help="greatest denominator")
 
-    run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("data_dir", help="folder that holds the input tables")
+    argument = add("publish", _publish)
+    argument("source", help="Parquet table to publish")
+    argument("table", help="name to publish it under")
+    argument("--external", metavar="FOLDER", help="as an external table in this folder")
+    argument("--jdbc", metavar="KEY", help="over JDBC, reading back in ranges of this column")
 
-    cars = commands.add_parser("car-study", parents=[shared], help="run or finish the car study")
-    cars.add_argument("source", help="Parquet table of cars")
-    cars.add_argument("database", help="database for the study's tables")
-    cars.add_argument("folder", help="folder for the splits and the scoring code")
+    argument = add("merge-feed", _merge_feed)
+    argument("cars", help="Parquet table of cars to start from, read on the first run only")
+    argument("batch", help="Parquet table of tests")
+    argument("folder", help="folder of the current table")
 
-    labels = commands.add_parser("fraction-study", parents=[shared], help="label fractions per file")
-    labels.add_argument("source", help="Parquet table of source files")
-    labels.add_argument("folder", help="folder for entries, labels and rejected files")
-    labels.add_argument("--max-d", type=int, default=MAX_D, help="greatest denominator")
+    argument = add("stream", _stream)
+    argument("job", choices=STREAMS)
+    argument("data_dir", help="folder of the input tables, for jobs that fit a model first")
+    argument("landing", help="folder in which Parquet files arrive")
+    argument("folder", help="folder for the job's checkpoint and output")
+    argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"')
     return parser

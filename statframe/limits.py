@@ -24,13 +24,16 @@ class Limit:
 
 
 # Largest measured table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Limit("spark.statframe.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.statframe.broadcastBytes", 64 * 1024 * 1024)
 
 # Most consecutive positions (lines of a document, integers of a range) handled as one piece.
 BLOCK_ROWS = Limit("spark.statframe.blockRows", 8192)
 
-# Most rows of one group that a single task sorts or holds in memory.
+# Most rows with one key that a single task is given.
 GROUP_ROWS = Limit("spark.statframe.groupRows", 100_000)
 
+# Most values near a quantile that a single task puts in order.
+SORTED_VALUES = Limit("spark.statframe.sortedValues", 1_000_000)
+
 # Largest text file that is read in one piece instead of in parallel splits.
 WHOLE_FILE_BYTES = Limit("spark.statframe.wholeFileBytes", 8 * 1024 * 1024)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from statframe.functions.names import col, cols
 from statframe.functions.numeric import finite, total
 from statframe.models.linear import FitError
-from statframe.models.moments import table_moments
+from statframe.models.moments import moments_of
 from statframe.operators.joins import join_lookup
 from statframe.operators.missing import complete_rows
 from statframe.sources.workspace import checkpoint
@@ -89,9 +89,8 @@ def fit_additive(
     target_scale, *others = (_Scale(mean or 0.0, stddev or 1.0) for mean, stddev in found)
     scales = dict(zip(measures, others, strict=True))
 
-    rows = rows.withColumn("_wanted", target_scale.score(response))
-    names = [f"x{place}" for place in range(len(measures) + 1)]
-    moments = table_moments(rows.select(*_features(scales), "_wanted").toDF(*names), names)
+    rows = rows.withColumn("_wanted", target_scale.score(response)).where("_wanted IS NOT NULL")
+    moments = moments_of(rows, [*_features(scales), F.col("_wanted")])
     damped = moments.scatter[:-1, :-1] + prior_rows * np.eye(len(measures))
     slopes = np.linalg.solve(damped, moments.scatter[:-1, -1])
     intercept = float(moments.mean[-1] - moments.mean[:-1] @ slopes)
@@ -104,9 +103,7 @@ def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float)
     if not hierarchy:
         return []
     cells = checkpoint(
-        scored.where(F.col("_wanted").isNotNull())
-        .groupBy(*cols(hierarchy))
-        .agg(
+        scored.groupBy(*cols(hierarchy)).agg(
             F.count("*").alias("_rows"),
             F.avg("_wanted").alias("_wanted"),
             F.avg("_score").alias("_score"),

@@ -12,11 +12,11 @@ frequencies", 2006).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,41 +70,21 @@ def bootstrap_band(
         "_copies",
         (F.col("_chunks") == 1).alias("_whole_group"),
     )
-    draws = _resampled_lines(centred, by, resamples, seed)
-
-    grid = points_on_lines(join_on_keys(lines, draws, by, "left"), points)
-    shift = F.col("x") - mean_of(0)
-    fits = F.sort_array(F.transform("_draws", lambda line: line.centre + line.slope * shift))
-    tail = int(resamples * (1 - level) / 2)
-    return grid.withColumn("_fits", fits).select(
+    drawn = join_on_keys(lines, _resampled_lines(centred, by, resamples, seed), by, "left")
+    grid = points_on_lines(drawn.withColumn("_limits", _limits_along_line(points, level)), points)
+    limits = F.col("_limits")[F.col("point_no")]
+    return grid.select(
         *cols([*by, "point_no", "n"]),
         F.col("x").alias(x),
         "fit",
-        (mean_of(1) + F.try_element_at("_fits", F.lit(max(tail, 1)))).alias("band_low"),
-        (mean_of(1) + F.try_element_at("_fits", F.lit(-max(tail, 1)))).alias("band_high"),
+        (mean_of(1) + limits[0]).alias("band_low"),
+        (mean_of(1) + limits[1]).alias("band_high"),
     )
 
 
 def _resampled_lines(centred: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
-    """Per group, the array ``_draws`` of each resample's slope and value at the group's centre."""
-    keys = cols([*by, "_chunk"])
-    sum_fields = as_struct("resample bigint, " + ", ".join(f"{name} double" for name in _SUMS))
-    schema = StructType([*(centred.schema[name] for name in by), *sum_fields])
-    sums = (
-        centred.repartition(task_count(centred.sparkSession), *keys)
-        .groupBy(*keys)
-        .applyInArrow(_chunk_resampler(list(by), resamples, seed), schema)
-        .groupBy(*cols(by), "resample")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-    )
-    w, wx, wy, wxx, wxy = cols(_SUMS)
-    slope = F.try_divide(w * wxy - wx * wy, w * wxx - wx * wx)
-    line = F.struct(slope.alias("slope"), F.try_divide(wy - slope * wx, w).alias("centre"))
-    defined = sums.where(slope.isNotNull())
-    return defined.groupBy(*cols(by)).agg(F.collect_list(line).alias("_draws"))
-
+    """Per group, the array ``_draws`` of each resample's value at the group's centre and slope."""
 
-def _chunk_resampler(by: list[str], resamples: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     def resample(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([(name, "ascending") for name in ("_x", "_y", "_copies")])
         x, y, copies = (chunk[name].to_numpy() for name in ("_x", "_y", "_copies"))
@@ -113,8 +93,39 @@ def _chunk_resampler(by: list[str], resamples: int, seed: int) -> Callable[[pa.T
             counts = random.multinomial(copies.sum(), copies / copies.sum(), resamples)
         else:
             counts = random.poisson(copies, (resamples, len(copies)))
-        sums = np.einsum("rp,sp->sr", counts, np.stack([np.ones_like(x), x, y, x * x, x * y]))
+        sums = np.stack([np.ones_like(x), x, y, x * x, x * y]) @ counts.T.astype(float)
         keys = {name: pa.repeat(chunk[name][0], resamples) for name in by}
         return pa.table({**keys, "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
 
-    return resample
+    chunks = cols([*by, "_chunk"])
+    sum_fields = as_struct("resample bigint, " + ", ".join(f"{name} double" for name in _SUMS))
+    sums = (
+        centred.repartition(task_count(centred.sparkSession), *chunks)
+        .groupBy(*chunks)
+        .applyInArrow(resample, StructType([*(centred.schema[name] for name in by), *sum_fields]))
+        .groupBy(*cols(by), "resample")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+    w, wx, wy, wxx, wxy = cols(_SUMS)
+    slope = F.try_divide(w * wxy - wx * wy, w * wxx - wx * wx)
+    line = F.when(slope.isNotNull(), F.array((wy - slope * wx) / w, slope))
+    return sums.groupBy(*cols(by)).agg(F.collect_list(line).alias("_draws"))
+
+
+def _limits_along_line(points: int, level: float) -> Column:
+    """For each point of a group's line, the two quantiles of the values of its ``_draws``."""
+    tails = [(1 - level) / 2, (1 + level) / 2]
+
+    def quantiles(draws: pa.ListScalar, start: float, stop: float) -> list | None:
+        if not draws.is_valid or len(draws) == 0:
+            return None
+        centres, slopes = draws.values.flatten().to_numpy().reshape(-1, 2).T
+        fits = centres + np.outer(np.linspace(start, stop, points), slopes)
+        return np.quantile(fits, tails, axis=1).T.tolist()
+
+    @F.arrow_udf("array<array<double>>")
+    def limits(draws: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        found = map(quantiles, draws, starts.to_pylist(), stops.to_pylist())
+        return pa.array(found, pa.list_(pa.list_(pa.float64())))
+
+    return limits("_draws", F.col("low")[0] - mean_of(0), F.col("high")[0] - mean_of(0))

@@ -12,23 +12,23 @@ from statframe.functions.names import col
 from statframe.functions.numeric import double_array, finite
 from statframe.models.linear import LinearModel, predict, residuals
 from statframe.operators.profile import QUARTILES, named_quantiles
-from statframe.operators.ranks import Distribution
+from statframe.operators.ranks import exact_summary
 
-_FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 _FULL_LEVERAGE = 1 - 1e-12
 
 
 def residual_summary(scored: DataFrame, residual: str = "rsd") -> DataFrame:
     """``(n, min_value, p25, median, p75, max_value)``: exact, with interpolated quartiles."""
-    found = Distribution(scored, residual).quantiles(list(_FIVE_NUMBERS.values()), "interpolated")
-    return found.withColumns(named_quantiles("quantiles", _FIVE_NUMBERS)).drop("quantiles")
+    found = exact_summary(scored, residual, [], list(QUARTILES.values()), "interpolated")
+    named = found.withColumns(named_quantiles("quantiles", QUARTILES))
+    return named.select("n", "min_value", *QUARTILES, "max_value")
 
 
 def normal_plot(model: LinearModel, df: DataFrame, points: int = 200) -> DataFrame:
     """``(point_no, p, observed, expected)``: exact residual quantiles against a normal's."""
     probabilities = [(number + 0.5) / points for number in range(points)]
     expected = [NormalDist().inv_cdf(p) * model.solution.sigma for p in probabilities]
-    found = Distribution(residuals(model, df), "rsd").quantiles(probabilities, "interpolated")
+    found = exact_summary(residuals(model, df), "rsd", [], probabilities, "interpolated")
     place = F.col("place")
     return found.select(F.posexplode("quantiles").alias("place", "observed")).select(
         (place + 1).alias("point_no"),

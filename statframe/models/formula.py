@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
 from statframe.operators.factors import indicator, term_name
 
@@ -37,14 +38,18 @@ class Formula:
     coefficients: Mapping[Term, float]
 
     def value_of(self, term: Term) -> Column:
-        """A term's value in a row; null for a missing number or a level that is not listed."""
+        """A term's value in a row, as it stands; null for a level that is not listed."""
         if term.column is None:
             return F.lit(1.0)
         if term.level is None:
-            return finite(term.column)
+            return col(term.column).cast("double")
         levels = [each.level for each in self.coefficients if each.column == term.column]
         return indicator(term.column, term.level, levels)
 
-    def prediction(self) -> Column:
-        """The predicted value, null if any term is."""
+    def weighted_sum(self) -> Column:
+        """The sum of the terms. It is null, NaN or infinite if any of them is."""
         return total([self.value_of(term) * weight for term, weight in self.coefficients.items()])
+
+    def prediction(self) -> Column:
+        """The predicted value, null if any term is missing."""
+        return finite(self.weighted_sum())

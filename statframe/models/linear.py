@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
 from statframe.models.formula import INTERCEPT, Formula, Term
-from statframe.models.moments import Moments, table_moments
+from statframe.models.moments import Moments, moments_of
 from statframe.operators.factors import factor_levels
 from statframe.operators.missing import complete_rows
 
@@ -139,7 +139,7 @@ class LinearModel:
         """The variance of the fitted mean at a row's predictors, over ``sigma^2``."""
         formula, centre = self.formula, self.means[:-1].tolist()
         shifts = [formula.value_of(term) - at for term, at in zip(self.terms, centre, strict=True)]
-        return self.solution.distance(shifts) + 1 / self.solution.n
+        return finite(self.solution.distance(shifts)) + 1 / self.solution.n
 
 
 def fit_ols(df: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel:
@@ -158,9 +158,7 @@ def fit_ols(df: DataFrame, target: str, predictors: Sequence[str]) -> LinearMode
             terms.append(Term(name))
 
     coding = Formula(dict.fromkeys([*baselines, *terms], 0.0))
-    values = [col(term.column) if term.level is None else coding.value_of(term) for term in terms]
-    names = [f"x{place}" for place in range(len(terms) + 1)]
-    moments = table_moments(rows.select(*values, col(target)).toDF(*names), names)
+    moments = moments_of(rows, [*map(coding.value_of, terms), col(target)])
     return LinearModel(target, tuple(terms), moments.mean, solve(moments), tuple(baselines))
 
 

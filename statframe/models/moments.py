@@ -63,16 +63,21 @@ class Moments:
 
 
 def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of the rows complete in ``columns``, normally in one pass.
+    """The moments of the rows complete in ``columns``."""
+    return moments_of(complete_rows(df, columns), cols(columns))
+
+
+def moments_of(df: DataFrame, values: Sequence[Column]) -> Moments:
+    """The moments of expressions that are finite in every row, normally in one pass.
 
     Plain sums of products stay in generated code for many more columns than ``covar_pop`` does.
     They are taken about one of the rows, so that large means do not cancel the digits that count.
     """
-    rows = _numbered_columns(df, columns)
+    rows = df.select(*values).toDF(*(f"_x{place}" for place in range(len(values))))
     first = rows.first()
     if first is None:
-        return Moments.empty(len(columns))
-    origin = np.array(first)
+        return Moments.empty(len(values))
+    origin = np.array(first, dtype=float)
     moments = _moments_about(rows, origin)
     lost = moments.n * (moments.mean - origin) ** 2 > _MOST_CANCELLATION * np.diag(moments.scatter)
     return _moments_about(rows, moments.mean) if lost.any() else moments
@@ -92,7 +97,9 @@ def group_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     def scatter(i: int, j: int) -> str:
         return f"if(_lo{i} < _hi{i} AND _lo{j} < _hi{j}, n * _c{min(i, j)}_{max(i, j)}, 0D)"
 
-    grouped = _numbered_columns(df, columns, by).groupBy(*cols(by)).agg(*map(F.expr, aggregates))
+    numbers = (f"double({quoted(name)}) AS _x{place}" for place, name in enumerate(columns))
+    rows = complete_rows(df, columns).selectExpr(*map(quoted, by), *numbers)
+    grouped = rows.groupBy(*cols(by)).agg(*map(F.expr, aggregates))
     return grouped.selectExpr(
         *map(quoted, by),
         "n",
@@ -163,10 +170,5 @@ def _moments_about(rows: DataFrame, origin: np.ndarray) -> Moments:
     return Moments(n, origin + offset, sums[1:, 1:] - n * np.outer(offset, offset))
 
 
-def _numbered_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    numbers = (f"double({quoted(name)}) AS _x{place}" for place, name in enumerate(columns))
-    return complete_rows(df, columns).selectExpr(*map(quoted, by), *numbers)
-
-
 def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"

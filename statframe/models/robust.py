@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.numeric import finite
+from statframe.functions.names import col
 from statframe.models.formula import INTERCEPT, Formula
-from statframe.models.linear import FitError, LinearModel
+from statframe.models.linear import NEGLIGIBLE_SHARE, FitError, LinearModel
 from statframe.models.moments import product_sums, symmetric
+from statframe.operators.missing import complete_rows
 
 # Keeps 95% of the efficiency of least squares when errors are normal (Huber, 1964).
 HUBER_CONSTANT = 1.345
@@ -20,11 +20,20 @@ HUBER_CONSTANT = 1.345
 
 @dataclass(frozen=True, eq=False)
 class _Loss:
-    """The Huber loss at some coefficients, with its downhill gradient and its curvature."""
+    """The Huber loss at ``position``, with its downhill gradient.
 
+    ``curvature`` is the true one, which only inliers have. Adding ``outlier_curvature`` gives
+    that of reweighted least squares, whose steps are short but never raise the loss.
+    """
+
+    position: np.ndarray
     value: float
     downhill: np.ndarray
     curvature: np.ndarray
+    outlier_curvature: np.ndarray
+
+    def step(self, caution: float) -> np.ndarray:
+        return np.linalg.solve(self.curvature + caution * self.outlier_curvature, self.downhill)
 
 
 def fit_huber(
@@ -33,50 +42,58 @@ def fit_huber(
     """Minimise the Huber loss with a fixed ``cutoff``, starting from the least-squares fit.
 
     The loss is piecewise quadratic, so Newton's method lands on the minimum as soon as the set of
-    outliers stops changing, mostly within five passes. A step that raises the loss is halved.
-    Fitting ends when a step moves the predictions by under ``tolerance`` times the cutoff.
+    outliers stops changing, mostly within five passes. After a step that raises the loss, the
+    next leans towards reweighted least squares. Fitting ends when a step moves the predictions
+    by under ``tolerance`` times the cutoff.
     """
     if start.solution.sse == 0:
         return start.formula
     if cutoff <= 0:
         raise ValueError(f"cutoff must be positive, not {cutoff}")
 
-    width, formula = len(start.terms), start.formula
-    values = [*map(formula.value_of, start.terms), finite(start.target)]
-    centred = [value - mean for value, mean in zip(values, start.means.tolist(), strict=True)]
-    rows = df.select(*centred).toDF(*(f"x{place}" for place in range(width)), "y").dropna()
-
-    gram = np.zeros((width + 1, width + 1))
-    gram[0, 0], gram[1:, 1:] = start.solution.n, np.linalg.inv(start.solution.inverse_scatter)
-    position, step = np.append(0.0, start.solution.slopes), np.zeros(width + 1)
-    lowest = math.inf
+    rows, fit = _centred_rows(df, start), start.solution
+    covariance = np.linalg.inv(fit.inverse_scatter) / fit.n
+    best, caution = _evaluate(rows, np.append(0.0, fit.slopes), cutoff), 1e-2
     for _ in range(max_passes):
-        loss = _evaluate(rows, position + step, cutoff)
-        if loss.value > lowest * (1 + 1e-12):
-            step = step / 2
-            continue
-        position, lowest = position + step, loss.value
-        step = np.linalg.solve(loss.curvature, loss.downhill)
-        if math.sqrt(step @ gram @ step / start.solution.n) <= tolerance * cutoff:
-            offset, *slopes = (position + step).tolist()
-            intercept = float(start.means[-1] + offset - start.means[:-1] @ slopes)
-            robust = dict(zip((INTERCEPT, *start.terms), (intercept, *slopes), strict=True))
-            return Formula({**formula.coefficients, **robust})
+        step = best.step(caution)
+        if step[0] ** 2 + step[1:] @ covariance @ step[1:] <= (tolerance * cutoff) ** 2:
+            return _uncentred(start, best.position + step)
+        trial = _evaluate(rows, best.position + step, cutoff)
+        if trial.value <= best.value * (1 + NEGLIGIBLE_SHARE):
+            best, caution = trial, max(caution / 10, 1e-6)
+        else:
+            caution = min(caution * 10, 1.0)
     raise FitError(f"the robust fit did not converge in {max_passes} passes")
 
 
-def _evaluate(rows: DataFrame, coefficients: np.ndarray, cutoff: float) -> _Loss:
+def _centred_rows(df: DataFrame, model: LinearModel) -> DataFrame:
+    rows = complete_rows(df, [*(term.column for term in model.terms), model.target])
+    values = [*map(model.formula.value_of, model.terms), col(model.target)]
+    centred = [value - mean for value, mean in zip(values, model.means.tolist(), strict=True)]
+    return rows.select(*centred).toDF(*(f"x{place}" for place in range(len(model.terms))), "y")
+
+
+def _uncentred(model: LinearModel, position: np.ndarray) -> Formula:
+    offset, *slopes = position.tolist()
+    intercept = float(model.means[-1] + offset - model.means[:-1] @ slopes)
+    refitted = dict(zip((INTERCEPT, *model.terms), (intercept, *slopes), strict=True))
+    return Formula({**model.formula.coefficients, **refitted})
+
+
+def _evaluate(rows: DataFrame, position: np.ndarray, cutoff: float) -> _Loss:
     factors, bound = ["1D", *rows.columns[:-1]], f"{float(cutoff)!r}D"
-    fitted = " + ".join(f"{b!r}D * {x}" for b, x in zip(coefficients.tolist(), factors))
+    fitted = " + ".join(f"{b!r}D * {x}" for b, x in zip(position.tolist(), factors, strict=True))
     pulls = rows.selectExpr("*", f"y - ({fitted}) AS error").selectExpr(
         "*",
         f"greatest(least(error, {bound}), -{bound}) AS pull",
-        # Outliers add no curvature. A trace of it keeps the step defined if few rows are inliers.
-        f"if(abs(error) <= {bound}, 1D, 1e-4D * {bound} / abs(error)) AS weight",
+        f"double(abs(error) <= {bound}) AS inlier",
+        f"if(abs(error) <= {bound}, 0D, {bound} / abs(error)) AS outlier",
     )
-    value, downhill, curvature = pulls.agg(
+    value, downhill, *curvatures = pulls.agg(
         F.expr("sum(pull * (error - pull / 2))"),
         F.array(*(F.expr(f"sum(pull * {factor})") for factor in factors)),
-        product_sums(factors, "weight"),
+        product_sums(factors, "inlier"),
+        product_sums(factors, "outlier"),
     ).collect()[0]
-    return _Loss(value, np.array(downhill), symmetric(curvature, len(factors)))
+    matrices = (symmetric(each, len(factors)) for each in curvatures)
+    return _Loss(position, value, np.array(downhill), *matrices)

@@ -13,19 +13,18 @@ only its numbers reach the plan.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from statframe.functions.names import col, cols
-from statframe.functions.numeric import finite
 from statframe.models.evaluation import accuracy
 from statframe.models.formula import Formula, Term
 from statframe.operators.lines import number_lines
+from statframe.operators.relational import melt
 from statframe.sources import filesystem
 from statframe.sources.catalog import save_managed
 from statframe.sources.local import from_local
@@ -33,7 +32,8 @@ from statframe.sources.workspace import checkpoint
 
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _TERM = rf'(?s)\A\+ ({_NUMBER})(?: \* (?:\((.+?) = (".*")\)|(.+)))?\z'
-_MODELS_PER_PASS = 64
+# More than this make one generated method too long for the JVM to compile.
+_TERMS_PER_PASS = 150
 
 
 class InvalidCodeError(ValueError):
@@ -140,15 +140,14 @@ class StoredModels:
         Each pass over ``df`` scores a whole page of models.
         """
         models = self._models()
-        valid = models.where("is_valid").toLocalIterator()
         schema = "model_id bigint, n bigint, rmse double, r2 double"
         results = [from_local(df.sparkSession, [], schema)]
-        while page := list(islice(valid, _MODELS_PER_PASS)):
-            ids = [str(model.model_id) for model in page]
-            predictions = [_formula(model).prediction() for model in page]
-            wide = df.select(finite(target), *predictions).toDF("act", *ids)
-            scores = accuracy(wide.unpivot("act", ids, "model", "prd"), "act", "prd", ["model"])
-            results.append(scores.select(F.col("model").cast("long"), "n", "rmse", "r2"))
+        for page in _pages(models.where("is_valid").toLocalIterator()):
+            sums = {str(model.model_id): _formula(model).weighted_sum() for model in page}
+            scores = melt(df.select(col(target), *sums.values()).toDF("act", *sums), sums, ["act"])
+            model_id = F.lit(list(sums))[F.col("variable")].cast("long")
+            errors = accuracy(scores, "act", "value", ["variable"])
+            results.append(errors.select(model_id, "n", "rmse", "r2"))
 
         n = F.when(F.col("is_valid"), F.coalesce("n", F.lit(0))).alias("n")
         compared = models.join(reduce(DataFrame.union, results), "model_id", "left")
@@ -166,5 +165,17 @@ class StoredModels:
         )
 
 
+def _pages(models: Iterable[Row]) -> Iterator[list[Row]]:
+    page, terms = [], 0
+    for model in models:
+        if page and terms + len(model.terms) > _TERMS_PER_PASS:
+            yield page
+            page, terms = [], 0
+        page.append(model)
+        terms += len(model.terms)
+    if page:
+        yield page
+
+
 def _formula(model: Row) -> Formula:
     return Formula({Term(term.column, term.level): term.coefficient for term in model.terms})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statframe.functions.names import col, cols
 from statframe.functions.numeric import finite
 from statframe.operators.missing import complete_rows
+from statframe.operators.relational import melt
 from statframe.sources.local import from_local
 from statframe.sources.workspace import working_copy
 
@@ -59,39 +60,39 @@ def histogram(
 
     All groups share a column's bins, and ``pct`` is relative to the group's values.
     """
-    axes = {axis.column: axis for axis in measure_axes(df, columns, bins)}
+    axes = measure_axes(df, columns, bins) or [Axis(columns[0], 0.0, 0.0, 1)]
     edges = from_local(
         df.sparkSession,
         [
-            (name, bin_no, axis.edge(bin_no), axis.edge(bin_no + 1))
-            for name, axis in axes.items()
+            (place, axis.column, bin_no, axis.edge(bin_no), axis.edge(bin_no + 1))
+            for place, axis in enumerate(axes)
             for bin_no in range(axis.bins)
         ],
-        "variable string, bin_no int, lo double, hi double",
+        "_place int, variable string, bin_no int, lo double, hi double",
     )
-    no_bin = F.lit(None).cast("int")
-    bin_columns = [(axes[name].bin_no() if name in axes else no_bin).alias(name) for name in columns]
     occupied = (
-        df.select(*cols(by), *bin_columns)
-        .unpivot(cols(by), cols(columns), "variable", "bin_no")
-        .groupBy(*cols(by), "variable", "bin_no")
-        .agg(F.count("bin_no").alias("n"))
-        .where(F.col("n") > 0)
+        melt(df, [axis.bin_no() for axis in axes], by)
+        .where(F.col("value").isNotNull())
+        .groupBy(*cols(by), F.col("variable").alias("_place"), "value")
+        .agg(F.count("*").alias("n"))
     )
-    per_group = occupied.groupBy(*cols(by), "variable").agg(
-        F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_counts"),
+    per_group = occupied.groupBy(*cols(by), "_place").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("_counts"),
         F.sum("n").alias("_total"),
     )
     n = F.coalesce(F.col("_counts")[F.col("bin_no")], F.lit(0))
-    return per_group.join(F.broadcast(edges), "variable").select(
-        *cols(by), *edges.columns, n.alias("n"), (100.0 * n / F.col("_total")).alias("pct")
+    # The edges have one row per column and bin, whatever the size of the table.
+    return per_group.join(F.broadcast(edges), "_place").select(
+        *cols(by), *edges.columns[1:], n.alias("n"), (100.0 * n / F.col("_total")).alias("pct")
     )
 
 
-def heatmap(df: DataFrame, x: str, y: str, bins: int | None = None) -> DataFrame:
-    """The occupied cells of a grid over the rows that have both values.
+def heatmap(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), bins: int | None = None
+) -> DataFrame:
+    """The occupied cells of a grid over the rows that have both values. Groups share the grid.
 
-    Returns ``<x>_bin``, ``<y>_bin``, the edges ``<x>_lo`` to ``<y>_hi``, and the count ``n``.
+    Returns ``by``, ``<x>_bin``, ``<y>_bin``, the edges ``<x>_lo`` to ``<y>_hi``, and the count ``n``.
     """
     rows = complete_rows(df, [x, y])
     axes = measure_axes(rows, [x, y], bins) or [Axis(name, 0.0, 0.0, 1) for name in (x, y)]
@@ -101,8 +102,8 @@ def heatmap(df: DataFrame, x: str, y: str, bins: int | None = None) -> DataFrame
         keys[name] = axis.bin_no().alias(name)
         edges[f"{axis.column}_lo"] = axis.edge(col(name))
         edges[f"{axis.column}_hi"] = axis.edge(col(name) + 1)
-    cells = rows.groupBy(*keys.values()).agg(F.count("*").alias("n"))
-    return cells.withColumns(edges).select(*cols([*keys, *edges]), "n")
+    cells = rows.groupBy(*cols(by), *keys.values()).agg(F.count("*").alias("n"))
+    return cells.withColumns(edges).select(*cols([*by, *keys, *edges]), "n")
 
 
 def with_radius(

@@ -6,6 +6,8 @@ constructed from superscript digits, the fraction slash and subscript digits.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from statframe.operators.glyphs import (
 )
 from statframe.operators.joins import lookup_first
 from statframe.operators.relational import expand_range, first_per_key
-from statframe.sources.local import from_local
 
 _FRACTION_KEY = r"\A-?[0-9]+/-?[0-9]+\z"
 
@@ -50,7 +51,7 @@ def reduce_pairs(pairs: DataFrame) -> DataFrame:
 def expand_fractions(df: DataFrame, min_d: Column | str, max_d: Column | str) -> DataFrame:
     """Each row once per reduced fraction ``r = n/d`` below 1 whose ``d`` lies within its bounds."""
     least_d = F.when(col(min_d) < 2, 2).otherwise(col(min_d))
-    denominators = expand_range(df, least_d, max_d, "d")
+    denominators = expand_range(df, least_d, max_d, "d", spread=False)
     pairs = expand_range(denominators, F.lit(1), F.col("d") - 1, "n")
     return pairs.where(gcd("n", "d") == 1).withColumn("r", F.col("n") / F.col("d"))
 
@@ -79,10 +80,8 @@ def reduced_fractions(
     spark: SparkSession, max_d: int = 12, glyphs: DataFrame | None = None
 ) -> DataFrame:
     """``(r, f, n, d)`` for every reduced fraction between 0 and 1 with ``d`` up to ``max_d``."""
-    bounds = from_local(spark, [(2, max_d)], "min_d bigint, max_d bigint")
-    fractions = expand_fractions(bounds, "min_d", "max_d")
-    labelled = fraction_label(fractions, standard_glyphs(spark) if glyphs is None else glyphs)
-    return labelled.select("r", "f", "n", "d")
+    glyphs = standard_glyphs(spark) if glyphs is None else glyphs
+    return fraction_label(_all_fractions(spark, max_d), glyphs).select("r", "f", "n", "d")
 
 
 def missing_digits(labelled: DataFrame, glyphs: DataFrame) -> DataFrame:
@@ -94,23 +93,38 @@ def missing_digits(labelled: DataFrame, glyphs: DataFrame) -> DataFrame:
 
 
 def own_glyphs(docs: DataFrame, entries: DataFrame, doc: str, max_d: int) -> DataFrame:
-    """``(doc, own)``: each document's earliest glyph for every slot, such as ``P7`` or ``1/2``.
+    """``(doc, own, lacking)``: what each document offers for the fractions up to ``max_d``.
 
-    Only slots that a fraction up to ``max_d`` can use are gathered, which bounds the map however
-    long the document is.
+    ``own`` maps slots such as ``P7`` or ``1/2`` to the document's earliest glyph. Only slots that
+    a fraction can use are gathered, which bounds it however long the document is. ``lacking``
+    lists the digit slots that are absent although a fraction without its own glyph needs them.
     """
-    key, glyph_type = F.col("ascii_text"), F.col("glyph_type")
+    key, glyph_type, slot = F.col("ascii_text"), F.col("glyph_type"), F.col("slot")
     n, d = (F.substring_index(key, "/", side).try_cast("long") for side in (1, -1))
-    is_fraction = key.rlike(r"\A[1-9][0-9]*/[1-9][0-9]*\z") & (n < d) & (d <= max_d)
+    is_wanted = (n < d) & (d <= max_d) & (gcd(n, d) == 1)
+    is_fraction = key.contains("/") & key.rlike(r"\A[1-9][0-9]*/[1-9][0-9]*\z") & is_wanted
     is_digit = key.isin(*DIGITS) & glyph_type.isin(SUPERSCRIPT, SUBSCRIPT)
-    slot = F.when(is_digit, F.concat(glyph_type, key)).when(is_fraction, key)
-
-    usable = entries.select(col(doc), slot.alias("slot"), "line_no", "utf8_text")
-    firsts = first_per_key(usable.where(F.col("slot").isNotNull()), [doc, "slot"], ["line_no"])
-    lookups = firsts.groupBy(col(doc)).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "utf8_text"))).alias("own")
+    fills = F.when(is_digit, F.concat(glyph_type, key)).when(is_fraction, key).alias("slot")
+    usable = entries.select(col(doc), fills, "line_no", "utf8_text").where(slot.isNotNull())
+
+    firsts = first_per_key(usable, [doc, "slot"], ["line_no"])
+    terms = {"n": F.substring_index(slot, "/", 1), "d": F.substring_index(slot, "/", -1)}
+    lookups = (
+        firsts.withColumns(terms)
+        .groupBy(col(doc))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(slot, "utf8_text"))).alias("own"),
+            F.flatten(F.collect_list(F.when(slot.contains("/"), _needed_slots()))).alias("spared"),
+        )
     )
-    return docs.select(col(doc)).join(lookups, doc, "left")
+
+    def is_lacking(digit: Column, needed_by: Column) -> Column:
+        spared = F.array_size(F.filter("spared", lambda each: each == digit))
+        return F.col("own")[digit].isNull() & (F.coalesce(spared, F.lit(0)) < needed_by)
+
+    lacking = F.map_keys(F.map_filter(_digit_demand(docs.sparkSession, max_d), is_lacking))
+    every_doc = docs.select(col(doc)).join(lookups, doc, "left")
+    return every_doc.select(col(doc), "own", lacking.alias("lacking"))
 
 
 def label_with_own_glyphs(lookups: DataFrame, max_d: int) -> DataFrame:
@@ -128,19 +142,15 @@ def label_with_own_glyphs(lookups: DataFrame, max_d: int) -> DataFrame:
     return wanted.select(col(lookups.columns[0]), "n", "d", "r", label)
 
 
-def lacking_own_digits(lookups: DataFrame, max_d: int) -> DataFrame:
-    """``(doc, n_lacking, lacking)`` for the rows of :func:`own_glyphs` that leave a label null.
+def _all_fractions(spark: SparkSession, max_d: int) -> DataFrame:
+    return expand_fractions(spark.range(1), F.lit(2), F.lit(max_d)).drop("id")
 
-    ``lacking`` lists the digits, as in ``B7,P2``, that a fraction without its own glyph needs.
-    """
-    own, slot = F.col("own"), F.col("slot")
-    constructed = expand_fractions(lookups, F.lit(2), F.lit(max_d))
-    constructed = constructed.where(own[fraction_key()].isNull())
-    gaps = constructed.withColumn("slot", F.explode(_needed_slots())).where(own[slot].isNull())
-    lacking = F.sort_array(F.collect_set(slot))
-    return gaps.groupBy(col(lookups.columns[0])).agg(
-        F.array_size(lacking).alias("n_lacking"), F.array_join(lacking, ",").alias("lacking")
-    )
+
+def _digit_demand(spark: SparkSession, max_d: int) -> Column:
+    """A literal map from each of the twenty digit slots to the number of fractions that use it."""
+    uses = _all_fractions(spark, max_d).select(F.explode(_needed_slots()).alias("slot"))
+    counts = dict(sorted(uses.groupBy("slot").count().collect()))
+    return F.from_json(F.lit(json.dumps(counts)), "map<string, bigint>")
 
 
 def _digit_maps(glyphs: DataFrame) -> list[dict[str, str]]:
@@ -154,4 +164,4 @@ def _slots(number: str, glyph_type: str) -> Column:
 
 
 def _needed_slots() -> Column:
-    return F.concat(_slots("n", SUPERSCRIPT), _slots("d", SUBSCRIPT))
+    return F.array_union(_slots("n", SUPERSCRIPT), _slots("d", SUBSCRIPT))

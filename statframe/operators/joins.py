@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from statframe import limits
-from statframe.functions.names import col, cols
+from statframe.functions.names import col, cols, quoted
 from statframe.operators.relational import first_per_key, keep
 from statframe.sources.workspace import checkpoint
 
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 48
 _HOT_KEYS = 1000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and say whether every executor may be sent a copy."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = df.agg(F.sum(row_bytes)).collect()[0][0] or 0
+def table_bytes(df: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows of ``df`` take as a hash table."""
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))]
+    for field in df.schema:
+        sizes += _variable_sizes(quoted(field.name), field.dataType)
+    return F.expr(f"coalesce(sum(0L + {' + '.join(sizes)}), 0)")
+
+
+def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether every executor may be sent ``df``. It is measured unless its size is known."""
+    size = df.agg(table_bytes(df)).collect()[0][0] if known_bytes is None else known_bytes
     return size <= limits.BROADCAST_BYTES.of(df.sparkSession)
 
 
@@ -31,14 +40,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """:func:`join_on_keys` for a ``lookup`` with few rows per key and ``rows`` with any number.
 
     A small lookup is broadcast. With a large one, only its entries for the most frequent keys
     are, so the rows with those keys stay where they are and only the even remainder is shuffled.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, lookup_bytes):
         return join_on_keys(rows, F.broadcast(lookup), on, how)
 
     counts = rows.groupBy(*cols(on)).agg(F.count("*").alias("_rows"))
@@ -72,3 +85,13 @@ def lookup_first(
     joined = join_lookup(rows, firsts, on)
     resolved = F.when(F.col("_found"), col(value)).otherwise(default)
     return joined.withColumn(value, resolved).drop("_found")
+
+
+def _variable_sizes(value: str, kind: DataType) -> list[str]:
+    """SQL for the bytes that a value takes beyond its eight in the row."""
+    if isinstance(kind, StructType):
+        inner = (_variable_sizes(f"{value}.{quoted(each.name)}", each.dataType) for each in kind)
+        return [str(8 * len(kind)), *chain.from_iterable(inner)]
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return [f"coalesce(octet_length(string({value})), 0)"]
+    return []

@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from statframe.functions.names import col, cols
-from statframe.functions.numeric import finite
+from statframe.functions.numeric import double_array, finite
 from statframe.functions.text import byte_length
-from statframe.operators.joins import join_lookup, join_on_keys
+from statframe.operators.joins import join_lookup
 from statframe.operators.missing import nan_as_null, numeric_columns
-from statframe.operators.ranks import Distribution
+from statframe.operators.ranks import compare_distributions, exact_summary
+from statframe.operators.relational import melt
 from statframe.sources.local import from_local
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 SUMMARY_COLUMNS = ("n", "n_missing", "mean", "stddev", "min_value", *QUARTILES, "max_value")
 
-# 2^16 registers give a standard error of 0.4%, and exact counts for a few values.
-_SKETCH_BITS = 16
-
-
-def melt(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and numeric column: ``(*by, variable, value)``, null if missing."""
-    numbers = [col(name).cast("double").alias(name) for name in columns]
-    long = df.select(*cols(by), *numbers).unpivot(cols(by), cols(columns), "variable", "value")
-    return long.withColumn("value", finite("value"))
+# 2^14 registers give a standard error of 0.8%, and exact counts for a few values.
+_SKETCH_BITS = 14
+# A KLL sketch of size k misses a rank by over 3n/k in one case of a hundred. This is far safer.
+_KLL_SIZE_TIMES_ERROR = 8
+_KLL_SIZES = range(8, 65536)
 
 
 def named_quantiles(array: Column | str, probabilities: Mapping[str, float]) -> dict[str, Column]:
@@ -48,38 +45,41 @@ def describe(
     a ``rank_error`` they come from a sketch instead, and the table is read only once.
     """
     columns = columns or [name for name in numeric_columns(df) if name not in by]
-    values, keys = melt(df, columns, by), [*by, "variable"]
+    values, keys = melt(df, [finite(name) for name in columns], by), [*by, "variable"]
     if rank_error is None:
-        distribution = Distribution(values, "value", keys)
-        quartiles = distribution.quantiles(list(QUARTILES.values()), "averaged").drop("n")
-        summary = join_on_keys(distribution.summary(), quartiles, keys, "left")
-        summary = summary.withColumns(named_quantiles("quantiles", QUARTILES))
+        summary = exact_summary(values, "value", keys, list(QUARTILES.values()), "averaged")
     else:
-        summary = sketch_summary(values, "value", keys, QUARTILES, rank_error)
-
-    if not by:
-        names = from_local(df.sparkSession, [(name,) for name in columns], "variable string")
-        summary = names.join(summary, "variable", "left").fillna(0, ["n", "n_missing"])
-    return summary.select(*cols(keys), *SUMMARY_COLUMNS)
+        summary = sketch_summary(values, "value", keys, list(QUARTILES.values()), rank_error)
+    summary = summary.withColumns(named_quantiles("quantiles", QUARTILES))
+    named = _name_variables(summary, columns, by).fillna(0, ["n", "n_missing"])
+    return named.select(*cols(keys), *SUMMARY_COLUMNS)
 
 
 def sketch_summary(
     df: DataFrame,
-    value: str,
+    value: Column | str,
     by: Sequence[str],
-    probabilities: Mapping[str, float],
+    probabilities: Sequence[float],
     rank_error: float,
 ) -> DataFrame:
-    """Exact counts, moments and extremes, and named quantiles within ``rank_error * n`` ranks."""
-    accuracy = math.ceil(2 / rank_error)
-    quantiles = F.percentile_approx(finite(value), list(probabilities.values()), accuracy)
-    summary = df.groupBy(*cols(by)).agg(*moment_aggregates(value), quantiles.alias("_quantiles"))
-    return summary.withColumns(named_quantiles("_quantiles", probabilities)).drop("_quantiles")
+    """Like ``exact_summary`` in one pass: each quantile is a value within ``rank_error * n`` ranks."""
+    size = math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error) if rank_error > 0 else 0
+    if size not in _KLL_SIZES:
+        raise ValueError(f"no sketch has a rank error of {rank_error}")
+    values = df.select(*cols(by), finite(value).alias("_value"))
+    sketch = F.kll_sketch_agg_double("_value", size)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, double_array(probabilities))
+    return values.groupBy(*cols(by)).agg(
+        *moment_aggregates("_value"), F.when(F.count("_value") > 0, quantiles).alias("quantiles")
+    )
 
 
 def moment_aggregates(value: Column | str) -> list[Column]:
-    """``n``, ``n_missing``, ``mean``, sample ``stddev``, ``min_value`` and ``max_value``."""
-    number = finite(value)
+    """``n``, ``n_missing``, ``mean``, sample ``stddev``, ``min_value`` and ``max_value``.
+
+    Missing values must be null.
+    """
+    number = col(value)
     return [
         F.count(number).alias("n"),
         F.count_if(number.isNull()).alias("n_missing"),
@@ -114,20 +114,21 @@ def contents(df: DataFrame) -> DataFrame:
 
 def level_counts(df: DataFrame) -> DataFrame:
     """``(column_name, n_values, n_distinct)``, the last an estimate. Missing values are left out."""
-    entries = []
+    hashes, entries = [], []
     for field in df.schema:
         is_float = isinstance(field.dataType, DoubleType | FloatType)
-        value = finite(field.name) + 0.0 if is_float else col(field.name)
+        value, hashed = finite(field.name) + 0.0 if is_float else col(field.name), col(field.name)
         # The sketch takes few types and ignores empty text, so it is given hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        hashes.append(F.when(value.isNotNull(), F.xxhash64(value)).alias(field.name))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
         entries.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.count(value).alias("n_values"),
-                F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("n_distinct"),
+                F.count(hashed).alias("n_values"),
+                F.least(estimate, F.count(hashed)).alias("n_distinct"),
             )
         )
-    return _one_row_each(df, entries)
+    return _one_row_each(df.select(*hashes), entries)
 
 
 def compare_samples(df: DataFrame, columns: Sequence[str], in_first: Column) -> DataFrame:
@@ -136,21 +137,14 @@ def compare_samples(df: DataFrame, columns: Sequence[str], in_first: Column) ->
     Returns ``(variable, n_first, n_second, mean_first, mean_second, max_gap)``, where
     ``max_gap`` is the exact Kolmogorov-Smirnov statistic.
     """
-    values = melt(df.withColumn("_first", in_first), columns, ["_first"])
-    first, second = (F.when(side, F.col("value")) for side in (F.col("_first"), ~F.col("_first")))
-    means = values.groupBy("variable").agg(
-        F.count(first).alias("n_first"),
-        F.count(second).alias("n_second"),
-        F.avg(first).alias("mean_first"),
-        F.avg(second).alias("mean_second"),
-    )
-    gaps = Distribution(values, "value", ["variable"], marked=F.col("_first")).max_gap()
-    names = from_local(df.sparkSession, [(name,) for name in columns], "variable string")
-    compared = names.join(means, "variable", "left").join(gaps, "variable", "left")
-    return compared.fillna(0, ["n_first", "n_second"])
+    values = melt(df.withColumn("_first", in_first), [finite(name) for name in columns], ["_first"])
+    compared = compare_distributions(values, "value", ["variable"], F.col("_first"))
+    return _name_variables(compared, columns).fillna(0, ["n_first", "n_second"])
 
 
-def reconcile(stored: DataFrame, delivered: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def reconcile(
+    stored: DataFrame, delivered: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
     """Compare each delivered row with the one stored row that has its key. NaN counts as null.
 
     Per column: ``n_equal``, ``n_changed``, ``n_filled`` (null only as stored), ``n_emptied``
@@ -177,6 +171,16 @@ def reconcile(stored: DataFrame, delivered: DataFrame, key: str, columns: Sequen
     return _one_row_each(pairs, entries)
 
 
+def _name_variables(summary: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Replace the places that :func:`melt` gave by names. Without groups, list every column."""
+    if not by:
+        places = [(place,) for place in range(len(columns))]
+        listed = from_local(summary.sparkSession, places, "variable int")
+        # Without groups the summary has at most one row per column.
+        summary = listed.join(F.broadcast(summary), "variable", "left")
+    return summary.withColumn("variable", F.lit(list(columns))[F.col("variable")])
+
+
 def _one_row_each(df: DataFrame, entries: Sequence[Column]) -> DataFrame:
     """Compute structs of aggregates in one pass, and return each as a row."""
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -3,12 +3,13 @@
 One pass counts each group's values in narrow ranges, called cells. Running totals of the counts
 say which ranks each cell holds, and so which few cells decide the answer. Only those are split
 further, by another counting pass, until each holds one distinct value. A pass shuffles counts,
-never rows. Two passes are usual, and each further one resolves 4,096 times more rows.
+never rows. Two passes are usual, and each further one copes with 4,096 times more rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Literal
@@ -18,193 +19,221 @@ from pyspark.sql import functions as F
 
 from statframe import limits
 from statframe.functions.names import col, cols
-from statframe.functions.numeric import exact_quotient, finite
-from statframe.operators.joins import join_lookup, join_on_keys
+from statframe.functions.numeric import double_array, finite
+from statframe.operators.joins import join_lookup, table_bytes
 from statframe.sources.workspace import checkpoint
 
 # Definitions 2 and 7 in Hyndman and Fan, "Sample Quantiles in Statistical Packages" (1996).
 QuantileRule = Literal["averaged", "interpolated"]
 
+# Quantile a/b lies ``weight`` of the way from the value of rank ``lower`` to that of ``upper``.
+# Ranks count from 1, and are worked in integers because 0.7 * 90 < 63 in doubles.
+_RANKS = {
+    "averaged": {
+        "lower": "greatest((n_total * a + b - 1) div b, 1)",
+        "upper": "least(n_total * a div b + 1, n_total)",
+        "weight": "0.5D",
+    },
+    "interpolated": {
+        "lower": "(n_total - 1) * a div b + 1",
+        "upper": "((n_total - 1) * a + b - 1) div b + 1",
+        "weight": "(n_total - 1) * a % b / b",
+    },
+}
 _BAND_BITS = 8
 _PIECES = 4096
-_COUNTS = ("n", "marked")
 
 
-@dataclass(frozen=True)
-class _Position:
-    """A quantile lies ``weight`` of the way from the value of rank ``lower`` to that of ``upper``."""
-
-    lower: Column
-    upper: Column
-    weight: Column
+def exact_summary(
+    df: DataFrame,
+    value: Column | str,
+    by: Sequence[str],
+    probabilities: Sequence[float],
+    rule: QuantileRule,
+) -> DataFrame:
+    """``(*by, n, n_missing, mean, stddev, min_value, max_value, quantiles)`` for each group.
 
-    @classmethod
-    def of(cls, probability: Column, rule: QuantileRule) -> _Position:
-        """Ranks count from 1, and are worked in integers, because 0.7 * 90 < 63 in doubles."""
-        total, parts = F.col("n_total"), probability["denominator"]
-        if rule == "averaged":
-            scaled = total * probability["numerator"]
-            lower = F.greatest(exact_quotient(scaled + parts - 1, parts), F.lit(1))
-            return cls(lower, F.least(exact_quotient(scaled, parts) + 1, total), F.lit(0.5))
-        if rule == "interpolated":
-            scaled = (total - 1) * probability["numerator"]
-            upper = exact_quotient(scaled + parts - 1, parts) + 1
-            return cls(exact_quotient(scaled, parts) + 1, upper, scaled % parts / parts)
-        raise ValueError(f"unknown quantile rule {rule!r}")
-
-    def touches_cell(self) -> Column:
-        before = F.col("n_before")
-        return (before < self.upper) & (before + F.col("n") >= self.lower)
-
-
-class Distribution:
-    """The finite values of one column within each group. Building it runs the first pass.
-
-    ``marked`` divides the rows into two samples for :meth:`max_gap`.
+    ``quantiles`` is an array in the order of ``probabilities``, of nulls if there is no value.
     """
-
-    def __init__(
-        self,
-        df: DataFrame,
-        value: Column | str,
-        by: Sequence[str] = (),
-        marked: Column | None = None,
-    ) -> None:
-        self._by = list(by)
-        self._keys = [f"key_{position}" for position in range(len(by) or 1)]
-        keys = cols(by) or [F.lit(0)]
-        is_marked = F.lit(False) if marked is None else marked
-        self._values = df.select(*keys, finite(value), is_marked).toDF(
-            *self._keys, "value", "is_marked"
+    wanted = _exact_fractions(probabilities)
+
+    def mark_near_a_quantile(cells: DataFrame, _: WindowSpec) -> DataFrame:
+        least = F.expr("(n_before - 2) / greatest(n_total, 1)")
+        most = F.expr("(n_before + n + 2) / greatest(n_total, 1)")
+        near = F.exists(double_array(probabilities), lambda p: (p >= least) & (p <= most))
+        return cells.withColumn("relevant", near)
+
+    counter = _CellCounter.over(df, value, by, {"n": F.lit(True)}, mark_near_a_quantile)
+    coarse = counter.first_pass(rows=F.count("*"), mean=F.avg("value"), variance=F.var_pop("value"))
+    mean = F.try_divide(F.sum(F.expr("mean * n")).over(counter.group), F.col("n_total"))
+    coarse = checkpoint(coarse.withColumn("group_mean", mean))
+
+    hits = (
+        counter.narrow(coarse)
+        .select("*", F.posexplode(wanted).alias("place", "wanted"))
+        .select("*", "wanted.*")
+        .withColumns({name: F.expr(rank) for name, rank in _RANKS[rule].items()})
+        .where("n_before < upper AND n_before + n >= lower")
+        .select(*counter.keys, F.struct("place", "low", "weight").alias("hit"))
+    )
+    totals = (
+        coarse.unionByName(hits, allowMissingColumns=True)
+        .groupBy(*counter.keys)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("rows").alias("rows"),
+            F.max("group_mean").alias("mean"),
+            F.sum(F.expr("n * (variance + pow(mean - group_mean, 2))")).alias("scatter"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.collect_list("hit").alias("hits"),
         )
-        self._values = self._values.withColumn("band", _band(F.col("value")))
-
-        moments = [F.avg("value").alias("mean"), F.var_pop("value").alias("variance")]
-        cells = self._values.groupBy(*self._keys, "band").agg(
-            *_cell_aggregates(), *moments, F.count("*").alias("rows")
-        )
-        group = Window.partitionBy(*self._keys)
-        totals = {f"{count}_total": F.sum(count).over(group) for count in _COUNTS}
-        before = {f"{count}_before": _total_below(count, group) for count in _COUNTS}
-        mean = F.try_divide(F.sum(F.col("mean") * F.col("n")).over(group), totals["n_total"])
-        self._cells = checkpoint(cells.withColumns({**totals, **before, "group_mean": mean}))
-
-    def summary(self) -> DataFrame:
-        """``(*by, n, n_missing, mean, stddev, min_value, max_value)``, from the first pass."""
-        spread = F.col("variance") + (F.col("mean") - F.col("group_mean")) ** 2
-        varies = F.min("low") < F.max("high")
-        scatter = F.when(varies, F.sum(spread * F.col("n"))).otherwise(0.0)
-        return self._with_key_names(
-            self._cells.groupBy(*self._keys).agg(
-                F.sum("n").alias("n"),
-                (F.sum("rows") - F.sum("n")).alias("n_missing"),
-                F.when(varies, F.max("group_mean")).otherwise(F.min("low")).alias("mean"),
-                F.when(F.sum("n") > 1, F.sqrt(scatter / (F.sum("n") - 1))).alias("stddev"),
-                F.min("low").alias("min_value"),
-                F.max("high").alias("max_value"),
-            )
+    )
+    return totals.select(
+        *counter.named_keys,
+        "n",
+        F.expr("rows - n AS n_missing"),
+        F.expr("if(min_value < max_value, mean, min_value) AS mean"),
+        F.expr("if(n > 1, sqrt(if(min_value < max_value, scatter, 0) / (n - 1)), NULL) AS stddev"),
+        "min_value",
+        "max_value",
+        F.transform(wanted, lambda _, place: _interpolate(place)).alias("quantiles"),
+    )
+
+
+def compare_distributions(
+    df: DataFrame, value: Column | str, by: Sequence[str], in_first: Column
+) -> DataFrame:
+    """``(*by, n_first, n_second, mean_first, mean_second, max_gap)`` for two samples of a group.
+
+    ``max_gap`` is the Kolmogorov-Smirnov statistic: the greatest difference, over all x, between
+    the samples' shares of values up to x. It is null if either has no value.
+    """
+    samples = {"first": in_first, "second": ~in_first}
+    below = [F.expr(f"try_divide({name}_before, {name}_total)") for name in samples]
+    up_to = [F.expr(f"try_divide({name}_before + {name}, {name}_total)") for name in samples]
+    gap = F.abs(up_to[0] - up_to[1])
+
+    def mark_contenders(cells: DataFrame, siblings: WindowSpec) -> DataFrame:
+        seen = F.max(gap).over(siblings)
+        if "seen" in cells.columns:
+            seen = F.greatest(seen, "seen")
+        possible = F.greatest(up_to[0] - below[1], up_to[1] - below[0])
+        return cells.withColumn("seen", seen).withColumn("relevant", possible >= F.col("seen"))
+
+    counter = _CellCounter.over(df, value, by, samples, mark_contenders)
+    sums = {f"{name}_sum": F.expr(f"sum(value) FILTER (WHERE in_{name})") for name in samples}
+    coarse = checkpoint(counter.first_pass(**sums))
+    gaps = counter.narrow(coarse, carried=["seen"]).select(*counter.keys, gap.alias("gap"))
+    return (
+        coarse.unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*counter.named_keys)
+        .agg(
+            *(F.sum(name).alias(f"n_{name}") for name in samples),
+            *(F.expr(f"try_divide(sum({x}_sum), sum({x})) AS mean_{x}") for x in samples),
+            F.max("gap").alias("max_gap"),
         )
+    )
 
-    def quantiles(self, probabilities: Sequence[float], rule: QuantileRule) -> DataFrame:
-        """``(*by, n, quantiles)`` per group with values, the array ordered as ``probabilities``."""
-        wanted = _probability_array(probabilities)
-        needed = F.exists(wanted, lambda each: _Position.of(each, rule).touches_cell())
-        cells = self._narrow(lambda candidates: candidates.where(needed))
-
-        position = _Position.of(F.col("wanted"), rule)
-        hit = F.struct("wanted.place", "low", position.weight.alias("weight"))
-        hits = cells.withColumn("wanted", F.explode(wanted)).where(position.touches_cell())
-        per_group = hits.groupBy(*self._keys).agg(
-            F.max("n_total").alias("n"), F.collect_list(hit).alias("hits")
-        )
 
-        def interpolate(each: Column) -> Column:
-            neighbours = F.filter("hits", lambda found: found["place"] == each["place"])
-            lower, upper = F.array_min(neighbours), F.array_max(neighbours)
-            return lower["low"] + lower["weight"] * (upper["low"] - lower["low"])
-
-        quantiles = F.transform(wanted, interpolate).alias("quantiles")
-        return self._with_key_names(per_group.select(*self._keys, "n", quantiles))
-
-    def max_gap(self) -> DataFrame:
-        """``(*by, max_gap)``: the two-sample Kolmogorov-Smirnov statistic, where both have values.
-
-        It is the greatest difference between the shares of marked and of unmarked values <= x.
-        """
-        marked_total, marked_before = F.col("marked_total"), F.col("marked_before")
-        other_total = F.col("n_total") - marked_total
-        other_before = F.col("n_before") - marked_before
-        marked_from = F.try_divide(marked_before, marked_total)
-        marked_to = F.try_divide(marked_before + F.col("marked"), marked_total)
-        other_from = F.try_divide(other_before, other_total)
-        other_to = F.try_divide(other_before + F.col("n") - F.col("marked"), other_total)
-        greatest_gap = F.max(F.abs(marked_to - other_to)).alias("max_gap")
-
-        def could_hold_the_greatest(cells: DataFrame) -> DataFrame:
-            best = cells.groupBy(*self._keys).agg(greatest_gap)
-            possible = F.greatest(marked_to - other_from, other_to - marked_from)
-            contenders = join_on_keys(cells, best, self._keys, "inner")
-            return contenders.where(possible >= F.col("max_gap")).drop("max_gap")
-
-        cells = self._narrow(could_hold_the_greatest)
-        return self._with_key_names(cells.groupBy(*self._keys).agg(greatest_gap))
-
-    def _narrow(self, relevant: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Split the cells that ``relevant`` keeps, until each holds one distinct value."""
-        sortable = limits.GROUP_ROWS.of(self._values.sparkSession)
-        is_wide = F.col("low") < F.col("high")
-        cells = self._cells.where(F.col("n") > 0).drop("rows", "mean", "variance", "group_mean")
+@dataclass(frozen=True)
+class _CellCounter:
+    """Counts the values of disjoint ``samples`` in cells.
+
+    A cell has its group's ``keys``, a ``band``, its least and greatest value ``low`` and ``high``,
+    and per sample the number of values in it, ``_before`` it, and in ``_total``. ``mark`` is given
+    new cells and a window over those that were one before, and adds the flag ``relevant``.
+    """
+
+    values: DataFrame
+    by: Sequence[str]
+    keys: Sequence[str]
+    samples: Sequence[str]
+    mark: Callable[[DataFrame, WindowSpec], DataFrame]
+
+    @classmethod
+    def over(
+        cls,
+        df: DataFrame,
+        value: Column | str,
+        by: Sequence[str],
+        samples: Mapping[str, Column],
+        mark: Callable[[DataFrame, WindowSpec], DataFrame],
+    ) -> _CellCounter:
+        keys = [f"key_{place}" for place in range(len(by) or 1)]
+        values = df.select(*(cols(by) or [F.lit(0)]), finite(value), *samples.values())
+        values = values.toDF(*keys, "value", *(f"in_{name}" for name in samples))
+        return cls(values.withColumn("band", _band()), by, keys, list(samples), mark)
+
+    @property
+    def group(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
+    @property
+    def named_keys(self) -> list[Column]:
+        return [col(key).alias(name) for key, name in zip(self.keys, self.by, strict=False)]
+
+    def first_pass(self, **aggregates: Column) -> DataFrame:
+        """One cell per group and band, and one for the group's missing values."""
+        further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        cells = self.values.groupBy(*self.keys, "band").agg(*self._counts(), *further)
+        totals = {f"{name}_total": F.sum(name).over(self.group) for name in self.samples}
+        before = {f"{name}_before": _total_below(name, self.group) for name in self.samples}
+        return self.mark(cells.withColumns(totals | before), self.group)
+
+    def narrow(self, cells: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Split the relevant cells until each holds one distinct value."""
+        sortable = limits.SORTED_VALUES.of(cells.sparkSession)
+        counts = [f"{name}{part}" for name in self.samples for part in ("", "_before", "_total")]
+        columns = [*self.keys, "band", "low", "high", *counts, *carried]
         while True:
-            cells = relevant(cells)
-            largest = cells.where(is_wide).agg(F.max("n")).collect()[0][0]
+            cells = cells.where("relevant").select(*columns)
+            settled = cells.where("low = high")
+            wide = cells.where("low < high").withColumn("size", F.expr(" + ".join(self.samples)))
+            largest, size_in_bytes = wide.agg(F.max("size"), table_bytes(wide)).collect()[0]
             if largest is None:
-                return cells
-            cells = cells.where(~is_wide).unionByName(self._split(cells.where(is_wide), sortable))
+                return settled
+
+            pieces, parent = self._split(wide, sortable, size_in_bytes)
             if largest <= sortable:
-                return cells
-            cells = checkpoint(cells)
+                return settled.unionByName(pieces.select(*columns))
+            marked = self.mark(pieces, parent).select(*columns, "relevant")
+            cells = checkpoint(settled.withColumn("relevant", F.lit(True)).unionByName(marked))
 
-    def _split(self, cells: DataFrame, sortable: int) -> DataFrame:
+    def _split(
+        self, cells: DataFrame, sortable: int, size_in_bytes: int
+    ) -> tuple[DataFrame, WindowSpec]:
         """Count again inside ``cells``: by value in small ones, by equal steps in large ones."""
-        on = [*self._keys, "band"]
-        inherited = [f"{count}_{part}" for count in _COUNTS for part in ("total", "before")]
-        parents = cells.withColumnsRenamed({"low": "start", "high": "end", "n": "size"})
-        value, start, end = F.col("value"), F.col("start"), F.col("end")
-
-        step = F.floor((value - start) / (end - start) * _PIECES).cast("double")
-        piece = F.when(F.col("size") <= sortable, value).otherwise(step).alias("piece")
-        inside = join_lookup(self._values, parents, on, "inner").where(value.between(start, end))
-        pieces = inside.groupBy(*on, "start", *inherited, piece).agg(*_cell_aggregates())
-
-        parent = Window.partitionBy(*self._keys, "start")
+        on = [*self.keys, "band"]
+        parents = cells.drop(*self.samples).withColumnsRenamed({"low": "start", "high": "stop"})
+        inside = join_lookup(self.values, parents, on, "inner", lookup_bytes=size_in_bytes)
+        step = f"floor((value - start) / (stop - start) * {_PIECES})"
+        pieces = (
+            inside.where("value >= start AND value <= stop")
+            .groupBy(*parents.columns, F.expr(f"if(size <= {sortable}, value, {step}) AS piece"))
+            .agg(*self._counts())
+        )
+        parent = Window.partitionBy(*self.keys, "start")
         before = {
-            f"{count}_before": F.col(f"{count}_before") + _total_below(count, parent)
-            for count in _COUNTS
+            f"{name}_before": F.col(f"{name}_before") + _total_below(name, parent)
+            for name in self.samples
         }
-        return pieces.withColumns(before).drop("start", "piece")
+        return pieces.withColumns(before), parent
 
-    def _with_key_names(self, result: DataFrame) -> DataFrame:
-        keys = [col(key).alias(name) for key, name in zip(self._keys, self._by, strict=False)]
-        return result.select(*keys, *result.columns[len(self._keys) :])
+    def _counts(self) -> list[Column]:
+        counts = [f"count(value) FILTER (WHERE in_{name}) AS {name}" for name in self.samples]
+        return [F.expr(each) for each in ("min(value) AS low", "max(value) AS high", *counts)]
 
 
-def _band(value: Column) -> Column:
-    """The value cut to a few significant bits (Veltkamp's splitting), which keeps its order.
+def _band() -> Column:
+    """An id for the value cut to a few significant bits, by Veltkamp's splitting.
 
-    Bands suit values of any magnitude without a look at the data, and their number is bounded.
+    Such bands suit values of any magnitude without a look at the data, and their number is
+    bounded. The hash is one-to-one on 64 bits, and spreads bands evenly over a hash table.
     """
-    capped = F.when(F.abs(value) > 1e290, F.signum(value) * 1e290).otherwise(value)
-    scaled = capped * (2.0 ** (53 - _BAND_BITS) + 1)
-    return scaled - (scaled - capped)
-
-
-def _cell_aggregates() -> list[Column]:
-    return [
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.count("value").alias("n"),
-        F.count(F.when(F.col("is_marked"), F.col("value"))).alias("marked"),
-    ]
+    capped = "if(abs(value) > 1e290D, signum(value) * 1e290D, value)"
+    scaled = f"{capped} * {2.0 ** (53 - _BAND_BITS) + 1}D"
+    return F.expr(f"xxhash64({scaled} - ({scaled} - {capped}))")
 
 
 def _total_below(count: str, siblings: WindowSpec) -> Column:
@@ -212,13 +241,15 @@ def _total_below(count: str, siblings: WindowSpec) -> Column:
     return F.sum(count).over(up_to_here) - F.col(count)
 
 
-def _probability_array(probabilities: Sequence[float]) -> Column:
+def _exact_fractions(probabilities: Sequence[float]) -> Column:
     if not probabilities or not all(0 <= each <= 1 for each in probabilities):
         raise ValueError(f"expected probabilities between 0 and 1, not {probabilities}")
     exact = [Fraction(each).limit_denominator(10**6) for each in probabilities]
-    entries = [
-        f"named_struct('place', {place}, 'numerator', {each.numerator}L, "
-        f"'denominator', {each.denominator}L)"
-        for place, each in enumerate(exact)
-    ]
-    return F.expr(f"array({', '.join(entries)})")
+    listed = json.dumps([{"a": each.numerator, "b": each.denominator} for each in exact])
+    return F.from_json(F.lit(listed), "array<struct<a: bigint, b: bigint>>")
+
+
+def _interpolate(place: Column) -> Column:
+    neighbours = F.filter("hits", lambda hit: hit["place"] == place)
+    lower, upper = F.array_min(neighbours), F.array_max(neighbours)
+    return lower["low"] + lower["weight"] * (upper["low"] - lower["low"])

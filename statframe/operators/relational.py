@@ -34,6 +34,15 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"))
 
 
+def melt(df: DataFrame, values: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, variable, value)``: each row once per expression, whose place is ``variable``.
+
+    Aggregating by an integer place is a good deal cheaper than by the names ``unpivot`` gives.
+    """
+    long = F.posexplode(F.array(*cols(values))).alias("variable", "value")
+    return df.select(*cols(by), long)
+
+
 def first_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:
@@ -84,10 +93,12 @@ def complement(df: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataFrame
     return df.join(keep(taken, *key).distinct(), list(key), "anti").select(*cols(df.columns))
 
 
-def expand_range(df: DataFrame, first: Column | str, last: Column | str, name: str) -> DataFrame:
+def expand_range(
+    df: DataFrame, first: Column | str, last: Column | str, name: str, spread: bool = True
+) -> DataFrame:
     """One row per input row and integer from ``first`` to ``last``, both included.
 
-    A null bound or ``first > last`` gives no rows. Ranges are cut into blocks, which are spread
+    A null bound or ``first > last`` gives no rows. Ranges are cut into blocks, which are ``spread``
     over the cluster before they are expanded, so one huge range is shared by many tasks.
     """
     spark = df.sparkSession
@@ -100,5 +111,7 @@ def expand_range(df: DataFrame, first: Column | str, last: Column | str, name: s
         return pieces.withColumn("_last", F.least(end, F.try_add(start, F.lit(step - 1))))
 
     blocks = cut(cut(ranges.where(start <= end), block * block), block)
-    hashable = [column for column, kind in blocks.dtypes if "map<" not in kind]
-    return cut(blocks.repartition(task_count(spark), *cols(hashable)), 1).drop("_last")
+    if spread:
+        hashable = [column for column, kind in blocks.dtypes if "map<" not in kind]
+        blocks = blocks.repartition(task_count(spark), *cols(hashable))
+    return cut(blocks, 1).drop("_last")

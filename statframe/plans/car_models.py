@@ -16,7 +16,7 @@ from statframe.models.linear import fit_ols, predict, residuals
 from statframe.models.robust import HUBER_CONSTANT, fit_huber
 from statframe.models.selection import forward_selection, variance_inflation
 from statframe.operators.missing import complete_rows
-from statframe.operators.profile import sketch_summary
+from statframe.operators.profile import named_quantiles, sketch_summary
 from statframe.operators.relational import top_per_key
 from statframe.plans.fuel_model import (
     CANDIDATES,
@@ -61,8 +61,9 @@ def car_residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the fuel model's residuals within each make, to within 0.5% of the rank."""
     wanted = {"p05": 0.05, "median": 0.5, "p95": 0.95}
-    summary = sketch_summary(_fitted_cars(spark, data_dir), "rsd", ["make"], wanted, 0.005)
-    return summary.select("make", "n", *wanted)
+    cars = _fitted_cars(spark, data_dir)
+    summary = sketch_summary(cars, "rsd", ["make"], list(wanted.values()), rank_error=0.005)
+    return summary.withColumns(named_quantiles("quantiles", wanted)).select("make", "n", *wanted)
 
 
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def run_fraction_study(
     with Revisions(spark, folder).writing() as path:
         entries = store_glyph_entries(files, f"{path}/entries")
         with cached(fractions.own_glyphs(files, entries, "file_id", max_d)) as lookups:
-            rejected = stored_at(fractions.lacking_own_digits(lookups, max_d), f"{path}/rejected")
-            usable = lookups.join(rejected, "file_id", "anti")
+            rejected = stored_at(_rejected_files(lookups), f"{path}/rejected")
+            usable = lookups.where(F.array_size("lacking") == 0)
             labels = stored_at(fractions.label_with_own_glyphs(usable, max_d), f"{path}/fractions")
     log.info("The files rejected for missing digits are listed in %s/rejected", path)
     return labels.select("*", *label_measures("f")), rejected
@@ -52,8 +52,7 @@ def glyph_map_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source files that cannot label every fraction up to twelfths, and the digits lacking."""
     files = load_table(spark, data_dir, "script_files").where(F.col("body").isNotNull())
     entries = entries_in_texts(files, "file_id", "body")
-    lookups = fractions.own_glyphs(files, entries, "file_id", MAX_D)
-    return fractions.lacking_own_digits(lookups, MAX_D)
+    return _rejected_files(fractions.own_glyphs(files, entries, "file_id", MAX_D))
 
 
 def fraction_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +114,9 @@ def pair_bubble_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fractions.fraction_label(bubbles, load_table(spark, data_dir, "glyphs")).select(
         n, d, (n / d).alias("r"), "f", F.col("size").alias("n_pairs"), "radius"
     )
+
+
+def _rejected_files(lookups: DataFrame) -> DataFrame:
+    n_lacking = F.array_size("lacking")
+    lacking = F.array_join("lacking", ",").alias("lacking")
+    return lookups.where(n_lacking > 0).select("file_id", n_lacking.alias("n_lacking"), lacking)

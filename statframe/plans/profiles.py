@@ -51,6 +51,11 @@ def height_histogram_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(load_table(spark, data_dir, "pupils"), ["height"], by=["sex"]).drop("variable")
 
 
+def pupil_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point cloud behind the trend chart: each sex's pupils on one grid of height by weight."""
+    return heatmap(load_table(spark, data_dir, "pupils"), "height", "weight", by=["sex"])
+
+
 def car_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-width histogram of every car measure."""
     return histogram(load_table(spark, data_dir, "cars"), CAR_MEASURES)

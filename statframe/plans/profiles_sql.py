@@ -49,6 +49,19 @@ def _histogram(table: str, columns: Sequence[str], keys: str = "") -> str:
             FROM ({_binned(_long(table, columns, keys))}) GROUP BY ALL))"""
 
 
+def _grid(table: str, x: str, y: str, key: str | None = None) -> str:
+    carried, group = (f"{key},", f"a.{key},") if key else ("", "")
+    return f"""
+    WITH usable AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM {table}
+        WHERE isfinite({x}) AND isfinite({y})),
+    binned AS ({_binned(_long("usable", [x, y], f"{carried} row_no,"))})
+    SELECT {group} a.bin_no AS {x}_bin, b.bin_no AS {y}_bin, a.lo AS {x}_lo, a.hi AS {x}_hi,
+        b.lo AS {y}_lo, b.hi AS {y}_hi, count(*) AS n
+    FROM binned a JOIN binned b USING (row_no)
+    WHERE a.variable = '{x}' AND b.variable = '{y}' GROUP BY ALL"""
+
+
 def _columns_of(table: str) -> list[list[str]]:
     return [column.split() for column in SCHEMAS[table].split(", ")]
 
@@ -75,13 +88,10 @@ HEIGHT_HISTOGRAM_BY_SEX = f"""
 
 CAR_HISTOGRAMS = _histogram("cars", CAR_MEASURES)
 
+PUPIL_SCATTER_GRID = _grid("pupils", "height", "weight", "sex")
+
 CAR_SNAPSHOT_HEATMAP = f"""
-    WITH usable AS (SELECT * FROM cars WHERE isfinite(mpg) AND isfinite(cyl)),
-    binned AS ({_binned(_long("usable", ["mpg", "cyl"], "car_id,"))})
-    SELECT x.bin_no AS mpg_bin, y.bin_no AS cyl_bin, x.lo AS mpg_lo, x.hi AS mpg_hi,
-        y.lo AS cyl_lo, y.hi AS cyl_hi, count(*) AS n, (SELECT count(*) FROM cars) AS snapshot_rows
-    FROM binned x JOIN binned y USING (car_id)
-    WHERE x.variable = 'mpg' AND y.variable = 'cyl' GROUP BY 1, 2, 3, 4, 5, 6"""
+    SELECT *, (SELECT count(*) FROM cars) AS snapshot_rows FROM ({_grid("cars", "mpg", "cyl")})"""
 
 CAR_CORRELATION_MATRIX = f"""
     WITH complete AS (

@@ -28,11 +28,16 @@ def pupil_weight_study(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Namespace.scratch(spark, "weight_study").table("pupils")
     pupils = save_managed(load_table(spark, data_dir, "pupils"), table)
     model = _fit_weight_model(pupils)
-    report("Fit statistics", fit_stats(spark, model.solution))
-    report("Residuals", residual_summary(model.residuals(pupils)))
+    report("Fit statistics and residuals", _summarise(model, pupils))
     return model.coef_table()
 
 
+def pupil_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight model's goodness of fit, F test and five-number summary of residuals."""
+    pupils = load_table(spark, data_dir, "pupils")
+    return _summarise(_fit_weight_model(pupils), pupils)
+
+
 def pupil_weight_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every pupil's weight, the unweighed included. A sex never fitted predicts null."""
     model = _fit_weight_model(load_table(spark, data_dir, "pupils"))
@@ -71,9 +76,8 @@ def school_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         if height.min() < height.max():
             shift = height - height.mean()
             expected = weight.mean() + shift * (shift @ (weight - weight.mean())) / (shift @ shift)
-        return school[["pupil_id", "school_id"]].assign(
-            group_size=len(school), expected_weight=expected
-        )
+        ids = {name: school[name].to_numpy() for name in ("pupil_id", "school_id")}
+        return pd.DataFrame({**ids, "group_size": len(school), "expected_weight": expected})
 
     def in_spark(pupils: DataFrame) -> DataFrame:
         lines = fit_by_group(pupils, "height", "weight", ["school_id"])
@@ -88,3 +92,13 @@ def school_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_weight_model(pupils: DataFrame) -> FactorModel:
     return fit_factor_model(pupils, "weight", ["height"], "sex")
+
+
+def _summarise(model: FactorModel, pupils: DataFrame) -> DataFrame:
+    spread = residual_summary(model.residuals(pupils)).drop("n")
+    spread = spread.toDF(*(f"residual_{name.removesuffix('_value')}" for name in spread.columns))
+    fit, residuals = (
+        part.unpivot([], part.columns, "statistic", "stat_value")
+        for part in (fit_stats(pupils.sparkSession, model.solution), spread)
+    )
+    return fit.unionByName(residuals)

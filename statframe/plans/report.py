@@ -11,4 +11,5 @@ log = logging.getLogger("statframe.report")
 
 def report(title: str, summary: DataFrame) -> None:
     """Log a summary whose size does not depend on the number of input rows."""
-    log.info("%s\n%s", title, summary.toPandas().to_string(index=False))
+    table = summary.toPandas().to_string(index=False, float_format="{:.8g}".format)
+    log.info("%s\n%s", title, table)

@@ -33,11 +33,6 @@ def score_code_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.select("model_id", "n_lines", F.col("body").alias("listing"))
 
 
-def stored_model_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why stored formulas are invalid: their offending lines, or their lack of any term."""
-    return _stored_models(spark, data_dir).problems()
-
-
 def stored_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every stored formula, and compare the valid ones' accuracy on all cars."""
     models, folder = _stored_models(spark, data_dir), new_folder(spark, "model_problems")

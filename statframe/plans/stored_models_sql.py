@@ -36,11 +36,6 @@ SCORE_CODE_LISTING = """
         ORDER BY line_no) AS listing
     FROM score_code GROUP BY model_id"""
 
-STORED_MODEL_PROBLEMS = f"""
-    WITH {_MODELS}
-    SELECT model_id, line_no, code, 'bad_line' AS problem FROM parsed WHERE is_offending
-    UNION ALL SELECT model_id, NULL, NULL, 'no_terms' FROM models WHERE NOT has_term"""
-
 STORED_MODEL_COMPARISON = f"""
     WITH {_MODELS},
     scores AS (SELECT * FROM ({_scores("list(model_id)")}) WHERE mpg - p_mpg IS NOT NULL)

@@ -1,71 +1,121 @@
-"""The streaming jobs, run over stored tables.
+"""The streaming jobs for the car feed, the uploads and the script lines.
 
-A table is landed in several deliveries. The job stops after each one and resumes from its
-checkpoint for the next, as it would under a scheduler.
+``STREAMS`` sets each up for a live landing folder. The functions of ``(spark, data_dir)`` run them
+over a stored table instead, which is landed in several deliveries. A job stops after each one and
+resumes from its checkpoint for the next, as it would under a scheduler.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from statframe.models.score_code import export_score
+from statframe.models.score_code import export_score, load_score
 from statframe.operators.glyphs import ENTRY_COLUMNS, SECTION_MARKERS
 from statframe.plans.fuel_model import CODE_TITLE, PREDICTION, PREDICTORS, TARGET, fit_fuel_model
 from statframe.plans.uploads import PUPIL_UPLOADS
-from statframe.sources.tables import load_table
+from statframe.sources import filesystem
+from statframe.sources.local import as_struct
+from statframe.sources.tables import SCHEMAS, load_table
 from statframe.sources.workspace import new_folder
 from statframe.streaming.feeds import DailyError, FeedProfile, FeedScoring, ModelRefit
+from statframe.streaming.job import StreamJob
 from statframe.streaming.landing import backfill, slices_by_hash, slices_by_time
 from statframe.streaming.lines import PairExtraction, UploadIngest
 
 DELIVERIES = 3
 
 
+class Stream(NamedTuple):
+    """The table whose rows arrive, and a function of ``(spark, folder, data_dir)`` for the job."""
+
+    table: str
+    job: Callable[[SparkSession, str, str], StreamJob]
+
+
+def _saved_fuel_model(spark: SparkSession, folder: str, data_dir: str) -> str:
+    """Fit and export before the first start only, so that a restart keeps the same model."""
+    path = f"{folder}/score_code.txt"
+    if not filesystem.exists(spark, path):
+        model = fit_fuel_model(load_table(spark, data_dir, "cars"))
+        export_score(spark, model.formula, path, CODE_TITLE)
+    return path
+
+
+def _score_feed(spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+    code_path = _saved_fuel_model(spark, folder, data_dir)
+    return FeedScoring(spark, folder, "test_id", code_path, PREDICTION, keep=["car_id", TARGET])
+
+
+def _daily_error(spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+    code_path = _saved_fuel_model(spark, folder, data_dir)
+    formula = load_score(spark, code_path, as_struct(SCHEMAS["car_feed"]))
+    return DailyError(spark, folder, "test_id", formula, TARGET, time="tested_at")
+
+
+def _feed_profile(spark: SparkSession, folder: str, _: str) -> StreamJob:
+    return FeedProfile(spark, folder, "test_id", by="make", measure=TARGET, time="tested_at")
+
+
+def _model_refit(spark: SparkSession, folder: str, _: str) -> StreamJob:
+    return ModelRefit(spark, folder, "test_id", TARGET, PREDICTORS)
+
+
+def _csv_ingest(spark: SparkSession, folder: str, _: str) -> StreamJob:
+    return UploadIngest(spark, folder, PUPIL_UPLOADS)
+
+
+def _extract_pairs(spark: SparkSession, folder: str, _: str) -> StreamJob:
+    return PairExtraction(spark, folder, "script_id", SECTION_MARKERS)
+
+
+STREAMS = {
+    "score_feed": Stream("car_feed", _score_feed),
+    "daily_error": Stream("car_feed", _daily_error),
+    "feed_profile": Stream("car_feed", _feed_profile),
+    "model_refit": Stream("car_feed", _model_refit),
+    "csv_ingest": Stream("upload_lines", _csv_ingest),
+    "extract_pairs": Stream("script_lines", _extract_pairs),
+}
+
+
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving tests with saved scoring code, and append each to a table exactly once."""
-    folder = new_folder(spark, "feed_scores")
-    code_path = f"{folder}/score_code.txt"
-    model = fit_fuel_model(load_table(spark, data_dir, "cars"))
-    export_score(spark, model.formula, code_path, CODE_TITLE)
-    job = FeedScoring(spark, folder, "test_id", code_path, PREDICTION, keep=["car_id", TARGET])
-    return backfill(job, _feed(spark, data_dir))
+    return _over_stored_table(spark, data_dir, "score_feed")
+
+
+def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the fuel model's accuracy day by day, revising days as late tests come in."""
+    return _over_stored_table(spark, data_dir, "daily_error").withColumnRenamed("day", "test_date")
 
 
 def stream_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep summary statistics of mpg per make up to date as tests arrive."""
-    folder = new_folder(spark, "feed_profile")
-    job = FeedProfile(spark, folder, "test_id", by="make", measure=TARGET, time="tested_at")
-    return backfill(job, _feed(spark, data_dir))
+    return _over_stored_table(spark, data_dir, "feed_profile")
 
 
 def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fuel model's coefficients equal to a fit on all tests seen so far."""
-    job = ModelRefit(spark, new_folder(spark, "model_refit"), "test_id", TARGET, PREDICTORS)
-    return backfill(job, _feed(spark, data_dir))
-
-
-def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the fuel model's accuracy day by day, revising days as late tests come in."""
-    formula = fit_fuel_model(load_table(spark, data_dir, "cars")).formula
-    folder = new_folder(spark, "daily_error")
-    job = DailyError(spark, folder, "test_id", formula, TARGET, time="tested_at")
-    return backfill(job, _feed(spark, data_dir)).withColumnRenamed("day", "test_date")
+    return _over_stored_table(spark, data_dir, "model_refit")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load uploaded lines as they land, with running counts per upload."""
-    lines = load_table(spark, data_dir, "upload_lines")
-    job = UploadIngest(spark, new_folder(spark, "upload_ingest"), PUPIL_UPLOADS)
-    return backfill(job, slices_by_hash(lines, ["upload_id", "line_no"], DELIVERIES))
+    return _over_stored_table(spark, data_dir, "csv_ingest")
 
 
 def stream_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract glyph entries from lines that stream in out of order, retagging when need be."""
-    lines = load_table(spark, data_dir, "script_lines")
-    job = PairExtraction(spark, new_folder(spark, "glyph_entries"), "script_id", SECTION_MARKERS)
-    pairs = backfill(job, slices_by_hash(lines, ["script_id", "line_no"], DELIVERIES))
-    return pairs.withColumnsRenamed(ENTRY_COLUMNS)
+    return _over_stored_table(spark, data_dir, "extract_pairs").withColumnsRenamed(ENTRY_COLUMNS)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return slices_by_time(load_table(spark, data_dir, "car_feed"), "received_at", DELIVERIES)
+def _over_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stream = STREAMS[name]
+    rows = load_table(spark, data_dir, stream.table)
+    if "received_at" in rows.columns:
+        deliveries = slices_by_time(rows, "received_at", DELIVERIES)
+    else:
+        deliveries = slices_by_hash(rows, rows.drop("line_text").columns, DELIVERIES)
+    return backfill(stream.job(spark, new_folder(spark, name), data_dir), deliveries)

@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every Column call triples the time to build a plan.
+    # Recording the Python call site of every Column call makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_DEFAULTS = {
+    # Opening a local file is cheap, so even a table of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # With one session there is nothing to isolate, and generated code is then compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(
@@ -22,7 +29,7 @@ def build_session(
     """A session on ``local_cores`` threads, or on the master that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("statframe").config(map=_DEFAULTS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_DEFAULTS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -60,26 +60,25 @@ def file_key(path: Column | str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the file, or of all files below the folder: ``(path, line_no, line_text)``.
+    """``(path, line_no, line_text)`` for an uncompressed file, or all those below a folder.
 
     Only LF ends a line, a final LF opens no further one, and a byte-order mark at the start of
     a file is dropped. Small files are numbered in the task that reads them, with no shuffle.
     Large ones are read in parallel splits.
     """
-    limit = limits.WHOLE_FILE_BYTES.of(spark)
-    size = F.col("_metadata.file_size")
-    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = _lines_of_whole_files(whole.where(size <= limit))
-    if whole.where(size > limit).isEmpty():
+    is_small = F.col("_metadata.file_size") <= limits.WHOLE_FILE_BYTES.of(spark)
+    whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    lines = _lines_of_whole_files(whole.where(is_small))
+    if whole.where(~is_small).isEmpty():
         return lines
     split = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.unionByName(_lines_of_split_files(split.where(size > limit)))
+    return lines.unionByName(_lines_of_split_files(split.where(~is_small)))
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     bodies = files.select(
         F.col("_metadata.file_path").alias("path"),
-        without_prefix("value", BYTE_ORDER_MARK).alias("body"),
+        without_prefix(F.col("content").cast("string"), BYTE_ORDER_MARK).alias("body"),
     ).where(F.col("body") != "")
     pieces = F.posexplode(F.split(without_suffix("body", "\n"), "\n"))
     return bodies.select("path", pieces.alias("position", "line_text")).select(

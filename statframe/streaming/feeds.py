@@ -24,7 +24,7 @@ from statframe.operators.missing import missing_as_null
 from statframe.operators.profile import moment_aggregates
 from statframe.sources.local import from_local
 from statframe.sources.revisions import WHOLE, Revisions
-from statframe.streaming.job import RevisingJob, StreamJob, UpsertingJob
+from statframe.streaming.job import RevisingJob, StreamJob, UpsertingJob, each_record_once
 
 
 class FeedScoring(StreamJob):
@@ -47,7 +47,7 @@ class FeedScoring(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scores = score_table(stream, self.code_path, self.name, [self.key, *self.keep])
-        once = missing_as_null(scores).dropDuplicates([self.key])
+        once = each_record_once(missing_as_null(scores), [self.key])
         return once.writeStream.format("parquet").option("path", f"{self.folder}/scores")
 
 
@@ -67,7 +67,7 @@ class FeedProfile(UpsertingJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         records = _once(stream, self.key, [self.by, self.measure, self.time])
         latest = F.max(col(self.time)).alias(f"last_{self.time}")
-        return records.groupBy(col(self.by)).agg(*moment_aggregates(self.measure), latest)
+        return records.groupBy(col(self.by)).agg(*moment_aggregates(finite(self.measure)), latest)
 
 
 class DailyError(UpsertingJob):
@@ -87,7 +87,7 @@ class DailyError(UpsertingJob):
             finite(self.target).alias("act"),
             self.formula.prediction().alias("prd"),
         )
-        return accuracy(scored.dropna().dropDuplicates([self.key]), "act", "prd", ["day"])
+        return accuracy(each_record_once(scored.dropna(), [self.key]), "act", "prd", ["day"])
 
 
 class ModelRefit(RevisingJob):
@@ -132,4 +132,4 @@ class ModelRefit(RevisingJob):
 
 
 def _once(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    return stream.select(*cols([key, *columns])).dropDuplicates([key])
+    return each_record_once(stream.select(*cols([key, *columns])), [key])

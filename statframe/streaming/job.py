@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,8 +20,31 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk the default checkpoint manager starts several shell commands for every file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def each_record_once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop every row whose key has been seen, however long ago.
+
+    ``dropDuplicates`` on a stream sends all copies of a record to one task. Thinning out each
+    Arrow batch first keeps a flood of copies from reaching the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("_at", [np.arange(batch.num_rows)])
+            firsts = places.group_by(key, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 class StreamJob(ABC):
@@ -46,7 +71,7 @@ class StreamJob(ABC):
         settings = dict(_STATE_SETTINGS)
         if runs_in_one_process(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
+            settings |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
         with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -18,7 +18,7 @@ from statframe.operators.uploads import STATUSES, UploadFormat
 from statframe.sources.local import from_local
 from statframe.sources.revisions import PARTIAL, Revisions, read_folders
 from statframe.sources.workspace import cached
-from statframe.streaming.job import UpsertingJob
+from statframe.streaming.job import UpsertingJob, each_record_once
 
 
 class UploadIngest(UpsertingJob):
@@ -40,7 +40,7 @@ class UploadIngest(UpsertingJob):
         return self._loaded("quarantine", self.format.quarantined)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return self.format.validate(stream.dropDuplicates([self.format.doc, "line_no"]))
+        return self.format.validate(each_record_once(stream, [self.format.doc, "line_no"]))
 
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
         doc = self.format.doc

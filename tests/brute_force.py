@@ -62,6 +62,13 @@ class Fit:
         self.sigma = math.sqrt(self.sse / self.df)
         self.covariance = self.sigma**2 * projector @ projector.T
 
+    def statistics(self) -> tuple:
+        df_model, ssr = self.n - 1 - self.df, self.sst - self.sse
+        shares = (ssr / self.sst, 1 - self.sse / self.sst * (self.n - 1) / self.df)
+        f = ssr / df_model / self.sigma**2
+        test = (f, f_tail(f, df_model, self.df))
+        return self.n, df_model, self.df, ssr, self.sse, self.sst, self.sigma, *shares, *test
+
     def terms(self, limits: bool = False) -> list[tuple]:
         rows = []
         errors = np.sqrt(np.diag(self.covariance))

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
 from statframe import limits
+from statframe.plans.registry import jobs
 from statframe.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.running import Runs
 
 # Low enough that a few rows take the plans meant for huge groups, lookups and files.
 TINY_LIMITS = {
     limits.BROADCAST_BYTES: 400,
     limits.BLOCK_ROWS: 16,
     limits.GROUP_ROWS: 8,
+    limits.SORTED_VALUES: 8,
     limits.WHOLE_FILE_BYTES: 40,
 }
 
@@ -25,7 +29,8 @@ TINY_LIMITS = {
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "2000",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -63,3 +68,16 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def runs(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[..., Runs]:
+    """Runs, once per folder and limits, the jobs that the selected tests are named after."""
+    tests = [item.name for item in request.session.items if "runs" in item.fixturenames]
+    names = [name for name in jobs() if any(name in test for test in tests)]
+
+    @cache
+    def on(data_dir: str, tiny_limits: bool = False) -> Runs:
+        return Runs(spark, names, data_dir, TINY_LIMITS if tiny_limits else {})
+
+    return on

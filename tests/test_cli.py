@@ -5,16 +5,19 @@ from __future__ import annotations
 from pathlib import Path
 
 from statframe.cli import main
+from statframe.operators.profile import contents
 from statframe.plans.car_study import CarStudy
 from statframe.plans.publishing import CurrentCars
+from statframe.plans.publishing_sql import CAR_FEED_UPSERT
 from statframe.plans.registry import jobs
+from statframe.plans.streams_sql import STREAM_SCORE_FEED
 from statframe.sources import catalog
 from statframe.sources.catalog import Namespace
 from statframe.sources.revisions import Revisions
 from statframe.sources.tables import load_table
 from statframe.sources.workspace import unique_name
 from statframe.streaming.landing import slices_by_time
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 
 
 def files_below(folder: Path) -> dict[Path, int]:
@@ -67,9 +70,27 @@ def test_rerun_of_the_fraction_study_replaces_its_output(spark, awkward_dir, tmp
 
 def test_feed_batches_merge_alike_in_any_order(spark, awkward_dir, tmp_path):
     feed = load_table(spark, awkward_dir, "car_feed")
-    current = CurrentCars(spark, str(tmp_path))
-    current.publish(load_table(spark, awkward_dir, "cars"))
-    for batch in [*reversed(slices_by_time(feed, "received_at", 2)), feed]:
-        current.merge(batch)
-    assert_rows(current.table.read(), jobs()["car_feed_upsert"](spark, awkward_dir))
+    for number, batch in enumerate([*reversed(slices_by_time(feed, "received_at", 2)), feed]):
+        batch.write.parquet(f"{tmp_path}/{number}")
+        main(["merge-feed", f"{awkward_dir}/cars.parquet", f"{tmp_path}/{number}", f"{tmp_path}/t"])
+    current = CurrentCars(spark, f"{tmp_path}/t")
+    assert_rows(current.table.read(), run_sql(CAR_FEED_UPSERT, awkward_dir))
     assert_rows(current.quarantine.read(), feed.where("car_id IS NULL").distinct())
+
+
+def test_a_table_is_published_in_each_way(spark, awkward_dir, tmp_path):
+    source, database = f"{awkward_dir}/glyphs.parquet", unique_name("published")
+    ways = {"managed": [], "external": ["--external", f"{tmp_path}/t"], "db": ["--jdbc", "glyph_no"]}
+    for way, options in ways.items():
+        main(["publish", source, f"{database}.{way}", *options, "--output", f"{tmp_path}/{way}"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/{way}"), contents(spark.read.parquet(source)))
+
+
+def test_a_restarted_stream_keeps_the_model_it_saved(spark, awkward_dir, tmp_path):
+    landing, folder = f"{tmp_path}/landing", f"{tmp_path}/job"
+    batches = slices_by_time(load_table(spark, awkward_dir, "car_feed"), "received_at", 2)
+    for batch, data_dir in zip(batches, [awkward_dir, "no tables here"], strict=True):
+        batch.write.mode("append").parquet(landing)
+        main(["stream", "score_feed", data_dir, landing, folder])
+    expected = run_sql(STREAM_SCORE_FEED, awkward_dir)
+    assert_rows(spark.read.parquet(f"{folder}/scores"), expected)

@@ -7,10 +7,11 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from statframe.plans import car_models, car_study, profiles, pupil_models
+from statframe.plans import car_models, profiles, pupil_models
 from statframe.plans.fuel_model import CANDIDATES, PREDICTORS
 from statframe.plans.registry import jobs
 from statframe.sources.tables import CAR_MEASURES, load_table
@@ -29,19 +30,24 @@ def pupils(data_dir) -> pd.DataFrame:
     return load(data_dir, "pupils").dropna(subset=["sex", "height", "weight"])
 
 
+@pytest.fixture
+def result(runs, data_dir, request) -> pa.Table:
+    """What the job that the test is named after returns."""
+    return runs(data_dir).result(request.node.originalname.removeprefix("test_"))
+
+
 def test_every_job_is_compared_with_something():
-    untested = [name for name in jobs() if name not in STATEMENTS and f"test_{name}" not in globals()]
-    assert untested == []
+    assert {f"test_{name}" for name in jobs().keys() - STATEMENTS.keys()} <= globals().keys()
 
 
-def test_car_full_model(spark, data_dir, cars):
+def test_car_full_model(result, cars):
     expected = regress(cars, "mpg", CANDIDATES).terms(limits=True)
-    assert_rows(car_models.car_full_model(spark, data_dir), expected, rel=1e-7, absolute=0)
+    assert_rows(result, expected, rel=1e-7, absolute=0)
 
 
-def test_car_make_effects(spark, data_dir, cars):
+def test_car_make_effects(result, cars):
     expected = regress(cars, "mpg", PREDICTORS, "make").terms()
-    assert_rows(car_models.car_make_effects(spark, data_dir), expected, rel=1e-7, absolute=0)
+    assert_rows(result, expected, rel=1e-7, absolute=0)
 
 
 def test_pupil_weight_study(spark, data_dir, pupils, caplog):
@@ -49,33 +55,36 @@ def test_pupil_weight_study(spark, data_dir, pupils, caplog):
     fit = regress(pupils, "weight", ["height"], "sex")
     assert_rows(pupil_models.pupil_weight_study(spark, data_dir), fit.terms(), 1e-7, absolute=0)
     for reported in (1 - fit.sse / fit.sst, fit.sigma, *np.quantile(fit.residuals, [0, 0.25, 1])):
-        assert f"{reported:.6f}".rstrip("0") in caplog.text
+        assert f"{reported:.8g}" in caplog.text
 
 
-def test_car_fit_statistics(spark, data_dir, cars):
-    fit = regress(cars, "mpg", PREDICTORS)
-    ssr = fit.sst - fit.sse
-    f = ssr / 3 / fit.sigma**2
-    adj_r2 = 1 - fit.sse / fit.sst * (fit.n - 1) / fit.df
-    sums = (ssr, fit.sse, fit.sst, fit.sigma, ssr / fit.sst, adj_r2, f, f_tail(f, 3, fit.df))
-    assert_rows(car_models.car_fit_statistics(spark, data_dir), [(fit.n, 3, fit.df, *sums)])
+def test_pupil_fit_summary(result, pupils):
+    fit = regress(pupils, "weight", ["height"], "sex")
+    names = "n df_model df_error ssr sse sst sigma r2 adj_r2 f_value f_p_value".split()
+    names += [f"residual_{name}" for name in ("min", "p25", "median", "p75", "max")]
+    values = [*fit.statistics(), *np.quantile(fit.residuals, [0, 0.25, 0.5, 0.75, 1])]
+    assert_rows(result, zip(names, map(float, values), strict=True))
+
+
+def test_car_fit_statistics(result, cars):
+    assert_rows(result, [regress(cars, "mpg", PREDICTORS).statistics()])
 
 
-def test_car_model_export(spark, data_dir, cars):
+def test_car_model_export(result, cars):
     fit = regress(cars[is_train(cars.car_id)], "mpg", PREDICTORS)
     by_statistic = list(zip(*fit.terms(limits=True), strict=True))[1:-1]
     names = ["estimate", "std_error", "t_value", "p_value", "lower", "upper"]
     expected = [(name, *row, fit.sigma) for name, row in zip(names, by_statistic, strict=True)]
-    assert_rows(car_study.car_model_export(spark, data_dir), expected, rel=1e-7, absolute=0)
+    assert_rows(result, expected, rel=1e-7, absolute=0)
 
 
-def test_car_collinearity(spark, data_dir, cars):
+def test_car_collinearity(result, cars):
     fits = {x: regress(cars, x, [other for other in CANDIDATES if other != x]) for x in CANDIDATES}
     expected = [(x, fit.n, 1 - fit.sse / fit.sst, fit.sst / fit.sse) for x, fit in fits.items()]
-    assert_rows(car_models.car_collinearity(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_car_forward_selection(spark, data_dir, cars):
+def test_car_forward_selection(result, cars):
     complete = cars.dropna(subset=list(CAR_MEASURES))
     chosen, expected = [], []
     while True:
@@ -89,7 +98,7 @@ def test_car_forward_selection(spark, data_dir, cars):
         if not unused:
             break
         chosen.append(min(unused, key=lambda x: regress(complete, "mpg", [*chosen, x]).sse))
-    assert_rows(car_models.car_forward_selection(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_car_residual_normal_plot(spark, data_dir, cars, any_limits):
@@ -102,7 +111,7 @@ def test_car_residual_normal_plot(spark, data_dir, cars, any_limits):
     assert_rows(car_models.car_residual_normal_plot(spark, data_dir), expected)
 
 
-def test_car_robust_fit(spark, data_dir, cars):
+def test_car_robust_fit(result, cars):
     fit = regress(cars, "mpg", PREDICTORS)
     x, y, cutoff = fit.design.to_numpy(), fit.target.to_numpy(), 1.345 * fit.sigma
     robust = fit.estimates
@@ -110,10 +119,10 @@ def test_car_robust_fit(spark, data_dir, cars):
         root = np.sqrt(cutoff / np.maximum(np.abs(y - x @ robust), cutoff))
         robust = np.linalg.lstsq(x * root[:, None], y * root)[0]
     terms = zip(fit.design, fit.estimates, robust, strict=True)
-    assert_rows(car_models.car_robust_fit(spark, data_dir), [(*t, cutoff, fit.n) for t in terms])
+    assert_rows(result, [(*t, cutoff, fit.n) for t in terms])
 
 
-def test_feed_prediction_intervals(spark, data_dir, cars):
+def test_feed_prediction_intervals(result, data_dir, cars):
     fit, expected = regress(cars, "mpg", PREDICTORS), []
     for test in load(data_dir, "car_feed").drop_duplicates("test_id").itertuples():
         x = np.array([1, test.wt, test.hp, test.am])
@@ -122,10 +131,10 @@ def test_feed_prediction_intervals(spark, data_dir, cars):
         outside = None if np.isnan(test.mpg) else bool(abs(test.mpg - centre) > margin)
         values = (centre, centre - margin, centre + margin, outside)
         expected.append((test.test_id, *([None] * 4 if np.isnan(centre) else values)))
-    assert_rows(car_models.feed_prediction_intervals(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_slope_equality_test(spark, data_dir, pupils):
+def test_slope_equality_test(result, pupils):
     one, shared = (regress(pupils, "weight", ["height"], factor) for factor in (None, "sex"))
     sexes = pd.get_dummies(pupils.sex)
     own = Fit(pd.concat([sexes, sexes.mul(pupils.height, axis=0)], axis=1), pupils.weight)
@@ -134,7 +143,7 @@ def test_slope_equality_test(spark, data_dir, pupils):
         added = before.df - fit.df
         f = (before.sse - fit.sse) / added / fit.sigma**2
         expected.append((name, fit.n, fit.n - fit.df, fit.sse, f, f_tail(f, added, fit.df)))
-    assert_rows(pupil_models.slope_equality_test(spark, data_dir), expected, 1e-7, absolute=0)
+    assert_rows(result, expected, 1e-7, absolute=0)
 
 
 def lines_by_sex(pupils: pd.DataFrame):
@@ -144,7 +153,7 @@ def lines_by_sex(pupils: pd.DataFrame):
             yield sex, group, grid, np.polyfit(group.height, group.weight, 1)
 
 
-def test_pupil_trend_chart(spark, data_dir, pupils):
+def test_pupil_trend_chart(result, pupils):
     expected = []
     for sex, group, grid, line in lines_by_sex(pupils):
         fit = regress(group, "weight", ["height"]) if len(group) > 2 else None
@@ -155,12 +164,11 @@ def test_pupil_trend_chart(spark, data_dir, pupils):
                 margin = t_critical(fit.df) * error
                 band = [error, centre - margin, centre + margin]
             expected.append((sex, number, len(group), *line, height, centre, *band))
-    assert_rows(pupil_models.pupil_trend_chart(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_trend_band_bootstrap(spark, data_dir, pupils):
-    result = pupil_models.trend_band_bootstrap(spark, data_dir)
-    bands = dict(list(result.toPandas().sort_values("point_no").groupby("sex")))
+def test_trend_band_bootstrap(result, pupils):
+    bands = dict(list(result.to_pandas().sort_values("point_no").groupby("sex")))
     chance = np.random.default_rng(1)
     for sex, group, grid, line in lines_by_sex(pupils):
         band = bands.pop(sex)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from statframe.plans.registry import jobs
@@ -16,8 +17,7 @@ STATEMENTS = {
 }
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = jobs()[name](spark, data_dir).toArrow()
+def check(result: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(STATEMENTS[name], data_dir)
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
@@ -25,10 +25,10 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_job_matches_its_sql(runs, data_dir, name):
+    check(runs(data_dir).result(name), name, data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plans_for_huge_inputs_give_the_same_result(spark, awkward_dir, tiny_limits, name):
-    check(spark, name, awkward_dir)
+def test_plans_for_huge_inputs_give_the_same_result(runs, awkward_dir, name):
+    check(runs(awkward_dir, tiny_limits=True).result(name), name, awkward_dir)

@@ -208,8 +208,17 @@ def test_invalid_code_is_never_run(spark, people, tmp_path, code):
 
 
 def test_more_stored_models_than_fit_in_one_pass(spark):
-    lines = [(model_id, 1, f"+ {model_id}") for model_id in range(150)]
+    lines = [(model_id, 1, f"+ {model_id}") for model_id in range(200)]
     code = from_local(spark, lines, "model_id long, line_no long, code string")
     zeros = spark.range(3).select(F.lit(0.0).alias("y"))
-    expected = [(model_id, True, 3, float(model_id), None) for model_id in range(150)]
+    expected = [(model_id, True, 3, float(model_id), None) for model_id in range(200)]
     assert_rows(StoredModels(code, zeros.schema).compare(zeros, "y"), expected)
+
+
+def test_invalid_stored_models_are_reported_line_by_line(spark, people):
+    lines = [(1, 1, "+ 1"), (1, 2, "+ 1,5 * height"), (1, 3, "+ 2 * HEIGHT"), (2, 1, "-- + 1")]
+    code = from_local(spark, lines, "model_id long, line_no long, code string")
+    models = StoredModels(code, people.schema)
+    bad_lines = [(*line, "bad_line") for line in lines[1:3]]
+    assert_rows(models.problems(), [*bad_lines, (2, None, None, "no_terms")])
+    assert models.first_valid() is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators.charts import bubble_table, heatmap, histogram
 from statframe.operators.profile import compare_samples, contents, describe, level_counts
-from statframe.operators.ranks import Distribution
+from statframe.operators.ranks import compare_distributions, exact_summary
 from statframe.sources.local import from_local
 from tests.comparing import assert_rows, rows_of
 
@@ -33,9 +33,11 @@ def test_quantiles_are_exact_for_any_shape(spark, any_limits, rule, method):
     rows = [(name, value) for name, values in SHAPES.items() for value in values]
     df = from_local(spark, [*rows, ("no values", None)], "shape string, x double").repartition(5)
     probabilities = [0, 0.125, 0.25, 0.5, 0.75, 1]
-    found = Distribution(df, "x", ["shape"]).quantiles(probabilities, rule).collect()
-    assert {row.shape: row.n for row in found} == {name: len(x) for name, x in SHAPES.items()}
-    for row in found:
+    summary = exact_summary(df, "x", ["shape"], probabilities, rule)
+    found = {row.shape: row for row in summary.collect()}
+    assert found.pop("no values").quantiles == [None] * len(probabilities)
+    assert {name: row.n for name, row in found.items()} == {k: len(x) for k, x in SHAPES.items()}
+    for row in found.values():
         expected = np.quantile(SHAPES[row.shape], probabilities, method=method)
         np.testing.assert_allclose(row.quantiles, expected, 1e-15, 5e-324, err_msg=row.shape)
 
@@ -52,8 +54,8 @@ def test_greatest_gap_is_exact_for_any_shape(spark, any_limits):
             gap = np.abs(shares[0] - shares[1]).max()
         expected.append((name, gap))
     df = from_local(spark, rows, "shape string, x double, marked boolean")
-    gaps = Distribution(df, "x", ["shape"], F.col("marked")).max_gap()
-    assert_rows(gaps, [row for row in expected if row[1] is not None], absolute=1e-15)
+    compared = compare_distributions(df, "x", ["shape"], F.col("marked"))
+    assert_rows(compared.select("shape", "max_gap"), expected, absolute=1e-15)
 
 
 def test_describe_averages_neighbouring_ranks(spark):

@@ -93,6 +93,12 @@ def test_sample_follows_seed_and_fraction(spark):
     assert [sample_exact(df, "id", share).count() for share in (0, 0.25, 1)] == [0, 3, 12]
 
 
+def test_a_sample_can_be_sampled_again_although_its_hashes_are_uneven(spark):
+    train = sample_exact(spark.range(5000), "id")
+    keys = pd.Series(ids(train))
+    assert ids(sample_exact(train, "id")) == list(keys[is_train(keys)])
+
+
 def test_sample_refuses_keys_that_cannot_give_an_exact_size(spark):
     with pytest.raises(ValueError, match="nulls"):
         split_exact(from_local(spark, [(1,), (None,)], "id long"), "id")
