@@ -94,7 +94,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="statframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="Say what each ready-made job does.").set_defaults(command=None)
+    commands.add_parser("list", help="Describe the ready-made jobs.").set_defaults(command=None)
 
     def add(name: str, command: Command) -> Callable:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -13,13 +13,14 @@ from statframe.functions.numeric import double_array, finite
 from statframe.models.linear import LinearModel, predict, residuals
 from statframe.operators.profile import QUARTILES, named_quantiles
 from statframe.operators.ranks import exact_summary
+from statframe.operators.relational import melt
 
 _FULL_LEVERAGE = 1 - 1e-12
 
 
 def residual_summary(scored: DataFrame, residual: str = "rsd") -> DataFrame:
     """``(n, min_value, p25, median, p75, max_value)``: exact, with interpolated quartiles."""
-    found = exact_summary(scored, residual, [], list(QUARTILES.values()), "interpolated")
+    found = _interpolated_quantiles(scored, residual, list(QUARTILES.values()))
     named = found.withColumns(named_quantiles("quantiles", QUARTILES))
     return named.select("n", "min_value", *QUARTILES, "max_value")
 
@@ -28,7 +29,7 @@ def normal_plot(model: LinearModel, df: DataFrame, points: int = 200) -> DataFra
     """``(point_no, p, observed, expected)``: exact residual quantiles against a normal's."""
     probabilities = [(number + 0.5) / points for number in range(points)]
     expected = [NormalDist().inv_cdf(p) * model.solution.sigma for p in probabilities]
-    found = exact_summary(residuals(model, df), "rsd", [], probabilities, "interpolated")
+    found = _interpolated_quantiles(residuals(model, df), "rsd", probabilities)
     place = F.col("place")
     return found.select(F.posexplode("quantiles").alias("place", "observed")).select(
         (place + 1).alias("point_no"),
@@ -61,8 +62,10 @@ def prediction_limits(model: LinearModel, df: DataFrame, level: float = 0.95) ->
     """Add ``p_<target>``, the limits for a new observation, and whether the row ``is_outside``."""
     fit, name = model.solution, f"p_{model.target}"
     margin = t_critical(level, F.lit(fit.df_error)) * fit.sigma * F.sqrt(1 + model.leverage())
-    return (
-        predict(model, df, name)
-        .withColumns({"limit_low": col(name) - margin, "limit_high": col(name) + margin})
-        .withColumn("is_outside", ~finite(model.target).between(col("limit_low"), col("limit_high")))
-    )
+    limits = {"limit_low": col(name) - margin, "limit_high": col(name) + margin}
+    is_inside = finite(model.target).between(col("limit_low"), col("limit_high"))
+    return predict(model, df, name).withColumns(limits).withColumn("is_outside", ~is_inside)
+
+
+def _interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float]) -> DataFrame:
+    return exact_summary(melt(df, [column]), "value", ["variable"], probabilities, "interpolated")

@@ -57,9 +57,10 @@ def fit_stats(spark: SparkSession, fit: Solution) -> DataFrame:
     ssr = fit.sst - fit.sse
     adj_r2 = None if fit.r2 is None else 1 - (1 - fit.r2) * (fit.n - 1) / fit.df_error
     f_value = ssr / df_model / fit.sigma**2 if df_model and fit.sse else None
+    row = (fit.n, df_model, fit.df_error, ssr, fit.sse, fit.sst, fit.sigma, fit.r2, adj_r2, f_value)
     stats = from_local(
         spark,
-        [(fit.n, df_model, fit.df_error, ssr, fit.sse, fit.sst, fit.sigma, fit.r2, adj_r2, f_value)],
+        [row],
         "n bigint, df_model bigint, df_error bigint, ssr double, sse double, sst double, "
         "sigma double, r2 double, adj_r2 double, f_value double",
     )

@@ -7,10 +7,11 @@ constant column has a scatter of exactly zero, not a floating-point residue, so
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from statframe.operators.missing import complete_rows
 
 # Sums are taken again about the mean if their origin cost more than this factor in precision.
 _MOST_CANCELLATION = 1e3
+# More columns need over 100 sums, at which Spark stops generating code for an aggregate.
+_MOST_COLUMNS_IN_SQL = 12
 
 
 @dataclass(frozen=True, eq=False)
@@ -161,14 +164,32 @@ def symmetric(upper_triangle: Sequence[float], width: int) -> np.ndarray:
 
 
 def _moments_about(rows: DataFrame, origin: np.ndarray) -> Moments:
-    shifted = rows.selectExpr(
-        *(f"{name} - {at!r}D AS {name}" for name, at in zip(rows.columns, origin.tolist()))
-    )
-    n, products = shifted.agg(F.count("*"), product_sums(["1D", *rows.columns])).collect()[0]
+    shifts = zip(rows.columns, origin.tolist(), strict=True)
+    shifted = rows.selectExpr("1D AS one", *(f"{name} - {at!r}D AS {name}" for name, at in shifts))
+    if len(origin) <= _MOST_COLUMNS_IN_SQL:
+        products = shifted.agg(product_sums(shifted.columns)).collect()[0][0]
+    else:
+        products = _product_sums_by_blas(shifted)
     sums = symmetric(products, len(origin) + 1)
-    offset = sums[0, 1:] / n
+    n, offset = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
     return Moments(n, origin + offset, sums[1:, 1:] - n * np.outer(offset, offset))
 
 
+def _product_sums_by_blas(rows: DataFrame) -> list[float]:
+    """:func:`product_sums` for many columns: tasks multiply their batches, and Spark adds up."""
+    width = len(rows.columns)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            block = np.stack([column.to_numpy() for column in batch.columns])
+            sums += block @ block.T
+        upper = sums[np.triu_indices(width)]
+        yield pa.record_batch({"place": np.arange(len(upper)), "part": upper})
+
+    parts = rows.mapInArrow(multiply, "place bigint, part double")
+    return [product for _, product in sorted(parts.groupBy("place").sum("part").collect())]
+
+
 def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"

@@ -92,7 +92,7 @@ def heatmap(
 ) -> DataFrame:
     """The occupied cells of a grid over the rows that have both values. Groups share the grid.
 
-    Returns ``by``, ``<x>_bin``, ``<y>_bin``, the edges ``<x>_lo`` to ``<y>_hi``, and the count ``n``.
+    Returns ``by``, ``<x>_bin``, ``<y>_bin``, the edges ``<x>_lo`` to ``<y>_hi``, and ``n``.
     """
     rows = complete_rows(df, [x, y])
     axes = measure_axes(rows, [x, y], bins) or [Axis(name, 0.0, 0.0, 1) for name in (x, y)]

@@ -59,7 +59,7 @@ def encode_factors(
 
 
 def dummy_rows(df: DataFrame, column: str) -> DataFrame:
-    """The long form of :func:`encode_factors`: each row once per ``term``, with its ``coded`` value.
+    """:func:`encode_factors` in long form: each row once per ``term``, with its ``coded`` value.
 
     Levels are packed into arrays of bounded length, and rows are joined to these by number.
     """

@@ -21,7 +21,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows missing none of ``columns``. The filter is one that files and databases can apply."""
+    """The rows missing none of ``columns``. Files and databases can apply the filter."""
     types = {field.name: field.dataType for field in df.schema}
     tests = [
         f"{quoted(name)} >= -{_LARGEST} AND {quoted(name)} <= {_LARGEST}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from statframe.functions.names import col, cols
-from statframe.functions.numeric import double_array, finite
+from statframe.functions.numeric import finite
 from statframe.functions.text import byte_length
 from statframe.operators.joins import join_lookup
 from statframe.operators.missing import nan_as_null, numeric_columns
 from statframe.operators.ranks import compare_distributions, exact_summary
 from statframe.operators.relational import melt
+from statframe.operators.summary import sketch_summary, with_merge_salt
 from statframe.sources.local import from_local
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -23,9 +23,6 @@ SUMMARY_COLUMNS = ("n", "n_missing", "mean", "stddev", "min_value", *QUARTILES,
 
 # 2^14 registers give a standard error of 0.8%, and exact counts for a few values.
 _SKETCH_BITS = 14
-# A KLL sketch of size k misses a rank by over 3n/k in one case of a hundred. This is far safer.
-_KLL_SIZE_TIMES_ERROR = 8
-_KLL_SIZES = range(8, 65536)
 
 
 def named_quantiles(array: Column | str, probabilities: Mapping[str, float]) -> dict[str, Column]:
@@ -45,7 +42,7 @@ def describe(
     a ``rank_error`` they come from a sketch instead, and the table is read only once.
     """
     columns = columns or [name for name in numeric_columns(df) if name not in by]
-    values, keys = melt(df, [finite(name) for name in columns], by), [*by, "variable"]
+    values, keys = melt(df, _as_doubles(columns), by), [*by, "variable"]
     if rank_error is None:
         summary = exact_summary(values, "value", keys, list(QUARTILES.values()), "averaged")
     else:
@@ -55,41 +52,6 @@ def describe(
     return named.select(*cols(keys), *SUMMARY_COLUMNS)
 
 
-def sketch_summary(
-    df: DataFrame,
-    value: Column | str,
-    by: Sequence[str],
-    probabilities: Sequence[float],
-    rank_error: float,
-) -> DataFrame:
-    """Like ``exact_summary`` in one pass: each quantile is a value within ``rank_error * n`` ranks."""
-    size = math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error) if rank_error > 0 else 0
-    if size not in _KLL_SIZES:
-        raise ValueError(f"no sketch has a rank error of {rank_error}")
-    values = df.select(*cols(by), finite(value).alias("_value"))
-    sketch = F.kll_sketch_agg_double("_value", size)
-    quantiles = F.kll_sketch_get_quantile_double(sketch, double_array(probabilities))
-    return values.groupBy(*cols(by)).agg(
-        *moment_aggregates("_value"), F.when(F.count("_value") > 0, quantiles).alias("quantiles")
-    )
-
-
-def moment_aggregates(value: Column | str) -> list[Column]:
-    """``n``, ``n_missing``, ``mean``, sample ``stddev``, ``min_value`` and ``max_value``.
-
-    Missing values must be null.
-    """
-    number = col(value)
-    return [
-        F.count(number).alias("n"),
-        F.count_if(number.isNull()).alias("n_missing"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("stddev"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-    ]
-
-
 def contents(df: DataFrame) -> DataFrame:
     """``(column_no, column_name, data_type, n_rows, n_null, max_bytes)`` for every column.
 
@@ -113,22 +75,26 @@ def contents(df: DataFrame) -> DataFrame:
 
 
 def level_counts(df: DataFrame) -> DataFrame:
-    """``(column_name, n_values, n_distinct)``, the last an estimate. Missing values are left out."""
-    hashes, entries = [], []
-    for field in df.schema:
+    """``(column_name, n_values, n_distinct)`` without missing values. The last is an estimate."""
+    hashes, sketches, entries = [], [], []
+    for place, field in enumerate(df.schema):
         is_float = isinstance(field.dataType, DoubleType | FloatType)
-        value, hashed = finite(field.name) + 0.0 if is_float else col(field.name), col(field.name)
+        value = finite(field.name) + 0.0 if is_float else col(field.name)
+        name = f"column_{place}"
         # The sketch takes few types and ignores empty text, so it is given hashes.
-        hashes.append(F.when(value.isNotNull(), F.xxhash64(value)).alias(field.name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+        hashes.append(F.when(value.isNotNull(), F.xxhash64(value)).alias(name))
+        sketches.append(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name))
+        sketches.append(F.count(name).alias(f"n_{name}"))
+        n_values = F.coalesce(F.sum(f"n_{name}"), F.lit(0))
         entries.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.count(hashed).alias("n_values"),
-                F.least(estimate, F.count(hashed)).alias("n_distinct"),
+                n_values.alias("n_values"),
+                F.least(F.hll_sketch_estimate(F.hll_union_agg(name)), n_values).alias("n_distinct"),
             )
         )
-    return _one_row_each(df.select(*hashes), entries)
+    parts = with_merge_salt(df.select(*hashes)).groupBy("salt").agg(*sketches)
+    return _one_row_each(parts, entries)
 
 
 def compare_samples(df: DataFrame, columns: Sequence[str], in_first: Column) -> DataFrame:
@@ -137,9 +103,9 @@ def compare_samples(df: DataFrame, columns: Sequence[str], in_first: Column) ->
     Returns ``(variable, n_first, n_second, mean_first, mean_second, max_gap)``, where
     ``max_gap`` is the exact Kolmogorov-Smirnov statistic.
     """
-    values = melt(df.withColumn("_first", in_first), [finite(name) for name in columns], ["_first"])
+    values = melt(df.withColumn("_first", in_first), _as_doubles(columns), ["_first"])
     compared = compare_distributions(values, "value", ["variable"], F.col("_first"))
-    return _name_variables(compared, columns).fillna(0, ["n_first", "n_second"])
+    return _name_variables(compared, columns, by=()).fillna(0, ["n_first", "n_second"])
 
 
 def reconcile(
@@ -171,7 +137,11 @@ def reconcile(
     return _one_row_each(pairs, entries)
 
 
-def _name_variables(summary: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _as_doubles(columns: Sequence[str]) -> list[Column]:
+    return [col(name).cast("double") for name in columns]
+
+
+def _name_variables(summary: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Replace the places that :func:`melt` gave by names. Without groups, list every column."""
     if not by:
         places = [(place,) for place in range(len(columns))]

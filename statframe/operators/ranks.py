@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statframe import limits
-from statframe.functions.names import col, cols
+from statframe.functions.names import cols
 from statframe.functions.numeric import double_array, finite
 from statframe.operators.joins import join_lookup, table_bytes
+from statframe.operators.summary import pool_parts, with_group_mean
 from statframe.sources.workspace import checkpoint
 
 # Definitions 2 and 7 in Hyndman and Fan, "Sample Quantiles in Statistical Packages" (1996).
@@ -65,8 +66,7 @@ def exact_summary(
 
     counter = _CellCounter.over(df, value, by, {"n": F.lit(True)}, mark_near_a_quantile)
     coarse = counter.first_pass(rows=F.count("*"), mean=F.avg("value"), variance=F.var_pop("value"))
-    mean = F.try_divide(F.sum(F.expr("mean * n")).over(counter.group), F.col("n_total"))
-    coarse = checkpoint(coarse.withColumn("group_mean", mean))
+    coarse = checkpoint(with_group_mean(coarse, counter.keys))
 
     hits = (
         counter.narrow(coarse)
@@ -76,29 +76,10 @@ def exact_summary(
         .where("n_before < upper AND n_before + n >= lower")
         .select(*counter.keys, F.struct("place", "low", "weight").alias("hit"))
     )
-    totals = (
-        coarse.unionByName(hits, allowMissingColumns=True)
-        .groupBy(*counter.keys)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("rows").alias("rows"),
-            F.max("group_mean").alias("mean"),
-            F.sum(F.expr("n * (variance + pow(mean - group_mean, 2))")).alias("scatter"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-            F.collect_list("hit").alias("hits"),
-        )
-    )
-    return totals.select(
-        *counter.named_keys,
-        "n",
-        F.expr("rows - n AS n_missing"),
-        F.expr("if(min_value < max_value, mean, min_value) AS mean"),
-        F.expr("if(n > 1, sqrt(if(min_value < max_value, scatter, 0) / (n - 1)), NULL) AS stddev"),
-        "min_value",
-        "max_value",
-        F.transform(wanted, lambda _, place: _interpolate(place)).alias("quantiles"),
-    )
+    parts = coarse.unionByName(hits, allowMissingColumns=True)
+    summary = pool_parts(parts, counter.keys, hits=F.collect_list("hit"))
+    quantiles = F.transform(wanted, lambda _, place: _interpolate(place))
+    return counter.with_key_names(summary.withColumn("quantiles", quantiles).drop("hits"))
 
 
 def compare_distributions(
@@ -125,15 +106,13 @@ def compare_distributions(
     sums = {f"{name}_sum": F.expr(f"sum(value) FILTER (WHERE in_{name})") for name in samples}
     coarse = checkpoint(counter.first_pass(**sums))
     gaps = counter.narrow(coarse, carried=["seen"]).select(*counter.keys, gap.alias("gap"))
-    return (
-        coarse.unionByName(gaps, allowMissingColumns=True)
-        .groupBy(*counter.named_keys)
-        .agg(
-            *(F.sum(name).alias(f"n_{name}") for name in samples),
-            *(F.expr(f"try_divide(sum({x}_sum), sum({x})) AS mean_{x}") for x in samples),
-            F.max("gap").alias("max_gap"),
-        )
+    parts = coarse.unionByName(gaps, allowMissingColumns=True)
+    compared = parts.groupBy(*counter.keys).agg(
+        *(F.sum(name).alias(f"n_{name}") for name in samples),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name})) AS mean_{name}") for name in samples),
+        F.max("gap").alias("max_gap"),
     )
+    return counter.with_key_names(compared)
 
 
 @dataclass(frozen=True)
@@ -160,26 +139,23 @@ class _CellCounter:
         samples: Mapping[str, Column],
         mark: Callable[[DataFrame, WindowSpec], DataFrame],
     ) -> _CellCounter:
-        keys = [f"key_{place}" for place in range(len(by) or 1)]
-        values = df.select(*(cols(by) or [F.lit(0)]), finite(value), *samples.values())
+        keys = [f"key_{place}" for place in range(len(by))]
+        values = df.select(*cols(by), finite(value), *samples.values())
         values = values.toDF(*keys, "value", *(f"in_{name}" for name in samples))
         return cls(values.withColumn("band", _band()), by, keys, list(samples), mark)
 
-    @property
-    def group(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys)
-
-    @property
-    def named_keys(self) -> list[Column]:
-        return [col(key).alias(name) for key, name in zip(self.keys, self.by, strict=False)]
+    def with_key_names(self, result: DataFrame) -> DataFrame:
+        """Give the leading ``keys`` of a result the names that the caller knows them by."""
+        return result.toDF(*self.by, *result.columns[len(self.by) :])
 
     def first_pass(self, **aggregates: Column) -> DataFrame:
         """One cell per group and band, and one for the group's missing values."""
         further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         cells = self.values.groupBy(*self.keys, "band").agg(*self._counts(), *further)
-        totals = {f"{name}_total": F.sum(name).over(self.group) for name in self.samples}
-        before = {f"{name}_before": _total_below(name, self.group) for name in self.samples}
-        return self.mark(cells.withColumns(totals | before), self.group)
+        group = Window.partitionBy(*self.keys)
+        totals = {f"{name}_total": F.sum(name).over(group) for name in self.samples}
+        before = {f"{name}_before": _total_below(name, group) for name in self.samples}
+        return self.mark(cells.withColumns(totals | before), group)
 
     def narrow(self, cells: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """Split the relevant cells until each holds one distinct value."""

@@ -16,8 +16,9 @@ from statframe.models.linear import fit_ols, predict, residuals
 from statframe.models.robust import HUBER_CONSTANT, fit_huber
 from statframe.models.selection import forward_selection, variance_inflation
 from statframe.operators.missing import complete_rows
-from statframe.operators.profile import named_quantiles, sketch_summary
+from statframe.operators.profile import named_quantiles
 from statframe.operators.relational import top_per_key
+from statframe.operators.summary import sketch_summary
 from statframe.plans.fuel_model import (
     CANDIDATES,
     PREDICTION,
@@ -29,6 +30,7 @@ from statframe.plans.fuel_model import (
 from statframe.plans.report import report
 from statframe.sources.local import from_local
 from statframe.sources.tables import load_distinct, load_table
+from statframe.sources.workspace import working_copy
 
 
 def car_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_residual_normal_plot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residual quantiles against a normal's, to judge whether the model's tests can be trusted."""
+    """Residual quantiles against a normal's, to see whether the model's tests can be trusted."""
     cars = load_table(spark, data_dir, "cars")
     return diagnostics.normal_plot(fit_fuel_model(cars), cars)
 
@@ -127,12 +129,13 @@ def mpg_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn mpg from make, model and all other measures, and predict the holdout."""
     split = split_cars(load_table(spark, data_dir, "cars"))
     learned = fit_additive(split.train, TARGET, CANDIDATES, hierarchy=["make", "model_name"])
-    holdout = learned.predict(split.test, "learned")
+    both = predict(fit_fuel_model(split.train), learned.predict(split.test, "learned"), "baseline")
+    act = finite(TARGET).alias("act")
+    holdout = working_copy(both.select("car_id", act, "learned", "baseline"), "holdout")
 
-    both = predict(fit_fuel_model(split.train), holdout, "baseline").dropna(subset="baseline")
-    stacked = both.unpivot(TARGET, ["baseline", "learned"], "model", PREDICTION)
-    report("Holdout errors", accuracy(stacked, TARGET, PREDICTION, by=["model"]))
-    return holdout.select("car_id", finite(TARGET).alias("act"), F.col("learned").alias("prd"))
+    comparable = holdout.dropna().unpivot("act", ["baseline", "learned"], "model", "prd")
+    report("Holdout errors", accuracy(comparable, "act", "prd", by=["model"]))
+    return holdout.select("car_id", "act", F.col("learned").alias("prd"))
 
 
 def _fitted_cars(spark: SparkSession, data_dir: str) -> DataFrame:

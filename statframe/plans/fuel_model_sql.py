@@ -9,8 +9,8 @@ def finite(column: str) -> str:
 
 
 def not_nan(column: str) -> str:
-    """The column, null if NaN."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """The column, null if NaN. DuckDB would answer ``isnan`` from statistics that omit NaN."""
+    return f"CASE WHEN isfinite({column}) OR isinf({column}) THEN {column} END"
 
 
 def cleaned(table: str) -> str:

@@ -23,7 +23,8 @@ _SCORES = f"car_id bigint, model_id bigint, {TARGET} double, {PREDICTION} double
 def score_code_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each formula to a text file, read the lines back, and give each listing as one text."""
     line = other_characters(F.coalesce("code", F.lit("")), f"\r\n{BYTE_ORDER_MARK}")
-    lines = load_table(spark, data_dir, "score_code").withColumn("code", F.concat(line, F.lit("\n")))
+    ended = F.concat(line, F.lit("\n"))
+    lines = load_table(spark, data_dir, "score_code").withColumn("code", ended)
     folder = new_folder(spark, "score_code")
     files = concat_ordered(lines, ["model_id"], "line_no", "code", sep="")
     write_text_files(files, folder, "model_id", "body")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,11 @@ class Revisions:
                 break
         return needed[::-1]
 
+    def superseded(self) -> list[Revision]:
+        """The revisions that no new read needs, which housekeeping may therefore remove."""
+        older = dropwhile(lambda revision: revision.kind != WHOLE, self.newest_first())
+        return list(older)[1:]
+
     @contextmanager
     def writing(self, kind: str = WHOLE, number: int | None = None) -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""

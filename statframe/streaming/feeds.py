@@ -21,7 +21,7 @@ from statframe.models.linear import FitError, LinearModel
 from statframe.models.moments import Moments, group_moments
 from statframe.models.score_code import score_table
 from statframe.operators.missing import missing_as_null
-from statframe.operators.profile import moment_aggregates
+from statframe.operators.summary import moment_aggregates
 from statframe.sources.local import from_local
 from statframe.sources.revisions import WHOLE, Revisions
 from statframe.streaming.job import RevisingJob, StreamJob, UpsertingJob, each_record_once
@@ -67,7 +67,7 @@ class FeedProfile(UpsertingJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         records = _once(stream, self.key, [self.by, self.measure, self.time])
         latest = F.max(col(self.time)).alias(f"last_{self.time}")
-        return records.groupBy(col(self.by)).agg(*moment_aggregates(finite(self.measure)), latest)
+        return records.groupBy(col(self.by)).agg(*moment_aggregates(self.measure), latest)
 
 
 class DailyError(UpsertingJob):

@@ -67,8 +67,8 @@ def write_awkward_tables(folder: Path) -> None:
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(as_struct(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
 
 def _spoiled(chance: random.Random, value: float) -> float | None:
@@ -84,7 +84,8 @@ def _measures(chance: random.Random) -> list[float]:
     hp = int(chance.gauss(40 * wt, 20))
     mpg = 37 - 3.5 * wt - 0.03 * hp + am + chance.gauss(0, 1) + 30 * (chance.random() < 0.02)
     others = [chance.gauss(3.6, 0.4), wt, chance.gauss(18, 2), chance.randrange(2), am]
-    return [mpg, cyl, 35 * cyl + chance.random(), hp, *others, 3 + am * (hp % 3), chance.randrange(5)]
+    disp, gear = 35 * cyl + chance.random(), 3 + am * (hp % 3)
+    return [mpg, cyl, disp, hp, *others, gear, chance.randrange(5)]
 
 
 def _car(chance: random.Random) -> tuple:

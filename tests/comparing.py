@@ -39,7 +39,8 @@ def assert_rows(actual, expected, rel: float = 1e-8, absolute: float = 1e-8) ->
 
 def _same(a: object, b: object, rel: float, absolute: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
-        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
     return a == b
 
 

@@ -80,7 +80,11 @@ def test_feed_batches_merge_alike_in_any_order(spark, awkward_dir, tmp_path):
 
 def test_a_table_is_published_in_each_way(spark, awkward_dir, tmp_path):
     source, database = f"{awkward_dir}/glyphs.parquet", unique_name("published")
-    ways = {"managed": [], "external": ["--external", f"{tmp_path}/t"], "db": ["--jdbc", "glyph_no"]}
+    ways = {
+        "managed": [],
+        "external": ["--external", f"{tmp_path}/files"],
+        "remote": ["--jdbc", "glyph_no"],
+    }
     for way, options in ways.items():
         main(["publish", source, f"{database}.{way}", *options, "--output", f"{tmp_path}/{way}"])
         assert_rows(spark.read.parquet(f"{tmp_path}/{way}"), contents(spark.read.parquet(source)))

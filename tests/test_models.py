@@ -29,13 +29,15 @@ from statframe.sources.local import from_local
 from tests.comparing import assert_rows
 
 PEOPLE = [
-    ("F", 52.0, 58.0), ("F", 55.5, 79.5), ("F", 60.0, 86.0), ("F", 63.5, 101.0), ("F", 66.0, 109.5),
-    ("M", 57.0, 84.5), ("M", 60.0, 97.0), ("M", 64.5, 108.0), ("M", 68.0, 129.5), ("M", 72.0, 141.0),
+    ("F", 52.0, 58.0), ("F", 55.5, 79.5), ("F", 60.0, 86.0), ("F", 63.5, 101.0),
+    ("F", 66.0, 109.5), ("M", 57.0, 84.5), ("M", 60.0, 97.0), ("M", 64.5, 108.0),
+    ("M", 68.0, 129.5), ("M", 72.0, 141.0),
 ]
 CARS = [
-    (1, 31.5, 68, 1.8, 1), (2, 27.0, 92, 2.2, 1), (3, 23.5, 85, 3.0, 0), (4, 25.5, 110, 2.4, 1),
-    (5, 21.0, 120, 2.9, 1), (6, 19.5, 115, 3.3, 0), (7, 18.0, 130, 3.6, 0), (8, 20.0, 170, 2.7, 1),
-    (9, 16.5, 175, 3.9, 0), (10, 14.0, 235, 3.7, 0), (11, 11.5, 210, 5.1, 0), (12, 15.5, 280, 3.2, 1),
+    (1, 31.5, 68, 1.8, 1), (2, 27.0, 92, 2.2, 1), (3, 23.5, 85, 3.0, 0),
+    (4, 25.5, 110, 2.4, 1), (5, 21.0, 120, 2.9, 1), (6, 19.5, 115, 3.3, 0),
+    (7, 18.0, 130, 3.6, 0), (8, 20.0, 170, 2.7, 1), (9, 16.5, 175, 3.9, 0),
+    (10, 14.0, 235, 3.7, 0), (11, 11.5, 210, 5.1, 0), (12, 15.5, 280, 3.2, 1),
 ]
 
 
@@ -69,12 +71,19 @@ def test_indicator_columns_and_absorbed_levels_give_the_same_fit(spark, people):
 
     for solution in (wide.solution, absorbed.solution):
         stats = fit_stats(spark, solution).drop("n", "ssr", "f_p_value")
-        assert_printed(stats, [(2, 7, 103.047831, 5332.4, 3.836811, 0.980675, 0.975154, 177.613952)])
+        known = (2, 7, 103.047831, 5332.4, 3.836811, 0.980675, 0.975154, 177.613952)
+        assert_printed(stats, [known])
     for scored in (residuals(wide, people), absorbed.residuals(people)):
         five_numbers = (10, -4.727151, -1.745563, -0.832795, 0.911960, 6.879437)
         assert_printed(diagnostics.residual_summary(scored), [five_numbers])
 
 
+def test_a_wide_design_gives_the_same_fit_as_absorbed_levels(spark, columns):
+    rows = columns.withColumn("group", (F.abs(F.hash("b")) % 40).cast("string"))
+    wide = coef_table(spark, fit_ols(rows, "y", ["a", "group"]))
+    assert_rows(wide, fit_factor_model(rows, "y", ["a"], "group").coef_table())
+
+
 def test_lines_and_bands_per_group(people):
     lines = [("F", 5, 3.436496, -117.327850, 0.964508), ("M", 5, 3.815608, -133.343577, 0.983037)]
     assert_printed(fit_by_group(people, "height", "weight", ["sex"]), lines)
@@ -153,7 +162,8 @@ def test_leverage_sums_to_the_number_of_terms(people):
 
 
 def test_constant_and_repeated_columns_do_not_fail_a_screening(columns):
-    vif = {row[0]: row for row in variance_inflation(columns, ["a", "b", "twice", "flat"]).collect()}
+    screened = variance_inflation(columns, ["a", "b", "twice", "flat"])
+    vif = {row.predictor: row for row in screened.collect()}
     assert (vif["flat"].r2, vif["flat"].vif, vif["a"].vif, vif["twice"].vif) == (None,) * 4
     assert vif["b"].r2 == pytest.approx(columns.corr("a", "b") ** 2)
 

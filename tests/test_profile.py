@@ -80,7 +80,19 @@ def test_an_empty_table_still_lists_its_columns(spark, rank_error):
     assert_rows(contents(df), [(1, "x", "double", 0, 0, None), (2, "t", "string", 0, 0, None)])
     assert_rows(level_counts(df), [("x", 0, 0), ("t", 0, 0)])
     assert_rows(compare_samples(df, ["x"], F.lit(True)), [("x", 0, 0, None, None, None)])
-    assert rows_of(histogram(df, ["x"])) == rows_of(heatmap(df.withColumn("y", df.x), "x", "y")) == []
+    assert rows_of(histogram(df, ["x"])) == []
+    assert rows_of(heatmap(df.withColumn("y", df.x), "x", "y")) == []
+
+
+def test_sketches_of_many_partitions_merge_within_their_error(spark):
+    size = 400_000
+    df = spark.range(0, size, 1, 37).withColumn("absent", F.lit(None).cast("double"))
+    absent, ids = sorted(describe(df, rank_error=0.001).collect())
+    assert (absent.n, absent.n_missing, absent.median) == (0, size, None)
+    assert ids.stddev == pytest.approx(np.arange(size).std(ddof=1), rel=1e-12)
+    assert [ids.p25, ids.median, ids.p75] == pytest.approx([1e5, 2e5, 3e5], abs=0.001 * size)
+    counts = {row.column_name: row.n_distinct for row in level_counts(df).collect()}
+    assert counts == {"absent": 0, "id": pytest.approx(size, rel=0.05)}
 
 
 def test_signed_zeros_are_one_level_and_empty_text_is_one(spark):

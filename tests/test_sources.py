@@ -198,6 +198,7 @@ def test_keyed_table_keeps_the_greatest_row_across_compactions(spark, tmp_path,
     expected += [(key, None, "base") for key in range(25, 30)]
     assert_rows(table.read(), [*expected, (0, 5, "of 1"), (40, 1, "of 2")])
     assert [revision.kind for revision in table.revisions.current()] == [WHOLE]
+    assert [revision.number for revision in table.revisions.superseded()] == [4, 3, 2, 2, 1, 0]
 
 
 def test_a_stop_during_an_upsert_leaves_the_previous_table(spark, tmp_path):
