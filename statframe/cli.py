@@ -53,8 +53,7 @@ def _car_study(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _fraction_study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label fractions with each source file's own glyphs."""
-    labels, _ = run_fraction_study(spark.read.parquet(args.source), args.folder, args.max_d)
-    return labels
+    return run_fraction_study(spark.read.parquet(args.source), args.folder, args.max_d).labels
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:

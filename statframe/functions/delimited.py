@@ -33,10 +33,11 @@ def strict_fields(line: Column | str, width: int, sep: str = ";") -> Column:
     line, separator = col(line), literal_pattern(sep)
     field = rf'(?:{_QUOTED_FIELD}|[^{separator}"]*+)'
     well_formed = line.rlike(rf"\A{field}(?:{separator}{field}){{{width - 1}}}\z")
-
     raw = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(f"({field}){separator}"), 1)
-    fields = F.when(line.contains('"'), F.transform(raw, _unquote))
-    return F.when(well_formed, fields.otherwise(F.split(line, separator)))
+    with_quotes = F.when(well_formed, F.transform(raw, _unquote))
+
+    plain = F.split(line, separator)
+    return F.when(line.contains('"'), with_quotes).when(F.array_size(plain) == width, plain)
 
 
 def _unquote(field: Column) -> Column:

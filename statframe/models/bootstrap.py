@@ -75,7 +75,7 @@ def bootstrap_band(
     limits = F.col("_limits")[F.col("point_no")]
     return grid.select(
         *cols([*by, "point_no", "n"]),
-        F.col("x").alias(x),
+        F.col("_at").alias(x),
         "fit",
         (mean_of(1) + limits[0]).alias("band_low"),
         (mean_of(1) + limits[1]).alias("band_high"),

@@ -41,15 +41,15 @@ def group_lines(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
 
 
 def points_on_lines(lines: DataFrame, points: int) -> DataFrame:
-    """For each of the :func:`group_lines`, evenly spaced ``point_no``, ``x`` and ``fit``."""
+    """On all :func:`group_lines`, evenly spaced ``point_no`` with x ``_at`` and ``fit``."""
     if points < 2:
         raise ValueError(f"a line needs at least two points, not {points}")
     least, greatest = F.col("low")[0], F.col("high")[0]
     return (
         lines.where(F.col("slope").isNotNull())
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", least + (greatest - least) * (F.col("point_no") / (points - 1)))
-        .withColumn("fit", mean_of(1) + F.col("slope") * (F.col("x") - mean_of(0)))
+        .withColumn("_at", least + (greatest - least) * (F.col("point_no") / (points - 1)))
+        .withColumn("fit", mean_of(1) + F.col("slope") * (F.col("_at") - mean_of(0)))
     )
 
 
@@ -61,7 +61,7 @@ def trend_band(
     Returns ``(*by, point_no, n, slope, intercept, <x>, fit, se_fit, band_low, band_high)``.
     The last three are null for a group of two rows.
     """
-    n, fit, shift = F.col("n"), F.col("fit"), F.col("x") - mean_of(0)
+    n, fit, shift = F.col("n"), F.col("fit"), F.col("_at") - mean_of(0)
     lines = group_lines(df, x, y, by).withColumns(
         {"variance": F.when(n > 2, line_sse() / (n - 2)), "critical": t_critical(level, n - 2)}
     )
@@ -70,7 +70,7 @@ def trend_band(
     band = points_on_lines(lines, points).withColumn("se_fit", se_fit)
     return band.select(
         *cols([*by, "point_no", "n", "slope", "intercept"]),
-        F.col("x").alias(x),
+        F.col("_at").alias(x),
         fit,
         "se_fit",
         (fit - margin).alias("band_low"),

@@ -107,10 +107,11 @@ def expand_range(
     ranges = df.withColumns({name: col(first).cast("long"), "_last": col(last).cast("long")})
 
     def cut(rows: DataFrame, step: int) -> DataFrame:
-        pieces = rows.withColumn(name, F.explode(F.sequence(start, end, F.lit(step).cast("long"))))
+        starts = F.when(start <= end, F.sequence(start, end, F.lit(step).cast("long")))
+        pieces = rows.withColumn(name, F.explode(starts))
         return pieces.withColumn("_last", F.least(end, F.try_add(start, F.lit(step - 1))))
 
-    blocks = cut(cut(ranges.where(start <= end), block * block), block)
+    blocks = cut(cut(ranges, block * block), block)
     if spread:
         hashable = [column for column, kind in blocks.dtypes if "map<" not in kind]
         blocks = blocks.repartition(task_count(spark), *cols(hashable))

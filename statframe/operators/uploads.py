@@ -54,7 +54,7 @@ class UploadFormat:
         texts = [F.nullif(F.col("_fields")[place], F.lit("")) for place in range(len(fields))]
         faults = [_is_bad_number(text, field) for text, field in zip(texts, fields, strict=True)]
         is_blank = F.coalesce("line_text", F.lit("")).isin("", "\r")
-        verdict = (
+        outcome = (
             F.when((F.col("line_no") == 1) | is_blank, SKIPPED)
             .when(F.col("_fields").isNull(), BAD_SHAPE)
             .when(reduce(or_, faults), BAD_NUMBER)
@@ -65,8 +65,8 @@ class UploadFormat:
             for text, field in zip(texts, fields, strict=True)
         ]
         raw_text = F.when(status.isin(BAD_SHAPE, BAD_NUMBER), F.col("line_text"))
-        judged = self._with_fields(lines).withColumn("status", verdict)
-        return judged.select(col(self.doc), "line_no", status, raw_text.alias("raw_text"), *values)
+        checked = self._with_fields(lines).withColumn("status", outcome)
+        return checked.select(col(self.doc), "line_no", status, raw_text.alias("raw_text"), *values)
 
     def accepted(self, validated: DataFrame) -> DataFrame:
         """The typed records: ``(doc, line_no, *fields)``."""

@@ -135,7 +135,8 @@ def mpg_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     comparable = holdout.dropna().unpivot("act", ["baseline", "learned"], "model", "prd")
     report("Holdout errors", accuracy(comparable, "act", "prd", by=["model"]))
-    return holdout.select("car_id", "act", F.col("learned").alias("prd"))
+    # The last digits depend on the order in which partial sums happened to be added.
+    return holdout.select("car_id", "act", F.round("learned", 6).alias("prd"))
 
 
 def _fitted_cars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from statframe.plans.fuel_model_sql import (
 
 CAR_MODELS_BY_MAKE = f"""
     WITH {fit("cars", "make")},
-    judged AS (
+    checked AS (
         SELECT *, fit_r2 AS r2, CASE WHEN n < 5 THEN 'too_few'
             WHEN NOT predictors_vary OR det / (s11 * s22 * s33) < 1e-9 THEN 'collinear'
             ELSE 'ok' END AS status
@@ -19,7 +19,7 @@ CAR_MODELS_BY_MAKE = f"""
     SELECT grp AS make, n, status,
         if(status = 'ok', COLUMNS('^intercept$'), NULL),
         if(status = 'ok', COLUMNS('^(b_.*|sigma|r2)$'), NULL)
-    FROM judged"""
+    FROM checked"""
 
 CAR_RESIDUAL_SUMMARY = f"""
     WITH {SCORED_CARS}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,36 +18,48 @@ from statframe.plans.scripts import store_glyph_entries
 from statframe.sources.catalog import Namespace, save_managed
 from statframe.sources.revisions import Revisions
 from statframe.sources.tables import load_table
-from statframe.sources.workspace import cached, new_folder, stored_at
+from statframe.sources.workspace import cached, new_folder
 
 MAX_D = 12
 
 
-def run_fraction_study(
-    files: DataFrame, folder: str, max_d: int = MAX_D
-) -> tuple[DataFrame, DataFrame]:
+class FractionStudy(NamedTuple):
+    """The measured ``labels``, and the ``rejected`` files with the digits that they lack."""
+
+    labels: DataFrame
+    rejected: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> FractionStudy:
+        """What the last finished run stored in ``folder``."""
+        latest = Revisions(spark, folder).latest()
+        if latest is None:
+            raise FileNotFoundError(f"no fraction study has finished in {folder}")
+        labels = spark.read.parquet(f"{latest.path}/fractions").select("*", *label_measures("f"))
+        return cls(labels, spark.read.parquet(f"{latest.path}/rejected"))
+
+
+def run_fraction_study(files: DataFrame, folder: str, max_d: int = MAX_D) -> FractionStudy:
     """Label the fractions up to ``max_d`` once per source file, from that file's own entries.
 
-    Returns the measured labels, and the rejected files with the digits they lack. A run stores
-    ``entries``, ``fractions`` and ``rejected`` as one revision of ``folder``, which replaces the
-    one before it only when all three are complete.
+    A run stores ``entries``, ``fractions`` and ``rejected`` as one revision of ``folder``, which
+    replaces the one before it only when all three are complete.
     """
     spark, files = files.sparkSession, files.where(F.col("body").isNotNull())
     with Revisions(spark, folder).writing() as path:
         entries = store_glyph_entries(files, f"{path}/entries")
         with cached(fractions.own_glyphs(files, entries, "file_id", max_d)) as lookups:
-            rejected = stored_at(_rejected_files(lookups), f"{path}/rejected")
+            _rejected_files(lookups).write.parquet(f"{path}/rejected")
             usable = lookups.where(F.array_size("lacking") == 0)
-            labels = stored_at(fractions.label_with_own_glyphs(usable, max_d), f"{path}/fractions")
+            fractions.label_with_own_glyphs(usable, max_d).write.parquet(f"{path}/fractions")
     log.info("The files rejected for missing digits are listed in %s/rejected", path)
-    return labels.select("*", *label_measures("f")), rejected
+    return FractionStudy.read(spark, folder)
 
 
 def fraction_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From source files to measured fraction labels, each file using only its own glyphs."""
     files = load_table(spark, data_dir, "script_files")
-    labels, _ = run_fraction_study(files, new_folder(spark, "fraction_study"))
-    return labels
+    return run_fraction_study(files, new_folder(spark, "fraction_study")).labels
 
 
 def glyph_map_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

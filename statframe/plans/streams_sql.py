@@ -9,7 +9,7 @@ from statframe.plans.fuel_model_sql import (
     squared_correlation,
 )
 from statframe.plans.scripts_sql import SCRIPT_ENTRIES
-from statframe.plans.uploads_sql import JUDGED_LINES
+from statframe.plans.uploads_sql import CHECKED_LINES
 
 STREAM_SCORE_FEED = f"WITH {SCORED_FEED} SELECT test_id, car_id, mpg, prd AS p_mpg FROM scored"
 
@@ -35,11 +35,11 @@ STREAM_DAILY_ERROR = f"""
     FROM scored WHERE rsd IS NOT NULL AND tested_at IS NOT NULL GROUP BY test_date"""
 
 STREAM_CSV_INGEST = f"""
-    WITH {JUDGED_LINES}
+    WITH {CHECKED_LINES}
     SELECT upload_id, count(*) FILTER (status = 'ok') AS n_ok,
         count(*) FILTER (status = 'bad_shape') AS n_bad_shape,
         count(*) FILTER (status = 'bad_number') AS n_bad_number,
         count(*) FILTER (status = 'skipped') AS n_skipped
-    FROM judged GROUP BY upload_id"""
+    FROM checked GROUP BY upload_id"""
 
 STREAM_EXTRACT_PAIRS = SCRIPT_ENTRIES

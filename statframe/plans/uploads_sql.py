@@ -4,7 +4,7 @@ _RECORD = ";".join(['("(?:[^"]|"")*"|[^;"]*)'] * 5)
 _DECIMAL = r"'-?[0-9]+(\.[0-9]+)?'"
 _FIELDS = ", ".join(f"regexp_extract(line, '^{_RECORD}$', {number})" for number in range(1, 6))
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
     trimmed AS (
         SELECT upload_id, line_no, regexp_replace(line_text, '\\r$', '') AS whole,
             if(line_no = 1, regexp_replace(whole, '^' || chr(65279), ''), whole) AS line
@@ -13,7 +13,7 @@ JUDGED_LINES = f"""
         SELECT *, CASE WHEN regexp_full_match(line, '{_RECORD}') THEN list_transform(
             [{_FIELDS}], lambda x: if(x LIKE '"%', replace(x[2:-2], '""', '"'), x)) END AS fields
         FROM trimmed),
-    judged AS (
+    checked AS (
         SELECT *, CASE
             WHEN line_no = 1 OR coalesce(line, '') = '' THEN 'skipped'
             WHEN fields IS NULL THEN 'bad_shape'
@@ -23,18 +23,18 @@ JUDGED_LINES = f"""
         FROM fielded)"""
 
 CSV_INGEST = f"""
-    WITH {JUDGED_LINES}
+    WITH {CHECKED_LINES}
     SELECT upload_id, line_no, status, good[1] AS pupil_name, good[2] AS sex,
         good[3]::DOUBLE AS age, good[4]::DOUBLE AS height, good[5]::DOUBLE AS weight
     FROM (
         SELECT *, if(status = 'ok', list_transform(fields, lambda x: nullif(x, '')), NULL) AS good
-        FROM judged WHERE status <> 'skipped')"""
+        FROM checked WHERE status <> 'skipped')"""
 
 CSV_INFER_TYPES = f"""
-    WITH {JUDGED_LINES},
+    WITH {CHECKED_LINES},
     cells AS (
         SELECT upload_id, line_no, unnest([1, 2, 3, 4, 5]) AS field_no, unnest(fields) AS x
-        FROM judged WHERE fields IS NOT NULL),
+        FROM checked WHERE fields IS NOT NULL),
     header AS (SELECT upload_id, field_no, x AS column_name FROM cells WHERE line_no = 1)
     SELECT upload_id, field_no, column_name,
         CASE WHEN bool_and(x = '') THEN 'empty'

@@ -124,9 +124,10 @@ def save_external(df: DataFrame, name: str, folder: str, format: str = "parquet"
     if spark.catalog.tableExists(name):
         return False
 
-    pending = f"{name}_pending"
+    # The catalog would take a relative path to lie inside the database's folder.
+    pending, folder = f"{name}_pending", filesystem.qualified(spark, folder)
     claimed = spark.catalog.tableExists(pending)
-    if claimed and describe_table(spark, pending).location != filesystem.qualified(spark, folder):
+    if claimed and describe_table(spark, pending).location != folder:
         raise FileExistsError(f"{pending} exists and points to another folder than {folder}")
     if not (claimed and filesystem.exists(spark, f"{folder}/_SUCCESS")):
         if filesystem.holds_data(spark, folder):

@@ -17,17 +17,21 @@ from statframe.functions.names import col
 
 NULL_MARKER = r"\N"
 
-# The backslash comes first, so that it is escaped before the others and restored after them.
+# The backslash is escaped first and restored last. In octal, it leaves no doubled backslash that
+# could be mistaken for the start of another escape.
 _ESCAPES = {"\\": r"\134", "\r": r"\r", "\n": r"\n", "\0": r"\000"}
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_csv(df: DataFrame, folder: str, sep: str = ";") -> None:
     """Write ``df`` to a new folder, such that :func:`read_csv` restores every value."""
-    _map_text(df, _escape).write.options(**_DIALECT).csv(
+    _map_text(df, _escape).write.format("csv").options(**_DIALECT).save(
         folder,
         sep=sep,
         nullValue=NULL_MARKER,
+        timestampFormat=f"{_TO_THE_MICROSECOND}XXX",
+        timestampNTZFormat=_TO_THE_MICROSECOND,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         # A lone blank field would make a blank line, and readers skip those.

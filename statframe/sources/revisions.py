@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from statframe.functions.names import cols
-from statframe.operators.joins import fits_broadcast, join_on_keys
+from statframe.operators.joins import fits_broadcast, join_lookup, join_on_keys
 from statframe.operators.relational import last_per_key
 from statframe.sources import filesystem
 from statframe.sources.local import as_struct, from_local
@@ -120,6 +120,14 @@ class KeyedTable:
         """The table as of the last committed write."""
         return self._merged(self.revisions.current()).drop(_REVISION)
 
+    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The inner join of the table with ``wanted``, which is unique in the key columns ``on``.
+
+        Other rows are dropped before revisions are merged, so they are never shuffled for that.
+        """
+        stored = self._stored(self.revisions.current(), WHOLE, PARTIAL)
+        return self._winners(join_lookup(stored, wanted, on, "inner")).drop(_REVISION)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have unique keys, the whole content of the table."""
         number = self.revisions.next_number()
@@ -145,9 +153,9 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.schema).withColumn(_REVISION, F.lit(number).cast("long"))
 
-    def _stored(self, revisions: Sequence[Revision], kind: str) -> DataFrame:
+    def _stored(self, revisions: Sequence[Revision], *kinds: str) -> DataFrame:
         schema = StructType([*self.schema, StructField(_REVISION, LongType())])
-        paths = [revision.path for revision in revisions if revision.kind == kind]
+        paths = [revision.path for revision in revisions if revision.kind in kinds]
         return read_folders(self.spark, paths, schema)
 
     def _merged(self, revisions: Sequence[Revision]) -> DataFrame:

@@ -46,15 +46,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored_at(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder, and return it as read from there."""
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def working_copy(df: DataFrame, label: str = "copy") -> DataFrame:
     """Like :func:`checkpoint`, but in Parquet, so later scans read only the columns they use."""
-    return stored_at(df, new_folder(df.sparkSession, label))
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def snapshot(df: DataFrame, name: str) -> DataFrame:

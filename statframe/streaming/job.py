@@ -102,11 +102,14 @@ class RevisingJob(StreamJob):
         return self._changes(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
 
     def _take_batch(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id >= self.revisions.next_number():
+        expected = self.revisions.next_number()
+        if batch_id >= expected:
             self._commit(changes, batch_id)
-        else:
+        elif batch_id == expected - 1:
             # The stateful operators save their state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the output in {self.folder} is ahead of the job's checkpoint")
 
 
 class UpsertingJob(RevisingJob):

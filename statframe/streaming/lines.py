@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.names import col, quoted
-from statframe.operators.joins import join_lookup
 from statframe.operators.lines import is_marker_or_entry, marker_tag, tag_sections, tagged_pairs
 from statframe.operators.relational import keep
 from statframe.operators.uploads import STATUSES, UploadFormat
@@ -51,7 +50,7 @@ class UploadIngest(UpsertingJob):
                     self.format.accepted(validated).write.parquet(f"{path}/accepted")
                     self.format.quarantined(validated).write.parquet(f"{path}/quarantine")
             added = self.format.status_counts(validated)
-            earlier = self.table.read().join(keep(added, doc), doc, "semi")
+            earlier = self.table.read_matching(keep(added, doc), [doc])
             sums = [F.sum(f"n_{status}").alias(f"n_{status}") for status in STATUSES]
             self.table.upsert(added.unionByName(earlier).groupBy(col(doc)).agg(*sums), batch_id)
 
@@ -87,7 +86,7 @@ class PairExtraction(UpsertingJob):
         is_marker = marker_tag("line_text", self.markers).isNotNull()
         touched = changes.groupBy(doc).agg(F.min(F.when(is_marker, line_no)).alias("first_marker"))
         stored = (
-            join_lookup(self.table.read(), touched, [self.doc], "inner")
+            self.table.read_matching(touched, [self.doc])
             .where(is_marker | (line_no > F.col("first_marker")))
             .select(doc, line_no, "line_text", F.struct("tag").alias("stored"))
         )

@@ -7,13 +7,13 @@ from pathlib import Path
 from statframe.cli import main
 from statframe.operators.profile import contents
 from statframe.plans.car_study import CarStudy
+from statframe.plans.fractions import FractionStudy
 from statframe.plans.publishing import CurrentCars
 from statframe.plans.publishing_sql import CAR_FEED_UPSERT
 from statframe.plans.registry import jobs
 from statframe.plans.streams_sql import STREAM_SCORE_FEED
 from statframe.sources import catalog
 from statframe.sources.catalog import Namespace
-from statframe.sources.revisions import Revisions
 from statframe.sources.tables import load_table
 from statframe.sources.workspace import unique_name
 from statframe.streaming.landing import slices_by_time
@@ -60,12 +60,11 @@ def test_rerun_of_the_fraction_study_replaces_its_output(spark, awkward_dir, tmp
     for max_d in (12, 3):
         source = f"{awkward_dir}/script_files.parquet"
         main(["fraction-study", source, str(tmp_path), "--max-d", str(max_d)])
-        current = Revisions(spark, str(tmp_path)).latest().path
-        assert spark.read.parquet(f"{current}/fractions").groupBy().max("d").first()[0] == max_d
-    assert next(Path(current, "entries").glob("*.csv")).read_text().startswith(
-        "file_id;line_no;ASCII;UTF8;TYPE\n"
-    )
-    assert spark.read.parquet(f"{current}/rejected").where("lacking = 'B2,B3,P1,P2'").count() > 0
+        study = FractionStudy.read(spark, str(tmp_path))
+        assert study.labels.groupBy().max("d").first()[0] == max_d
+    assert study.rejected.where("lacking = 'B2,B3,P1,P2'").count() > 0
+    headers = {file.read_bytes().split(b"\n")[0] for file in tmp_path.glob("*/entries/*.csv")}
+    assert headers == {b"file_id;line_no;ASCII;UTF8;TYPE"}
 
 
 def test_feed_batches_merge_alike_in_any_order(spark, awkward_dir, tmp_path):

@@ -49,6 +49,10 @@ def test_ranges_reach_the_ends_of_the_integers(spark, any_limits):
     assert_rows(expanded, [(a, b, i) for a, b in bounds[:-1] for i in range(a, b + 1)])
 
 
+def test_constant_bounds_never_count_downwards(spark):
+    assert rows_of(expand_range(spark.range(3), F.lit(2), F.lit(1), "i")) == []
+
+
 def test_one_long_range_is_shared_between_tasks(spark):
     expanded = expand_range(spark.range(1), F.lit(1), F.lit(2_000_000), "i")
     sizes = [row["count"] for row in expanded.groupBy(F.spark_partition_id()).count().collect()]

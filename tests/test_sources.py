@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -49,6 +51,15 @@ def test_csv_restores_any_text(spark, texts, width):
     assert_rows(read_csv(spark, folder, schema), rows)
 
 
+def test_csv_restores_numbers_and_times(spark, tmp_path):
+    moment = "'2024-02-29 23:59:59.123456'"
+    values = ["double('nan')", "double('-inf')", "0.1D + 0.2D", "bigint(NULL)", "DATE '2024-02-29'"]
+    df = spark.range(1).selectExpr(*values, f"TIMESTAMP {moment}", f"TIMESTAMP_NTZ {moment}")
+    df = df.toDF(*"abcdefg")
+    write_csv(df, f"{tmp_path}/out")
+    assert_rows(read_csv(spark, f"{tmp_path}/out", df.schema), df, rel=0, absolute=0)
+
+
 def test_csv_has_a_header_and_one_line_per_record(spark, tmp_path):
     df = from_local(spark, [("1", "a\nb", None)], "ASCII string, UTF8 string, TYPE string")
     write_csv(df, f"{tmp_path}/out")
@@ -107,6 +118,11 @@ def test_external_table_is_written_once_and_survives_a_drop(spark, namespace, tm
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_external_folder_may_be_a_relative_path(spark, namespace, tmp_path):
+    catalog.save_external(spark.range(3), namespace.table("t"), os.path.relpath(tmp_path))
+    assert spark.table(namespace.table("t")).count() == 3
+
+
 def test_external_write_that_stopped_is_finished_without_its_leftovers(spark, namespace, tmp_path):
     name, folder = namespace.table("t"), f"{tmp_path}/t"
     with pytest.raises(Exception, match="stopped"):
@@ -147,6 +163,31 @@ def test_jdbc_replaces_a_table_and_reads_null_keys_too(spark):
     assert stored.rdd.getNumPartitions() == database.connections
 
 
+def test_jdbc_database_comes_from_the_session_settings(spark):
+    session = spark.newSession()
+    # The account is made up for the test.
+    account = {"user": "someone", "password": "made-up"}
+    url = f"jdbc:derby:memory:{workspace.unique_name('db')};create=true"
+    for key, value in {"url": url, "connections": 2, **account}.items():
+        session.conf.set(jdbc.SETTING_PREFIX + key, value)
+    database = Database.for_session(session)
+    assert database == Database(url, account, connections=2)
+
+    write_jdbc(session.range(5), database, "numbers")
+    stored = read_jdbc(session, database, "numbers", split_on="id")
+    assert stored.count() == 5
+    assert "made-up" not in stored._jdf.queryExecution().toString()
+
+
+def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="spark.statframe.jdbc.url"):
+        Database.for_session(cluster)
+
+
 def test_jdbc_load_with_a_repeated_task_is_done_again(spark, monkeypatch):
     load, attempts = jdbc._load, []
 

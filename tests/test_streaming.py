@@ -122,6 +122,15 @@ def test_a_late_marker_retags_only_the_entries_it_governs(spark, tmp_path):
     assert sorted(row.line_no for row in rewritten.collect()) == [15, 20, 40]
 
 
+def test_output_is_not_continued_from_another_checkpoint(spark, tmp_path):
+    job = PairExtraction(spark, f"{tmp_path}/first", "doc", SECTION_MARKERS)
+    for at in (1, 2):
+        deliver(job, LINES, [(1, at, "subscript")])
+    job.folder = f"{tmp_path}/second"
+    with pytest.raises(StreamingQueryException, match="ahead of the job's checkpoint"):
+        deliver(job, LINES, [(1, 3, "subscript")])
+
+
 def test_a_job_can_run_continuously_and_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     job = FeedProfile(spark, f"{tmp_path}/job", "id", by="make", measure="y", time="at")
