@@ -9,13 +9,14 @@ from statframe.models.diagnostics import residual_summary
 from statframe.models.evaluation import accuracy, holdout_r2
 from statframe.models.factor import fit_factor_model
 from statframe.models.grouped import fit_by_group, trend_band
+from statframe.models.holdout import cross_validate, fit_with_holdout
 from statframe.models.inference import coef_table, estimates_table, fit_stats
 from statframe.models.linear import FitError, fit_ols, predict, residuals
 from statframe.models.score_code import export_score, score_table
 from statframe.models.selection import corr_matrix
 from statframe.operators.charts import bubble_table, heatmap, histogram
 from statframe.operators.factors import encode_factors
-from statframe.operators.fractions import fraction_label, reduced_fractions
+from statframe.operators.fractions import fraction_label, read_fractions, reduced_fractions
 from statframe.operators.glyphs import transliterate
 from statframe.operators.groups import apply_by_group
 from statframe.operators.joins import lookup_first
@@ -70,6 +71,7 @@ __all__ = [
     "concat_ordered",
     "contents",
     "corr_matrix",
+    "cross_validate",
     "derive",
     "describe",
     "describe_table",
@@ -84,6 +86,7 @@ __all__ = [
     "fit_factor_model",
     "fit_ols",
     "fit_stats",
+    "fit_with_holdout",
     "fraction_label",
     "from_local",
     "gcd",
@@ -97,6 +100,7 @@ __all__ = [
     "number_lines",
     "predict",
     "read_csv",
+    "read_fractions",
     "read_jdbc",
     "read_lines",
     "reduced_fractions",

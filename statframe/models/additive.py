@@ -21,7 +21,7 @@ from statframe.functions.names import col, cols
 from statframe.functions.numeric import finite, total
 from statframe.models.linear import FitError
 from statframe.models.moments import moments_of
-from statframe.operators.joins import join_lookup
+from statframe.operators.joins import join_lookup, measure_bytes
 from statframe.operators.missing import complete_rows
 from statframe.sources.workspace import checkpoint
 
@@ -46,15 +46,28 @@ class _Scale:
         return self.mean + self.stddev * F.greatest(F.least(score, limit), -limit)
 
 
+@dataclass(frozen=True)
+class _Effects:
+    """The ``_effect`` of each of the ``levels`` of some categories, in at most ``size`` bytes."""
+
+    levels: DataFrame
+    size: int
+
+    def added_to(self, scored: DataFrame) -> DataFrame:
+        joined = join_lookup(scored, self.levels, self.levels.columns[:-1], lookup_bytes=self.size)
+        score = F.col("_score") + F.coalesce("_effect", F.lit(0.0))
+        return joined.withColumn("_score", score).drop("_effect")
+
+
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The result of :func:`fit_additive`. Each of the ``effects`` is a table of levels."""
+    """The result of :func:`fit_additive`."""
 
     target_scale: _Scale
     scales: Mapping[str, _Scale]
     intercept: float
     slopes: Sequence[float]
-    effects: Sequence[DataFrame] = ()
+    effects: Sequence[_Effects] = ()
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction, which is always finite."""
@@ -65,7 +78,7 @@ class AdditiveModel:
         terms = [score * b for score, b in zip(_features(self.scales), self.slopes, strict=True)]
         scored = df.withColumn("_score", total(terms) + self.intercept)
         for effects in self.effects:
-            scored = _add_effects(scored, effects)
+            scored = effects.added_to(scored)
         return scored
 
 
@@ -98,7 +111,7 @@ def fit_additive(
     return replace(model, effects=_fit_effects(model._scored(rows), hierarchy, prior_rows))
 
 
-def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float) -> list[DataFrame]:
+def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float) -> list[_Effects]:
     """Each level of the hierarchy explains what those above it left, from one table of cells."""
     if not hierarchy:
         return []
@@ -111,19 +124,13 @@ def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float)
     )
     unexplained = F.sum(F.col("_rows") * (F.col("_wanted") - F.col("_score")))
     effect = (unexplained / (F.sum("_rows") + prior_rows)).alias("_effect")
-    tables = []
+    tables, size = [], measure_bytes(cells)
     for depth in range(1, len(hierarchy) + 1):
         if tables:
-            cells = _add_effects(cells, tables[-1])
-        tables.append(checkpoint(cells.groupBy(*cols(hierarchy[:depth])).agg(effect)))
+            cells = tables[-1].added_to(cells)
+        tables.append(_Effects(cells.groupBy(*cols(hierarchy[:depth])).agg(effect), size))
     return tables
 
 
 def _features(scales: Mapping[str, _Scale]) -> list[Column]:
     return [F.coalesce(scale.score(col(name)), F.lit(0.0)) for name, scale in scales.items()]
-
-
-def _add_effects(scored: DataFrame, effects: DataFrame) -> DataFrame:
-    joined = join_lookup(scored, effects, effects.columns[:-1])
-    score = F.col("_score") + F.coalesce("_effect", F.lit(0.0))
-    return joined.withColumn("_score", score).drop("_effect")

@@ -27,10 +27,12 @@ from statframe.operators.joins import join_lookup, join_on_keys
 from statframe.operators.missing import complete_rows
 from statframe.session import task_count
 from statframe.sources.local import as_struct
-from statframe.sources.workspace import checkpoint
+from statframe.sources.workspace import checkpoint, working_copy
 
 # A chunk's counts are a matrix of this many points by the number of resamples.
 _CHUNK_POINTS = 2048
+# Poisson counts with a mean up to this are looked up from 16 random bits, ten times faster.
+_TABULATED_MEAN = 16
 _SUMS = ("w", "wx", "wy", "wxx", "wxy")
 
 
@@ -53,7 +55,7 @@ def bootstrap_band(
     rows = complete_rows(df, [x, y]).select(
         *cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y")
     )
-    merged = rows.groupBy(*cols(by), "_x", "_y").agg(F.count("*").alias("_copies"))
+    merged = working_copy(rows.groupBy(*cols(by), "_x", "_y").agg(F.count("*").alias("_copies")))
     sizes = merged.groupBy(*cols(by)).agg(
         F.count_distinct("_x").alias("_distinct"),
         F.ceil(F.count("*") / _CHUNK_POINTS).alias("_chunks"),
@@ -85,15 +87,24 @@ def bootstrap_band(
 def _resampled_lines(centred: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
     """Per group, the array ``_draws`` of each resample's value at the group's centre and slope."""
 
+    def poisson(random: np.random.Generator, mean: int, points: int) -> np.ndarray:
+        if mean > _TABULATED_MEAN:
+            return random.poisson(mean, (points, resamples))
+        counts = np.arange(4.0 * _TABULATED_MEAN)
+        chances = np.cumprod([np.exp(-mean), *(mean / counts[1:])])
+        table = np.repeat(counts, np.diff(np.rint(chances.cumsum() * 2**16), prepend=0).astype(int))
+        return table.take(random.integers(2**16, size=(points, resamples), dtype=np.uint16))
+
     def resample(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([(name, "ascending") for name in ("_x", "_y", "_copies")])
         x, y, copies = (chunk[name].to_numpy() for name in ("_x", "_y", "_copies"))
+        terms = np.stack([np.ones_like(x), x, y, x * x, x * y])
         random = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
         if chunk["_whole_group"][0].as_py():
-            counts = random.multinomial(copies.sum(), copies / copies.sum(), resamples)
+            sums = terms @ random.multinomial(copies.sum(), copies / copies.sum(), resamples).T
         else:
-            counts = random.poisson(copies, (resamples, len(copies)))
-        sums = np.stack([np.ones_like(x), x, y, x * x, x * y]) @ counts.T.astype(float)
+            alike = zip(*np.unique(copies, return_counts=True), strict=True)
+            sums = sum(terms[:, copies == mean] @ poisson(random, mean, n) for mean, n in alike)
         keys = {name: pa.repeat(chunk[name][0], resamples) for name in by}
         return pa.table({**keys, "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import t_critical
 from statframe.functions.names import col
 from statframe.functions.numeric import double_array, finite
+from statframe.models.inference import ESTIMATE_SCHEMA, with_tests
 from statframe.models.linear import LinearModel, predict, residuals
+from statframe.models.moments import product_sums, symmetric
 from statframe.operators.profile import QUARTILES, named_quantiles
 from statframe.operators.ranks import exact_summary
 from statframe.operators.relational import melt
+from statframe.sources.local import from_local
 
 _FULL_LEVERAGE = 1 - 1e-12
 
@@ -58,6 +62,28 @@ def influence(model: LinearModel, df: DataFrame) -> DataFrame:
     )
 
 
+def sandwich_table(model: LinearModel, df: DataFrame, level: float | None = None) -> DataFrame:
+    """A coefficient table whose errors hold even if the residuals' spread varies between rows.
+
+    ``std_error`` is the HC3 estimate of MacKinnon and White (1985), from one pass over the fitted
+    rows. Where it is far from ``classical_error``, the classical tests should not be trusted.
+    """
+    fit, leverage = model.solution, F.col("_leverage")
+    scored = residuals(model, df).withColumn("_leverage", model.leverage())
+    left_out_error = F.when(leverage < _FULL_LEVERAGE, F.col("rsd") / (1 - leverage))
+    names = [f"x{place}" for place in range(len(model.terms))]
+    rows = scored.select(left_out_error, *model.centred_terms()).toDF("error", *names)
+    sums = rows.agg(product_sums(["1D", *names], weight="error * error")).collect()[0][0]
+
+    # How the intercept and the slopes respond to the sums of 1 and the centred terms times y.
+    through_slopes = np.vstack([-model.means[:-1] @ fit.inverse_scatter, fit.inverse_scatter])
+    response = np.column_stack([np.eye(len(model.names))[0] / fit.n, through_slopes])
+    errors = np.sqrt(np.diag(response @ symmetric(sums, len(model.names)) @ response.T))
+    terms = zip(model.names, model.estimates, errors.tolist(), model.std_errors, strict=True)
+    schema = f"{ESTIMATE_SCHEMA}, classical_error double"
+    return with_tests(from_local(df.sparkSession, terms, schema), fit, level)
+
+
 def prediction_limits(model: LinearModel, df: DataFrame, level: float = 0.95) -> DataFrame:
     """Add ``p_<target>``, the limits for a new observation, and whether the row ``is_outside``."""
     fit, name = model.solution, f"p_{model.target}"

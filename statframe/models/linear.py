@@ -135,11 +135,14 @@ class LinearModel:
         fitted = dict(zip((INTERCEPT, *self.terms), self.estimates, strict=True))
         return Formula(fitted | dict.fromkeys(self.baselines, 0.0))
 
+    def centred_terms(self) -> list[Column]:
+        """Each term's value in a row, less its mean over the fitted rows."""
+        formula, centre = self.formula, self.means[:-1].tolist()
+        return [formula.value_of(term) - at for term, at in zip(self.terms, centre, strict=True)]
+
     def leverage(self) -> Column:
         """The variance of the fitted mean at a row's predictors, over ``sigma^2``."""
-        formula, centre = self.formula, self.means[:-1].tolist()
-        shifts = [formula.value_of(term) - at for term, at in zip(self.terms, centre, strict=True)]
-        return finite(self.solution.distance(shifts)) + 1 / self.solution.n
+        return finite(self.solution.distance(self.centred_terms())) + 1 / self.solution.n
 
 
 def fit_ols(df: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel:

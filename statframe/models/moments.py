@@ -44,6 +44,21 @@ class Moments:
             return cls.empty(len(row.mean))
         return cls(row.n, np.array(row.mean), np.array(row.scatter))
 
+    @classmethod
+    def from_sums(cls, products: Sequence[float], origin: np.ndarray) -> Moments:
+        """Read the :func:`product_sums` of the constant 1 and the columns less ``origin``."""
+        sums = symmetric(products, len(origin) + 1)
+        n = int(sums[0, 0])
+        if n == 0:
+            return cls.empty(len(origin))
+        offset = sums[0, 1:] / n
+        return cls(n, origin + offset, sums[1:, 1:] - n * np.outer(offset, offset))
+
+    def lost_digits_about(self, origin: np.ndarray) -> bool:
+        """Whether ``origin`` lies too far from these rows for sums about it to be precise."""
+        cancelled = self.n * (self.mean - origin) ** 2
+        return bool((cancelled > _MOST_CANCELLATION * np.diag(self.scatter)).any())
+
     def __add__(self, other: Moments) -> Moments:
         if self.n == 0 or other.n == 0:
             return self if self.n else other
@@ -82,8 +97,7 @@ def moments_of(df: DataFrame, values: Sequence[Column]) -> Moments:
         return Moments.empty(len(values))
     origin = np.array(first, dtype=float)
     moments = _moments_about(rows, origin)
-    lost = moments.n * (moments.mean - origin) ** 2 > _MOST_CANCELLATION * np.diag(moments.scatter)
-    return _moments_about(rows, moments.mean) if lost.any() else moments
+    return _moments_about(rows, moments.mean) if moments.lost_digits_about(origin) else moments
 
 
 def group_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -170,9 +184,7 @@ def _moments_about(rows: DataFrame, origin: np.ndarray) -> Moments:
         products = shifted.agg(product_sums(shifted.columns)).collect()[0][0]
     else:
         products = _product_sums_by_blas(shifted)
-    sums = symmetric(products, len(origin) + 1)
-    n, offset = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
-    return Moments(n, origin + offset, sums[1:, 1:] - n * np.outer(offset, offset))
+    return Moments.from_sums(products, origin)
 
 
 def _product_sums_by_blas(rows: DataFrame) -> list[float]:

@@ -11,20 +11,31 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.names import col
+from statframe.functions.names import col, cols
 from statframe.functions.numeric import exact_quotient, gcd
 from statframe.functions.text import FRACTION_SLASH, characters, map_all_characters
 from statframe.operators.glyphs import (
     DIGITS,
+    FRACTION_GLYPHS,
     SUBSCRIPT,
+    SUBSCRIPT_DIGITS,
     SUPERSCRIPT,
+    SUPERSCRIPT_DIGITS,
     character_maps,
+    plain_form,
     standard_glyphs,
 )
 from statframe.operators.joins import lookup_first
 from statframe.operators.relational import expand_range, first_per_key
 
 _FRACTION_KEY = r"\A-?[0-9]+/-?[0-9]+\z"
+_SLASHES = f"/{FRACTION_SLASH}\N{DIVISION SLASH}"
+# A run of digits is entered only at its start, which keeps the search linear.
+_WRITTEN_FRACTION = (
+    f"[{FRACTION_GLYPHS}]"
+    f"|(?<![{SUPERSCRIPT_DIGITS}])[{SUPERSCRIPT_DIGITS}]++[{_SLASHES}][{SUBSCRIPT_DIGITS}]++"
+    f"|(?<![0-9])(?<![0-9][{_SLASHES}])[0-9]++[{_SLASHES}][0-9]++(?![{_SLASHES}][0-9])"
+)
 
 
 def fraction_key() -> Column:
@@ -84,6 +95,31 @@ def reduced_fractions(
     return fraction_label(_all_fractions(spark, max_d), glyphs).select("r", "f", "n", "d")
 
 
+def read_fractions(df: DataFrame, text: str) -> DataFrame:
+    """The reverse of labelling: replace the column ``text`` by the fractions written in it.
+
+    Adds ``fraction_no`` from 1, the ``spelling``, its ``form`` (``glyph``, ``constructed`` or
+    ``plain``), and ``n`` and ``d``, which are null beyond 64 bits. Signs and the whole part of a
+    mixed number are not read. A chain like ``1/2/2024`` is no fraction.
+    """
+    others, spelling = cols(name for name in df.columns if name != text), F.col("spelling")
+    found = F.regexp_extract_all(col(text), F.lit(_WRITTEN_FRACTION), 0)
+    glyph_no = F.position(spelling, F.lit(FRACTION_GLYPHS))
+    in_ascii = F.coalesce(
+        F.get(F.lit([plain_form(glyph) for glyph in FRACTION_GLYPHS]), glyph_no - 1),
+        F.translate(spelling, SUPERSCRIPT_DIGITS + SUBSCRIPT_DIGITS + _SLASHES, 2 * DIGITS + "///"),
+    )
+    is_plain = F.left(spelling, F.lit(1)).between("0", "9")
+    form = F.when(glyph_no > 0, "glyph").when(is_plain, "plain").otherwise("constructed")
+    n, d = (F.substring_index("_ascii", "/", side).try_cast("long") for side in (1, -1))
+    return (
+        df.select(*others, F.posexplode(found).alias("fraction_no", "spelling"))
+        .withColumn("_ascii", in_ascii)
+        .withColumns({"fraction_no": F.col("fraction_no") + 1, "form": form, "n": n, "d": d})
+        .drop("_ascii")
+    )
+
+
 def missing_digits(labelled: DataFrame, glyphs: DataFrame) -> DataFrame:
     """Each ``digit`` of an unlabelled fraction that lacks a glyph, by type, as in ``P7``."""
     raised, lowered = _digit_maps(glyphs)

@@ -45,10 +45,15 @@ FRACTION_GLYPHS = "¼½¾⅐⅑⅒⅓⅔⅕⅖⅗⅘⅙⅚⅛⅜⅝⅞"
 UNDRAWABLE_GLYPHS = "⅐⅑⅒"
 
 
+def plain_form(glyph: str) -> str:
+    """A raised or lowered digit, or a fraction glyph, in ASCII."""
+    return unicodedata.normalize("NFKD", glyph).replace(FRACTION_SLASH, "/")
+
+
 def standard_glyphs(spark: SparkSession) -> DataFrame:
     """A glyph table of Unicode's own digits and fractions."""
     entries = [
-        (unicodedata.normalize("NFKD", glyph).replace(FRACTION_SLASH, "/"), glyph, glyph_type)
+        (plain_form(glyph), glyph, glyph_type)
         for glyph_type, glyphs in (
             (SUPERSCRIPT, SUPERSCRIPT_DIGITS),
             (SUBSCRIPT, SUBSCRIPT_DIGITS),
@@ -133,7 +138,7 @@ def transliterate(
 
 def constructed_form(glyph: str) -> str:
     """A single-character fraction, spelled as superscript, fraction slash and subscript."""
-    numerator, denominator = unicodedata.normalize("NFKD", glyph).split(FRACTION_SLASH)
+    numerator, denominator = plain_form(glyph).split("/")
     raised = numerator.translate(str.maketrans(DIGITS, SUPERSCRIPT_DIGITS))
     lowered = denominator.translate(str.maketrans(DIGITS, SUBSCRIPT_DIGITS))
     return raised + FRACTION_SLASH + lowered

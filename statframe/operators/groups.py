@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statframe import limits
@@ -14,7 +18,12 @@ from statframe.functions.names import cols
 from statframe.operators.joins import join_lookup
 from statframe.session import task_count
 from statframe.sources.local import as_struct
-from statframe.sources.workspace import checkpoint
+from statframe.sources.workspace import working_copy
+
+Routine = Callable[[pd.DataFrame], pd.DataFrame]
+
+# With fewer, hashing would leave some tasks with several bundles and others with none.
+_BUNDLES_PER_TASK = 8
 
 
 class GroupTooLargeError(ValueError):
@@ -24,34 +33,66 @@ class GroupTooLargeError(ValueError):
 def apply_by_group(
     df: DataFrame,
     by: Sequence[str],
-    routine: Callable[[pd.DataFrame], pd.DataFrame],
+    routine: Routine,
     schema: StructType | str,
     for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``routine`` with each whole group as a pandas frame, and stack what it returns.
 
+    The frames that it returns must have the columns named in ``schema``, unless they are empty.
+
     Groups are counted first, and none above ``limits.GROUP_ROWS`` is ever put into one task.
     The rows of those go to ``for_large_groups`` instead, as one Spark DataFrame, from which it
     must compute the same result. Without it they are an error.
     """
-    spark = df.sparkSession
-    most_rows = limits.GROUP_ROWS.of(spark)
-
-    def in_pandas(rows: DataFrame) -> DataFrame:
-        spread = rows.repartition(task_count(spark), *cols(by))
-        return spread.groupBy(*cols(by)).applyInPandas(routine, schema)
-
-    sizes = df.groupBy(*cols(by)).agg(F.count("*").alias("_rows"))
-    large = checkpoint(sizes.where(F.col("_rows") > most_rows))
-    example = large.first()
-    if example is None:
-        return in_pandas(df)
+    struct, most_rows = as_struct(schema), limits.GROUP_ROWS.of(df.sparkSession)
+    sizes = working_copy(df.groupBy(*cols(by)).agg(F.count("*").alias("_rows")), "group_sizes")
+    n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
+    if largest is None or largest <= most_rows:
+        return _in_pandas(df, by, routine, struct, n_rows or 0)
     if for_large_groups is None:
         raise GroupTooLargeError(
-            f"group {example[:-1]} has {example[-1]} rows; pass for_large_groups "
+            f"a group has {largest} rows; pass for_large_groups "
             f"or raise {limits.GROUP_ROWS.setting} above {most_rows}"
         )
 
+    large = sizes.where(F.col("_rows") > most_rows)
     sized, is_small = join_lookup(df, large, by), F.col("_rows").isNull()
-    in_spark = for_large_groups(sized.where(~is_small).drop("_rows")).to(as_struct(schema))
-    return in_pandas(sized.where(is_small).drop("_rows")).unionByName(in_spark)
+    in_pandas = _in_pandas(sized.where(is_small).drop("_rows"), by, routine, struct, n_rows)
+    return in_pandas.unionByName(for_large_groups(sized.where(~is_small).drop("_rows")).to(struct))
+
+
+def _in_pandas(
+    df: DataFrame, by: Sequence[str], routine: Routine, schema: StructType, n_rows: int
+) -> DataFrame:
+    """Hand whole groups to Python in bundles of a few thousand rows.
+
+    With ``applyInPandas``, sending a small group across costs several times more than using it.
+    """
+    fields, columns = to_arrow_schema(schema), df.columns
+
+    def groups_of(bundle: pa.Table) -> Iterator[pd.DataFrame]:
+        bundle = bundle.sort_by("_group")
+        _, starts = np.unique(bundle["_group"].to_numpy(), return_index=True)
+        rows = bundle.select(columns)
+        # Converted one by one, as a null in one group would turn another's integers into floats.
+        for start, stop in pairwise([*starts, len(rows)]):
+            yield rows[start:stop].to_pandas(use_threads=False)
+
+    def run(bundle: pa.Table) -> pa.Table:
+        results = [frame for frame in map(routine, groups_of(bundle)) if len(frame)]
+        stacked = [
+            pa.chunked_array([pa.array(frame[name], kind) for frame in results], kind)
+            for name, kind in zip(fields.names, fields.types, strict=True)
+        ]
+        return pa.table(stacked, schema=fields).combine_chunks()
+
+    tasks = task_count(df.sparkSession)
+    bundles = max(n_rows // limits.BLOCK_ROWS.of(df.sparkSession), _BUNDLES_PER_TASK * tasks)
+    return (
+        df.withColumn("_bundle", F.pmod(F.xxhash64(*cols(by)), F.lit(bundles)))
+        .repartition(tasks, "_bundle")
+        .withColumn("_group", F.dense_rank().over(Window.partitionBy("_bundle").orderBy(*cols(by))))
+        .groupBy("_bundle")
+        .applyInArrow(run, schema)
+    )

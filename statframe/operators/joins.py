@@ -12,9 +12,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from statframe import limits
 from statframe.functions.names import col, cols, quoted
 from statframe.operators.relational import first_per_key, keep
-from statframe.sources.workspace import checkpoint
+from statframe.sources.workspace import checkpoint, working_copy
 
 _ROW_OVERHEAD_BYTES = 48
+# Any key beyond the most frequent thousand has under 0.1% of the rows, and is simply shuffled.
 _HOT_KEYS = 1000
 
 
@@ -26,9 +27,14 @@ def table_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum(0L + {' + '.join(sizes)}), 0)")
 
 
+def measure_bytes(df: DataFrame) -> int:
+    """Compute :func:`table_bytes`."""
+    return df.agg(table_bytes(df)).collect()[0][0]
+
+
 def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
-    """Whether every executor may be sent ``df``. It is measured unless its size is known."""
-    size = df.agg(table_bytes(df)).collect()[0][0] if known_bytes is None else known_bytes
+    """Whether every executor may be sent ``df``. It is measured unless a bound is known."""
+    size = measure_bytes(df) if known_bytes is None else known_bytes
     return size <= limits.BROADCAST_BYTES.of(df.sparkSession)
 
 
@@ -48,17 +54,35 @@ def join_lookup(
 ) -> DataFrame:
     """:func:`join_on_keys` for a ``lookup`` with few rows per key and ``rows`` with any number.
 
-    A small lookup is broadcast. With a large one, only its entries for the most frequent keys
-    are, so the rows with those keys stay where they are and only the even remainder is shuffled.
+    A lookup that proves small is broadcast, and any other goes to :func:`join_large_lookup`.
     """
     if fits_broadcast(lookup, lookup_bytes):
         return join_on_keys(rows, F.broadcast(lookup), on, how)
+    return join_large_lookup(rows, lookup, on, how)
+
+
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`join_lookup` for a lookup that may be far larger than ``rows``.
+
+    The keys of ``rows`` are counted first. If they are few, the entries that no row needs are
+    dropped before any shuffle. Rows with a very frequent key stay where they are and are sent
+    their entries, so that only the even remainder is shuffled.
+    """
+    most_rows = limits.GROUP_ROWS.of(rows.sparkSession)
+    counts = working_copy(rows.groupBy(*cols(on)).agg(F.count("*").alias("_rows")), "keys")
+    keys = keep(counts, *on)
+    key_bytes, largest = counts.agg(table_bytes(keys), F.max("_rows")).collect()[0]
+    if fits_broadcast(keys, key_bytes):
+        lookup = working_copy(join_on_keys(lookup, F.broadcast(keys), on, "semi"), "entries")
+    if largest is None or largest <= most_rows:
+        return join_on_keys(rows, lookup, on, how)
 
-    counts = rows.groupBy(*cols(on)).agg(F.count("*").alias("_rows"))
-    crowded = counts.where(F.col("_rows") > limits.GROUP_ROWS.of(rows.sparkSession))
-    hot = F.broadcast(checkpoint(keep(crowded.orderBy(F.desc("_rows")).limit(_HOT_KEYS), *on)))
-    hot_entries = join_on_keys(lookup, hot, on, "semi")
-    if hot.isEmpty() or not fits_broadcast(hot_entries):
+    crowded = counts.where(F.col("_rows") > most_rows).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
+    hot = F.broadcast(checkpoint(keep(crowded, *on)))
+    hot_entries = checkpoint(join_on_keys(lookup, hot, on, "semi"))
+    if not fits_broadcast(hot_entries):
         return join_on_keys(rows, lookup, on, how)
 
     in_place = join_on_keys(join_on_keys(rows, hot, on, "semi"), F.broadcast(hot_entries), on, how)
@@ -82,7 +106,7 @@ def lookup_first(
     for name in on:
         entries = entries.where(col(name).isNotNull())
     firsts = first_per_key(entries, on, order).withColumn("_found", F.lit(True))
-    joined = join_lookup(rows, firsts, on)
+    joined = join_lookup(rows, firsts, on, lookup_bytes=measure_bytes(entries))
     resolved = F.when(F.col("_found"), col(value)).otherwise(default)
     return joined.withColumn(value, resolved).drop("_found")
 

@@ -20,16 +20,20 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
-def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows missing none of ``columns``. Files and databases can apply the filter."""
-    types = {field.name: field.dataType for field in df.schema}
-    tests = [
+def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row misses none of ``columns``, in a form that files and databases can apply."""
+    floating = _floating_columns(df)
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns] + [
         f"{quoted(name)} >= -{_LARGEST} AND {quoted(name)} <= {_LARGEST}"
-        if isinstance(types[name], DoubleType | FloatType)
-        else f"{quoted(name)} IS NOT NULL"
         for name in columns
+        if name in floating
     ]
-    return df.where(" AND ".join(tests))
+    return F.expr(" AND ".join(tests))
+
+
+def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows missing none of ``columns``."""
+    return df.where(is_complete(df, columns))
 
 
 def missing_as_null(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from statframe.functions.names import col, cols
 from statframe.functions.numeric import finite
 from statframe.functions.text import byte_length
-from statframe.operators.joins import join_lookup
+from statframe.operators.joins import fits_broadcast, join_large_lookup, table_bytes
 from statframe.operators.missing import nan_as_null, numeric_columns
 from statframe.operators.ranks import compare_distributions, exact_summary
 from statframe.operators.relational import melt
@@ -116,22 +116,27 @@ def reconcile(
     Per column: ``n_equal``, ``n_changed``, ``n_filled`` (null only as stored), ``n_emptied``
     (null only as delivered) and ``n_unpaired``, the delivered rows without a stored one.
     """
+    as_stored = {name: f"_stored_{place}" for place, name in enumerate(columns)}
     originals = nan_as_null(stored).where(col(key).isNotNull())
-    originals = originals.select(col(key), F.struct(*cols(columns)).alias("_stored"))
-    pairs = join_lookup(nan_as_null(delivered), originals, [key])
+    originals = originals.select(*cols([key, *columns])).toDF(key, *as_stored.values())
+    copies = nan_as_null(delivered).select(*cols([key, *columns]))
+    n_delivered, size = copies.agg(F.count("*"), table_bytes(copies)).collect()[0]
+    if fits_broadcast(copies, size):
+        pairs = originals.join(F.broadcast(copies), key)
+    else:
+        pairs = join_large_lookup(copies, originals, [key], "inner")
 
-    paired = F.col("_stored").isNotNull()
     entries = []
     for name in columns:
-        old, new = F.col("_stored")[name], col(name)
+        old, new = F.col(as_stored[name]), col(name)
         entries.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count_if(paired & old.eqNullSafe(new)).alias("n_equal"),
+                F.count_if(old.eqNullSafe(new)).alias("n_equal"),
                 F.count_if(old != new).alias("n_changed"),
-                F.count_if(paired & old.isNull() & new.isNotNull()).alias("n_filled"),
+                F.count_if(old.isNull() & new.isNotNull()).alias("n_filled"),
                 F.count_if(old.isNotNull() & new.isNull()).alias("n_emptied"),
-                F.count_if(~paired).alias("n_unpaired"),
+                (n_delivered - F.count("*")).alias("n_unpaired"),
             )
         )
     return _one_row_each(pairs, entries)

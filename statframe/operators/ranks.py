@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from statframe import limits
 from statframe.functions.names import cols
 from statframe.functions.numeric import double_array, finite
-from statframe.operators.joins import join_lookup, table_bytes
+from statframe.operators.joins import fits_broadcast, join_lookup, table_bytes
 from statframe.operators.summary import pool_parts, with_group_mean
 from statframe.sources.workspace import checkpoint
 
@@ -182,7 +182,12 @@ class _CellCounter:
         """Count again inside ``cells``: by value in small ones, by equal steps in large ones."""
         on = [*self.keys, "band"]
         parents = cells.drop(*self.samples).withColumnsRenamed({"low": "start", "high": "stop"})
-        inside = join_lookup(self.values, parents, on, "inner", lookup_bytes=size_in_bytes)
+        values = self.values
+        if fits_broadcast(parents, size_in_bytes):
+            # Few values lie in these cells, and one integer rules the rest out fastest.
+            cell = F.xxhash64(*on).alias("cell")
+            values = values.select("*", cell).join(F.broadcast(cells.select(cell)), "cell", "semi")
+        inside = join_lookup(values, parents, on, "inner", lookup_bytes=size_in_bytes)
         step = f"floor((value - start) / (stop - start) * {_PIECES})"
         pieces = (
             inside.where("value >= start AND value <= stop")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.text import byte_length, char_length, label_measures, other_characters
+from statframe.operators.fractions import read_fractions
 from statframe.operators.glyphs import (
     SUPERSCRIPT,
     character_census,
@@ -52,6 +53,11 @@ def caption_glyph_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def caption_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the fractions in the captions back into numbers, however they are spelled."""
+    return read_fractions(load_table(spark, data_dir, "captions"), "caption")
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the captions as semicolon-delimited files, and load them again without loss."""
     folder = new_folder(spark, "captions")

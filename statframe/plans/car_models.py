@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from statframe.functions.numeric import finite
 from statframe.models import diagnostics
 from statframe.models.additive import fit_additive
-from statframe.models.evaluation import accuracy, cross_validate
+from statframe.models.evaluation import accuracy
 from statframe.models.factor import fit_factor_model
 from statframe.models.grouped import fit_models_by_group
+from statframe.models.holdout import cross_validate
 from statframe.models.inference import coef_table, fit_stats
 from statframe.models.linear import fit_ols, predict, residuals
 from statframe.models.robust import HUBER_CONSTANT, fit_huber
 from statframe.models.selection import forward_selection, variance_inflation
+from statframe.operators.charts import heatmap
 from statframe.operators.missing import complete_rows
 from statframe.operators.profile import named_quantiles
 from statframe.operators.relational import top_per_key
@@ -25,7 +27,7 @@ from statframe.plans.fuel_model import (
     PREDICTORS,
     TARGET,
     fit_fuel_model,
-    split_cars,
+    hold_out_fuel_model,
 )
 from statframe.plans.report import report
 from statframe.sources.local import from_local
@@ -81,6 +83,17 @@ def car_residual_normal_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.normal_plot(fit_fuel_model(cars), cars)
 
 
+def car_residual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals against fitted values on a grid, where a bend or a fan shows a misfit."""
+    return heatmap(_fitted_cars(spark, data_dir), "prd", "rsd")
+
+
+def car_sandwich_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel model's tests and 95% limits, without assuming that all cars scatter alike."""
+    cars = load_table(spark, data_dir, "cars")
+    return diagnostics.sandwich_table(fit_fuel_model(cars), cars, level=0.95)
+
+
 def car_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leverage, studentised residual and Cook's distance, to find cars that distort the model."""
     cars = load_table(spark, data_dir, "cars")
@@ -127,9 +140,10 @@ def car_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpg_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn mpg from make, model and all other measures, and predict the holdout."""
-    split = split_cars(load_table(spark, data_dir, "cars"))
-    learned = fit_additive(split.train, TARGET, CANDIDATES, hierarchy=["make", "model_name"])
-    both = predict(fit_fuel_model(split.train), learned.predict(split.test, "learned"), "baseline")
+    baseline = hold_out_fuel_model(load_table(spark, data_dir, "cars"))
+    train, test = baseline.split.train, baseline.split.test
+    learned = fit_additive(train, TARGET, CANDIDATES, hierarchy=["make", "model_name"])
+    both = predict(baseline.model, learned.predict(test, "learned"), "baseline")
     act = finite(TARGET).alias("act")
     holdout = working_copy(both.select("car_id", act, "learned", "baseline"), "holdout")
 

@@ -8,6 +8,7 @@ from statframe.plans.fuel_model_sql import (
     leverage,
     squared_correlation,
 )
+from statframe.plans.profiles_sql import grid
 
 CAR_MODELS_BY_MAKE = f"""
     WITH {fit("cars", "make")},
@@ -33,6 +34,8 @@ LARGEST_RESIDUALS = f"""
         AS rank_no, car_id, act, prd, rsd
     FROM scored WHERE rsd IS NOT NULL QUALIFY rank_no <= 10"""
 
+CAR_RESIDUAL_GRID = f"WITH {SCORED_CARS} SELECT * FROM ({grid('scored', 'prd', 'rsd')})"
+
 CAR_INFLUENCE = f"""
     WITH {SCORED_CARS}
     SELECT car_id, prd, {leverage("wt", "hp", "am")} AS leverage,

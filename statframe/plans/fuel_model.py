@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from statframe.models.holdout import Holdout, fit_with_holdout
 from statframe.models.linear import LinearModel, fit_ols
 from statframe.operators.sampling import Split, split_exact
 from statframe.sources.tables import CAR_MEASURES
@@ -13,13 +14,20 @@ PREDICTION = "p_mpg"
 PREDICTORS = ("wt", "hp", "am")
 CANDIDATES = tuple(measure for measure in CAR_MEASURES if measure != TARGET)
 CODE_TITLE = f"{PREDICTION}: least squares of {TARGET} on {', '.join(PREDICTORS)}"
+TRAINING_SHARE = 0.7
+SEED = 42
 
 
 def split_cars(cars: DataFrame) -> Split:
     """The seeded 70/30 split into training and test cars."""
-    return split_exact(cars, "car_id", fraction=0.7, seed=42)
+    return split_exact(cars, "car_id", TRAINING_SHARE, SEED)
 
 
 def fit_fuel_model(cars: DataFrame) -> LinearModel:
     """Fit on the cars that have all four values."""
     return fit_ols(cars, TARGET, PREDICTORS)
+
+
+def hold_out_fuel_model(cars: DataFrame) -> Holdout:
+    """Split the cars, fit on the training cars and measure the errors on the test cars."""
+    return fit_with_holdout(cars, TARGET, PREDICTORS, "car_id", TRAINING_SHARE, SEED)

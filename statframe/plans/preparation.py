@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from statframe.functions.numeric import finite
 from statframe.operators.factors import dummy_rows
-from statframe.operators.joins import join_lookup
+from statframe.operators.joins import join_on_keys
 from statframe.operators.relational import complement, derive, first_per_key, keep, where_equal
 from statframe.operators.sampling import split_exact
 from statframe.sources.local import from_local
 from statframe.sources.tables import load_distinct, load_table
+from statframe.sources.workspace import working_copy
 
 
 def car_filter_derive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,8 @@ def cars_outside_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pupil_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a seeded sample of exactly 70% of the pupils, drawn without replacement."""
-    pupils = load_distinct(spark, data_dir, "pupils", "school_id", "sex")
-    ids = load_distinct(spark, data_dir, "pupils")
-    return pupils.withColumn("in_sample", split_exact(ids, "pupil_id", 0.7, seed=42).is_train)
+    pupils = working_copy(load_distinct(spark, data_dir, "pupils", "school_id", "sex"), "pupils")
+    return pupils.withColumn("in_sample", split_exact(pupils, "pupil_id", 0.7, seed=42).is_train)
 
 
 def sex_dummy_coding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,9 @@ def local_frame_join(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = pd.DataFrame({"am": [0, 1, math.nan], "gearbox": ["automatic", "manual", "unknown"]})
     gearboxes = from_local(spark, codes, "am double, gearbox string")
     cars = load_table(spark, data_dir, "cars").withColumn("am", finite("am"))
+    # The code table is the three rows above, whatever the number of cars.
     return (
-        join_lookup(cars, gearboxes, ["am"])
+        join_on_keys(cars, F.broadcast(gearboxes), ["am"], "left")
         .groupBy("make", "gearbox")
         .agg(F.count("*").alias("n_cars"), F.avg(finite("mpg")).alias("mean_mpg"))
     )

@@ -14,8 +14,8 @@ from statframe.operators.charts import heatmap, histogram
 from statframe.operators.missing import missing_patterns
 from statframe.operators.relational import row_count
 from statframe.plans.fuel_model import PREDICTORS, TARGET, split_cars
-from statframe.sources.tables import CAR_MEASURES, PUPIL_MEASURES, load_table
-from statframe.sources.workspace import snapshot, unique_name
+from statframe.sources.tables import CAR_MEASURES, PUPIL_MEASURES, load_distinct, load_table
+from statframe.sources.workspace import snapshot, unique_name, working_copy
 
 
 def pupil_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,15 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.toDF("variable", "n_train", "n_test", "mean_train", "mean_test", "max_gap")
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that new tests resemble the stored cars, before scoring them with a model of those."""
+    cars = load_table(spark, data_dir, "cars").select(*CAR_MEASURES)
+    tests = working_copy(load_distinct(spark, data_dir, "car_feed", *CAR_MEASURES), "tests")
+    stacked = cars.unionByName(tests, allowMissingColumns=True)
+    compared = profile.compare_samples(stacked, CAR_MEASURES, F.col("test_id").isNull())
+    return compared.toDF("variable", "n_stored", "n_feed", "mean_stored", "mean_feed", "max_gap")
+
+
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which car measures go missing together, and whether the fuel model loses those cars."""
     patterns = missing_patterns(load_table(spark, data_dir, "cars"), CAR_MEASURES)
@@ -104,7 +113,7 @@ def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each test in the feed with its stored car, column by column."""
     cars = load_table(spark, data_dir, "cars")
-    tests = load_table(spark, data_dir, "car_feed").select("test_id", *cars.columns).distinct()
+    tests = working_copy(load_distinct(spark, data_dir, "car_feed", *cars.columns), "tests")
     return profile.reconcile(cars, tests, "car_id", ["make", "model_name", *CAR_MEASURES])
 
 

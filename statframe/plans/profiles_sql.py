@@ -49,7 +49,8 @@ def _histogram(table: str, columns: Sequence[str], keys: str = "") -> str:
             FROM ({_binned(_long(table, columns, keys))}) GROUP BY ALL))"""
 
 
-def _grid(table: str, x: str, y: str, key: str | None = None) -> str:
+def grid(table: str, x: str, y: str, key: str | None = None) -> str:
+    """The occupied cells of a heat map of ``table``, per value of ``key``."""
     carried, group = (f"{key},", f"a.{key},") if key else ("", "")
     return f"""
     WITH usable AS MATERIALIZED (
@@ -62,6 +63,19 @@ def _grid(table: str, x: str, y: str, key: str | None = None) -> str:
     WHERE a.variable = '{x}' AND b.variable = '{y}' GROUP BY ALL"""
 
 
+def _comparison(table: str, first: str, second: str) -> str:
+    a, b = f"FILTER (is_{first})", f"FILTER (NOT is_{first})"
+    return f"""
+    SELECT variable, count(x) {a} AS n_{first}, count(x) {b} AS n_{second},
+        avg(x) {a} AS mean_{first}, avg(x) {b} AS mean_{second}, max(abs(gap)) AS max_gap
+    FROM (
+        SELECT *, count(x) {a} OVER upto / nullif(count(x) {a} OVER whole, 0)
+            - count(x) {b} OVER upto / nullif(count(x) {b} OVER whole, 0) AS gap
+        FROM ({_long(table, CAR_MEASURES, f"is_{first},")})
+        WINDOW whole AS (PARTITION BY variable), upto AS (PARTITION BY variable ORDER BY x))
+    GROUP BY variable"""
+
+
 def _columns_of(table: str) -> list[list[str]]:
     return [column.split() for column in SCHEMAS[table].split(", ")]
 
@@ -88,10 +102,10 @@ HEIGHT_HISTOGRAM_BY_SEX = f"""
 
 CAR_HISTOGRAMS = _histogram("cars", CAR_MEASURES)
 
-PUPIL_SCATTER_GRID = _grid("pupils", "height", "weight", "sex")
+PUPIL_SCATTER_GRID = grid("pupils", "height", "weight", "sex")
 
 CAR_SNAPSHOT_HEATMAP = f"""
-    SELECT *, (SELECT count(*) FROM cars) AS snapshot_rows FROM ({_grid("cars", "mpg", "cyl")})"""
+    SELECT *, (SELECT count(*) FROM cars) AS snapshot_rows FROM ({grid("cars", "mpg", "cyl")})"""
 
 CAR_CORRELATION_MATRIX = f"""
     WITH complete AS (
@@ -102,19 +116,13 @@ CAR_CORRELATION_MATRIX = f"""
         r * r AS r2
     FROM long a JOIN long b USING (car_id) GROUP BY 1, 2"""
 
-SPLIT_BALANCE = f"""
-    WITH {SPLIT},
-    shares AS (
-        SELECT *,
-            count(x) FILTER (is_train) OVER upto / nullif(count(x) FILTER (is_train) OVER whole, 0)
-            - count(x) FILTER (NOT is_train) OVER upto
-                / nullif(count(x) FILTER (NOT is_train) OVER whole, 0) AS gap
-        FROM ({_long("split", CAR_MEASURES, "is_train,")})
-        WINDOW whole AS (PARTITION BY variable), upto AS (PARTITION BY variable ORDER BY x))
-    SELECT variable, count(x) FILTER (is_train) AS n_train,
-        count(x) FILTER (NOT is_train) AS n_test, avg(x) FILTER (is_train) AS mean_train,
-        avg(x) FILTER (NOT is_train) AS mean_test, max(abs(gap)) AS max_gap
-    FROM shares GROUP BY variable"""
+SPLIT_BALANCE = f"WITH {SPLIT} {_comparison('split', 'train', 'test')}"
+
+FEED_DRIFT = f"""
+    WITH stacked AS (
+        SELECT *, true AS is_stored FROM cars
+        UNION ALL BY NAME SELECT *, false AS is_stored FROM {DISTINCT_TESTS})
+    {_comparison("stacked", "stored", "feed")}"""
 
 _MISSING_NAMES = ", ".join(f"if({finite(name)} IS NULL, '{name}', NULL)" for name in CAR_MEASURES)
 

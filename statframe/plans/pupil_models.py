@@ -19,6 +19,7 @@ from statframe.operators.missing import complete_rows
 from statframe.plans.report import report
 from statframe.sources.catalog import Namespace, save_managed
 from statframe.sources.tables import load_distinct, load_table
+from statframe.sources.workspace import working_copy
 
 EXPECTED_WEIGHTS = "pupil_id bigint, school_id bigint, group_size bigint, expected_weight double"
 
@@ -86,7 +87,7 @@ def school_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         return fitted.withColumns({"group_size": F.col("n"), "expected_weight": expected})
 
     pupils = load_distinct(spark, data_dir, "pupils", "school_id", "height", "weight")
-    measured = complete_rows(pupils, ["height", "weight"])
+    measured = working_copy(complete_rows(pupils, ["height", "weight"]), "pupils")
     return apply_by_group(measured, ["school_id"], in_pandas, EXPECTED_WEIGHTS, in_spark)
 
 

@@ -1,11 +1,18 @@
-"""Building a Spark session, and asking one about the cluster behind it."""
+"""Building a Spark session, and making good use of the cluster behind it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_STEPS_AT_ONCE = 4
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,3 +54,13 @@ def task_count(spark: SparkSession) -> int:
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that the last tasks of one do not leave executors idle.
+
+    If a step fails, its error is raised once all the others have ended.
+    """
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from statframe.functions.names import cols
-from statframe.operators.joins import fits_broadcast, join_lookup, join_on_keys
-from statframe.operators.relational import last_per_key
+from statframe.functions.names import col, cols
+from statframe.operators.joins import fits_broadcast, join_lookup, join_on_keys, table_bytes
+from statframe.operators.relational import keep, last_per_key
 from statframe.sources import filesystem
 from statframe.sources.local import as_struct, from_local
 from statframe.sources.workspace import unique_name
@@ -123,10 +123,14 @@ class KeyedTable:
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The inner join of the table with ``wanted``, which is unique in the key columns ``on``.
 
-        Other rows are dropped before revisions are merged, so they are never shuffled for that.
+        Files outside the range of the wanted keys are skipped. Other rows are dropped before
+        revisions are merged, so they are never shuffled for that.
         """
+        leading = col(on[0])
+        low, high, size = wanted.agg(F.min(leading), F.max(leading), table_bytes(wanted)).first()
         stored = self._stored(self.revisions.current(), WHOLE, PARTIAL)
-        return self._winners(join_lookup(stored, wanted, on, "inner")).drop(_REVISION)
+        near = stored.where(leading.between(low, high) | leading.isNull())
+        return self._combined(join_lookup(near, wanted, on, "inner", size)).drop(_REVISION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have unique keys, the whole content of the table."""
@@ -164,13 +168,26 @@ class KeyedTable:
         if PARTIAL not in kinds:
             return base
 
-        changed_keys = changes.select(*cols(self.key))
+        changed_keys = keep(changes, *self.key)
         if WHOLE not in kinds or not fits_broadcast(changed_keys):
-            return self._winners(base.unionByName(changes))
+            return self._combined(base.unionByName(changes))
         # With few changes, the bulk of the table passes through without a shuffle.
         touched = join_on_keys(base, F.broadcast(changed_keys), self.key, "semi")
         untouched = join_on_keys(base, F.broadcast(changed_keys), self.key, "anti")
-        return untouched.unionByName(self._winners(touched.unionByName(changes)))
+        return untouched.unionByName(self._combined(touched.unionByName(changes)))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, [*self.precedence, _REVISION])
+
+
+class RunningTotals(KeyedTable):
+    """A keyed table of counts, to which an upsert adds. Writing a batch reads nothing back.
+
+    Unlike replacing, adding must not be repeated, so the writer has to commit each batch once.
+    """
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        counts = [name for name in self.schema.names if name not in self.key]
+        others = [name for name in rows.columns if name not in (*counts, _REVISION)]
+        sums = [F.sum(col(name)).alias(name) for name in counts]
+        return rows.groupBy(*cols(others)).agg(*sums, F.max(_REVISION).alias(_REVISION))

@@ -115,8 +115,10 @@ class RevisingJob(StreamJob):
 class UpsertingJob(RevisingJob):
     """A job whose result is a table with one row per ``key``, which its changes update."""
 
+    table_type: type[KeyedTable] = KeyedTable
+
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
-        self.table = KeyedTable(spark, f"{folder}/table", schema, key)
+        self.table = self.table_type(spark, f"{folder}/table", schema, key)
         super().__init__(spark, folder, self.table.revisions)
 
     def result(self) -> DataFrame:

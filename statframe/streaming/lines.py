@@ -15,7 +15,7 @@ from statframe.operators.lines import is_marker_or_entry, marker_tag, tag_sectio
 from statframe.operators.relational import keep
 from statframe.operators.uploads import STATUSES, UploadFormat
 from statframe.sources.local import from_local
-from statframe.sources.revisions import PARTIAL, Revisions, read_folders
+from statframe.sources.revisions import PARTIAL, Revisions, RunningTotals, read_folders
 from statframe.sources.workspace import cached
 from statframe.streaming.job import UpsertingJob, each_record_once
 
@@ -23,6 +23,8 @@ from statframe.streaming.job import UpsertingJob, each_record_once
 class UploadIngest(UpsertingJob):
     """Validate delimited lines, store the good and the bad, and keep running counts per file."""
 
+    table_type = RunningTotals
+
     def __init__(self, spark: SparkSession, folder: str, upload_format: UploadFormat) -> None:
         counts = ", ".join(f"n_{status} bigint" for status in STATUSES)
         doc = upload_format.doc
@@ -42,17 +44,13 @@ class UploadIngest(UpsertingJob):
         return self.format.validate(each_record_once(stream, [self.format.doc, "line_no"]))
 
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
-        doc = self.format.doc
         with cached(changes) as validated:
             # A stop may have come after the rows were committed but before the counts were.
             if batch_id >= self._loads.next_number():
                 with self._loads.writing(PARTIAL, batch_id) as path:
                     self.format.accepted(validated).write.parquet(f"{path}/accepted")
                     self.format.quarantined(validated).write.parquet(f"{path}/quarantine")
-            added = self.format.status_counts(validated)
-            earlier = self.table.read_matching(keep(added, doc), [doc])
-            sums = [F.sum(f"n_{status}").alias(f"n_{status}") for status in STATUSES]
-            self.table.upsert(added.unionByName(earlier).groupBy(col(doc)).agg(*sums), batch_id)
+            self.table.upsert(self.format.status_counts(validated), batch_id)
 
     def _loaded(self, part: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         no_lines = from_local(self.spark, [], _line_schema(self.format.doc))
@@ -82,6 +80,12 @@ class PairExtraction(UpsertingJob):
         return lines.where(is_marker_or_entry(self.markers))
 
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
+        with cached(changes), cached(self._with_stored_context(changes)) as lines:
+            tagged = tag_sections(lines, self.doc, self.markers)
+            self.table.upsert(tagged.where(~F.col("stored").eqNullSafe(F.struct("tag"))), batch_id)
+
+    def _with_stored_context(self, changes: DataFrame) -> DataFrame:
+        """The new lines, and the stored ones that may tag them or be retagged by them."""
         doc, line_no = col(self.doc), F.col("line_no")
         is_marker = marker_tag("line_text", self.markers).isNotNull()
         touched = changes.groupBy(doc).agg(F.min(F.when(is_marker, line_no)).alias("first_marker"))
@@ -90,14 +94,11 @@ class PairExtraction(UpsertingJob):
             .where(is_marker | (line_no > F.col("first_marker")))
             .select(doc, line_no, "line_text", F.struct("tag").alias("stored"))
         )
-        lines = (
+        return (
             changes.unionByName(stored, allowMissingColumns=True)
             .groupBy(doc, line_no)
             .agg(F.max("line_text").alias("line_text"), F.max("stored").alias("stored"))
         )
-        with cached(lines):
-            tagged = tag_sections(lines, self.doc, self.markers)
-            self.table.upsert(tagged.where(~F.col("stored").eqNullSafe(F.struct("tag"))), batch_id)
 
 
 def _line_schema(doc: str) -> str:

@@ -122,6 +122,17 @@ def test_car_robust_fit(result, cars):
     assert_rows(result, [(*t, cutoff, fit.n) for t in terms])
 
 
+def test_car_sandwich_errors(result, cars):
+    fit = regress(cars, "mpg", PREDICTORS)
+    x, classical = fit.design.to_numpy(), np.sqrt(np.diag(fit.covariance))
+    projector = np.linalg.pinv(x)
+    pulls = projector * fit.residuals / (1 - (x * projector.T).sum(axis=1))
+    fit.covariance = pulls @ pulls.T
+    terms = zip(fit.terms(limits=True), classical, strict=True)
+    expected = [(*term[:3], error, *term[3:]) for term, error in terms]
+    assert_rows(result, expected, rel=1e-7, absolute=0)
+
+
 def test_feed_prediction_intervals(result, data_dir, cars):
     fit, expected = regress(cars, "mpg", PREDICTORS), []
     for test in load(data_dir, "car_feed").drop_duplicates("test_id").itertuples():

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from statframe.models import diagnostics
 from statframe.models.bootstrap import bootstrap_band
-from statframe.models.evaluation import cross_validate, holdout_r2
+from statframe.models.evaluation import accuracy, holdout_r2
 from statframe.models.factor import compare_slopes, fit_factor_model
 from statframe.models.grouped import fit_by_group, trend_band
+from statframe.models.holdout import cross_validate, fit_with_holdout
 from statframe.models.inference import coef_table, estimates_table, fit_stats
 from statframe.models.linear import FitError, fit_ols, predict, residuals
 from statframe.models.moments import table_moments
@@ -105,6 +106,31 @@ def test_holdout_r2_is_a_squared_correlation(spark):
     assert_printed(lower, [("lower", 31.067904, -13.714990, -0.105243, -8.983996, 1.327514)])
 
 
+@pytest.mark.parametrize("resampled", [False, True])
+def test_one_pass_holdout_equals_its_three_steps(spark, resampled):
+    x = F.when(F.col("id") % 11 > 0, F.sin("id")).when(F.col("id") % 2 > 0, np.nan)
+    df = spark.range(3000).withColumns({"x.1": 1e6 + x, "y": 2 * F.sin("id") + F.cos("id")})
+    # The hashes of a sample are uneven, so its cut takes several passes to find.
+    df = split_exact(df, "id").train if resampled else df
+    holdout, split = fit_with_holdout(df, "y", ["x.1"], "id"), split_exact(df, "id")
+    model = fit_ols(split.train, "y", ["x.1"])
+
+    assert_rows(holdout.split.test, split.test)
+    assert_rows(coef_table(spark, holdout.model), coef_table(spark, model))
+    errors = accuracy(predict(model, split.test), "y", "p_y")
+    assert_rows(errors.select("rmse", "r2"), [(holdout.rmse, holdout.r2)])
+
+
+@pytest.mark.parametrize("column, value", [("mpg", 0.1), ("wt", 0.1), ("mpg", None)])
+def test_a_constant_or_empty_holdout_has_no_r2(spark, column, value):
+    cars = from_local(spark, CARS, "id long, mpg double, hp int, wt double, am int")
+    changed = F.when(split_exact(cars, "id").is_train, F.col(column)).otherwise(value)
+    holdout = fit_with_holdout(cars.withColumn(column, changed), "mpg", ["wt"], "id")
+    assert holdout.r2 is None
+    assert (holdout.rmse is None) == (value is None)
+    assert fit_with_holdout(cars, "mpg", ["wt"], "id", fraction=1).model.solution.n == len(CARS)
+
+
 def test_moments_keep_their_digits_far_from_zero_and_after_an_outlier(spark):
     values = 1e9 + np.random.default_rng(2).normal(size=(20_000, 2))
     values[0] += 1e4
@@ -128,6 +154,8 @@ def test_too_few_rows_fail(people, size):
         fit_factor_model(few, "weight", ["height"], "sex")
     with pytest.raises(FitError, match="too few"):
         cross_validate(few, "weight", ["height"], "height")
+    with pytest.raises(FitError, match="too few"):
+        fit_with_holdout(few, "weight", ["height"], "height")
 
 
 def test_a_predictor_that_only_repeats_the_factor_fails(people):
@@ -194,6 +222,15 @@ def test_bootstrap_depends_on_the_seed_but_not_on_partitioning(spark):
     assert not {row.band_low for row in band(df, 2)} & {row.band_low for row in first}
 
 
+def test_bootstrap_of_many_repeated_points_is_as_wide_as_theory_says(spark):
+    chance = np.random.default_rng(4)
+    points = np.repeat(chance.normal(size=(5000, 2)), chance.choice([1, 1, 2, 16, 17], 5000), axis=0)
+    df = from_local(spark, pd.DataFrame(points, columns=["a", "b"]).assign(g=1))
+    width = (F.col("band_high") - F.col("band_low")).alias("width")
+    drawn, classical = (band(df, "a", "b", ["g"], points=3) for band in (bootstrap_band, trend_band))
+    assert_rows(drawn.select("point_no", width), classical.select("point_no", width), rel=0.15)
+
+
 def test_stored_code_predicts_exactly_what_the_model_does(spark, people, tmp_path):
     odd_level = 'M") \\ é\n+ 9'
     rows = people.replace("M", odd_level).toDF("the sex", "height.in", "weight")

@@ -81,6 +81,16 @@ def test_a_large_lookup_leaves_rows_of_a_hot_key_where_they_are(spark, tiny_limi
     assert len({row.task for row in placed if row.k is None}) == 6
 
 
+@pytest.mark.parametrize("size", [0, 6, 600])
+def test_a_large_lookup_is_cut_down_to_the_few_keys_that_rows_have(spark, tiny_limits, size):
+    rows = spark.range(size).withColumn("k", F.col("id") % 3 * 500)
+    lookup = spark.range(800).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    expected = [(i, i % 3 * 500, [0, -500, None][i % 3]) for i in range(size)]
+    joined = join_lookup(rows, lookup, ["k"])
+    assert_rows(joined, expected)
+    assert spark.read.parquet(*joined.inputFiles()).count() == min(size, 2)
+
+
 @pytest.mark.parametrize("size", [0, 1, 12, 90, 40_000])
 def test_sample_is_the_lowest_hashes_whatever_the_partitioning(spark, any_limits, size):
     keys = pd.Series(range(size), dtype="int64")
@@ -143,6 +153,18 @@ def test_routine_sees_each_whole_group_once(spark):
     assert_rows(apply_by_group(df, ["k"], summarise, "k long, n long, total long"), expected)
 
 
+def test_groups_sent_together_do_not_affect_each_other(spark):
+    value = F.when(F.col("id") > 0, 2**62 + F.col("id"))
+    df = spark.range(900).select((F.col("id") % 300).alias("the key"), value.alias("v"))
+
+    def greatest_of_odd_groups(group: pd.DataFrame) -> pd.DataFrame:
+        return group.nlargest(1, "v") if group["the key"][0] % 2 else pd.DataFrame()
+
+    found = apply_by_group(df, ["the key"], greatest_of_odd_groups, "v long")
+    assert_rows(found, [(2**62 + last,) for last in range(601, 900, 2)])
+    assert_rows(apply_by_group(df.limit(0), ["the key"], greatest_of_odd_groups, "v long"), [])
+
+
 def test_a_group_too_large_for_a_task_is_refused_without_a_distributed_routine(spark, tiny_limits):
     with pytest.raises(GroupTooLargeError, match="100 rows"):
         apply_by_group(spark.range(100).withColumn("k", F.lit(1)), ["k"], lambda g: g, "id long")

@@ -19,7 +19,7 @@ from statframe.sources.catalog import Namespace
 from statframe.sources.csv import read_csv, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.local import from_local
-from statframe.sources.revisions import WHOLE, KeyedTable
+from statframe.sources.revisions import WHOLE, KeyedTable, RunningTotals
 from statframe.sources.text import file_key, read_lines, write_text_files
 from tests.awkward_tables import BOM, TEXTS
 from tests.comparing import assert_rows
@@ -250,3 +250,12 @@ def test_a_stop_during_an_upsert_leaves_the_previous_table(spark, tmp_path):
     assert_rows(table.read(), spark.range(3))
     table.upsert(spark.range(5))
     assert_rows(table.read(), spark.range(5))
+
+
+def test_running_totals_add_up_across_compactions(spark, tmp_path, any_limits):
+    totals = RunningTotals(spark, str(tmp_path), "k long, n long", ["k"], compact_every=2)
+    for size in (20, 3, 3, 25):
+        totals.upsert(from_local(spark, [(k, 1) for k in (None, *range(size))], "k long, n long"))
+    counts = [4] * 3 + [2] * 17 + [1] * 5
+    assert_rows(totals.read(), [(None, 4), *enumerate(counts)])
+    assert_rows(totals.read_matching(spark.range(2, 4).toDF("k"), ["k"]), [(2, 4), (3, 2)])
