@@ -1,4 +1,4 @@
-"""Run a ready-made job, or a study, stream or publication with storage of your own choosing."""
+"""Run a ready-made job, or profile, fit, score, publish and stream tables of your own."""
 
 from __future__ import annotations
 
@@ -9,12 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statframe.operators.profile import contents
+from statframe.models.holdout import fit_with_holdout
+from statframe.models.inference import coef_table, fit_stats
+from statframe.models.linear import fit_ols
+from statframe.models.score_code import export_score, score_table
+from statframe.operators.profile import contents, describe
 from statframe.plans.car_study import run_car_study
 from statframe.plans.fractions import MAX_D, run_fraction_study
 from statframe.plans.publishing import CurrentCars
 from statframe.plans.registry import jobs
+from statframe.plans.report import log, report
 from statframe.plans.streams import STREAMS
+from statframe.plans.uploads import ingest_uploads
 from statframe.session import build_session
 from statframe.sources import catalog
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
@@ -46,6 +52,42 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return jobs()[args.job](spark, args.data_dir)
 
 
+def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Summarise the numeric columns of a Parquet table."""
+    return describe(spark.read.parquet(args.source), args.columns, args.by, args.rank_error)
+
+
+def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a linear model to a Parquet table, and list its coefficients."""
+    rows = spark.read.parquet(args.source)
+    if args.holdout:
+        holdout = fit_with_holdout(rows, args.target, args.predictors, args.holdout)
+        log.info("Holdout RMSE %s, R squared %s", holdout.rmse, holdout.r2)
+        model = holdout.model
+    else:
+        model = fit_ols(rows, args.target, args.predictors)
+    report("Fit statistics", fit_stats(spark, model.solution))
+    if args.code:
+        export_score(spark, model.formula, args.code, f"{args.target}, fitted to {args.source}")
+    return coef_table(spark, model, level=0.95)
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the predictions of a scoring code file to a Parquet table."""
+    return score_table(spark.read.parquet(args.source), args.code, args.name, args.keep, args.into)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load uploaded pupil lines into a typed table, and count the rejected ones by reason."""
+    _, rejected = ingest_uploads(spark.read.parquet(args.source), args.table, args.quarantine)
+    return rejected.groupBy("reason").count()
+
+
+def _teardown(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drop the named tables and their database. External tables keep their files."""
+    return catalog.tear_down(spark, args.database, args.tables)
+
+
 def _car_study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or finish the holdout study of the fuel model."""
     return run_car_study(spark.read.parquet(args.source), args.database, args.folder)
@@ -82,7 +124,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a streaming job, and process what has landed."""
     stream = STREAMS[args.job]
     job = stream.job(spark, args.folder, args.data_dir)
-    rows = Landing(spark, args.landing, SCHEMAS[stream.table]).stream()
+    batches = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    rows = Landing(spark, args.landing, SCHEMAS[stream.table]).stream(**batches)
     if args.every:
         job.start(rows, processingTime=args.every).awaitTermination()
     else:
@@ -106,6 +149,35 @@ def _parser() -> ArgumentParser:
     argument("job", choices=jobs(), metavar="job", help="a name that the list command gives")
     argument("data_dir", help="folder of the input tables")
 
+    argument = add("describe", _describe)
+    argument("source", help="Parquet table to summarise")
+    argument("columns", nargs="*", help="by default all numeric ones")
+    argument("--by", nargs="+", default=[], metavar="COLUMN", help="summarise each group")
+    argument("--rank-error", type=float, help="sketch the quartiles, as in 0.001")
+
+    argument = add("fit", _fit)
+    argument("source", help="Parquet table to fit to")
+    argument("target", help="column to predict")
+    argument("predictors", nargs="+", help="columns to predict it from")
+    argument("--holdout", metavar="KEY", help="keep back 30%% by this unique column; numbers only")
+    argument("--code", metavar="FILE", help="new file for the scoring code")
+
+    argument = add("score", _score)
+    argument("source", help="Parquet table to score")
+    argument("code", help="file of scoring code")
+    argument("name", help="name of the predicted column")
+    argument("--keep", nargs="+", metavar="COLUMN", help="columns to keep, by default all")
+    argument("--into", metavar="TABLE", help="also store the scores as this managed table")
+
+    argument = add("ingest", _ingest)
+    argument("source", help="Parquet table of uploaded lines")
+    argument("table", help="managed table for the accepted records")
+    argument("quarantine", help="managed table for the rejected lines")
+
+    argument = add("teardown", _teardown)
+    argument("database", help="database to drop, which must hold no other tables")
+    argument("tables", nargs="*", help="tables to drop first")
+
     argument = add("car-study", _car_study)
     argument("source", help="Parquet table of cars")
     argument("database", help="database for the study's tables")
@@ -133,4 +205,5 @@ def _parser() -> ArgumentParser:
     argument("landing", help="folder in which Parquet files arrive")
     argument("folder", help="folder for the job's checkpoint and output")
     argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"')
+    argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     return parser

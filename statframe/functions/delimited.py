@@ -1,10 +1,10 @@
-"""Strict splitting of delimited lines.
-
-Spark's CSV parser repairs stray quotes and pads short lines. Validation has to see both.
-"""
+"""Splitting lines into fields, at every separator or with strict regard to quotes."""
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +17,41 @@ DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
+@dataclass(frozen=True)
+class Fields:
+    """A ``line`` split at every match of the regular expression ``sep``. Empty fields count.
+
+    If ``sep`` is one plain character, fields are found without a regex or an array.
+    """
+
+    line: Column
+    sep: str
+
+    def count(self) -> Column:
+        """The number of fields."""
+        if not self._is_plain:
+            return F.array_size(F.split(self.line, self.sep))
+        rest = F.replace(self.line, F.lit(self.sep), F.lit(""))
+        return F.octet_length(self.line) - F.octet_length(rest) + 1
+
+    def reach(self, number: int) -> Column:
+        """Whether there are at least this many fields."""
+        if not self._is_plain or number < 2:
+            return self.count() >= number
+        return F.substring_index(self.line, self.sep, number - 1) != self.line
+
+    def pick(self, number: int) -> Column:
+        """The field with this number, counted from 1, or null if there are fewer."""
+        if not self._is_plain:
+            return F.get(F.split(self.line, self.sep), number - 1)
+        up_to_it = F.substring_index(self.line, self.sep, number)
+        return F.when(self.reach(number), F.substring_index(up_to_it, self.sep, -1))
+
+    @property
+    def _is_plain(self) -> bool:
+        return len(self.sep.encode()) == 1 and re.escape(self.sep) == self.sep
+
+
 def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly ``text``."""
     return "".join(each if each.isalnum() else "\\" + each for each in text)
@@ -26,7 +61,8 @@ def strict_fields(line: Column | str, width: int, sep: str = ";") -> Column:
     """The line's unquoted fields, or null unless it has exactly ``width`` well-formed ones.
 
     A field wholly in double quotes may hold the separator and doubled quotes. Any other double
-    quote makes the line malformed. Fields are not trimmed.
+    quote makes the line malformed. Fields are not trimmed. Spark's CSV parser would repair stray
+    quotes and pad short lines, and validation has to see both.
     """
     if len(sep) != 1 or sep == '"':
         raise ValueError(f"the separator must be one character other than a quote, not {sep!r}")

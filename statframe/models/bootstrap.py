@@ -31,7 +31,9 @@ from statframe.sources.workspace import checkpoint, working_copy
 
 # A chunk's counts are a matrix of this many points by the number of resamples.
 _CHUNK_POINTS = 2048
-# Poisson counts with a mean up to this are looked up from 16 random bits, ten times faster.
+# Poisson counts are drawn for this many points at a time, so that they stay in the CPU's cache.
+_BLOCK_POINTS = 128
+# Poisson counts with a mean up to this are looked up from 16 random bits, which is far faster.
 _TABULATED_MEAN = 16
 _SUMS = ("w", "wx", "wy", "wxx", "wxy")
 
@@ -87,24 +89,26 @@ def bootstrap_band(
 def _resampled_lines(centred: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
     """Per group, the array ``_draws`` of each resample's value at the group's centre and slope."""
 
-    def poisson(random: np.random.Generator, mean: int, points: int) -> np.ndarray:
+    def poisson_sums(terms: np.ndarray, mean: int, random: np.random.Generator) -> np.ndarray:
         if mean > _TABULATED_MEAN:
-            return random.poisson(mean, (points, resamples))
+            return terms.T @ random.poisson(mean, (len(terms), resamples))
         counts = np.arange(4.0 * _TABULATED_MEAN)
         chances = np.cumprod([np.exp(-mean), *(mean / counts[1:])])
         table = np.repeat(counts, np.diff(np.rint(chances.cumsum() * 2**16), prepend=0).astype(int))
-        return table.take(random.integers(2**16, size=(points, resamples), dtype=np.uint16))
+        return sum(
+            block.T @ table.take(random.integers(2**16, size=(len(block), resamples), dtype="u2"))
+            for block in np.array_split(terms, len(terms) // _BLOCK_POINTS + 1)
+        )
 
     def resample(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([(name, "ascending") for name in ("_x", "_y", "_copies")])
         x, y, copies = (chunk[name].to_numpy() for name in ("_x", "_y", "_copies"))
-        terms = np.stack([np.ones_like(x), x, y, x * x, x * y])
+        terms = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
         random = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
         if chunk["_whole_group"][0].as_py():
-            sums = terms @ random.multinomial(copies.sum(), copies / copies.sum(), resamples).T
+            sums = terms.T @ random.multinomial(copies.sum(), copies / copies.sum(), resamples).T
         else:
-            alike = zip(*np.unique(copies, return_counts=True), strict=True)
-            sums = sum(terms[:, copies == mean] @ poisson(random, mean, n) for mean, n in alike)
+            sums = sum(poisson_sums(terms[copies == n], n, random) for n in np.unique(copies))
         keys = {name: pa.repeat(chunk[name][0], resamples) for name in by}
         return pa.table({**keys, "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
 

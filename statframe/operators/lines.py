@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statframe.functions.delimited import Fields
 from statframe.functions.names import col, cols
 from statframe.functions.text import matches
 from statframe.operators.ordered import GREATEST, TOTAL, Ordering, fold_preceding
@@ -43,14 +44,9 @@ def split_fields(
 
     Adds ``n_fields``, and for each name in ``fields`` the field of that number, counted from 1.
     """
-    parts = F.col("_parts")
-    picked = {name: F.get(parts, number - 1) for name, number in fields.items()}
-    return (
-        lines.withColumn("_parts", F.split("line_text", sep))
-        .where(F.array_size(parts) >= min_fields)
-        .withColumns({"n_fields": F.array_size(parts), **picked})
-        .drop("_parts")
-    )
+    split = Fields(F.col("line_text"), sep)
+    picked = {name: split.pick(number) for name, number in fields.items()}
+    return lines.where(split.reach(min_fields)).withColumns({"n_fields": split.count(), **picked})
 
 
 def marker_tag(line: Column | str, markers: Mapping[str, str]) -> Column:
@@ -61,15 +57,8 @@ def marker_tag(line: Column | str, markers: Mapping[str, str]) -> Column:
 
 def tag_sections(lines: DataFrame, doc: str, markers: Mapping[str, str]) -> DataFrame:
     """Add the ``tag`` in force at each line, and the ``marker_line`` that set it."""
-    own_tag = marker_tag("line_text", markers)
-    marker = F.struct(F.col("line_no").alias("marker_line"), F.col("_tag").alias("tag"))
-    own = F.when(F.col("_tag").isNotNull(), marker)
-
-    ordering = Ordering.measure(lines, [doc], "line_no")
-    marked = fold_preceding(lines.withColumn("_tag", own_tag), ordering, own, GREATEST, "_earlier")
-    in_force = F.coalesce(own, "_earlier")
-    tagged = marked.withColumns({"tag": in_force["tag"], "marker_line": in_force["marker_line"]})
-    return tagged.drop("_tag", "_earlier")
+    marked = lines.withColumn("_tag", marker_tag("line_text", markers))
+    return _carry_tags(marked, Ordering.measure(lines, [doc], "line_no"))
 
 
 def number_and_tag_lines(df: DataFrame, body: str, markers: Mapping[str, str]) -> DataFrame:
@@ -123,10 +112,10 @@ def between_markers(lines: DataFrame, doc: str, start: str, end: str) -> DataFra
     inside = (
         fold_preceding(flagged, ordering, event, GREATEST, "_last_event")
         .where(was_open | starts)
-        .withColumn("_opens", (~was_open).cast("long"))
+        .withColumn("_opens", F.when(~was_open, 1).cast("long"))
     )
     counted = fold_preceding(inside, ordering, F.col("_opens"), TOTAL, "_opened")
-    block_no = F.coalesce("_opened", F.lit(0)) + F.col("_opens")
+    block_no = TOTAL.combine(F.col("_opened"), F.col("_opens"))
     return counted.select(*cols(lines.columns), block_no.alias("block_no"))
 
 
@@ -135,10 +124,15 @@ def extract_pairs(
 ) -> DataFrame:
     """The first two quoted texts of each line that has them: ``(doc, line_no, key, value, tag)``.
 
-    ``quote`` is a regular expression. Lines that are neither marker nor entry are not shuffled.
+    ``quote`` is a regular expression. Only the pairs and the markers' tags are shuffled.
     """
-    relevant = lines.where(is_marker_or_entry(markers, quote))
-    return tagged_pairs(tag_sections(relevant, doc, markers), doc, quote)
+    split = Fields(F.col("line_text"), quote)
+    pair = F.when(split.reach(_PAIR_MIN_FIELDS), F.struct(*_pair_columns(split)))
+    relevant = lines.where(is_marker_or_entry(markers, quote)).select(
+        col(doc), "line_no", pair.alias("_pair"), marker_tag("line_text", markers).alias("_tag")
+    )
+    tagged = _carry_tags(relevant, Ordering.measure(lines, [doc], "line_no"))
+    return tagged.where(F.col("_pair").isNotNull()).select(col(doc), "line_no", "_pair.*", "tag")
 
 
 def extract_pairs_from_texts(
@@ -151,11 +145,28 @@ def extract_pairs_from_texts(
 
 def is_marker_or_entry(markers: Mapping[str, str], quote: str = "'") -> Column:
     """Whether a line can affect what :func:`extract_pairs` returns."""
-    is_entry = F.array_size(F.split("line_text", quote)) >= _PAIR_MIN_FIELDS
+    is_entry = Fields(F.col("line_text"), quote).reach(_PAIR_MIN_FIELDS)
     return is_entry | marker_tag("line_text", markers).isNotNull()
 
 
 def tagged_pairs(tagged: DataFrame, doc: str, quote: str = "'") -> DataFrame:
     """:func:`extract_pairs` for lines that already have their ``tag``."""
-    entries = split_fields(tagged, quote, _PAIR_FIELDS, _PAIR_MIN_FIELDS)
-    return entries.select(col(doc), "line_no", *_PAIR_FIELDS, "tag")
+    split = Fields(F.col("line_text"), quote)
+    entries = tagged.where(split.reach(_PAIR_MIN_FIELDS))
+    return entries.select(col(doc), "line_no", *_pair_columns(split), "tag")
+
+
+def _pair_columns(split: Fields) -> list[Column]:
+    return [split.pick(number).alias(name) for name, number in _PAIR_FIELDS.items()]
+
+
+def _carry_tags(marked: DataFrame, ordering: Ordering) -> DataFrame:
+    """Replace each row's own ``_tag`` by the ``tag`` in force and its ``marker_line``."""
+    marker = F.struct(F.col("line_no").alias("marker_line"), F.col("_tag").alias("tag"))
+    own = F.when(F.col("_tag").isNotNull(), marker)
+    in_force = F.coalesce(own, "_earlier")
+    return (
+        fold_preceding(marked, ordering, own, GREATEST, "_earlier")
+        .withColumns({"tag": in_force["tag"], "marker_line": in_force["marker_line"]})
+        .drop("_tag", "_earlier")
+    )

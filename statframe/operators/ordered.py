@@ -9,8 +9,10 @@ Group keys and positions must not be null, and must be unique together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,24 +36,25 @@ TOTAL = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups ``by`` some keys, ordered by an integer ``position`` that ranges over ``span``."""
+    """Groups ``by`` some keys, ordered by an integer ``position`` within known bounds."""
 
     by: tuple[str, ...]
     position: str
-    span: int
+    least: int
+    greatest: int
     block_size: int
 
     @classmethod
     def measure(cls, df: DataFrame, by: Sequence[str], position: str) -> Ordering:
         """Read the position column once, to learn how long a group can be at most."""
         least, greatest = df.agg(F.min(col(position)), F.max(col(position))).collect()[0]
-        span = 0 if least is None else greatest - least
-        return cls(tuple(by), position, span, max(limits.BLOCK_ROWS.of(df.sparkSession), 2))
+        block_size = max(limits.BLOCK_ROWS.of(df.sparkSession), 2)
+        return cls(tuple(by), position, least or 0, greatest or 0, block_size)
 
     @property
     def fits_one_block(self) -> bool:
         """Whether every group is short enough for one task."""
-        return self.span < self.block_size
+        return self.greatest - self.least < self.block_size
 
     @property
     def block(self) -> Column:
@@ -61,8 +64,8 @@ class Ordering:
     @property
     def of_blocks(self) -> Ordering:
         """The ordering of the blocks themselves."""
-        span = self.span // self.block_size
-        return Ordering(self.by, f"_{self.position}_block", span, self.block_size)
+        bounds = (math.trunc(Fraction(end, self.block_size)) for end in (self.least, self.greatest))
+        return Ordering(self.by, f"_{self.position}_block", *bounds, self.block_size)
 
 
 def fold_preceding(
@@ -81,7 +84,9 @@ def fold_preceding(
     keys = [*ordering.by, blocks.position]
     carry = f"{blocks.position}_carry"
     blocked = df.withColumn(blocks.position, ordering.block)
-    summaries = blocked.groupBy(*cols(keys)).agg(fold.aggregate(value).alias("_summary"))
+    # Most rows lie in the very first block, which takes no carry and only hands on its values.
+    relevant = blocked.where(value.isNotNull() | (col(blocks.position) > blocks.least))
+    summaries = relevant.groupBy(*cols(keys)).agg(fold.aggregate(value).alias("_summary"))
     carried = fold_preceding(summaries, blocks, F.col("_summary"), fold, carry)
     return (
         blocked.withColumn(name, within(keys))

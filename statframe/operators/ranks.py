@@ -3,7 +3,8 @@
 One pass counts each group's values in narrow ranges, called cells. Running totals of the counts
 say which ranks each cell holds, and so which few cells decide the answer. Only those are split
 further, by another counting pass, until each holds one distinct value. A pass shuffles counts,
-never rows. Two passes are usual, and each further one copes with 4,096 times more rows.
+never rows. Two passes are usual, and each further one copes with 4,096 times more rows. Once the
+values still in question are a small part of the table, further passes read a copy of just those.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from statframe.functions.names import cols
 from statframe.functions.numeric import double_array, finite
 from statframe.operators.joins import fits_broadcast, join_lookup, table_bytes
 from statframe.operators.summary import pool_parts, with_group_mean
-from statframe.sources.workspace import checkpoint
+from statframe.sources.workspace import checkpoint, working_copy
 
 # Definitions 2 and 7 in Hyndman and Fan, "Sample Quantiles in Statistical Packages" (1996).
 QuantileRule = Literal["averaged", "interpolated"]
@@ -43,6 +44,8 @@ _RANKS = {
 }
 _BAND_BITS = 8
 _PIECES = 4096
+# Writing out at most this share of the values costs less than reading them all once more.
+_SHARE_WORTH_COPYING = 0.25
 
 
 def exact_summary(
@@ -157,41 +160,52 @@ class _CellCounter:
         before = {f"{name}_before": _total_below(name, group) for name in self.samples}
         return self.mark(cells.withColumns(totals | before), group)
 
-    def narrow(self, cells: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-        """Split the relevant cells until each holds one distinct value."""
-        sortable = limits.SORTED_VALUES.of(cells.sparkSession)
+    def narrow(self, coarse: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Split the relevant cells of the first pass until each holds one distinct value."""
+        sortable = limits.SORTED_VALUES.of(coarse.sparkSession)
         counts = [f"{name}{part}" for name in self.samples for part in ("", "_before", "_total")]
         columns = [*self.keys, "band", "low", "high", *counts, *carried]
+        size = F.expr(" + ".join(self.samples))
+        cells, values, n_values = coarse, self.values, None
         while True:
             cells = cells.where("relevant").select(*columns)
             settled = cells.where("low = high")
-            wide = cells.where("low < high").withColumn("size", F.expr(" + ".join(self.samples)))
-            largest, size_in_bytes = wide.agg(F.max("size"), table_bytes(wide)).collect()[0]
+            wide = cells.where("low < high").withColumn("size", size).drop(*self.samples)
+            wide = wide.withColumnsRenamed({"low": "start", "high": "stop"})
+            measures = wide.agg(F.max("size"), F.sum("size"), table_bytes(wide))
+            largest, n_inside, wide_bytes = measures.collect()[0]
             if largest is None:
                 return settled
-
-            pieces, parent = self._split(wide, sortable, size_in_bytes)
             if largest <= sortable:
+                pieces, _ = self._split(values, wide, wide_bytes, sortable)
                 return settled.unionByName(pieces.select(*columns))
-            marked = self.mark(pieces, parent).select(*columns, "relevant")
-            cells = checkpoint(settled.withColumn("relevant", F.lit(True)).unionByName(marked))
 
-    def _split(
-        self, cells: DataFrame, sortable: int, size_in_bytes: int
-    ) -> tuple[DataFrame, WindowSpec]:
-        """Count again inside ``cells``: by value in small ones, by equal steps in large ones."""
+            n_values = n_values or coarse.agg(F.sum(size)).collect()[0][0]
+            if n_inside <= _SHARE_WORTH_COPYING * n_values:
+                inside = self._inside(values, wide, wide_bytes).select(*values.columns)
+                values, n_values = working_copy(inside, "candidates"), n_inside
+            marked = self.mark(*self._split(values, wide, wide_bytes, sortable))
+            kept = settled.withColumn("relevant", F.lit(True))
+            cells = checkpoint(kept.unionByName(marked.select(*kept.columns)))
+
+    def _inside(self, values: DataFrame, cells: DataFrame, cell_bytes: int) -> DataFrame:
+        """The values that lie from ``start`` to ``stop`` of one of the cells, with that cell."""
         on = [*self.keys, "band"]
-        parents = cells.drop(*self.samples).withColumnsRenamed({"low": "start", "high": "stop"})
-        values = self.values
-        if fits_broadcast(parents, size_in_bytes):
+        if fits_broadcast(cells, cell_bytes):
             # Few values lie in these cells, and one integer rules the rest out fastest.
             cell = F.xxhash64(*on).alias("cell")
             values = values.select("*", cell).join(F.broadcast(cells.select(cell)), "cell", "semi")
-        inside = join_lookup(values, parents, on, "inner", lookup_bytes=size_in_bytes)
+        in_band = join_lookup(values, cells, on, "inner", lookup_bytes=cell_bytes)
+        return in_band.where("value >= start AND value <= stop")
+
+    def _split(
+        self, values: DataFrame, cells: DataFrame, cell_bytes: int, sortable: int
+    ) -> tuple[DataFrame, WindowSpec]:
+        """Count again inside ``cells``: by value in small ones, by equal steps in large ones."""
         step = f"floor((value - start) / (stop - start) * {_PIECES})"
         pieces = (
-            inside.where("value >= start AND value <= stop")
-            .groupBy(*parents.columns, F.expr(f"if(size <= {sortable}, value, {step}) AS piece"))
+            self._inside(values, cells, cell_bytes)
+            .groupBy(*cells.columns, F.expr(f"if(size <= {sortable}, value, {step}) AS piece"))
             .agg(*self._counts())
         )
         parent = Window.partitionBy(*self.keys, "start")

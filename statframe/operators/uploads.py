@@ -88,24 +88,28 @@ class UploadFormat:
 
         Returns ``(doc, field_no, column_name, inferred_type, n_values, n_empty)``.
         """
-        text, is_header = F.col("_text"), F.col("line_no") == 1
-        width = (
-            F.when(is_header, None)
-            .when(text == "", 0)
-            .when(text.rlike(INTEGER_PATTERN), 1)
-            .when(text.rlike(DECIMAL_PATTERN), 2)
-            .otherwise(3)
-        )
-        cells = self._with_fields(lines).select(
-            *cols([self.doc, "line_no"]), F.posexplode_outer("_fields").alias("_place", "_text")
-        )
-        columns = cells.groupBy(col(self.doc), (F.col("_place") + 1).alias("field_no")).agg(
-            F.max(F.when(is_header, text)).alias("column_name"),
-            F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(width)).alias("inferred_type"),
-            F.count_if(~is_header & (text != "")).alias("n_values"),
-            F.count_if(~is_header & (text == "")).alias("n_empty"),
+        fields, is_header = F.col("_fields"), F.col("line_no") == 1
+        places = range(len(self.fields))
+        widths = [F.when(~is_header, _type_width(fields[at])).alias(f"_w{at}") for at in places]
+        header = F.when(is_header, fields).alias("_header")
+        summaries = [
+            F.struct(
+                F.lit(at + 1).alias("field_no"),
+                F.max("_header")[at].alias("column_name"),
+                F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(f"_w{at}")).alias("inferred_type"),
+                F.count_if(F.col(f"_w{at}") > 0).alias("n_values"),
+                F.count_if(F.col(f"_w{at}") == 0).alias("n_empty"),
+            )
+            for at in places
+        ]
+        return (
+            self._with_fields(lines)
+            .select(col(self.doc), header, *widths)
+            .groupBy(col(self.doc))
+            .agg(F.array(*summaries).alias("_columns"))
+            .select(col(self.doc), F.inline_outer("_columns"))
+            .where(F.col("inferred_type").isNotNull())
         )
-        return columns.where(F.col("n_values") + F.col("n_empty") > 0)
 
     def _with_fields(self, lines: DataFrame) -> DataFrame:
         line = F.col("line_text")
@@ -115,6 +119,16 @@ class UploadFormat:
         return cleaned.withColumn("_fields", strict_fields("_line", len(self.fields), self.sep))
 
 
+def _type_width(text: Column) -> Column:
+    """The place in ``_TYPES_BY_WIDTH`` of the narrowest type that holds the text."""
+    return (
+        F.when(text == "", 0)
+        .when(text.rlike(INTEGER_PATTERN), 1)
+        .when(text.rlike(DECIMAL_PATTERN), 2)
+        .when(text.isNotNull(), 3)
+    )
+
+
 def _is_bad_number(text: Column, field: StructField) -> Column:
     if not isinstance(field.dataType, NumericType):
         return F.lit(False)

@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from statframe.operators.uploads import OK, UploadFormat
 from statframe.sources.catalog import Namespace, save_managed
-from statframe.sources.tables import PUPIL_RECORD, load_distinct
+from statframe.sources.tables import PUPIL_RECORD, load_distinct, load_table
 from statframe.sources.workspace import cached
 
 PUPIL_UPLOADS = UploadFormat(doc="upload_id", record=PUPIL_RECORD)
 
 
 def ingest_uploads(lines: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Store the good lines in ``table`` and the bad in ``quarantine``, and return both."""
-    with cached(PUPIL_UPLOADS.validate(lines)) as validated:
+    """Store each good line once in ``table`` and each bad one in ``quarantine``; return both."""
+    with cached(PUPIL_UPLOADS.validate(lines.distinct())) as validated:
         accepted = save_managed(PUPIL_UPLOADS.accepted(validated), table)
         return accepted, save_managed(PUPIL_UPLOADS.quarantined(validated), quarantine)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into a typed table, set bad lines aside, and give every line's outcome."""
-    namespace = Namespace.scratch(spark, "uploads")
-    accepted, rejected = ingest_uploads(
-        _upload_lines(spark, data_dir), namespace.table("pupils"), namespace.table("quarantine")
-    )
+    lines = load_table(spark, data_dir, "upload_lines")
+    uploads = Namespace.scratch(spark, "uploads")
+    accepted, rejected = ingest_uploads(lines, uploads.table("pupils"), uploads.table("quarantine"))
     good = accepted.select("upload_id", "line_no", F.lit(OK).alias("status"), *accepted.columns[2:])
     bad = rejected.select("upload_id", "line_no", F.col("reason").alias("status"))
     return good.unionByName(bad, allowMissingColumns=True)
@@ -33,8 +32,4 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each upload's column names and types from all its lines, to find the odd files."""
-    return PUPIL_UPLOADS.infer_types(_upload_lines(spark, data_dir))
-
-
-def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_distinct(spark, data_dir, "upload_lines", "line_text")
+    return PUPIL_UPLOADS.infer_types(load_distinct(spark, data_dir, "upload_lines", "line_text"))

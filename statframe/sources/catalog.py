@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from statframe.sources import filesystem
 from statframe.sources.local import from_local
 from statframe.sources.workspace import new_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 MANAGED = "MANAGED"
 EXTERNAL = "EXTERNAL"
 
@@ -43,6 +46,7 @@ class Namespace:
         root = new_folder(spark, label)
         namespace = cls(unique_name(label), f"{root}/external")
         create_database(spark, namespace.database, location=f"{root}/managed")
+        log.info("Created the scratch database %s in %s", namespace.database, root)
         return namespace
 
     def table(self, name: str) -> str:

@@ -45,11 +45,13 @@ def read_csv(
     schema: StructType | str | None = None,
     sep: str = ";",
     escaped: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited files, failing on a record or header that does not fit ``schema``.
 
     Without a schema, types are inferred in an extra pass. Use ``escaped=False`` for files from
-    other programs: backslashes are then ordinary text, and an empty field is null.
+    other programs: backslashes are then ordinary text, and an empty field is null. If their
+    quoted fields hold line breaks, also set ``multi_line``, which gives each file to one task.
     """
     rows = spark.read.options(**_DIALECT).csv(
         path,
@@ -58,6 +60,7 @@ def read_csv(
         inferSchema=schema is None,
         enforceSchema=False,
         nullValue=NULL_MARKER if escaped else "",
+        multiLine=multi_line,
         mode="FAILFAST",
     )
     return _map_text(rows, _unescape) if escaped else rows

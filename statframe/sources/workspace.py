@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statframe.session import runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="statframe-")
+        log.info("%s is not set, so working data goes to %s", CHECKPOINT_SETTING, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

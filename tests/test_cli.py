@@ -7,11 +7,14 @@ from pathlib import Path
 from statframe.cli import main
 from statframe.operators.profile import contents
 from statframe.plans.car_study import CarStudy
+from statframe.plans.car_study_sql import JDBC_SCORE_TABLE
 from statframe.plans.fractions import FractionStudy
+from statframe.plans.profiles_sql import CAR_DESCRIBE_BY_MAKE
 from statframe.plans.publishing import CurrentCars
 from statframe.plans.publishing_sql import CAR_FEED_UPSERT
 from statframe.plans.registry import jobs
 from statframe.plans.streams_sql import STREAM_SCORE_FEED
+from statframe.plans.uploads_sql import CSV_INGEST
 from statframe.sources import catalog
 from statframe.sources.catalog import Namespace
 from statframe.sources.tables import load_table
@@ -35,6 +38,34 @@ def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), jobs()["pair_reduce"](spark, awkward_dir))
 
 
+def test_any_table_can_be_described(spark, awkward_dir, tmp_path):
+    columns = ["mpg", "wt", "hp", "--by", "make"]
+    main(["describe", f"{awkward_dir}/cars.parquet", *columns, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(CAR_DESCRIBE_BY_MAKE, awkward_dir))
+
+
+def test_code_fitted_by_one_command_is_run_by_another(spark, awkward_dir, tmp_path, caplog):
+    cars, code = f"{awkward_dir}/cars.parquet", f"{tmp_path}/code.txt"
+    main(["fit", cars, "mpg", "wt", "hp", "am", "--holdout", "car_id", "--code", code])
+    assert "Holdout RMSE" in caplog.text
+
+    main(["score", cars, code, "p_mpg", "--keep", "car_id", "--output", f"{tmp_path}/out"])
+    expected = run_sql(JDBC_SCORE_TABLE, awkward_dir).drop_columns("mpg")
+    scores = spark.read.parquet(f"{tmp_path}/out")
+    assert_rows(scores.where(scores.car_id.isin(expected["car_id"].to_pylist())), expected)
+
+
+def test_uploads_are_ingested_and_their_database_torn_down(spark, awkward_dir):
+    database, expected = unique_name("uploads"), run_sql(CSV_INGEST, awkward_dir)
+    tables = [f"{database}.good", f"{database}.bad"]
+    main(["ingest", f"{awkward_dir}/upload_lines.parquet", *tables])
+    n_ok = expected["status"].to_pylist().count("ok")
+    assert [spark.table(name).count() for name in tables] == [n_ok, len(expected) - n_ok]
+
+    main(["teardown", database, "good", "bad"])
+    assert not spark.catalog.databaseExists(database)
+
+
 def test_car_study_finishes_a_stopped_run_and_then_changes_nothing(spark, awkward_dir, tmp_path):
     namespace = Namespace(unique_name("study"), f"{tmp_path}/external")
     catalog.create_database(spark, namespace.database, f"{tmp_path}/managed")
@@ -94,6 +125,6 @@ def test_a_restarted_stream_keeps_the_model_it_saved(spark, awkward_dir, tmp_pat
     batches = slices_by_time(load_table(spark, awkward_dir, "car_feed"), "received_at", 2)
     for batch, data_dir in zip(batches, [awkward_dir, "no tables here"], strict=True):
         batch.write.mode("append").parquet(landing)
-        main(["stream", "score_feed", data_dir, landing, folder])
+        main(["stream", "score_feed", data_dir, landing, folder, "--batch-bytes", "1"])
     expected = run_sql(STREAM_SCORE_FEED, awkward_dir)
     assert_rows(spark.read.parquet(f"{folder}/scores"), expected)

@@ -72,6 +72,12 @@ def test_foreign_csv_is_read_as_it_stands(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/in.csv", escaped=False), [(1, "C:\\new"), (None, "⅒")])
 
 
+def test_foreign_csv_may_quote_line_breaks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('n;note\n1;"two\nlines"\n', encoding="utf-8")
+    found = read_csv(spark, f"{tmp_path}/in.csv", escaped=False, multi_line=True)
+    assert_rows(found, [(1, "two\nlines")])
+
+
 def test_text_files_hold_exact_bytes_under_any_key(spark, tmp_path):
     bodies = {"a b+c%20": "no final LF", "../é/_x.gz": f"{BOM}\r\n", "": "x\n", "empty": ""}
     df = from_local(spark, [*bodies.items(), ("absent", None)], "name string, body string")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.text import label_measures
 from statframe.operators import lines
-from statframe.operators.fractions import missing_digits, reduced_fractions
+from statframe.operators.fractions import missing_digits, read_fractions, reduced_fractions
 from statframe.operators.glyphs import SECTION_MARKERS, standard_glyphs, transliterate
 from statframe.operators.ordered import TOTAL, Ordering, concat_ordered, fold_preceding
 from statframe.operators.uploads import UploadFormat
@@ -106,3 +106,29 @@ def test_upload_fields_must_fit_their_declared_type(spark):
     assert_rows(layout.accepted(validated), [(1, 2, 7, "a;b"), (1, 5, None, None)])
     bad = [(1, at, "bad_number", texts[at - 1]) for at in (3, 4)]
     assert_rows(layout.quarantined(validated), bad)
+
+
+@pytest.mark.parametrize("sep", ["'", "[']"])
+def test_plain_and_regex_separators_split_alike(spark, sep):
+    texts = ["", "'", "a", "''", "é'½'", "'𝟟'b'c'd", "a'b"]
+    df = from_local(spark, [(text,) for text in (None, *texts)], "line_text string")
+    for least in (1, 3):
+        expected = [
+            (text, len(parts), parts[0], [*parts, None, None][2])
+            for text in texts
+            if len(parts := text.split("'")) >= least
+        ]
+        assert_rows(lines.split_fields(df, sep, {"first": 1, "third": 3}, least), expected)
+
+
+def test_reading_a_label_gives_its_fraction_back(spark):
+    labelled = reduced_fractions(spark, 40).toDF("r", "f", "was_n", "was_d")
+    read = read_fractions(labelled, "f").select("was_n", "was_d", "n", "d")
+    assert_rows(read, labelled.selectExpr("was_n", "was_d", "was_n AS n", "was_d AS d"))
+
+
+def test_only_whole_fractions_are_read(spark):
+    text = f"1½ on 1/22/2024, 007∕0 ²⁄ ⁄₃ ²/₁₀ {'9' * 20}⁄3 {'1' * 200_000}"
+    read = read_fractions(from_local(spark, [(text,), (None,), ("",)], "text string"), "text")
+    expected = [(1, "glyph", 1, 2), (2, "plain", 7, 0), (3, "constructed", 2, 10)]
+    assert_rows(read.drop("spelling"), [*expected, (4, "plain", None, 3)])
