@@ -159,7 +159,7 @@ def _parser() -> ArgumentParser:
     argument("source", help="Parquet table to fit to")
     argument("target", help="column to predict")
     argument("predictors", nargs="+", help="columns to predict it from")
-    argument("--holdout", metavar="KEY", help="keep back 30%% by this unique column; numbers only")
+    argument("--holdout", metavar="KEY", help="keep back 30%% of the rows by this unique column")
     argument("--code", metavar="FILE", help="new file for the scoring code")
 
     argument = add("score", _score)

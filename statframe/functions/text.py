@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from statframe.functions.names import col
 FRACTION_SLASH = "\N{FRACTION SLASH}"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_PLAIN_PATTERN = re.compile(r"\^?[^\\^$.|?*+()\[{]+")
+
 
 def byte_length(text: Column | str) -> Column:
     """Length in UTF-8 bytes."""
@@ -44,8 +49,15 @@ def characters(text: Column | str) -> Column:
 
 
 def matches(text: Column | str, pattern: str) -> Column:
-    """Whether the regular expression matches anywhere. A plain word skips the regex engine."""
-    return col(text).contains(pattern) if pattern.isalnum() else col(text).rlike(pattern)
+    """Whether the regular expression matches anywhere.
+
+    A choice of plain texts, each perhaps after a ``^``, is looked for without the regex engine.
+    """
+    text, choices = col(text), pattern.split("|")
+    if not all(map(_PLAIN_PATTERN.fullmatch, choices)):
+        return text.rlike(pattern)
+    found = (text.startswith(one[1:]) if one[0] == "^" else text.contains(one) for one in choices)
+    return reduce(or_, found)
 
 
 def without_prefix(text: Column | str, prefix: str) -> Column:

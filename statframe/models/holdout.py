@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.names import col, cols, quoted
-from statframe.models.linear import FitError, LinearModel
+from statframe.models.evaluation import accuracy
+from statframe.models.linear import FitError, LinearModel, fit_ols
 from statframe.models.moments import Moments, group_moments, product_sums, table_moments
-from statframe.operators.missing import complete_rows, is_complete
-from statframe.operators.sampling import Split, find_cut, fold_number
+from statframe.operators.missing import complete_rows, is_complete, numeric_columns
+from statframe.operators.sampling import Split, find_cut, fold_number, split_exact
 from statframe.sources.local import from_local
 
 
@@ -42,8 +43,14 @@ def fit_with_holdout(
     fraction: float = 0.7,
     seed: int = 42,
 ) -> Holdout:
-    """``split_exact``, ``fit_ols`` on numeric ``predictors`` and ``accuracy``, in one pass."""
+    """``split_exact``, ``fit_ols`` and ``accuracy``. With only numbers, they share one pass."""
     columns = [*predictors, target]
+    if not set(columns) <= set(numeric_columns(df)):
+        split = split_exact(df, key, fraction, seed)
+        model = fit_ols(split.train, target, predictors)
+        errors = accuracy(split.test, target, model.formula.prediction()).first()
+        return Holdout(split, model, errors.rmse, errors.r2)
+
     first = complete_rows(df, columns).select(*cols(columns)).first()
     if first is None:
         raise FitError("too few rows: none is complete")

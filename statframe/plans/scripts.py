@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statframe.functions.text import matches
 from statframe.operators import lines
 from statframe.operators.glyphs import (
     SECTION_MARKERS,
@@ -39,8 +40,8 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines, in all source files, that mention a display call."""
-    numbered = lines.number_lines(load_table(spark, data_dir, "script_files"), "body")
-    return lines.grep_lines(numbered, DISPLAY_CALLS)
+    files = load_table(spark, data_dir, "script_files").where(matches("body", DISPLAY_CALLS))
+    return lines.grep_lines(lines.number_lines(files, "body"), DISPLAY_CALLS)
 
 
 def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # On tiny tables the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.ui.retainedExecutions": "2000",
     }
     session = build_session(local_cores=4, settings=settings)

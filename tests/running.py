@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -30,6 +29,8 @@ class Runs:
         self.spark, self.data_dir, self.limits = spark, data_dir, limits
         with ThreadPoolExecutor(max_workers=4) as pool:
             self._futures = {name: pool.submit(self._run, name) for name in names}
+        # Spark forgets old statements, so their plans are read before anything else runs.
+        self._plans = self._plans_by_label()
 
     def result(self, name: str) -> pa.Table:
         """What the job returned. If it failed, its error is raised here."""
@@ -37,7 +38,7 @@ class Runs:
 
     def plans(self, name: str) -> str:
         """The physical plans of all statements that the job executed."""
-        return "\n".join(self._plans_by_label[self._label(name)])
+        return "\n".join(self._plans[self._label(name)])
 
     def _run(self, name: str) -> pa.Table:
         session = self.spark.newSession()
@@ -49,13 +50,12 @@ class Runs:
     def _label(self, name: str) -> str:
         return f"{name} in run {id(self)}"
 
-    @cached_property
     def _plans_by_label(self) -> dict[str, list[str]]:
         self.spark._jsc.sc().listenerBus().waitUntilEmpty()
         executions = self.spark._jsparkSession.sharedState().statusStore().executionsList()
-        plans = defaultdict(list)
+        plans, labels = defaultdict(list), set(map(self._label, self._futures))
         for execution in map(executions.apply, range(executions.size())):
             settings = execution.modifiedConfigs()
-            if settings.contains(_LABEL):
+            if settings.contains(_LABEL) and settings.apply(_LABEL) in labels:
                 plans[settings.apply(_LABEL)].append(execution.physicalPlanDescription())
         return plans

@@ -121,6 +121,13 @@ def test_one_pass_holdout_equals_its_three_steps(spark, resampled):
     assert_rows(errors.select("rmse", "r2"), [(holdout.rmse, holdout.r2)])
 
 
+def test_a_holdout_takes_text_predictors_too(spark):
+    cars = from_local(spark, CARS, "id long, mpg double, hp int, wt double, am int")
+    for rows in (cars, cars.withColumn("am", cars.am.cast("string"))):
+        holdout = fit_with_holdout(rows, "mpg", ["wt", "hp", "am"], "id")
+        assert holdout.r2 == pytest.approx(0.905896, 1e-6)
+
+
 @pytest.mark.parametrize("column, value", [("mpg", 0.1), ("wt", 0.1), ("mpg", None)])
 def test_a_constant_or_empty_holdout_has_no_r2(spark, column, value):
     cars = from_local(spark, CARS, "id long, mpg double, hp int, wt double, am int")
@@ -224,11 +231,11 @@ def test_bootstrap_depends_on_the_seed_but_not_on_partitioning(spark):
 
 def test_bootstrap_of_many_repeated_points_is_as_wide_as_theory_says(spark):
     chance = np.random.default_rng(4)
-    points = np.repeat(chance.normal(size=(5000, 2)), chance.choice([1, 1, 2, 16, 17], 5000), axis=0)
+    points = chance.normal(size=(5000, 2)).repeat(chance.choice([1, 1, 2, 16, 17], 5000), axis=0)
     df = from_local(spark, pd.DataFrame(points, columns=["a", "b"]).assign(g=1))
     width = (F.col("band_high") - F.col("band_low")).alias("width")
-    drawn, classical = (band(df, "a", "b", ["g"], points=3) for band in (bootstrap_band, trend_band))
-    assert_rows(drawn.select("point_no", width), classical.select("point_no", width), rel=0.15)
+    drawn, theory = (band(df, "a", "b", ["g"], points=3) for band in (bootstrap_band, trend_band))
+    assert_rows(drawn.select("point_no", width), theory.select("point_no", width), rel=0.15)
 
 
 def test_stored_code_predicts_exactly_what_the_model_does(spark, people, tmp_path):

@@ -35,7 +35,7 @@ class Metered:
 
 @pytest.fixture
 def table(spark) -> Metered:
-    """Tight clusters of ``x``, which take several rounds of counting to tell apart."""
+    """Tight clusters of ``x``, which take repeated counting to tell apart."""
     x = F.expr("id div 100 + id % 100 * 1e-9D")
     return Metered(spark.range(100_051).withColumns({"x": x, "y": F.sin("id")}))
 

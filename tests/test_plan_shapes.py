@@ -19,9 +19,9 @@ JOBS_WITH_PYTHON = {
     "stream_score_feed",
 }
 JOBS_WITHOUT_SHUFFLE = [
-    "caption_glyph_fallback", "caption_measures", "caption_superscript", "car_filter_derive",
-    "car_holdout_evaluation", "car_influence", "number_lines", "pair_reduce", "script_search",
-    "split_fields", "text_file_lines",
+    "caption_fractions", "caption_glyph_fallback", "caption_measures", "caption_superscript",
+    "car_filter_derive", "car_holdout_evaluation", "car_influence", "number_lines", "pair_reduce",
+    "script_search", "split_fields", "text_file_lines",
 ]
 
 

@@ -132,3 +132,10 @@ def test_only_whole_fractions_are_read(spark):
     read = read_fractions(from_local(spark, [(text,), (None,), ("",)], "text string"), "text")
     expected = [(1, "glyph", 1, 2), (2, "plain", 7, 0), (3, "constructed", 2, 10)]
     assert_rows(read.drop("spelling"), [*expected, (4, "plain", None, 3)])
+
+
+@pytest.mark.parametrize("pattern", ["a}", "^a|é ", "a|", "^", r"a\|b", "(a|x)b", "a.", "[a|]"])
+def test_plain_patterns_match_like_any_other(spark, pattern):
+    texts = [None, "", "a}", "ba", "x\na", "é ", "a|b", "xb", "|"]
+    df = from_local(spark, [(text,) for text in texts], "line_text string")
+    assert_rows(lines.grep_lines(df, pattern), df.where(df.line_text.rlike(pattern)))
