@@ -21,6 +21,8 @@ SETTING_PREFIX = "spark.statframe.jdbc."
 BUFFER_ROWS = 10_000
 
 _LOAD_ATTEMPTS = 3
+# A prime, so that keys counted in tens or in powers of two still leave every remainder.
+_REMAINDERS = 251
 _CREDENTIALS_IN_URL = re.compile(
     r"\b(user(name)?|uid|password|pwd|\w*token|\w*secret)\s*=|//[^/;?]*@|:\w+/[^/@]+@",
     re.IGNORECASE,
@@ -89,25 +91,35 @@ def read_jdbc(
     table: str,
     split_on: str | None = None,
     fetch_rows: int = BUFFER_ROWS,
+    by_remainder: bool = False,
 ) -> DataFrame:
     """Read a table in buffered fetches, over parallel ranges of the column ``split_on``.
 
-    That column must be a number, date or timestamp. Its nulls are read too.
+    That column must be a number, date or timestamp. Its nulls are read too. Ranges can use an
+    index, but are uneven if the values lie in clusters. Integers can be divided ``by_remainder``
+    instead, in any database that has the standard ``MOD`` function.
     """
     _check_table_name(table)
     reader = _reader(spark, database).options(dbtable=table, fetchsize=fetch_rows)
-    if split_on is not None:
-        column = _dialect(spark, database).quoteIdentifier(split_on)
-        bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-        least, greatest = _reader(spark, database).load(query=bounds).collect()[0]
-        if least is not None:
-            reader = reader.options(
-                partitionColumn=split_on,
-                lowerBound=least,
-                upperBound=greatest,
-                numPartitions=database.connections,
-            )
-    return reader.load()
+    if split_on is None:
+        return reader.load()
+
+    column = _dialect(spark, database).quoteIdentifier(split_on)
+    if by_remainder:
+        part = f"MOD(ABS(MOD(COALESCE({column}, 0), {_REMAINDERS})), {database.connections})"
+        parts = [f"{part} = {number}" for number in range(database.connections)]
+        return reader.jdbc(database.url, table, predicates=parts)
+
+    bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    least, greatest = _reader(spark, database).load(query=bounds).collect()[0]
+    if least is None:
+        return reader.load()
+    return reader.load(
+        partitionColumn=split_on,
+        lowerBound=least,
+        upperBound=greatest,
+        numPartitions=database.connections,
+    )
 
 
 def write_jdbc(df: DataFrame, database: Database, table: str) -> int:

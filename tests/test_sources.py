@@ -265,3 +265,13 @@ def test_running_totals_add_up_across_compactions(spark, tmp_path, any_limits):
     counts = [4] * 3 + [2] * 17 + [1] * 5
     assert_rows(totals.read(), [(None, 4), *enumerate(counts)])
     assert_rows(totals.read_matching(spark.range(2, 4).toDF("k"), ["k"]), [(2, 4), (3, 2)])
+
+
+def test_clustered_keys_are_read_evenly_by_remainder(spark):
+    keys = [(key,) for key in (None, -(2**63), 2**63 - 1, *range(-800, 8000, 8))]
+    database = Database.embedded(spark)
+    write_jdbc(from_local(spark, keys, "id long"), database, "clustered")
+    found = read_jdbc(spark, database, "clustered", split_on="id", by_remainder=True)
+    assert_rows(found, keys)
+    per_task = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < len(keys) / 6
