@@ -50,15 +50,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def write_new_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+def write_new_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     _, draft = _resolve(spark, f"{target.getParent().toString() or '.'}/_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if not file_system.rename(draft, target):

@@ -50,10 +50,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def working_copy(df: DataFrame, label: str = "copy") -> DataFrame:
+def working_copy(df: DataFrame, label: str = "copy", compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but in Parquet, so later scans read only the columns they use."""
     folder = new_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
