@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -51,9 +52,8 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _READING = {letter: byte for byte, letter in _SPELLING.items()}
 
-# Latin and Cyrillic letters, which every Unicode version folds alike, and then plain punctuation.
-_MARKS = '.,;:!?")'
-_PLAIN_CHUNK = f"^[A-Za-zÀ-ÖØ-öø-įĲ-žЀ-џ]*[{_MARKS}]*$"
+# Latin and Cyrillic letters, which every Unicode version folds alike, and then ASCII punctuation.
+_PLAIN_CHUNK = r"^[A-Za-zÀ-ÖØ-öø-įĲ-žЀ-џ]*[!-/:-@\[-`{-~]*$"
 _SENTENCE_END = r"""[.!?…。！？]["')\]”’»]*$"""
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 # No UTF-8 text holds this byte, so it can mark a word as a special token.
@@ -217,13 +217,14 @@ def checked_definition(definition: str) -> dict:
     """The parsed tokenizer file. One that could not be followed exactly raises ``ValueError``."""
     spec = json.loads(definition)
     model, options = spec["model"], ("single_word", "lstrip", "rstrip", "normalized")
+    special = [token["content"] for token in spec["added_tokens"]]
     if (
         model["type"] != "BPE"
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         or (spec["normalizer"], spec["pre_tokenizer"]) not in (_KEEPS_SPACES, _DROPS_SPACES)
         or (spec["decoder"] or _BYTE_LEVEL)["type"] != "ByteLevel"
         or any(token[option] for token in spec["added_tokens"] for option in options)
-        or not all(re.fullmatch("[!-~]+", token["content"]) for token in spec["added_tokens"])
+        or any(re.search(f"[^!-~]|{_PLAIN_CHUNK}", token) for token in special)
     ):
         raise ValueError("only byte-level BPE in the style of GPT-2 or CLIP is supported")
     return spec
@@ -234,7 +235,7 @@ def _letters_and_marks(chunks: pa.Array) -> pa.ListArray:
     lowered = pc.utf8_lower(chunks)
     offsets, data = flat_bytes(lowered)
     bounds = np.repeat(offsets, 2)[:-1].astype(np.int32)
-    bounds[1::2] += pc.binary_length(pc.ascii_rtrim(lowered, _MARKS)).to_numpy()
+    bounds[1::2] += pc.binary_length(pc.ascii_rtrim(lowered, punctuation)).to_numpy()
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.binary(), 2 * len(chunks), buffers)
     return as_lists(2 * np.arange(len(chunks) + 1), words)
