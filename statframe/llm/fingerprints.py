@@ -13,15 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.names import col
+from statframe.functions.names import col, cols
 from statframe.llm.corpus import text_or_empty
 
 _SAMPLE_BITS = 16
 _SAMPLE_MASK = (1 << _SAMPLE_BITS) - 1
-_ARRIVAL_SCALE = float(1 << 36)
-# The first arrival times the total weight is standard exponential. A term that provably arrives
-# after this is not worked out, which changes a sample with a probability below exp(-16).
-_LATEST_ARRIVAL = 16.0
+# The first arrival times the total weight is standard exponential. Terms that arrive after this are
+# passed over, which leaves a sample blank with a probability of exp(-12).
+_LATEST_ARRIVAL = 12.0
+_ARRIVAL_STEPS = float(1 << 46)
 
 
 def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
@@ -34,26 +34,16 @@ def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int
     if samples < 1:
         raise ValueError(f"samples must be positive, not {samples}")
     carried = [f"key_{place}" for place in range(len(keys))]
-    words = F.array_remove(F.split(F.lower(text_or_empty()), r"\s+"), "")
-    hashed = docs.select(
-        *(col(key).alias(name) for key, name in zip(keys, carried)),
-        F.transform(words, lambda word: F.xxhash64(word)).alias("words"),
-    )
-    ordered = hashed.withColumn("words", F.explode_outer(F.array("words")))
-    ordered = ordered.withColumn("words", F.explode_outer(F.array(F.sort_array("words"))))
-    draws = _draw(_count_terms(ordered, carried), samples)
-
+    texts = docs.select(*cols(keys), text_or_empty()).toDF(*carried, "text")
+    draws = _draw(_count_terms(texts, carried), samples)
+    least = (F.expr(f"min(if(sample = {number}, draw, NULL))") for number in range(samples))
     winners = draws.groupBy(*carried, "content").agg(
-        F.count_if("opens").alias("rows"),
-        F.array(*(F.min(F.expr(f"if(sample = {k}, draw, NULL)")) for k in range(samples))).alias("draws"),
+        F.count_if("opens").alias("rows"), F.array(*least).alias("draws")
     )
-    digits = F.transform(
-        "draws",
-        lambda draw: F.lpad(F.hex(F.nvl(draw, F.lit(0)).bitwiseAND(_SAMPLE_MASK)), 4, "0"),
-    )
-    prints = winners.withColumn("fingerprint", F.lower(F.array_join(digits, "")))
+    digits = f"transform(draws, draw -> lpad(hex(nvl(draw, 0) & {_SAMPLE_MASK}), 4, '0'))"
+    prints = winners.withColumn("fingerprint", F.lower(F.array_join(F.expr(digits), "")))
     every_row = prints.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return every_row.select(*(F.col(name).alias(key) for key, name in zip(keys, carried)), "fingerprint")
+    return every_row.select(*carried, "fingerprint").toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -63,28 +53,30 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(agreeing) / (F.length(col(first)) / 4)
 
 
-def _count_terms(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per run of equal ``words``. A text without words has one row, with a null term."""
-    run_ends = "filter(transform(words, (w, i) -> if(w <=> get(words, i + 1), 0, i + 1)), e -> e > 0)"
-    runs = docs.select(
-        *carried,
-        "words",
-        F.xxhash64("words").alias("content"),
-        F.size("words").alias("total"),
-        F.expr(run_ends).alias("ends"),
+def _count_terms(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per distinct word of a text. A text without words has one row, with a null term."""
+    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
+    hashed = texts.select(*carried, _once(F.transform(words, lambda word: F.xxhash64(word))))
+    ends = "filter(transform(words, (w, i) -> if(w <=> get(words, i + 1), 0, i + 1)), e -> e > 0)"
+    runs = hashed.select(*carried, _once(F.sort_array("col")).alias("words")).withColumns(
+        {"content": F.xxhash64("words"), "total": F.size("words"), "ends": F.expr(ends)}
     )
-    terms = """transform(ends, (e, i) -> named_struct(
-        'term', words[e - 1], 'weight', e - nvl(get(ends, i - 1), 0), 'leading', i = 0))"""
-    return runs.select(*carried, "content", "total", F.inline_outer(F.expr(terms)))
+    terms = "transform(ends, (e, i) -> struct(words[e - 1], e - nvl(get(ends, i - 1), 0), i = 0))"
+    listed = F.inline_outer(F.expr(terms)).alias("term", "weight", "leading")
+    return runs.select(*carried, "content", "total", listed)
 
 
 def _draw(terms: DataFrame, samples: int) -> DataFrame:
-    """One row per term and sample that the term may win. The least ``draw`` wins."""
+    """One row per term and sample that the term may win. The least ``draw`` wins.
+
+    A draw holds the arrival in its high bits, and in its low ones a hash of the term and level. One
+    row of each text ``opens`` it, so that no text goes missing.
+    """
     sampled = terms.withColumns(
         {
             "leading": F.nvl("leading", F.lit(True)),
             "log_weight": F.log("weight"),
-            "latest": F.try_divide(_LATEST_ARRIVAL * F.col("weight"), "total"),
+            "latest": F.try_divide(F.lit(_LATEST_ARRIVAL), "total"),
         }
     ).withColumn("sample", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(samples - 1))))
 
@@ -97,12 +89,22 @@ def _draw(terms: DataFrame, samples: int) -> DataFrame:
     # Minus the logarithm of a product of two uniform numbers is a Gamma(2, 1) variate.
     for_step = uniform(first, 0, 32) * uniform(first, 32, 32)
     for_rate = uniform(second, 0, 24) * uniform(second, 24, 24)
-    opens = F.col("leading") & (F.col("sample") == 0)
-    hopeful = sampled.where(opens | (for_step * (1 - for_rate) <= F.col("latest")))
-
-    step, phase = -F.log(for_step), uniform(second, 48, 16)
-    level = F.floor(F.col("log_weight") / step + phase)
-    log_arrival = F.log(-F.log(for_rate)) - step * (level - phase + 1)
-    label = F.xxhash64(first, level).bitwiseAND(_SAMPLE_MASK)
-    draw = F.shiftleft(F.floor(log_arrival * _ARRIVAL_SCALE), _SAMPLE_BITS).bitwiseOR(label)
-    return hopeful.withColumns({"draw": draw, "opens": opens})
+    phase, opens = uniform(second, 48, 16), F.col("leading") & (F.col("sample") == 0)
+    step, level, arrival, latest = cols(["step", "level", "arrival", "latest"])
+    # A lower bound of the arrival that needs no logarithm.
+    may_be_in_time = for_step * (1 - for_rate) <= latest * F.col("weight")
+
+    rank = F.shiftleft(F.floor(arrival / latest * _ARRIVAL_STEPS), _SAMPLE_BITS)
+    draw = F.when(arrival <= latest, rank + F.xxhash64(first, level).bitwiseAND(_SAMPLE_MASK))
+    return (
+        sampled.where(opens | may_be_in_time)
+        .withColumns({"opens": opens, "step": -F.log(for_step)})
+        .withColumn("level", F.floor(F.col("log_weight") / step + phase))
+        .withColumn("arrival", -F.log(for_rate) * F.exp(step * (phase - level - 1)))
+        .withColumn("draw", F.explode(F.when(opens | (arrival <= latest), F.array(draw))))
+    )
+
+
+def _once(value: Column) -> Column:
+    """``value`` as a generator, which the optimiser does not copy into the expressions that use it."""
+    return F.explode_outer(F.array(value))

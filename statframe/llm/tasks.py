@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from statframe.functions.names import col, cols
+from statframe.functions.names import col
 from statframe.sources.filesystem import qualified, write_new_file
 from statframe.sources.workspace import new_folder
 
@@ -43,12 +43,12 @@ def derive_columns(
     added = StructType.fromDDL(fields)
     others = df.drop(*inputs, *added.names).schema
     width = len(others)
-    renamed = [col(name).alias(f"_input_{place}") for place, name in enumerate(inputs)]
 
     def extend(*columns: pa.Array) -> Columns:
         return [*columns[:width], *function(*columns[width:])]
 
-    source = df.select(*cols(others.names), *renamed)
+    names = [*others.names, *inputs]
+    source = df.select(*(col(name).alias(f"column_{place}") for place, name in enumerate(names)))
     return map_slices(source, extend, StructType([*others, *added]), slice_bytes)
 
 
