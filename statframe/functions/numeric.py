@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from statframe.functions.names import col
 
 _LEAST_LONG = -(2**63)
-_ARITHMETIC = "org.apache.commons.math3.util.ArithmeticUtils"
 
 
 def finite(value: Column | str) -> Column:
@@ -25,10 +24,18 @@ def gcd(a: Column | str, b: Column | str) -> Column:
     """Greatest common divisor of the absolute values; 0 for two zeros.
 
     Null if either side is null or is -2^63, whose absolute value no 64-bit integer holds.
-    Spark SQL has no such function, so this calls the one in the Commons Math jar Spark ships.
+    Euclid's algorithm ends within five steps per decimal digit of the divisor (Lamé, 1844).
     """
+
+    def pair(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("a"), second.alias("b"))
+
+    def step(last: Column, _: Column) -> Column:
+        return F.when(last.b == 0, last).otherwise(pair(last.b, last.a % last.b))
+
     a, b = col(a).cast("long"), col(b).cast("long")
-    divisor = F.java_method(F.lit(_ARITHMETIC), F.lit("gcd"), a, b).cast("long")
+    steps = F.array_repeat(F.lit(0), 5 * F.length(b.cast("string")) + 1)
+    divisor = F.aggregate(steps, pair(a, b), step, lambda last: F.abs(last.a))
     return F.when((a != _LEAST_LONG) & (b != _LEAST_LONG), divisor)
 
 

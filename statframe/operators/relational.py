@@ -11,6 +11,8 @@ from statframe import limits
 from statframe.functions.names import col, cols
 from statframe.session import task_count
 
+_BLOCKS_PER_TASK = 512
+
 
 def keep(df: DataFrame, *columns: str) -> DataFrame:
     """Only the named columns."""
@@ -99,7 +101,8 @@ def expand_range(
     """One row per input row and integer from ``first`` to ``last``, both included.
 
     A null bound or ``first > last`` gives no rows. Ranges are cut into blocks, which are ``spread``
-    over the cluster before they are expanded, so one huge range is shared by many tasks.
+    over the cluster before they are expanded, so one huge range is shared by many tasks. To size
+    those tasks, the bounds are then read once beforehand.
     """
     spark = df.sparkSession
     block = limits.BLOCK_ROWS.of(spark)
@@ -114,5 +117,7 @@ def expand_range(
     blocks = cut(cut(ranges, block * block), block)
     if spread:
         hashable = [column for column, kind in blocks.dtypes if "map<" not in kind]
-        blocks = blocks.repartition(task_count(spark), *cols(hashable))
+        n_rows = ranges.where(start <= end).agg(F.sum(end.cast("double") - start + 1)).first()[0]
+        tasks = task_count(spark, n_rows or 0, _BLOCKS_PER_TASK * block)
+        blocks = blocks.repartition(tasks, *cols(hashable))
     return cut(blocks, 1).drop("_last")

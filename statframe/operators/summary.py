@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.names import cols
 from statframe.functions.numeric import double_array, finite
-from statframe.session import task_count
+from statframe.session import shuffle_partitions
 
 # A KLL sketch of size k misses a rank by over 3n/k in one case of a hundred. This is far safer.
 _KLL_SIZE_TIMES_ERROR = 8
@@ -61,7 +61,7 @@ def with_merge_salt(df: DataFrame) -> DataFrame:
 
     A large scan has a sketch for each of many more partitions than one task should read.
     """
-    return df.withColumn("salt", F.spark_partition_id() % task_count(df.sparkSession))
+    return df.withColumn("salt", F.spark_partition_id() % shuffle_partitions(df.sparkSession))
 
 
 def sketch_summary(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _STEPS_AT_ONCE = 4
+_MOST_TASKS = 200_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -47,13 +49,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that costs far more than the size of its input suggests.
+def task_count(spark: SparkSession, work: float, per_task: int) -> int:
+    """Partitions for ``work`` that costs far more than the size of its input suggests.
 
     Adaptive execution merges partitions by bytes, so it would put such work into one task.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return min(max(math.ceil(work / per_task), spark.sparkContext.defaultParallelism), _MOST_TASKS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -37,6 +37,14 @@ def test_gcd_equals_pythons(spark, pairs):
     assert evaluate(spark, pairs, "a long, b long", gcd("a", "b")) == [math.gcd(*p) for p in pairs]
 
 
+def test_gcd_finishes_on_the_slowest_pairs_and_can_be_aggregated(spark):
+    pairs = [(2, 1)]
+    while sum(pairs[-1]) < 2**63:
+        pairs.append((sum(pairs[-1]), pairs[-1][0]))
+    both_ways = from_local(spark, [*pairs, *(pair[::-1] for pair in pairs)], "a long, b long")
+    assert both_ways.agg(F.max(gcd("a", "b"))).first()[0] == 1
+
+
 def test_gcd_is_null_where_it_has_no_value(spark):
     pairs = [(None, 4), (4, None), (-(2**63), 2), (0, -(2**63)), (0, 0)]
     assert evaluate(spark, pairs, "a long, b long", gcd("a", "b")) == [None, None, None, None, 0]
