@@ -18,7 +18,7 @@ from statframe.operators.charts import bubble_table, heatmap, histogram
 from statframe.operators.factors import encode_factors
 from statframe.operators.fractions import fraction_label, read_fractions, reduced_fractions
 from statframe.operators.glyphs import transliterate
-from statframe.operators.groups import apply_by_group
+from statframe.operators.groups import apply_by_group, apply_in_pandas
 from statframe.operators.joins import lookup_first
 from statframe.operators.lines import (
     between_markers,
@@ -61,6 +61,7 @@ __all__ = [
     "FitError",
     "accuracy",
     "apply_by_group",
+    "apply_in_pandas",
     "between_markers",
     "bubble_table",
     "byte_length",

@@ -6,6 +6,7 @@ and gets no term; every other gets one named ``<column>_<level>``.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -13,17 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe import limits
-from statframe.functions.names import col, cols
+from statframe.functions.names import col, cols, quoted
 from statframe.operators.joins import fits_broadcast
-from statframe.session import task_count
+from statframe.session import shuffle_partitions
 from statframe.sources.workspace import checkpoint
 
-MAX_LEVEL_COLUMNS = 100
-
-
-class TooManyLevelsError(ValueError):
-    """A factor has more levels than it makes sense to give a column each."""
-
 
 def term_name(column: str, level: Column | str) -> Column | str:
     """The name of a level's term."""
@@ -31,31 +26,39 @@ def term_name(column: str, level: Column | str) -> Column | str:
     return prefix + level if isinstance(level, str) else F.concat(F.lit(prefix), level)
 
 
+def level_number(column: str, levels: Sequence[str]) -> Column:
+    """The place of the row's value among ``levels``, from 0, and null for any other value."""
+    listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
+    return F.nullif(F.array_position(listed, col(column).cast("string")), F.lit(0)).cast("int") - 1
+
+
 def indicator(column: str, level: str, levels: Sequence[str]) -> Column:
     """1 for ``level``, 0 for the other known ``levels``, and null for anything else."""
-    return F.when(col(column).isin(list(levels)), (col(column) == level).cast("double"))
+    return (level_number(column, levels) == levels.index(level)).cast("double")
 
 
 def factor_levels(df: DataFrame, column: str) -> list[str]:
     """The levels of a factor that is to get one column each, baseline first."""
-    found = _distinct_levels(df, column).take(MAX_LEVEL_COLUMNS + 1)
-    if len(found) > MAX_LEVEL_COLUMNS:
-        raise TooManyLevelsError(
-            f"{column} has over {MAX_LEVEL_COLUMNS} levels; "
-            "dummy_rows and fit_factor_model take any number"
-        )
-    return sorted(row[0] for row in found)
+    return sorted(row[0] for row in _distinct_levels(df, column).collect())
 
 
 def encode_factors(
     df: DataFrame, columns: Sequence[str], levels: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Add one column per term. Pass the training data's ``levels`` to encode new rows alike."""
-    terms = {}
+    """Add one column per term. Pass the training data's ``levels`` to encode new rows alike.
+
+    Levels that differ only in case each get their column, but Spark tells such names apart only
+    under ``spark.sql.caseSensitive``.
+    """
     for column in columns:
         known = factor_levels(df, column) if levels is None else levels[column]
-        terms |= {term_name(column, level): indicator(column, level, known) for level in known[1:]}
-    return df.withColumns(terms)
+        terms = [
+            f"double(_level = {number}) AS {quoted(term_name(column, level))}"
+            for number, level in enumerate(known[1:], start=1)
+        ]
+        numbered = df.withColumn("_level", level_number(column, known))
+        df = numbered.selectExpr("*", *terms).drop("_level")
+    return df
 
 
 def dummy_rows(df: DataFrame, column: str) -> DataFrame:
@@ -76,7 +79,7 @@ def dummy_rows(df: DataFrame, column: str) -> DataFrame:
     if fits_broadcast(levels):
         joined = rows.join(F.broadcast(packs), "_pack")
     else:
-        salts = task_count(spark)
+        salts = shuffle_partitions(spark)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*cols(df.columns)), F.lit(salts)))
         joined = salted.join(packs.withColumn("_salt", _each_below(salts)), ["_pack", "_salt"])
 

@@ -1,69 +1,110 @@
-"""Running an analyst's own pandas routine on every group of a table."""
+"""Running an analyst's own routine on every group of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statframe import limits
-from statframe.functions.names import cols
+from statframe.functions.names import col, cols
 from statframe.operators.joins import join_lookup
 from statframe.session import task_count
 from statframe.sources.local import as_struct
 from statframe.sources.workspace import working_copy
 
-Routine = Callable[[pd.DataFrame], pd.DataFrame]
-
 # With fewer, hashing would leave some tasks with several bundles and others with none.
 _BUNDLES_PER_TASK = 8
 
 
 class GroupTooLargeError(ValueError):
-    """A group would not fit in one task, and no distributed routine was given for it."""
+    """A group would not fit in one task."""
+
+
+class GroupTable:
+    """One whole group, as the routine of :func:`apply_by_group` sees it.
+
+    The routine is written for a single table. Each of its steps is carried out on all groups at
+    once, under keys that it cannot reach, so no group can affect another.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the group's columns."""
+        return [name for name in self._rows.columns if name not in self._keys]
+
+    def select(self, *columns: Column | str) -> GroupTable:
+        """Only these columns, each computed from its own row."""
+        return GroupTable(self._rows.select(*self._keys, *cols(columns)), self._keys)
+
+    def with_columns(self, columns: Mapping[str, Column]) -> GroupTable:
+        """Add or replace columns, each computed from its own row."""
+        return GroupTable(self._rows.withColumns(dict(columns)), self._keys)
+
+    def where(self, condition: Column | str) -> GroupTable:
+        """The rows that meet the condition."""
+        return GroupTable(self._rows.where(condition), self._keys)
+
+    def agg(self, *aggregates: Column, by: Sequence[str] = ()) -> GroupTable:
+        """One row for the group, or one per value of ``by``. No rows give no row."""
+        return GroupTable(self._rows.groupBy(*self._keys, *cols(by)).agg(*aggregates), self._keys)
+
+    def join(self, summary: GroupTable, on: Sequence[str] = (), how: str = "inner") -> GroupTable:
+        """Attach a summary of the same group: a single row, or one per value of ``on``."""
+        stored = working_copy(summary._rows, "group_summary")
+        return GroupTable(join_lookup(self._rows, stored, [*self._keys, *on], how), self._keys)
 
 
 def apply_by_group(
     df: DataFrame,
     by: Sequence[str],
-    routine: Routine,
+    routine: Callable[[GroupTable], GroupTable],
     schema: StructType | str,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Call ``routine`` with each whole group as a pandas frame, and stack what it returns.
+    """Give ``routine`` each whole group as a table, and stack the columns of ``schema`` it returns.
 
-    The frames that it returns must have the columns named in ``schema``, unless they are empty.
+    The same routine serves groups of every size, and no group has to fit in one task.
+    """
+    keys = {f"_group_{place}": col(name) for place, name in enumerate(by)}
+    struct = as_struct(schema)
+    stacked = routine(GroupTable(df.withColumns(keys), list(keys)))._rows
+    return stacked.select(*(col(each.name).cast(each.dataType) for each in struct))
 
-    Groups are counted first, and none above ``limits.GROUP_ROWS`` is ever put into one task.
-    The rows of those go to ``for_large_groups`` instead, as one Spark DataFrame, from which it
-    must compute the same result. Without it they are an error.
+
+def apply_in_pandas(
+    df: DataFrame,
+    by: Sequence[str],
+    routine: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like :func:`apply_by_group`, for a routine that needs each group as a pandas frame.
+
+    The frames that it returns must have the columns named in ``schema``, unless they are empty.
+    A frame lives in one task, so a group above ``limits.GROUP_ROWS`` is refused before any runs.
     """
-    struct, most_rows = as_struct(schema), limits.GROUP_ROWS.of(df.sparkSession)
-    sizes = working_copy(df.groupBy(*cols(by)).agg(F.count("*").alias("_rows")), "group_sizes")
+    most_rows = limits.GROUP_ROWS.of(df.sparkSession)
+    sizes = df.groupBy(*cols(by)).agg(F.count("*").alias("_rows"))
     n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-    if largest is None or largest <= most_rows:
-        return _in_pandas(df, by, routine, struct, n_rows or 0)
-    if for_large_groups is None:
+    if largest is not None and largest > most_rows:
         raise GroupTooLargeError(
-            f"a group has {largest} rows; pass for_large_groups "
+            f"a group has {largest} rows; use apply_by_group "
             f"or raise {limits.GROUP_ROWS.setting} above {most_rows}"
         )
-
-    large = sizes.where(F.col("_rows") > most_rows)
-    sized, is_small = join_lookup(df, large, by), F.col("_rows").isNull()
-    in_pandas = _in_pandas(sized.where(is_small).drop("_rows"), by, routine, struct, n_rows)
-    return in_pandas.unionByName(for_large_groups(sized.where(~is_small).drop("_rows")).to(struct))
+    return _in_bundles(df, by, routine, as_struct(schema), n_rows or 0)
 
 
-def _in_pandas(
-    df: DataFrame, by: Sequence[str], routine: Routine, schema: StructType, n_rows: int
+def _in_bundles(
+    df: DataFrame, by: Sequence[str], routine: Callable, schema: StructType, n_rows: int
 ) -> DataFrame:
     """Hand whole groups to Python in bundles of a few thousand rows.
 
@@ -87,8 +128,9 @@ def _in_pandas(
         ]
         return pa.table(stacked, schema=fields).combine_chunks()
 
-    tasks = task_count(df.sparkSession)
-    bundles = max(n_rows // limits.BLOCK_ROWS.of(df.sparkSession), _BUNDLES_PER_TASK * tasks)
+    spark = df.sparkSession
+    tasks = task_count(spark, n_rows, _BUNDLES_PER_TASK * limits.BLOCK_ROWS.of(spark))
+    bundles = _BUNDLES_PER_TASK * tasks
     return (
         df.withColumn("_bundle", F.pmod(F.xxhash64(*cols(by)), F.lit(bundles)))
         .repartition(tasks, "_bundle")

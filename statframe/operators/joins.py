@@ -15,8 +15,10 @@ from statframe.operators.relational import first_per_key, keep
 from statframe.sources.workspace import checkpoint, working_copy
 
 _ROW_OVERHEAD_BYTES = 48
-# Any key beyond the most frequent thousand has under 0.1% of the rows, and is simply shuffled.
+# The rows of this many keys may be joined where they lie. Further frequent keys are salted.
 _HOT_KEYS = 1000
+# A task's share is raised until at most this many keys exceed it, which bounds their broadcast.
+_SALTED_KEYS = 1 << 16
 
 
 def table_bytes(df: DataFrame) -> Column:
@@ -68,26 +70,33 @@ def join_large_lookup(
 
     The keys of ``rows`` are counted first. If they are few, the entries that no row needs are
     dropped before any shuffle. Rows with a very frequent key stay where they are and are sent
-    their entries, so that only the even remainder is shuffled.
+    their entries, if those prove small. Any other frequent key is salted for the shuffle.
     """
     most_rows = limits.GROUP_ROWS.of(rows.sparkSession)
     counts = working_copy(rows.groupBy(*cols(on)).agg(F.count("*").alias("_rows")), "keys")
     keys = keep(counts, *on)
-    key_bytes, largest = counts.agg(table_bytes(keys), F.max("_rows")).collect()[0]
+    is_crowded = F.col("_rows") > most_rows
+    measures = counts.agg(table_bytes(keys), F.sum("_rows"), F.count_if(is_crowded))
+    key_bytes, n_rows, n_crowded = measures.collect()[0]
     if fits_broadcast(keys, key_bytes):
         lookup = working_copy(join_on_keys(lookup, F.broadcast(keys), on, "semi"), "entries")
-    if largest is None or largest <= most_rows:
+    if not n_crowded:
         return join_on_keys(rows, lookup, on, how)
 
-    crowded = counts.where(F.col("_rows") > most_rows).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
+    share = max(most_rows, n_rows // _SALTED_KEYS)
+    by_hash = counts.where(F.col("_rows") > share).groupBy(_key_hash(rows, on).alias("_hash"))
+    salts = by_hash.agg(F.ceil(F.max("_rows") / share).alias("_salts"))
+    crowded = counts.where(is_crowded).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
     hot = F.broadcast(checkpoint(keep(crowded, *on)))
     hot_entries = checkpoint(join_on_keys(lookup, hot, on, "semi"))
     if not fits_broadcast(hot_entries):
-        return join_on_keys(rows, lookup, on, how)
+        return _join_salted(rows, lookup, on, how, salts)
 
     in_place = join_on_keys(join_on_keys(rows, hot, on, "semi"), F.broadcast(hot_entries), on, how)
-    shuffled = join_on_keys(join_on_keys(rows, hot, on, "anti"), lookup, on, how)
-    return in_place.unionByName(shuffled)
+    others = join_on_keys(rows, hot, on, "anti")
+    if n_crowded > _HOT_KEYS:
+        return in_place.unionByName(_join_salted(others, lookup, on, how, salts))
+    return in_place.unionByName(join_on_keys(others, lookup, on, how))
 
 
 def lookup_first(
@@ -111,6 +120,25 @@ def lookup_first(
     return joined.withColumn(value, resolved).drop("_found")
 
 
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: DataFrame
+) -> DataFrame:
+    """Divide each key's rows, by their content, into ``_salts`` parts that each get its entries."""
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(F.broadcast(salts), _key_hash(rows, on) == F.col("_hash"), "left")
+        return known.fillna(1, "_salts").withColumn("_salt", salt).drop("_hash", "_salts")
+
+    content = F.xxhash64(*(col(name) for name, kind in rows.dtypes if "map<" not in kind))
+    divided = salted(rows, F.pmod(content, "_salts"))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return join_on_keys(divided, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
 def _variable_sizes(value: str, kind: DataType) -> list[str]:
     """SQL for the bytes that a value takes beyond its eight in the row."""
     if isinstance(kind, StructType):

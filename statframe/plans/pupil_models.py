@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from statframe.models.diagnostics import residual_summary
 from statframe.models.factor import FactorModel, compare_slopes, fit_factor_model
 from statframe.models.grouped import fit_by_group, trend_band
 from statframe.models.inference import fit_stats
-from statframe.operators.groups import apply_by_group
-from statframe.operators.joins import join_lookup
+from statframe.operators.groups import GroupTable, apply_by_group
 from statframe.operators.missing import complete_rows
 from statframe.plans.report import report
 from statframe.sources.catalog import Namespace, save_managed
@@ -69,26 +66,22 @@ def weight_trend_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pupil's expected weight within their school, from a pandas routine run per school."""
-
-    def in_pandas(school: pd.DataFrame) -> pd.DataFrame:
-        height, weight = school["height"].to_numpy(), school["weight"].to_numpy()
-        expected = np.nan
-        if height.min() < height.max():
-            shift = height - height.mean()
-            expected = weight.mean() + shift * (shift @ (weight - weight.mean())) / (shift @ shift)
-        ids = {name: school[name].to_numpy() for name in ("pupil_id", "school_id")}
-        return pd.DataFrame({**ids, "group_size": len(school), "expected_weight": expected})
-
-    def in_spark(pupils: DataFrame) -> DataFrame:
-        lines = fit_by_group(pupils, "height", "weight", ["school_id"])
-        expected = F.col("intercept") + F.col("slope") * F.col("height")
-        fitted = join_lookup(pupils, lines, ["school_id"])
-        return fitted.withColumns({"group_size": F.col("n"), "expected_weight": expected})
+    """Each pupil's expected weight within their school, from one routine run on every school."""
+
+    def expected_weights(school: GroupTable) -> GroupTable:
+        slope = F.when(F.min("height") < F.max("height"), F.regr_slope("weight", "height"))
+        line = school.agg(
+            F.count("*").alias("group_size"),
+            F.avg("height").alias("mean_height"),
+            F.avg("weight").alias("mean_weight"),
+            slope.alias("slope"),
+        )
+        expected = F.expr("mean_weight + slope * (height - mean_height)")
+        return school.join(line).with_columns({"expected_weight": expected})
 
     pupils = load_distinct(spark, data_dir, "pupils", "school_id", "height", "weight")
     measured = working_copy(complete_rows(pupils, ["height", "weight"]), "pupils")
-    return apply_by_group(measured, ["school_id"], in_pandas, EXPECTED_WEIGHTS, in_spark)
+    return apply_by_group(measured, ["school_id"], expected_weights, EXPECTED_WEIGHTS)
 
 
 def _fit_weight_model(pupils: DataFrame) -> FactorModel:

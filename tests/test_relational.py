@@ -6,8 +6,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from statframe.operators.factors import TooManyLevelsError, dummy_rows, encode_factors
-from statframe.operators.groups import GroupTooLargeError, apply_by_group
+from statframe.operators import joins
+from statframe.operators.factors import dummy_rows, encode_factors
+from statframe.operators.groups import (
+    GroupTable,
+    GroupTooLargeError,
+    apply_by_group,
+    apply_in_pandas,
+)
 from statframe.operators.joins import fits_broadcast, join_lookup, lookup_first
 from statframe.operators.relational import (
     complement,
@@ -129,10 +135,10 @@ def test_indicator_columns_leave_out_the_baseline(spark):
     assert_rows(as_trained, [("M", 1.0), ("F", 0.0), ("f", None), (None, None)])
 
 
-def test_long_dummy_coding_takes_more_levels_than_wide(spark, any_limits):
+def test_dummy_coding_takes_any_number_of_levels(spark, any_limits):
     df = spark.range(120).select(F.format_string("%03d", "id").alias("code"))
-    with pytest.raises(TooManyLevelsError):
-        encode_factors(df, ["code"])
+    wide = [(f"{row:03d}", *(float(row == level) for level in range(1, 120))) for row in range(120)]
+    assert_rows(encode_factors(df, ["code"]), wide)
     expected = [
         (f"{row:03d}", f"code_{level:03d}", float(row == level))
         for row in range(120)
@@ -150,7 +156,7 @@ def test_routine_sees_each_whole_group_once(spark):
         return group[["k"]].head(1).assign(n=len(group), total=group["id"].sum())
 
     expected = [(2**62 + k if k else None, 6000, sum(range(k, 30_000, 5))) for k in range(5)]
-    assert_rows(apply_by_group(df, ["k"], summarise, "k long, n long, total long"), expected)
+    assert_rows(apply_in_pandas(df, ["k"], summarise, "k long, n long, total long"), expected)
 
 
 def test_groups_sent_together_do_not_affect_each_other(spark):
@@ -160,11 +166,45 @@ def test_groups_sent_together_do_not_affect_each_other(spark):
     def greatest_of_odd_groups(group: pd.DataFrame) -> pd.DataFrame:
         return group.nlargest(1, "v") if group["the key"][0] % 2 else pd.DataFrame()
 
-    found = apply_by_group(df, ["the key"], greatest_of_odd_groups, "v long")
+    found = apply_in_pandas(df, ["the key"], greatest_of_odd_groups, "v long")
     assert_rows(found, [(2**62 + last,) for last in range(601, 900, 2)])
-    assert_rows(apply_by_group(df.limit(0), ["the key"], greatest_of_odd_groups, "v long"), [])
+    assert_rows(apply_in_pandas(df.limit(0), ["the key"], greatest_of_odd_groups, "v long"), [])
 
 
-def test_a_group_too_large_for_a_task_is_refused_without_a_distributed_routine(spark, tiny_limits):
+def test_a_group_too_large_for_a_task_is_never_given_to_pandas(spark, tiny_limits):
     with pytest.raises(GroupTooLargeError, match="100 rows"):
-        apply_by_group(spark.range(100).withColumn("k", F.lit(1)), ["k"], lambda g: g, "id long")
+        apply_in_pandas(spark.range(100).withColumn("k", F.lit(1)), ["k"], lambda g: g, "id long")
+
+
+def test_one_routine_serves_groups_of_every_size(spark, any_limits):
+    df = spark.range(600).withColumn("k", F.when(F.col("id") >= 400, F.col("id") % 100))
+
+    def above_the_mean_of_their_parity(group: GroupTable) -> GroupTable:
+        rows = group.with_columns({"k": F.col("id") % 2})
+        means = rows.agg(F.avg("id").alias("mean"), by=["k"])
+        above = rows.join(means, on=["k"]).where("id > mean").select("id")
+        return above.join(group.agg(F.count("*").alias("size")))
+
+    found = apply_by_group(df, ["k"], above_the_mean_of_their_parity, "id int, size long")
+    assert_rows(found, [*((i, 400) for i in range(200, 400)), *((i, 2) for i in range(500, 600))])
+
+
+def test_more_work_gets_more_tasks(spark):
+    def tasks(last: int) -> int:
+        return expand_range(spark.range(1), F.lit(1), F.lit(last), "i").rdd.getNumPartitions()
+
+    assert tasks(10) == spark.sparkContext.defaultParallelism
+    assert 20 < tasks(10**8) < tasks(10**9)
+
+
+@pytest.mark.parametrize("entry_width, hot_keys", [(1000, 1000), (1, 1)])
+def test_frequent_keys_that_cannot_be_joined_in_place_are_salted(
+    spark, tiny_limits, monkeypatch, entry_width, hot_keys
+):
+    monkeypatch.setattr(joins, "_HOT_KEYS", hot_keys)
+    rows = spark.range(900).withColumn("k", F.nullif(F.col("id") % 3, F.lit(0)))
+    entries = [(key or None, "v" * entry_width) for key in range(50) if key != 2]
+    joined = join_lookup(rows, from_local(spark, entries, "k int, v string"), ["k"])
+    expected = [(i, i % 3 or None, None if i % 3 == 2 else "v" * entry_width) for i in range(900)]
+    assert_rows(joined, expected)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
