@@ -29,6 +29,8 @@ from statframe.streaming.landing import Landing
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
+_FORMAT_HELP = "table format: parquet, orc, or any other that the session has, such as delta"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
@@ -68,13 +70,15 @@ def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
         model = fit_ols(rows, args.target, args.predictors)
     report("Fit statistics", fit_stats(spark, model.solution))
     if args.code:
-        export_score(spark, model.formula, args.code, f"{args.target}, fitted to {args.source}")
+        title = f"{args.target}, fitted to {args.source}"
+        export_score(spark, model.formula, args.code, title, args.replace)
     return coef_table(spark, model, level=0.95)
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the predictions of a scoring code file to a Parquet table."""
-    return score_table(spark.read.parquet(args.source), args.code, args.name, args.keep, args.into)
+    rows = spark.read.parquet(args.source)
+    return score_table(rows, args.code, args.name, args.keep, args.into, args.format)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +94,7 @@ def _teardown(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _car_study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or finish the holdout study of the fuel model."""
-    return run_car_study(spark.read.parquet(args.source), args.database, args.folder)
+    return run_car_study(spark.read.parquet(args.source), args.database, args.folder, args.format)
 
 
 def _fraction_study(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,12 +107,12 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     rows = spark.read.parquet(args.source)
     if args.jdbc:
         database = Database.for_session(spark)
-        write_jdbc(rows, database, args.table)
+        write_jdbc(rows, database, args.table, index_on=args.jdbc)
         return contents(read_jdbc(spark, database, args.table, split_on=args.jdbc))
     if args.external:
-        catalog.save_external(rows, args.table, args.external)
+        catalog.save_external(rows, args.table, args.external, args.format)
         return contents(catalog.scan_table(spark, args.table))
-    return contents(catalog.save_managed(rows, args.table))
+    return contents(catalog.save_managed(rows, args.table, args.format))
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,6 +165,7 @@ def _parser() -> ArgumentParser:
     argument("predictors", nargs="+", help="columns to predict it from")
     argument("--holdout", metavar="KEY", help="keep back 30%% of the rows by this unique column")
     argument("--code", metavar="FILE", help="new file for the scoring code")
+    argument("--replace", action="store_true", help="set an earlier file of that name aside")
 
     argument = add("score", _score)
     argument("source", help="Parquet table to score")
@@ -168,6 +173,7 @@ def _parser() -> ArgumentParser:
     argument("name", help="name of the predicted column")
     argument("--keep", nargs="+", metavar="COLUMN", help="columns to keep, by default all")
     argument("--into", metavar="TABLE", help="also store the scores as this managed table")
+    argument("--format", default="parquet", help=_FORMAT_HELP)
 
     argument = add("ingest", _ingest)
     argument("source", help="Parquet table of uploaded lines")
@@ -182,6 +188,7 @@ def _parser() -> ArgumentParser:
     argument("source", help="Parquet table of cars")
     argument("database", help="database for the study's tables")
     argument("folder", help="folder for the splits and the scoring code")
+    argument("--format", default="parquet", help=_FORMAT_HELP)
 
     argument = add("fraction-study", _fraction_study)
     argument("source", help="Parquet table of source files")
@@ -193,6 +200,7 @@ def _parser() -> ArgumentParser:
     argument("table", help="name to publish it under")
     argument("--external", metavar="FOLDER", help="as an external table in this folder")
     argument("--jdbc", metavar="KEY", help="over JDBC, reading back in ranges of this column")
+    argument("--format", default="parquet", help=_FORMAT_HELP)
 
     argument = add("merge-feed", _merge_feed)
     argument("cars", help="Parquet table of cars to start from, read on the first run only")

@@ -35,5 +35,5 @@ GROUP_ROWS = Limit("spark.statframe.groupRows", 100_000)
 # Most values near a quantile that a single task puts in order.
 SORTED_VALUES = Limit("spark.statframe.sortedValues", 1_000_000)
 
-# Largest text file that is read in one piece instead of in parallel splits.
-WHOLE_FILE_BYTES = Limit("spark.statframe.wholeFileBytes", 8 * 1024 * 1024)
+# Most bytes of an uncompressed text file that are read as one piece.
+SPLIT_BYTES = Limit("spark.statframe.splitBytes", 8 * 1024 * 1024)

@@ -53,9 +53,11 @@ def render(formula: Formula, title: str = "") -> str:
     return "\n".join(lines) + "\n"
 
 
-def export_score(spark: SparkSession, formula: Formula, path: str, title: str = "") -> None:
-    """Write the formula's code to a new file."""
-    filesystem.write_new_file(spark, path, render(formula, title))
+def export_score(
+    spark: SparkSession, formula: Formula, path: str, title: str = "", replace: bool = False
+) -> None:
+    """Write the formula's code to a new file, or ``replace`` one, which is then kept beside it."""
+    filesystem.write_new_file(spark, path, render(formula, title), replace)
 
 
 def load_score(spark: SparkSession, path: str, inputs: StructType) -> Formula:
@@ -79,6 +81,7 @@ def score_table(
     name: str,
     keep: Iterable[str] | None = None,
     into: str | None = None,
+    format: str = "parquet",
 ) -> DataFrame:
     """Add the prediction of a code file as ``name``, after the columns to ``keep`` (default all).
 
@@ -86,7 +89,7 @@ def score_table(
     """
     prediction = load_score(df.sparkSession, path, df.schema).prediction()
     scored = df.select(*cols(df.columns if keep is None else keep), prediction.alias(name))
-    return scored if into is None else save_managed(scored, into)
+    return scored if into is None else save_managed(scored, into, format)
 
 
 def check_lines(lines: DataFrame, code: str, inputs: StructType) -> DataFrame:

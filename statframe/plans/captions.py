@@ -61,5 +61,5 @@ def caption_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the captions as semicolon-delimited files, and load them again without loss."""
     folder = new_folder(spark, "captions")
-    write_csv(load_table(spark, data_dir, "captions"), folder)
-    return read_csv(spark, folder, SCHEMAS["captions"])
+    write_csv(load_table(spark, data_dir, "captions"), folder, escaped=True)
+    return read_csv(spark, folder, SCHEMAS["captions"], escaped=True)

@@ -28,8 +28,8 @@ _ENTRY_FILE = "file_id bigint, line_no bigint, ASCII string, UTF8 string, TYPE s
 def store_glyph_entries(files: DataFrame, folder: str) -> DataFrame:
     """Write the files' glyph entries as delimited text, and return them as read from there."""
     entries = entries_in_texts(files, "file_id", "body")
-    write_csv(entries.withColumnsRenamed(_ENTRY_HEADER), folder)
-    return read_csv(files.sparkSession, folder, _ENTRY_FILE).toDF(*entries.columns)
+    write_csv(entries.withColumnsRenamed(_ENTRY_HEADER), folder, escaped=True)
+    return read_csv(files.sparkSession, folder, _ENTRY_FILE, escaped=True).toDF(*entries.columns)
 
 
 def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:

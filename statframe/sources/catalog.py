@@ -107,10 +107,24 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
 
 
 def save_managed(df: DataFrame, name: str, format: str = "parquet") -> DataFrame:
-    """Store ``df`` as a managed table, replacing any table of that name, and read it back."""
-    spark = df.sparkSession
+    """Store ``df`` as a managed table, replacing any table of that name, and read it back.
+
+    The rows are written under a name of their own and then swapped in, so a write that fails or is
+    stopped leaves the old table readable and is no obstacle to the next. Only a stop between the
+    two catalog statements of the swap leaves the name free, until the call is repeated.
+    """
+    spark, staging = df.sparkSession, unique_name(f"{name}_staging")
     _create_database_of(spark, name)
-    df.write.format(format).mode("overwrite").saveAsTable(name)
+    df.write.format(format).saveAsTable(staging)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {_identifier(name)}")
+
+    database_folder = describe_table(spark, staging).location.rpartition("/")[0]
+    folder = f"{database_folder}/{name.rpartition('.')[2].lower()}"
+    if filesystem.holds_data(spark, folder):
+        raise FileExistsError(f"{folder} holds data that no table owns; the new rows are {staging}")
+    filesystem.set_aside(spark, folder)
+    spark.sql(f"ALTER TABLE {_identifier(staging)} RENAME TO {_identifier(name)}")
     _confirm_type(spark, name, MANAGED)
     return scan_table(spark, name)
 

@@ -1,7 +1,8 @@
 """UTF-8 delimited files with a header.
 
-CSV quoting alone cannot tell null from text that looks like the null marker, and quoted line
-breaks force each file into one task. So text is written with backslash escapes for the
+By default they are plain CSV, as other programs read and write it. That cannot restore every text:
+quoting alone does not tell null from a text that looks like the null marker, and quoted line
+breaks force each file into one task. ``escaped`` files therefore have backslash escapes for the
 backslash, CR, LF and NUL. Every record is then one line, and files of any size can be split.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from statframe.functions.names import col
+from statframe.sources import filesystem
 
 NULL_MARKER = r"\N"
 
@@ -24,12 +26,20 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_csv(df: DataFrame, folder: str, sep: str = ";") -> None:
-    """Write ``df`` to a new folder, such that :func:`read_csv` restores every value."""
-    _map_text(df, _escape).write.format("csv").options(**_DIALECT).save(
-        folder,
+def write_csv(
+    df: DataFrame, folder: str, sep: str = ";", escaped: bool = False, replace: bool = False
+) -> None:
+    """Write ``df`` to a new folder, or ``replace`` one, which is then kept beside it.
+
+    In plain files null is an empty field. From ``escaped`` ones :func:`read_csv` restores every
+    value exactly.
+    """
+    spark = df.sparkSession
+    target = filesystem.hidden_sibling(spark, folder, "draft") if replace else folder
+    (_map_text(df, _escape) if escaped else df).write.format("csv").options(**_DIALECT).save(
+        target,
         sep=sep,
-        nullValue=NULL_MARKER,
+        nullValue=NULL_MARKER if escaped else "",
         timestampFormat=f"{_TO_THE_MICROSECOND}XXX",
         timestampNTZFormat=_TO_THE_MICROSECOND,
         ignoreLeadingWhiteSpace=False,
@@ -37,6 +47,8 @@ def write_csv(df: DataFrame, folder: str, sep: str = ";") -> None:
         # A lone blank field would make a blank line, and readers skip those.
         quoteAll=len(df.columns) == 1,
     )
+    if replace:
+        filesystem.move_into_place(spark, target, folder, replace=True)
 
 
 def read_csv(
@@ -44,14 +56,14 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     sep: str = ";",
-    escaped: bool = True,
+    escaped: bool = False,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited files, failing on a record or header that does not fit ``schema``.
 
-    Without a schema, types are inferred in an extra pass. Use ``escaped=False`` for files from
-    other programs: backslashes are then ordinary text, and an empty field is null. If their
-    quoted fields hold line breaks, also set ``multi_line``, which gives each file to one task.
+    Without a schema, types are inferred in an extra pass. Unless the files were written
+    ``escaped``, backslashes are ordinary text and an empty field is null. If quoted fields hold
+    line breaks, set ``multi_line``, which gives each file to one task.
     """
     rows = spark.read.options(**_DIALECT).csv(
         path,

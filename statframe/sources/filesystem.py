@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -18,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """A :func:`qualified` path in the form that ``pyarrow.fs`` takes inside a task."""
+    return quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -50,16 +60,42 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def write_new_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
+def hidden_sibling(spark: SparkSession, path: str, label: str) -> str:
+    """An unused path beside ``path`` that Spark's readers skip."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/_{label}-{uuid4().hex[:12]}-{name}"
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path``. Whatever lies there is kept beside it, under a hidden name that is logged."""
+    if exists(spark, path):
+        kept = hidden_sibling(spark, path, "earlier")
+        move_into_place(spark, path, kept)
+        log.info("What lay at %s is kept as %s", path, kept)
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str, replace: bool = False) -> None:
+    """Rename a finished file or folder. To ``replace`` is to :func:`set_aside` what was there."""
+    if replace:
+        set_aside(spark, path)
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
-    _, draft = _resolve(spark, f"{target.getParent().toString() or '.'}/_draft-{uuid4().hex}")
-    stream = file_system.create(draft, False)
+    if not file_system.rename(_resolve(spark, draft)[1], target):
+        raise OSError(f"could not move {draft} to {path}")
+
+
+def write_new_file(
+    spark: SparkSession, path: str, content: str | bytes = "", replace: bool = False
+) -> None:
+    """Create a small file that appears whole or not at all. See :func:`move_into_place`."""
+    if not replace and exists(spark, path):
+        raise FileExistsError(path)
+    draft = hidden_sibling(spark, path, "draft")
+    file_system, hadoop_path = _resolve(spark, draft)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
-    if not file_system.rename(draft, target):
-        raise OSError(f"could not move {draft.toString()} to {path}")
+    move_into_place(spark, draft, path, replace)

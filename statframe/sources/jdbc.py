@@ -7,13 +7,18 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from statframe.functions.names import col
 from statframe.operators.missing import missing_as_null
 from statframe.session import runs_in_one_process
 from statframe.sources import filesystem
-from statframe.sources.workspace import new_folder, unique_name
+from statframe.sources.workspace import new_folder, unique_name, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +26,6 @@ SETTING_PREFIX = "spark.statframe.jdbc."
 BUFFER_ROWS = 10_000
 
 _LOAD_ATTEMPTS = 3
-# A prime, so that keys counted in tens or in powers of two still leave every remainder.
-_REMAINDERS = 251
 _CREDENTIALS_IN_URL = re.compile(
     r"\b(user(name)?|uid|password|pwd|\w*token|\w*secret)\s*=|//[^/;?]*@|:\w+/[^/@]+@",
     re.IGNORECASE,
@@ -91,52 +94,39 @@ def read_jdbc(
     table: str,
     split_on: str | None = None,
     fetch_rows: int = BUFFER_ROWS,
-    by_remainder: bool = False,
 ) -> DataFrame:
     """Read a table in buffered fetches, over parallel ranges of the column ``split_on``.
 
-    That column must be a number, date or timestamp. Its nulls are read too. Ranges can use an
-    index, but are uneven if the values lie in clusters. Integers can be divided ``by_remainder``
-    instead, in any database that has the standard ``MOD`` function.
+    That column must be a number, date or timestamp, and should have an index. It is read by itself
+    first, and the ranges are cut at its quantiles, so they are even however its values cluster.
+    Its nulls are read too.
     """
     _check_table_name(table)
     reader = _reader(spark, database).options(dbtable=table, fetchsize=fetch_rows)
-    if split_on is None:
+    if split_on is None or not (cuts := _quantile_cuts(spark, database, table, split_on)):
         return reader.load()
-
     column = _dialect(spark, database).quoteIdentifier(split_on)
-    if by_remainder:
-        part = f"MOD(ABS(MOD(COALESCE({column}, 0), {_REMAINDERS})), {database.connections})"
-        parts = [f"{part} = {number}" for number in range(database.connections)]
-        return reader.jdbc(database.url, table, predicates=parts)
-
-    bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    least, greatest = _reader(spark, database).load(query=bounds).collect()[0]
-    if least is None:
-        return reader.load()
-    return reader.load(
-        partitionColumn=split_on,
-        lowerBound=least,
-        upperBound=greatest,
-        numPartitions=database.connections,
-    )
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    parts = [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
+    return reader.jdbc(database.url, table, predicates=parts).coalesce(database.connections)
 
 
-def write_jdbc(df: DataFrame, database: Database, table: str) -> int:
+def write_jdbc(df: DataFrame, database: Database, table: str, index_on: str | None = None) -> int:
     """Create or replace a table, and return its row count. NaN and infinities become null.
 
     A task that commits and then loses its executor is run again, which would double its rows.
-    So rows go to a staging table, which replaces the old one only if its count is right.
+    So rows go to a staging table, which replaces the old one only if its count is right. ``df``
+    is computed once, into a working copy that serves the count and every attempt.
     """
     _check_table_name(table)
-    spark, rows = df.sparkSession, missing_as_null(df)
+    spark, rows = df.sparkSession, working_copy(missing_as_null(df), "jdbc_rows")
     expected = rows.count()
     staging = unique_name(table)
     try:
         for _ in range(_LOAD_ATTEMPTS):
             loaded = _load(rows, database, staging)
             if loaded == expected:
-                _swap_in(spark, database, staging, table)
+                _swap_in(spark, database, staging, table, index_on)
                 return loaded
             log.warning("%s holds %d rows instead of %d", staging, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows for {table}")
@@ -146,6 +136,24 @@ def write_jdbc(df: DataFrame, database: Database, table: str) -> int:
         raise
 
 
+def _quantile_cuts(spark: SparkSession, database: Database, table: str, key: str) -> list[str]:
+    """SQL literals that divide the keys evenly among the connections."""
+    column = _dialect(spark, database).quoteIdentifier(key)
+    bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    least, greatest = _reader(spark, database).load(query=bounds).collect()[0]
+    if least == greatest or database.connections == 1:
+        return []
+    if not isinstance(least, date):
+        least, greatest = int(least), int(greatest)
+    ranges = {"lowerBound": least, "upperBound": greatest, "numPartitions": database.connections}
+    reader = _reader(spark, database).options(fetchsize=BUFFER_ROWS, partitionColumn=key, **ranges)
+    keys = reader.load(dbtable=table).select(col(key).alias("key"))
+    shares = [number / database.connections for number in range(1, database.connections)]
+    cuts = keys.agg(F.array_distinct(F.percentile_approx("key", shares)).cast("array<string>"))
+    is_number = isinstance(keys.schema["key"].dataType, NumericType)
+    return [cut if is_number else f"'{cut}'" for cut in cuts.first()[0]]
+
+
 def _load(rows: DataFrame, database: Database, table: str) -> int:
     writer = rows.write.options(batchsize=BUFFER_ROWS, numPartitions=database.connections)
     writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
@@ -153,10 +161,16 @@ def _load(rows: DataFrame, database: Database, table: str) -> int:
     return int(_reader(rows.sparkSession, database).load(query=count).collect()[0][0])
 
 
-def _swap_in(spark: SparkSession, database: Database, staging: str, table: str) -> None:
+def _swap_in(
+    spark: SparkSession, database: Database, staging: str, table: str, index_on: str | None
+) -> None:
     statement = _RENAME.get(database.url.split(":")[1], "ALTER TABLE {} RENAME TO {}")
     rename = statement.format(staging, table.rpartition(".")[2])
     with _transaction(spark, database) as connection:
+        if index_on is not None:
+            column = _dialect(spark, database).quoteIdentifier(index_on)
+            index = f"CREATE INDEX {unique_name('by_key')} ON {staging} ({column})"
+            connection.createStatement().execute(index)
         _drop_if_present(connection, table)
         connection.createStatement().execute(rename)
 

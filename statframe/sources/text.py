@@ -1,26 +1,39 @@
-"""Folders of UTF-8 text files, as tables of numbered lines."""
+"""Folders of UTF-8 text files, as tables of numbered lines.
+
+Tasks write, list and read the files themselves, through ``pyarrow.fs``, so there may be as many
+files as a table has rows.
+"""
 
 from __future__ import annotations
 
-import re
+import io
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe import limits
 from statframe.functions.names import col
-from statframe.functions.text import BYTE_ORDER_MARK, without_prefix, without_suffix
+from statframe.functions.text import BYTE_ORDER_MARK
+from statframe.session import shuffle_partitions, task_count
 from statframe.sources import filesystem
 from statframe.sources.workspace import working_copy
 
+_FILES_PER_FOLDER = 1000
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
+# Opening a file is taken to cost as much as reading this many bytes.
+_OPENING_BYTES = 1 << 16
+_BYTES_PER_TASK = 1 << 27
+_BATCH_BYTES = 1 << 20
+
 
-def write_text_files(df: DataFrame, folder: str, key: str, body: str, subfolders: int = 16) -> int:
+def write_text_files(df: DataFrame, folder: str, key: str, body: str) -> int:
     """Write each non-null ``body``, byte for byte, to a file named after its unique ``key``.
 
     Returns the number of files. Spark's text writer would add a final line feed and a folder per
@@ -31,19 +44,20 @@ def write_text_files(df: DataFrame, folder: str, key: str, body: str, subfolders
     if filesystem.holds_data(spark, folder):
         raise FileExistsError(f"{folder} already holds data")
     filesystem.make_folder(spark, folder)
-    root_uri = quote(re.sub("^s3a:", "s3:", filesystem.qualified(spark, folder)), safe="/:@")
+    root_uri = filesystem.arrow_uri(filesystem.qualified(spark, folder))
+    subfolders = df.count() // _FILES_PER_FOLDER + 1
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(root_uri)
-        parents = [f"{root}/{number:04d}" for number in range(subfolders)]
-        for parent in parents:
-            store.create_dir(parent)
-        draft = f"{root}/_draft-{uuid4().hex}"
+        draft, made = f"{root}/_draft-{uuid4().hex}", set()
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 with store.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                parent = parents[zlib.crc32(name.encode()) % subfolders]
+                parent = f"{root}/{zlib.crc32(name.encode()) % subfolders:04d}"
+                if parent not in made:
+                    store.create_dir(parent)
+                    made.add(parent)
                 store.move(draft, f"{parent}/text-{quote(name, safe='')}.txt")
             yield pa.record_batch({"files": [batch.num_rows]})
 
@@ -60,48 +74,110 @@ def file_key(path: Column | str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, line_no, line_text)`` for an uncompressed file, or all those below a folder.
+    """``(path, line_no, line_text)`` for a file, or all those below a folder that are not hidden.
 
     Only LF ends a line, a final LF opens no further one, and a byte-order mark at the start of
-    a file is dropped. Small files are numbered in the task that reads them, with no shuffle.
-    Large ones are read in parallel splits.
+    a file is dropped. Files ending in ``.gz``, ``.bz2``, ``.lz4`` or ``.zst`` are decompressed as
+    one stream. Others are cut into splits, whose line feeds are counted first, so that every task
+    knows its first line number and no line is shuffled.
     """
-    is_small = F.col("_metadata.file_size") <= limits.WHOLE_FILE_BYTES.of(spark)
-    whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    lines = _lines_of_whole_files(whole.where(is_small))
-    if whole.where(~is_small).isEmpty():
-        return lines
-    split = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.unionByName(_lines_of_split_files(split.where(~is_small)))
-
-
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    bodies = files.select(
-        F.col("_metadata.file_path").alias("path"),
-        without_prefix(F.col("content").cast("string"), BYTE_ORDER_MARK).alias("body"),
-    ).where(F.col("body") != "")
-    pieces = F.posexplode(F.split(without_suffix("body", "\n"), "\n"))
-    return bodies.select("path", pieces.alias("position", "line_text")).select(
-        "path", (F.col("position").cast("long") + 1).alias("line_no"), "line_text"
-    )
-
-
-def _lines_of_split_files(rows: DataFrame) -> DataFrame:
-    # Stored once, so that counting and numbering see the files cut at the same places.
-    scanned = working_copy(
-        rows.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
-    )
-    splits = scanned.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select("path", "split", (last_line_no - F.col("last_serial")).alias("shift"))
-    return scanned.join(shifts, ["path", "split"]).select(
-        "path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    root_uri = filesystem.arrow_uri(filesystem.qualified(spark, path))
+    files = working_copy(_list_files(spark, root_uri), "files")
+    size, step = F.col("size"), limits.SPLIT_BYTES.of(spark)
+    is_plain = ~F.col("name").rlike(_COMPRESSED)
+    work, largest = files.agg(F.sum(size + _OPENING_BYTES), F.max(F.when(is_plain, size))).first()
+    tasks = task_count(spark, work or 0, _BYTES_PER_TASK)
+
+    starts = F.sequence(F.lit(0), F.when(is_plain, size - 1).otherwise(0), F.lit(step))
+    splits = files.where(size > 0).withColumn("start", F.explode(starts))
+    stop = F.when(is_plain, F.least(F.col("start") + step, size))
+    splits = splits.withColumns({"stop": stop, "feeds": F.lit(0)})
+    if (largest or 0) > step:
+        counted = _count_line_feeds(splits.repartition(tasks, "name", "start"), root_uri)
+        up_to_here = F.sum("feeds").over(Window.partitionBy("name").orderBy("start"))
+        splits = counted.withColumn("feeds", up_to_here - F.col("feeds"))
+    lines = _read_splits(splits.repartition(tasks, "name", "start"), root_uri)
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _list_files(spark: SparkSession, root_uri: str) -> DataFrame:
+    """``(name, size)``. One task lists the top folder, and many share the folders in it."""
+
+    def descend(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
+        def below(store: FileSystem, name: str) -> Iterator[tuple[str, int | None]]:
+            own = store.get_file_info(name)
+            for entry in [own] if own.is_file else store.get_file_info(FileSelector(name)):
+                if entry is not own and entry.base_name.startswith(("_", ".")):
+                    continue
+                if to_the_bottom and not entry.is_file:
+                    yield from below(store, entry.path)
+                else:
+                    yield entry.path, entry.size
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileSystem.from_uri(root_uri)
+            for batch in batches:
+                yield batch.drop_null()
+                for name in batch["name"].filter(batch["size"].is_null()).to_pylist():
+                    if found := list(below(store, name or root)):
+                        yield pa.record_batch(list(map(list, zip(*found))), schema=batch.schema)
+
+        return entries.mapInArrow(expand, entries.schema)
+
+    top = spark.range(0, 1, 1, 1).selectExpr("string(NULL) AS name", "bigint(NULL) AS size")
+    return descend(descend(top, False).repartition(shuffle_partitions(spark), "name"), True)
+
+
+def _count_line_feeds(splits: DataFrame, root_uri: str) -> DataFrame:
+    """Set ``feeds`` for every split that is followed by another."""
+
+    def count_in(store: FileSystem, name: str, size: int, start: int, stop: int | None) -> int:
+        if stop is None or stop >= size:
+            return 0
+        with store.open_input_file(name) as file:
+            return file.read_at(stop - start, start).count(b"\n")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            feeds = [count_in(store, **split) for split in batch.to_pylist()]
+            yield batch.append_column("feeds", pa.array(feeds, pa.int64()))
+
+    bare = splits.select("name", "size", "start", "stop")
+    return bare.mapInArrow(count, f"{bare.schema.toDDL()}, feeds bigint")
+
+
+def _read_splits(splits: DataFrame, root_uri: str) -> DataFrame:
+    """The lines that follow the line feeds of each split. ``feeds`` counts those before it."""
+
+    def blocks(store: FileSystem, name: str, start: int, stop: int | None) -> Iterator[bytes]:
+        source = store.open_input_stream(name) if stop is None else store.open_input_file(name)
+        with io.BufferedReader(source) as stream:
+            if start:
+                stream.seek(start)
+                if not stream.readline(stop - start).endswith(b"\n"):
+                    return
+            if stop is not None:
+                yield stream.read(stop - stream.tell()) + stream.readline()
+            while stop is None and (block := stream.read(_BATCH_BYTES) + stream.readline()):
+                yield block
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for name, start, stop, feeds in zip(*batch.to_pydict().values()):
+                uri, line_no = root_uri + quote(name[len(root) :]), feeds + (2 if start else 1)
+                for block in blocks(store, name, start, stop):
+                    if line_no == 1:
+                        block = block.removeprefix(BYTE_ORDER_MARK.encode())
+                    if block:
+                        texts = block.removesuffix(b"\n").split(b"\n")
+                        numbers = line_no + np.arange(len(texts))
+                        line_no += len(texts)
+                        columns = [pa.repeat(uri, len(texts)), numbers, texts]
+                        yield pa.record_batch(columns, ["path", "line_no", "line_text"])
+
+    ranges = splits.select("name", "start", "stop", "feeds")
+    return ranges.mapInArrow(read, "path string, line_no bigint, line_text binary")

@@ -21,7 +21,7 @@ TINY_LIMITS = {
     limits.BLOCK_ROWS: 16,
     limits.GROUP_ROWS: 8,
     limits.SORTED_VALUES: 8,
-    limits.WHOLE_FILE_BYTES: 40,
+    limits.SPLIT_BYTES: 40,
 }
 
 
@@ -57,6 +57,8 @@ def any_limits(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 from pathlib import Path
@@ -14,12 +15,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from statframe.plans.car_study import run_car_study
 from statframe.sources import catalog, jdbc, workspace
 from statframe.sources.catalog import Namespace
 from statframe.sources.csv import read_csv, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.local import from_local
 from statframe.sources.revisions import WHOLE, KeyedTable, RunningTotals
+from statframe.sources.tables import load_table
 from statframe.sources.text import file_key, read_lines, write_text_files
 from tests.awkward_tables import BOM, TEXTS
 from tests.comparing import assert_rows
@@ -47,8 +50,8 @@ def test_csv_restores_any_text(spark, texts, width):
     rows = [(text,) * width for text in texts + TEXTS]
     schema = ", ".join(f"c{place} string" for place in range(width))
     folder = workspace.new_folder(spark, "test")
-    write_csv(from_local(spark, rows, schema), folder)
-    assert_rows(read_csv(spark, folder, schema), rows)
+    write_csv(from_local(spark, rows, schema), folder, escaped=True)
+    assert_rows(read_csv(spark, folder, schema, escaped=True), rows)
 
 
 def test_csv_restores_numbers_and_times(spark, tmp_path):
@@ -62,19 +65,38 @@ def test_csv_restores_numbers_and_times(spark, tmp_path):
 
 def test_csv_has_a_header_and_one_line_per_record(spark, tmp_path):
     df = from_local(spark, [("1", "a\nb", None)], "ASCII string, UTF8 string, TYPE string")
-    write_csv(df, f"{tmp_path}/out")
+    write_csv(df, f"{tmp_path}/out", escaped=True)
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_text() == "ASCII;UTF8;TYPE\n1;a\\nb;\\N\n"
 
 
+def test_other_tools_read_plain_csv(spark, tmp_path):
+    rows = [(1, "C:\\new\\report"), (2, 'a;"b"\nc'), (3, " ⅒ "), (4, None)]
+    write_csv(from_local(spark, rows, "n int, note string").coalesce(1), f"{tmp_path}/out")
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert_rows(from_local(spark, pd.read_csv(file, sep=";")), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/out", multi_line=True), rows)
+
+
+def test_csv_export_can_be_repeated_and_keeps_the_earlier_one(spark, tmp_path):
+    folder = f"{tmp_path}/out"
+    write_csv(spark.range(3), folder, replace=True)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing(spark.range(4)), folder, replace=True)
+    assert read_csv(spark, folder).count() == 3
+    write_csv(spark.range(5), folder, replace=True)
+    assert read_csv(spark, folder).count() == 5
+    assert sum(len(pd.read_csv(file)) for file in tmp_path.glob("_earlier-*/*.csv")) == 3
+
+
 def test_foreign_csv_is_read_as_it_stands(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n;path\n1;C:\\new\n;⅒\n", encoding="utf-8")
-    assert_rows(read_csv(spark, f"{tmp_path}/in.csv", escaped=False), [(1, "C:\\new"), (None, "⅒")])
+    assert_rows(read_csv(spark, f"{tmp_path}/in.csv"), [(1, "C:\\new"), (None, "⅒")])
 
 
 def test_foreign_csv_may_quote_line_breaks(spark, tmp_path):
     (tmp_path / "in.csv").write_text('n;note\n1;"two\nlines"\n', encoding="utf-8")
-    found = read_csv(spark, f"{tmp_path}/in.csv", escaped=False, multi_line=True)
+    found = read_csv(spark, f"{tmp_path}/in.csv", multi_line=True)
     assert_rows(found, [(1, "two\nlines")])
 
 
@@ -92,15 +114,46 @@ def test_text_files_hold_exact_bytes_under_any_key(spark, tmp_path):
         write_text_files(df, folder, "name", "body")
 
 
-def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, tiny_limits):
-    texts = [f"é {number}\r" if number % 3 else "" for number in range(1, 3002)]
-    (tmp_path / "long.txt").write_bytes((BOM + "\n".join(texts)).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    try:
-        found = read_lines(spark, str(tmp_path)).drop("path")
-        assert_rows(found, enumerate(texts, start=1))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, any_limits, ending):
+    texts = [f"é {number}\r" * (number % 17) if number % 3 else "" for number in range(1, 3002)]
+    (tmp_path / "long.txt").write_bytes((BOM + "\n".join(texts) + ending).encode())
+    assert_rows(read_lines(spark, f"{tmp_path}/long.txt").drop("path"), enumerate(texts, start=1))
+
+
+def test_compressed_files_are_read_alike_at_every_size(spark, tmp_path, any_limits):
+    texts = [f"line {number}" for number in range(200_000)]
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "b" / "long.txt.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
+    (tmp_path / "short.gz").write_bytes(gzip.compress(f"{BOM}x\n".encode()))
+    (tmp_path / "a" / "_hidden").write_text("unseen")
+    found = read_lines(spark, str(tmp_path)).drop("path")
+    assert_rows(found, [(1, "x"), *enumerate(texts, start=1)])
+
+
+def test_failed_republishing_leaves_the_old_rows_readable(spark, namespace):
+    name = namespace.table("t")
+    catalog.save_managed(spark.range(3), name)
+    with pytest.raises(Exception, match="stopped"):
+        catalog.save_managed(failing(spark.range(9)), name)
+    assert spark.table(name).count() == 3
+    assert catalog.save_managed(spark.table(name).where("id > 0"), name).count() == 2
+    assert catalog.list_tables(spark, namespace.database) == ["t"]
+
+
+def test_study_finishes_over_the_leftovers_of_stopped_writes(spark, sample_dir, tmp_path):
+    database = workspace.unique_name("study")
+    catalog.create_database(spark, database, f"{tmp_path}/managed")
+    for table in ("scores", "estimates"):
+        task_folder = f"{tmp_path}/managed/{table}/_temporary/0/task_202401010000_0001_m_000000"
+        spark.range(50).write.orc(task_folder)
+
+    cars = load_table(spark, sample_dir, "cars")
+    direct, from_code = run_car_study(cars, database, f"{tmp_path}/files", "orc").collect()
+    assert direct.n_scored == from_code.n_scored
+    assert spark.table(f"{database}.scores").count() == direct.n_test
+    tables = [f"{database}.{name}" for name in catalog.list_tables(spark, database)]
+    assert [catalog.describe_table(spark, name).provider for name in tables] == ["orc"] * 5
 
 
 def test_snapshot_outlives_its_source(spark, namespace):
@@ -267,11 +320,18 @@ def test_running_totals_add_up_across_compactions(spark, tmp_path, any_limits):
     assert_rows(totals.read_matching(spark.range(2, 4).toDF("k"), ["k"]), [(2, 4), (3, 2)])
 
 
-def test_clustered_keys_are_read_evenly_by_remainder(spark):
+def test_clustered_keys_are_read_in_even_ranges(spark):
     keys = [(key,) for key in (None, -(2**63), 2**63 - 1, *range(-800, 8000, 8))]
     database = Database.embedded(spark)
-    write_jdbc(from_local(spark, keys, "id long"), database, "clustered")
-    found = read_jdbc(spark, database, "clustered", split_on="id", by_remainder=True)
+    write_jdbc(from_local(spark, keys, "id long"), database, "clustered", index_on="id")
+    found = read_jdbc(spark, database, "clustered", split_on="id")
     assert_rows(found, keys)
     per_task = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < len(keys) / 6
+
+
+@pytest.mark.parametrize("key", ["id / 7", "date_from_unix_date(id)", "timestamp_millis(id)"])
+def test_jdbc_ranges_may_be_of_fractions_dates_or_times(spark, key):
+    rows, database = spark.range(100).selectExpr(f"{key} AS k"), Database.embedded(spark)
+    write_jdbc(rows, database, "keyed", index_on="k")
+    assert_rows(read_jdbc(spark, database, "keyed", split_on="k"), rows)
