@@ -3,7 +3,8 @@
 The target is modelled on the inverse hyperbolic sine scale, which acts like a logarithm but takes
 any number. On that scale the prediction is a ridge regression on the measures, plus a shrunken
 effect for each level of a hierarchy of categories, such as make and then model within make.
-Missing or implausible measures count as average, and unseen levels have no effect.
+Missing or implausible measures count as average, and unseen levels have no effect. A row with an
+implausible target is trained on with the nearest plausible one.
 
 Training is three aggregates and draws no random numbers, so it gives the same model every time.
 """
@@ -40,10 +41,13 @@ class _Scale:
         score = (value.cast("double") - self.mean) / self.stddev
         return F.when(F.abs(score) <= _PLAUSIBLE_DEVIATIONS, score)
 
+    def clipped_score(self, value: Column) -> Column:
+        """The plausible score nearest to that of a finite value."""
+        return _clipped((value - self.mean) / self.stddev)
+
     def value(self, score: Column) -> Column:
         """The plausible value nearest to the given score."""
-        limit = F.lit(_PLAUSIBLE_DEVIATIONS)
-        return self.mean + self.stddev * F.greatest(F.least(score, limit), -limit)
+        return self.mean + self.stddev * _clipped(score)
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,9 @@ class _Effects:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The result of :func:`fit_additive`."""
+    """The result of :func:`fit_additive` on ``n`` rows."""
 
+    n: int
     target_scale: _Scale
     scales: Mapping[str, _Scale]
     intercept: float
@@ -102,12 +107,12 @@ def fit_additive(
     target_scale, *others = (_Scale(mean or 0.0, stddev or 1.0) for mean, stddev in found)
     scales = dict(zip(measures, others, strict=True))
 
-    rows = rows.withColumn("_wanted", target_scale.score(response)).where("_wanted IS NOT NULL")
+    rows = rows.withColumn("_wanted", target_scale.clipped_score(response))
     moments = moments_of(rows, [*_features(scales), F.col("_wanted")])
     damped = moments.scatter[:-1, :-1] + prior_rows * np.eye(len(measures))
     slopes = np.linalg.solve(damped, moments.scatter[:-1, -1])
     intercept = float(moments.mean[-1] - moments.mean[:-1] @ slopes)
-    model = AdditiveModel(target_scale, scales, intercept, slopes.tolist())
+    model = AdditiveModel(moments.n, target_scale, scales, intercept, slopes.tolist())
     return replace(model, effects=_fit_effects(model._scored(rows), hierarchy, prior_rows))
 
 
@@ -132,5 +137,10 @@ def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float)
     return tables
 
 
+def _clipped(score: Column) -> Column:
+    limit = F.lit(_PLAUSIBLE_DEVIATIONS)
+    return F.greatest(F.least(score, limit), -limit)
+
+
 def _features(scales: Mapping[str, _Scale]) -> list[Column]:
     return [F.coalesce(scale.score(col(name)), F.lit(0.0)) for name, scale in scales.items()]

@@ -4,10 +4,9 @@ No resample is materialised. A resample is a vector of draw counts, and its line
 weighted sums. Equal points are merged and each group is hashed into small chunks, which draw
 their counts and return only the sums.
 
-A group that fits in one chunk is resampled to exactly its own size. Larger ones get independent
-Poisson counts, which need no coordination between chunks and differ only in that the size varies
-slightly (Hanley and MacGibbon, "Creating non-parametric bootstrap samples using Poisson
-frequencies", 2006).
+Every resample draws exactly as many rows as its group has. The draws are divided between the
+halves of the group, the halves of those and so on, by binomial splits that are seeded by their
+place. Each chunk thus finds its own share without hearing from the others.
 """
 
 from __future__ import annotations
@@ -20,21 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statframe import limits
 from statframe.functions.names import col, cols
 from statframe.models.grouped import group_lines, points_on_lines
 from statframe.models.moments import mean_of
 from statframe.operators.joins import join_lookup, join_on_keys
 from statframe.operators.missing import complete_rows
+from statframe.operators.ordered import TOTAL, Ordering, fold_preceding
 from statframe.session import task_count
 from statframe.sources.local import as_struct
 from statframe.sources.workspace import checkpoint, working_copy
 
 # A chunk's counts are a matrix of this many points by the number of resamples.
 _CHUNK_POINTS = 2048
-# Poisson counts are drawn for this many points at a time, so that they stay in the CPU's cache.
-_BLOCK_POINTS = 128
-# Poisson counts with a mean up to this are looked up from 16 random bits, which is far faster.
-_TABULATED_MEAN = 16
+_CHUNKS_PER_TASK = 64
 _SUMS = ("w", "wx", "wy", "wxx", "wxy")
 
 
@@ -64,17 +62,19 @@ def bootstrap_band(
     )
     lines = checkpoint(join_on_keys(group_lines(rows, "_x", "_y", by), sizes, by, "inner"))
 
-    banded = lines.where(F.col("_distinct") >= min_distinct).select(*cols(by), "mean", "_chunks")
-    chunk = F.pmod(F.xxhash64("_x", "_y"), F.col("_chunks"))
-    centred = join_lookup(merged, banded, by, "inner").select(
-        *cols(by),
-        F.xxhash64(*cols(by), chunk).alias("_chunk"),
+    banded = lines.where(F.col("_distinct") >= min_distinct)
+    chunked = join_lookup(merged, banded.select(*cols(by), "n", "mean", "_chunks"), by, "inner")
+    centred = chunked.select(
+        F.struct(*cols(by)).alias("_group"),
+        F.pmod(F.xxhash64("_x", "_y"), F.col("_chunks")).alias("_chunk"),
         (F.col("_x") - mean_of(0)).alias("_x"),
         (F.col("_y") - mean_of(1)).alias("_y"),
         "_copies",
-        (F.col("_chunks") == 1).alias("_whole_group"),
+        "n",
     )
-    drawn = join_on_keys(lines, _resampled_lines(centred, by, resamples, seed), by, "left")
+    n_chunks, most_chunks = banded.agg(F.sum("_chunks"), F.max("_chunks")).first()
+    placed = _with_rows_before(centred, n_chunks or 0, most_chunks or 0)
+    drawn = join_on_keys(lines, _resampled_lines(placed, resamples, seed), by, "left")
     grid = points_on_lines(drawn.withColumn("_limits", _limits_along_line(points, level)), points)
     limits = F.col("_limits")[F.col("point_no")]
     return grid.select(
@@ -86,45 +86,56 @@ def bootstrap_band(
     )
 
 
-def _resampled_lines(centred: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
+def _with_rows_before(points: DataFrame, n_chunks: int, most_chunks: int) -> DataFrame:
+    """Deal the chunks to tasks, and add ``_before``: the group's rows in its earlier chunks."""
+    spark, chunk = points.sparkSession, ["_group", "_chunk"]
+    sizes = points.groupBy(*chunk).agg(F.sum("_copies").alias("_rows"))
+    ordering = Ordering(("_group",), "_chunk", 0, most_chunks, max(limits.BLOCK_ROWS.of(spark), 2))
+    places = fold_preceding(sizes, ordering, F.col("_rows"), TOTAL, "_before")
+    dealt = points.repartition(task_count(spark, n_chunks, _CHUNKS_PER_TASK), *chunk)
+    return dealt.join(places.fillna(0, "_before"), chunk)
+
+
+def _resampled_lines(points: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Per group, the array ``_draws`` of each resample's value at the group's centre and slope."""
 
-    def poisson_sums(terms: np.ndarray, mean: int, random: np.random.Generator) -> np.ndarray:
-        if mean > _TABULATED_MEAN:
-            return terms.T @ random.poisson(mean, (len(terms), resamples))
-        counts = np.arange(4.0 * _TABULATED_MEAN)
-        chances = np.cumprod([np.exp(-mean), *(mean / counts[1:])])
-        table = np.repeat(counts, np.diff(np.rint(chances.cumsum() * 2**16), prepend=0).astype(int))
-        return sum(
-            block.T @ table.take(random.integers(2**16, size=(len(block), resamples), dtype="u2"))
-            for block in np.array_split(terms, len(terms) // _BLOCK_POINTS + 1)
-        )
+    def draws_below(place: int, n: int, group: int) -> np.ndarray:
+        """How many of each resample's ``n`` draws fall on the group's first ``place`` rows."""
+        low, high, below, inside = 0, n, np.zeros(resamples, int), np.full(resamples, n)
+        while low < place < high:
+            middle = (low + high) // 2
+            random = np.random.default_rng([seed, group, 0, low, high])
+            left = random.binomial(inside, (middle - low) / (high - low))
+            if place < middle:
+                high, inside = middle, left
+            else:
+                low, below, inside = middle, below + left, inside - left
+        return below + inside if place == high else below
 
     def resample(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([(name, "ascending") for name in ("_x", "_y", "_copies")])
         x, y, copies = (chunk[name].to_numpy() for name in ("_x", "_y", "_copies"))
-        terms = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
-        random = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
-        if chunk["_whole_group"][0].as_py():
-            sums = terms.T @ random.multinomial(copies.sum(), copies / copies.sum(), resamples).T
-        else:
-            sums = sum(poisson_sums(terms[copies == n], n, random) for n in np.unique(copies))
-        keys = {name: pa.repeat(chunk[name][0], resamples) for name in by}
-        return pa.table({**keys, "resample": np.arange(resamples), **dict(zip(_SUMS, sums))})
-
-    chunks = cols([*by, "_chunk"])
+        n, group, first = (chunk[name][0].as_py() % 2**64 for name in ("n", "_seed", "_before"))
+        draws = draws_below(first + int(copies.sum()), n, group) - draws_below(first, n, group)
+        random = np.random.default_rng([seed, group, 1, first])
+        counts = random.multinomial(draws, copies / copies.sum()).astype(float)
+        sums = np.stack([np.ones_like(x), x, y, x * x, x * y]) @ counts.T
+        groups = pa.repeat(chunk["_group"][0], resamples)
+        return pa.table([groups, np.arange(resamples), *sums], ["_group", "resample", *_SUMS])
+
     sum_fields = as_struct("resample bigint, " + ", ".join(f"{name} double" for name in _SUMS))
     sums = (
-        centred.repartition(task_count(centred.sparkSession), *chunks)
-        .groupBy(*chunks)
-        .applyInArrow(resample, StructType([*(centred.schema[name] for name in by), *sum_fields]))
-        .groupBy(*cols(by), "resample")
+        points.withColumn("_seed", F.xxhash64("_group"))
+        .groupBy("_group", "_chunk")
+        .applyInArrow(resample, StructType([points.schema["_group"], *sum_fields]))
+        .groupBy("_group", "resample")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
     w, wx, wy, wxx, wxy = cols(_SUMS)
     slope = F.try_divide(w * wxy - wx * wy, w * wxx - wx * wx)
     line = F.when(slope.isNotNull(), F.array((wy - slope * wx) / w, slope))
-    return sums.groupBy(*cols(by)).agg(F.collect_list(line).alias("_draws"))
+    drawn = sums.groupBy("_group").agg(F.collect_list(line).alias("_draws"))
+    return drawn.select("_group.*", "_draws")
 
 
 def _limits_along_line(points: int, level: float) -> Column:

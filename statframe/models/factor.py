@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from statframe.functions.distributions import f_p_value
 from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
-from statframe.models.formula import INTERCEPT
+from statframe.models.formula import INTERCEPT, Formula, Term
 from statframe.models.grouped import line_sse
 from statframe.models.inference import ESTIMATE_SCHEMA, with_tests
 from statframe.models.linear import NEGLIGIBLE_SHARE, FitError, Solution, solve
@@ -61,11 +61,16 @@ class FactorModel:
         )
         return with_tests(shared.unionByName(effects), fit, level)
 
+    @property
+    def formula(self) -> Formula:
+        """The model in the form that can be exported, which lists every level's intercept."""
+        slopes = zip(map(Term, self.predictors), self.solution.slopes.tolist(), strict=True)
+        intercepts = sorted(self._intercepts().collect())
+        return Formula(dict(slopes) | {Term(self.factor, level): at for level, at in intercepts})
+
     def predict(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Add the prediction, null for a missing predictor or a level that was not fitted."""
-        *centre, target_mean = map(mean_of, range(len(self.predictors) + 1))
-        intercept = (target_mean - self._along_slopes(centre)).alias("_intercept")
-        joined = join_lookup(df, self.levels.select(col(self.factor), intercept), [self.factor])
+        joined = join_lookup(df, self._intercepts(), [self.factor])
         prediction = F.col("_intercept") + self._along_slopes([*map(finite, self.predictors)])
         return joined.withColumn(name or f"p_{self.target}", prediction).drop("_intercept")
 
@@ -74,6 +79,11 @@ class FactorModel:
         paired = self.predict(df.withColumn("act", finite(self.target)), "prd")
         return paired.withColumn("rsd", F.col("act") - F.col("prd"))
 
+    def _intercepts(self) -> DataFrame:
+        *centre, target_mean = map(mean_of, range(len(self.predictors) + 1))
+        intercept = target_mean - self._along_slopes(centre)
+        return self.levels.select(col(self.factor), intercept.alias("_intercept"))
+
     def _along_slopes(self, values: Sequence[Column]) -> Column:
         slopes = self.solution.slopes.tolist()
         return total([value * slope for value, slope in zip(values, slopes, strict=True)])

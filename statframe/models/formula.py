@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
-from statframe.operators.factors import indicator, term_name
+from statframe.operators.factors import indicator, level_number, term_name
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,35 @@ class Formula:
 
     coefficients: Mapping[Term, float]
 
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        """The listed levels of each text column, in code point order."""
+        found: dict[str, list[str]] = {}
+        for term in self.coefficients:
+            if term.level is not None:
+                found.setdefault(term.column, []).append(term.level)
+        return {column: sorted(levels) for column, levels in found.items()}
+
     def value_of(self, term: Term) -> Column:
         """A term's value in a row, as it stands; null for a level that is not listed."""
         if term.column is None:
             return F.lit(1.0)
         if term.level is None:
             return col(term.column).cast("double")
-        levels = [each.level for each in self.coefficients if each.column == term.column]
-        return indicator(term.column, term.level, levels)
+        return indicator(term.column, term.level, self.levels[term.column])
 
     def weighted_sum(self) -> Column:
-        """The sum of the terms. It is null, NaN or infinite if any of them is."""
-        return total([self.value_of(term) * weight for term, weight in self.coefficients.items()])
+        """The sum of the terms. It is null, NaN or infinite if any of them is.
+
+        A text column adds one looked-up effect, however many levels it has.
+        """
+        weights = self.coefficients
+        addends = [self.value_of(term) * weights[term] for term in weights if term.level is None]
+        for column, levels in self.levels.items():
+            effects = json.dumps([float(weights[Term(column, level)]) for level in levels])
+            by_number = F.from_json(F.lit(effects), "array<double>")
+            addends.append(by_number[level_number(column, levels)])
+        return total(addends)
 
     def prediction(self) -> Column:
         """The predicted value, null if any term is missing."""

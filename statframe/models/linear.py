@@ -9,14 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
+from statframe.models.design import design_moments
 from statframe.models.formula import INTERCEPT, Formula, Term
-from statframe.models.moments import Moments, moments_of
-from statframe.operators.factors import factor_levels
-from statframe.operators.missing import complete_rows
+from statframe.models.moments import Moments
 
 # A share of variance below this is taken to be floating-point residue.
 NEGLIGIBLE_SHARE = 1e-12
@@ -148,21 +145,11 @@ class LinearModel:
 def fit_ols(df: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel:
     """Fit on the rows missing no value. Text predictors get one indicator per level but the first.
 
-    Raises :class:`FitError` for collinear predictors or too few rows.
+    Raises :class:`FitError` for collinear predictors or too few rows. The model holds the
+    covariance of every two terms; ``fit_factor_model`` does without, for a factor with very many.
     """
-    rows = complete_rows(df, [*predictors, target])
-    terms, baselines = [], []
-    for name in predictors:
-        if isinstance(df.schema[name].dataType, StringType):
-            levels = [Term(name, level) for level in factor_levels(rows, name)]
-            baselines += levels[:1]
-            terms += levels[1:]
-        else:
-            terms.append(Term(name))
-
-    coding = Formula(dict.fromkeys([*baselines, *terms], 0.0))
-    moments = moments_of(rows, [*map(coding.value_of, terms), col(target)])
-    return LinearModel(target, tuple(terms), moments.mean, solve(moments), tuple(baselines))
+    terms, baselines, moments = design_moments(df, predictors, target)
+    return LinearModel(target, terms, moments.mean, solve(moments), baselines)
 
 
 def predict(model: LinearModel, df: DataFrame, name: str | None = None) -> DataFrame:

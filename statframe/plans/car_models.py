@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.numeric import finite
+from statframe.functions.numeric import finite, total
 from statframe.models import diagnostics
 from statframe.models.additive import fit_additive
 from statframe.models.evaluation import accuracy
@@ -15,14 +15,17 @@ from statframe.models.holdout import cross_validate
 from statframe.models.inference import coef_table, fit_stats
 from statframe.models.linear import fit_ols, predict, residuals
 from statframe.models.robust import HUBER_CONSTANT, fit_huber
+from statframe.models.score_code import export_score, score_table
 from statframe.models.selection import forward_selection, variance_inflation
 from statframe.operators.charts import heatmap
+from statframe.operators.factors import encode_factors
 from statframe.operators.missing import complete_rows
 from statframe.operators.profile import named_quantiles
 from statframe.operators.relational import top_per_key
 from statframe.operators.summary import sketch_summary
 from statframe.plans.fuel_model import (
     CANDIDATES,
+    CODE_TITLE,
     PREDICTION,
     PREDICTORS,
     TARGET,
@@ -32,7 +35,10 @@ from statframe.plans.fuel_model import (
 from statframe.plans.report import report
 from statframe.sources.local import from_local
 from statframe.sources.tables import load_distinct, load_table
-from statframe.sources.workspace import working_copy
+from statframe.sources.workspace import new_folder, working_copy
+
+# Outliers stretch both axes, so the usual number of bins would put most cars into a few cells.
+RESIDUAL_BINS = 200
 
 
 def car_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,23 @@ def car_make_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_factor_model(cars, TARGET, PREDICTORS, "make").coef_table()
 
 
+def feed_make_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a fuel model with make effects, and score the feed from both code and model."""
+    model = fit_ols(load_table(spark, data_dir, "cars"), TARGET, [*PREDICTORS, "make"])
+    code = f"{new_folder(spark, 'make_model')}/score_code.txt"
+    export_score(spark, model.formula, code, f"{CODE_TITLE}, make")
+
+    tests = load_distinct(spark, data_dir, "car_feed", "make", *PREDICTORS)
+    design = encode_factors(score_table(tests, code, PREDICTION), ["make"], model.formula.levels)
+    # Makes may differ only in case, which column names ignore, so terms are taken by place.
+    indicators = [f"term_{place}" for place in range(len(model.terms) - len(PREDICTORS))]
+    intercept, *slopes = model.estimates
+    products = [F.col(name) * b for name, b in zip([*PREDICTORS, *indicators], slopes, strict=True)]
+    from_model = finite(intercept + total(products)).alias("p_mpg_model")
+    named = design.toDF(*tests.columns, PREDICTION, *indicators)
+    return named.select("test_id", "make", PREDICTION, from_model)
+
+
 def car_residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five-number summary of the fuel model's residuals."""
     return diagnostics.residual_summary(_fitted_cars(spark, data_dir))
@@ -85,7 +108,7 @@ def car_residual_normal_plot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_residual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals against fitted values on a grid, where a bend or a fan shows a misfit."""
-    return heatmap(_fitted_cars(spark, data_dir), "prd", "rsd")
+    return heatmap(_fitted_cars(spark, data_dir), "prd", "rsd", bins=RESIDUAL_BINS)
 
 
 def car_sandwich_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ LARGEST_RESIDUALS = f"""
         AS rank_no, car_id, act, prd, rsd
     FROM scored WHERE rsd IS NOT NULL QUALIFY rank_no <= 10"""
 
-CAR_RESIDUAL_GRID = f"WITH {SCORED_CARS} SELECT * FROM ({grid('scored', 'prd', 'rsd')})"
+CAR_RESIDUAL_GRID = f"WITH {SCORED_CARS} SELECT * FROM ({grid('scored', 'prd', 'rsd', bins=200)})"
 
 CAR_INFLUENCE = f"""
     WITH {SCORED_CARS}

@@ -26,9 +26,9 @@ def _summary(table: str, columns: Sequence[str], keys: str = "") -> str:
         FROM ({_long(table, columns, keys)}) GROUP BY ALL)"""
 
 
-def _binned(values: str) -> str:
+def _binned(values: str, bins: int | None = None) -> str:
     return f"""
-    SELECT *, CASE WHEN low = high THEN 1 ELSE ceil(log2(m))::INT + 1 END AS k,
+    SELECT *, CASE WHEN low = high THEN 1 ELSE {bins or "ceil(log2(m))::INT + 1"} END AS k,
         CASE WHEN low = high THEN 0 ELSE least(floor((x - low) * k / (high - low)), k - 1) END::INT
             AS bin_no,
         low + bin_no * (high - low) / k AS lo, low + (bin_no + 1) * (high - low) / k AS hi
@@ -49,14 +49,14 @@ def _histogram(table: str, columns: Sequence[str], keys: str = "") -> str:
             FROM ({_binned(_long(table, columns, keys))}) GROUP BY ALL))"""
 
 
-def grid(table: str, x: str, y: str, key: str | None = None) -> str:
+def grid(table: str, x: str, y: str, key: str | None = None, bins: int | None = None) -> str:
     """The occupied cells of a heat map of ``table``, per value of ``key``."""
     carried, group = (f"{key},", f"a.{key},") if key else ("", "")
     return f"""
     WITH usable AS MATERIALIZED (
         SELECT *, row_number() OVER () AS row_no FROM {table}
         WHERE isfinite({x}) AND isfinite({y})),
-    binned AS ({_binned(_long("usable", [x, y], f"{carried} row_no,"))})
+    binned AS ({_binned(_long("usable", [x, y], f"{carried} row_no,"), bins)})
     SELECT {group} a.bin_no AS {x}_bin, b.bin_no AS {y}_bin, a.lo AS {x}_lo, a.hi AS {x}_hi,
         b.lo AS {y}_lo, b.hi AS {y}_hi, count(*) AS n
     FROM binned a JOIN binned b USING (row_no)

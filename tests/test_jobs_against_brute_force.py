@@ -50,6 +50,16 @@ def test_car_make_effects(result, cars):
     assert_rows(result, expected, rel=1e-7, absolute=0)
 
 
+def test_feed_make_scoring(result, cars, data_dir):
+    fit = regress(cars, "mpg", PREDICTORS, "make")
+    b = dict(zip(fit.design, fit.estimates))
+    tests = load(data_dir, "car_feed").drop_duplicates("test_id")
+    effects = {make: b.get(f"make_{make}", 0.0) for make in cars.make[fit.target.index]}
+    scores = b["intercept"] + tests.make.map(effects) + sum(tests[x] * b[x] for x in PREDICTORS)
+    scores = [None if math.isnan(score) else score for score in scores]
+    assert_rows(result, zip(tests.test_id, tests.make, scores, scores))
+
+
 def test_pupil_weight_study(spark, data_dir, pupils, caplog):
     caplog.set_level("INFO", "statframe.report")
     fit = regress(pupils, "weight", ["height"], "sex")

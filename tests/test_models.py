@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from statframe.models import diagnostics
+from statframe.models import bootstrap, diagnostics
+from statframe.models.additive import fit_additive
 from statframe.models.bootstrap import bootstrap_band
 from statframe.models.evaluation import accuracy, holdout_r2
 from statframe.models.factor import compare_slopes, fit_factor_model
@@ -85,6 +86,35 @@ def test_a_wide_design_gives_the_same_fit_as_absorbed_levels(spark, columns):
     assert_rows(wide, fit_factor_model(rows, "y", ["a"], "group").coef_table())
 
 
+def test_factors_with_hundreds_of_levels_match_numpy(spark):
+    chance = np.random.default_rng(8)
+    codes, x = chance.integers([300, 4], size=(4000, 2)), chance.normal(size=4000)
+    y = x + np.sin(codes).sum(axis=1) + chance.normal(size=4000)
+    frame = pd.DataFrame(codes, columns=["many", "few"]).astype(str).assign(x=x, y=y)
+    many, few = (pd.get_dummies(frame[name], drop_first=True) for name in ("many", "few"))
+    design = np.column_stack([np.ones(4000), many, x, few])
+    estimates = np.linalg.lstsq(design, y)[0]
+
+    rows = from_local(spark, frame)
+    model = fit_ols(rows, "y", ["many", "x", "few"])
+    np.testing.assert_allclose(model.estimates, estimates, atol=1e-9)
+    assert_rows(predict(model, rows).select("x", "p_y"), zip(x, design @ estimates))
+
+
+def test_a_model_with_absorbed_levels_can_be_exported_again_and_again(spark, people, tmp_path):
+    path = f"{tmp_path}/code.txt"
+    export_score(spark, fit_ols(people, "weight", ["height"]).formula, path)
+    model = fit_factor_model(people, "weight", ["height"], "sex")
+    export_score(spark, model.formula, path, replace=True)
+    assert_rows(score_table(people, path, "p_weight"), model.predict(people))
+    assert len(list(tmp_path.glob("_earlier-*"))) == 1
+
+
+def test_the_learned_model_trains_on_implausible_targets_too(columns):
+    spoiled = columns.unionByName(columns.limit(1).withColumn("y", F.lit(1e30)))
+    assert fit_additive(spoiled, "y", ["a", "b"]).n == 201
+
+
 def test_lines_and_bands_per_group(people):
     lines = [("F", 5, 3.436496, -117.327850, 0.964508), ("M", 5, 3.815608, -133.343577, 0.983037)]
     assert_printed(fit_by_group(people, "height", "weight", ["sex"]), lines)
@@ -229,6 +259,17 @@ def test_bootstrap_depends_on_the_seed_but_not_on_partitioning(spark):
     assert not {row.band_low for row in band(df, 2)} & {row.band_low for row in first}
 
 
+def test_every_resample_has_the_size_of_its_group_however_it_is_chunked(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "_CHUNK_POINTS", 1)
+    points = [(1, 0.0, 0.0), (1, 0.0, 6.0), (1, 3.0, 0.0)]
+    df = from_local(spark, points, "g int, a double, b double")
+    # Three draws that give a line leave at most two at a = 0, where the line is then 0, 3 or 6.
+    for level in (0.1, 0.28, 0.4):
+        band = bootstrap_band(df, "a", "b", ["g"], 2, level, resamples=4001, min_distinct=2)
+        limits = (0.0, 6.0) if level > 1 / 3 else (3.0, 3.0)
+        assert_rows(band.where("point_no = 0").select("band_low", "band_high"), [limits])
+
+
 def test_bootstrap_of_many_repeated_points_is_as_wide_as_theory_says(spark):
     chance = np.random.default_rng(4)
     points = chance.normal(size=(5000, 2)).repeat(chance.choice([1, 1, 2, 16, 17], 5000), axis=0)
