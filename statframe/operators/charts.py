@@ -121,8 +121,16 @@ def bubble_table(
     x: str,
     y: str,
     size: Column,
+    label: Column | str | None = None,
     radii: tuple[float, float] = (3.0, 12.0),
 ) -> DataFrame:
-    """One bubble per point: ``(x, y, size, radius)``, where ``size`` is an aggregate."""
-    bubbles = working_copy(df.groupBy(col(x), col(y)).agg(size.alias("size")), "bubbles")
-    return with_radius(bubbles, "size", radii)
+    """One bubble per point: ``(x, y, n_rows, size, label, radius)``.
+
+    ``size`` is an aggregate, and a bubble gets the least ``label`` of its rows.
+    """
+    bubbles = df.groupBy(col(x), col(y)).agg(
+        F.count("*").alias("n_rows"),
+        size.alias("size"),
+        (F.lit(None).cast("string") if label is None else F.min(col(label))).alias("label"),
+    )
+    return with_radius(working_copy(bubbles, "bubbles"), "size", radii)

@@ -19,23 +19,37 @@ from statframe.operators.glyphs import (
     FRACTION_GLYPHS,
     SUBSCRIPT,
     SUBSCRIPT_DIGITS,
+    SUBSCRIPT_MINUS,
     SUPERSCRIPT,
     SUPERSCRIPT_DIGITS,
+    SUPERSCRIPT_MINUS,
     character_maps,
     plain_form,
     standard_glyphs,
 )
-from statframe.operators.joins import lookup_first
+from statframe.operators.joins import join_lookup, lookup_first
 from statframe.operators.relational import expand_range, first_per_key
+from statframe.sources.workspace import checkpoint
 
 _FRACTION_KEY = r"\A-?[0-9]+/-?[0-9]+\z"
 _SLASHES = f"/{FRACTION_SLASH}\N{DIVISION SLASH}"
-# A run of digits is entered only at its start, which keeps the search linear.
+_MINUS = "-\N{MINUS SIGN}"
+_READABLE_GLYPHS = FRACTION_GLYPHS + "\N{VULGAR FRACTION ZERO THIRDS}"
+# Digits that continue a decimal, a grouped number or a date begin nothing. Since a run of digits is
+# entered only at its start, the search is linear.
+_NUMBER = f"(?<![0-9.])(?<![0-9][,{_SLASHES}])(?<![0-9][{_SLASHES}]-)[0-9]++"
+_SIGN = f"(?:(?<![\\p{{L}}\\p{{N}}])[{_MINUS}+])?"
+_PLAIN = f"{_NUMBER}[{_SLASHES}]-?[0-9]++(?![.,][0-9]|[{_SLASHES}]-?[0-9])"
+_CONSTRUCTED = (
+    f"(?<![{SUPERSCRIPT_DIGITS}])[{SUPERSCRIPT_DIGITS}]++"
+    f"[{_SLASHES}]{SUBSCRIPT_MINUS}?[{SUBSCRIPT_DIGITS}]++"
+)
 _WRITTEN_FRACTION = (
-    f"[{FRACTION_GLYPHS}]"
-    f"|(?<![{SUPERSCRIPT_DIGITS}])[{SUPERSCRIPT_DIGITS}]++[{_SLASHES}][{SUBSCRIPT_DIGITS}]++"
-    f"|(?<![0-9])(?<![0-9][{_SLASHES}])[0-9]++[{_SLASHES}][0-9]++(?![{_SLASHES}][0-9])"
+    f"{SUPERSCRIPT_MINUS}{_CONSTRUCTED}"
+    f"|{_SIGN}(?:(?:{_NUMBER} ?)?(?:[{_READABLE_GLYPHS}]|{_CONSTRUCTED})|(?:{_NUMBER} )?{_PLAIN})"
 )
+# The sign, the whole part and the bare fraction of a match.
+_PARTS = f"([{_MINUS}]?)[+]?(?:([0-9]++)(?![{_SLASHES}]) ?)?(.+)"
 
 
 def fraction_key() -> Column:
@@ -99,24 +113,37 @@ def read_fractions(df: DataFrame, text: str) -> DataFrame:
     """The reverse of labelling: replace the column ``text`` by the fractions written in it.
 
     Adds ``fraction_no`` from 1, the ``spelling``, its ``form`` (``glyph``, ``constructed`` or
-    ``plain``), and ``n`` and ``d``, which are null beyond 64 bits. Signs and the whole part of a
-    mixed number are not read. A chain like ``1/2/2024`` is no fraction.
+    ``plain``), its ``sign`` as 1 or -1, and ``whole``, ``n`` and ``d``, which are null beyond 64
+    bits. These carry their signs, so the value is ``whole + n/d``. ``whole`` is an integer directly
+    or one space before the fraction, and else null. A hyphen after a letter or digit is no sign.
+    Digits that are part of ``1.5``, ``1,000`` or ``1/2/2024`` make no fraction.
     """
-    others, spelling = cols(name for name in df.columns if name != text), F.col("spelling")
+    others, bare = cols(name for name in df.columns if name != text), F.col("_bare")
     found = F.regexp_extract_all(col(text), F.lit(_WRITTEN_FRACTION), 0)
-    glyph_no = F.position(spelling, F.lit(FRACTION_GLYPHS))
+    minus, whole, rest = (F.regexp_extract("spelling", _PARTS, group) for group in (1, 2, 3))
+    glyph_no = F.position(bare, F.lit(_READABLE_GLYPHS))
+    scripted = SUPERSCRIPT_DIGITS + SUBSCRIPT_DIGITS + SUPERSCRIPT_MINUS + SUBSCRIPT_MINUS
     in_ascii = F.coalesce(
-        F.get(F.lit([plain_form(glyph) for glyph in FRACTION_GLYPHS]), glyph_no - 1),
-        F.translate(spelling, SUPERSCRIPT_DIGITS + SUBSCRIPT_DIGITS + _SLASHES, 2 * DIGITS + "///"),
+        F.get(F.lit([plain_form(glyph) for glyph in _READABLE_GLYPHS]), glyph_no - 1),
+        F.translate(bare, scripted + _SLASHES, 2 * DIGITS + "--///"),
     )
-    is_plain = F.left(spelling, F.lit(1)).between("0", "9")
+    is_plain = F.left(bare, F.lit(1)).between("0", "9")
     form = F.when(glyph_no > 0, "glyph").when(is_plain, "plain").otherwise("constructed")
-    n, d = (F.substring_index("_ascii", "/", side).try_cast("long") for side in (1, -1))
+    n, d = (F.substring_index("_ascii", "/", side) for side in (1, -1))
     return (
         df.select(*others, F.posexplode(found).alias("fraction_no", "spelling"))
-        .withColumn("_ascii", in_ascii)
-        .withColumns({"fraction_no": F.col("fraction_no") + 1, "form": form, "n": n, "d": d})
-        .drop("_ascii")
+        .withColumns({"_minus": F.translate(minus, _MINUS, "--"), "_whole": whole, "_bare": rest})
+        .withColumn("_ascii", F.concat("_minus", in_ascii))
+        .select(
+            *others,
+            (F.col("fraction_no") + 1).alias("fraction_no"),
+            "spelling",
+            form.alias("form"),
+            F.when(n.startswith("-") == d.startswith("-"), 1).otherwise(-1).alias("sign"),
+            F.concat("_minus", "_whole").try_cast("long").alias("whole"),
+            n.try_cast("long").alias("n"),
+            d.try_cast("long").alias("d"),
+        )
     )
 
 
@@ -164,17 +191,22 @@ def own_glyphs(docs: DataFrame, entries: DataFrame, doc: str, max_d: int) -> Dat
 
 
 def label_with_own_glyphs(lookups: DataFrame, max_d: int) -> DataFrame:
-    """``(doc, n, d, r, f)``: the fractions up to ``max_d``, for each row of :func:`own_glyphs`."""
+    """``(doc, n, d, r, f)``: the fractions up to ``max_d``, for each row of :func:`own_glyphs`.
+
+    The fractions are worked out once, packed by denominator and unpacked where the rows lie.
+    """
     own = F.col("own")
 
-    def spelled(number: str, glyph_type: str) -> Column:
-        slots = _slots(number, glyph_type)
+    def spelled(slots: str) -> Column:
         return F.aggregate(slots, F.lit(""), lambda text, slot: F.concat(text, own[slot]))
 
-    slash = F.lit(FRACTION_SLASH)
-    constructed = F.concat(spelled("n", SUPERSCRIPT), slash, spelled("d", SUBSCRIPT))
-    label = F.coalesce(own[fraction_key()], constructed).alias("f")
-    wanted = expand_fractions(lookups, F.lit(2), F.lit(max_d))
+    needs = {"key": fraction_key(), "up": _slots("n", SUPERSCRIPT), "down": _slots("d", SUBSCRIPT)}
+    pairs = _all_fractions(lookups.sparkSession, max_d).withColumns(needs)
+    packs = pairs.groupBy("d").agg(F.collect_list(F.struct("n", "r", *needs)).alias("pack"))
+    denominators = expand_range(lookups, F.lit(2), F.lit(max_d), "d", spread=False)
+    wanted = join_lookup(denominators, checkpoint(packs), ["d"]).select("*", F.inline("pack"))
+    constructed = F.concat(spelled("up"), F.lit(FRACTION_SLASH), spelled("down"))
+    label = F.coalesce(own[F.col("key")], constructed).alias("f")
     return wanted.select(col(lookups.columns[0]), "n", "d", "r", label)
 
 

@@ -35,7 +35,8 @@ SUPERSCRIPT, SUBSCRIPT, WHOLE_FRACTION = "P", "B", "F"
 SECTION_MARKERS = {"superscript": SUPERSCRIPT, "subscript": SUBSCRIPT, "fractions": WHOLE_FRACTION}
 ENTRY_COLUMNS = {"key": "ascii_text", "value": "utf8_text", "tag": "glyph_type"}
 
-# Unicode's raised and lowered digits, and the fractions it has a single character for.
+# Unicode's raised and lowered digits and minus signs, and the fractions it has a character for.
+SUPERSCRIPT_MINUS, SUBSCRIPT_MINUS = "⁻", "₋"
 DIGITS = "0123456789"
 SUPERSCRIPT_DIGITS = "⁰¹²³⁴⁵⁶⁷⁸⁹"
 SUBSCRIPT_DIGITS = "₀₁₂₃₄₅₆₇₈₉"
@@ -46,17 +47,18 @@ UNDRAWABLE_GLYPHS = "⅐⅑⅒"
 
 
 def plain_form(glyph: str) -> str:
-    """A raised or lowered digit, or a fraction glyph, in ASCII."""
-    return unicodedata.normalize("NFKD", glyph).replace(FRACTION_SLASH, "/")
+    """A raised or lowered digit or sign, or a fraction glyph, in ASCII."""
+    decomposed = unicodedata.normalize("NFKD", glyph)
+    return decomposed.replace(FRACTION_SLASH, "/").replace("\N{MINUS SIGN}", "-")
 
 
 def standard_glyphs(spark: SparkSession) -> DataFrame:
-    """A glyph table of Unicode's own digits and fractions."""
+    """A glyph table of Unicode's own digits, minus signs and fractions."""
     entries = [
         (plain_form(glyph), glyph, glyph_type)
         for glyph_type, glyphs in (
-            (SUPERSCRIPT, SUPERSCRIPT_DIGITS),
-            (SUBSCRIPT, SUBSCRIPT_DIGITS),
+            (SUPERSCRIPT, SUPERSCRIPT_DIGITS + SUPERSCRIPT_MINUS),
+            (SUBSCRIPT, SUBSCRIPT_DIGITS + SUBSCRIPT_MINUS),
             (WHOLE_FRACTION, FRACTION_GLYPHS),
         )
         for glyph in glyphs

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statframe import limits
 from statframe.functions.delimited import Fields
-from statframe.functions.names import col, cols
+from statframe.functions.names import col, cols, quoted
+from statframe.functions.numeric import exact_quotient
 from statframe.functions.text import matches
 from statframe.operators.ordered import GREATEST, TOTAL, Ordering, fold_preceding
+from statframe.sources.workspace import checkpoint
 
 # Split at its quotes, a line like 'key': 'value' has five fields, of which these two matter.
 _PAIR_FIELDS = {"key": 2, "value": 4}
@@ -96,27 +99,29 @@ def between_markers(lines: DataFrame, doc: str, start: str, end: str) -> DataFra
 
     A block may close on the line that opens it, ignores further starts, and runs to the end of
     the document if unclosed. ``block_no`` counts a document's blocks from 1.
+
+    The text is scanned twice, however long a document is: once for the state in which each page
+    of consecutive lines begins, and once for the lines of the pages that a block reaches.
     """
     starts, ends = F.col("_starts"), F.col("_ends")
     flagged = lines.withColumns(
         {
+            "_page": exact_quotient("line_no", F.lit(limits.BLOCK_ROWS.of(lines.sparkSession))),
             "_starts": F.coalesce(matches("line_text", start), F.lit(False)),
             "_ends": F.coalesce(matches("line_text", end), F.lit(False)),
         }
     )
+    in_page = Window.partitionBy(col(doc), "_page").orderBy("line_no")
     # Whatever came before, a block is closed after an end line and open after any other start line.
-    event = F.when(starts | ends, F.struct("line_no", (~ends).alias("leaves_open")))
-    was_open = F.coalesce("_last_event.leaves_open", F.lit(False))
-
-    ordering = Ordering.measure(lines, [doc], "line_no")
-    inside = (
-        fold_preceding(flagged, ordering, event, GREATEST, "_last_event")
-        .where(was_open | starts)
-        .withColumn("_opens", F.when(~was_open, 1).cast("long"))
+    left_open = F.last(F.when(starts | ends, ~ends), ignorenulls=True)
+    earlier = in_page.rowsBetween(Window.unboundedPreceding, -1)
+    opened_here = F.count_if(~F.col("_was_open")).over(in_page)
+    return (
+        flagged.join(_pages_with_blocks(flagged, doc), [doc, "_page"])
+        .withColumn("_was_open", F.coalesce(left_open.over(earlier), "_begins_open"))
+        .where(F.col("_was_open") | starts)
+        .select(*cols(lines.columns), (F.col("_opened") + opened_here).alias("block_no"))
     )
-    counted = fold_preceding(inside, ordering, F.col("_opens"), TOTAL, "_opened")
-    block_no = TOTAL.combine(F.col("_opened"), F.col("_opens"))
-    return counted.select(*cols(lines.columns), block_no.alias("block_no"))
 
 
 def extract_pairs(
@@ -156,6 +161,32 @@ def tagged_pairs(tagged: DataFrame, doc: str, quote: str = "'") -> DataFrame:
     return entries.select(col(doc), "line_no", *_pair_columns(split), "tag")
 
 
+def _pages_with_blocks(flagged: DataFrame, doc: str) -> DataFrame:
+    """``(doc, _page, _begins_open, _opened)``, where the last counts the blocks opened before."""
+    marker = F.when(F.expr("_starts OR _ends"), F.struct("line_no", "_starts", "_ends"))
+    markers = F.sort_array(F.collect_list(marker)).alias("_all")
+    opening = "filter(_all, (each, i) -> each._starts AND nvl(get(_all, i - 1)._ends, true))"
+    pages = flagged.groupBy(col(doc), "_page").agg(markers)
+    summaries = checkpoint(
+        pages.selectExpr(
+            quoted(doc),
+            "_page",
+            "NOT try_element_at(_all, -1)._ends AS _leaves_open",
+            "get(_all, 0)._starts <=> true AS _starts_first",
+            f"size({opening}) AS _opens",
+        )
+    )
+    ordering = Ordering.measure(summaries, [doc], "_page")
+    state = F.when(F.col("_leaves_open").isNotNull(), F.struct("_page", "_leaves_open"))
+    entered = fold_preceding(summaries, ordering, state, GREATEST, "_state").withColumn(
+        "_begins_open", F.expr("_state._leaves_open <=> true")
+    )
+    opens = F.expr("_opens - int(_begins_open AND _starts_first)")
+    counted = fold_preceding(entered, ordering, opens, TOTAL, "_opened").fillna(0, "_opened")
+    reached = counted.where("_begins_open OR _opens > 0")
+    return reached.select(col(doc), "_page", "_begins_open", "_opened")
+
+
 def _pair_columns(split: Fields) -> list[Column]:
     return [split.pick(number).alias(name) for name, number in _PAIR_FIELDS.items()]
 

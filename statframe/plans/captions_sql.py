@@ -37,25 +37,41 @@ CAPTION_GLYPH_FALLBACK = """
         strlen(caption)::INT AS bl_before, strlen(safe_caption)::INT AS bl_after
     FROM captions WHERE n_replaced > 0"""
 
-CAPTION_FRACTIONS = """
+_GLYPH_VALUES = "1/4 1/2 3/4 1/7 1/9 1/10 1/3 2/3 1/5 2/5 3/5 4/5 1/6 5/6 1/8 3/8 5/8 7/8 0/3"
+# Without lookarounds, whatever must not begin a fraction is matched too, and discarded afterwards.
+_DECIMAL = "[0-9]+(?:[.,][0-9]+)*"
+_SCRIPTED = "[⁰¹²³⁴-⁹]+[/⁄∕]₋?[₀-₉]+"
+_TYPESET = f"⁻{_SCRIPTED}|[-−+]?(?:[0-9]+ ?)?(?:[¼-¾⅐-⅞↉]|{_SCRIPTED})"
+_TOKEN = (
+    f"(?:{_TYPESET}|[-−+]?(?:[0-9]+ )?{_DECIMAL}(?:[/⁄∕]-?{_DECIMAL})+"
+    rf"|[.]?{_DECIMAL}(?:[/⁄∕]-?{_DECIMAL})*)[-−+]?|[\pL\pN][-−+]"
+)
+
+CAPTION_FRACTIONS = f"""
     WITH candidates AS (
-        SELECT caption_id, regexp_extract_all(
-            caption, '[¼-¾⅐-⅞]|[⁰¹²³⁴-⁹]+[/⁄∕][₀-₉]+|[0-9]+(?:[/⁄∕][0-9]+)+') AS chains,
-            list_filter(chains, lambda x: len(regexp_split_to_array(x, '[/⁄∕]')) < 3) AS spellings
+        SELECT caption_id,
+            list_transform(
+                regexp_extract_all(caption, '{_TOKEN}'), lambda x: rtrim(x, '-−+')) AS tokens,
+            list_filter(tokens, lambda x: regexp_full_match(
+                x, '{_TYPESET}|[-−+]?(?:[0-9]+ )?[0-9]+[/⁄∕]-?[0-9]+')) AS spellings
         FROM captions),
     written AS (
         SELECT caption_id, generate_subscripts(spellings, 1)::INT AS fraction_no,
             unnest(spellings) AS spelling
         FROM candidates),
     in_ascii AS (
-        SELECT *, coalesce(
-            split('1/4 1/2 3/4 1/7 1/9 1/10 1/3 2/3 1/5 2/5 3/5 4/5 1/6 5/6 1/8 3/8 5/8 7/8', ' ')[
-                instr('¼½¾⅐⅑⅒⅓⅔⅕⅖⅗⅘⅙⅚⅛⅜⅝⅞', spelling)],
-            translate(spelling, '⁰¹²³⁴⁵⁶⁷⁸⁹₀₁₂₃₄₅₆₇₈₉⁄∕', '01234567890123456789//')) AS digits
+        SELECT *, if(spelling[1] IN ('-', '−'), '-', '') AS minus,
+            regexp_extract(spelling, '[^-−+ 0-9]+$|[0-9]+[/⁄∕]-?[0-9]+$') AS bare,
+            minus || coalesce(
+                split('{_GLYPH_VALUES}', ' ')[instr('¼½¾⅐⅑⅒⅓⅔⅕⅖⅗⅘⅙⅚⅛⅜⅝⅞↉', bare)],
+                translate(bare, '⁰¹²³⁴⁵⁶⁷⁸⁹₀₁₂₃₄₅₆₇₈₉⁻₋⁄∕', '01234567890123456789--//')) AS digits
         FROM written)
     SELECT caption_id, fraction_no, spelling,
-        CASE WHEN length(spelling) = 1 THEN 'glyph' WHEN unicode(spelling) < 128 THEN 'plain'
+        CASE WHEN length(bare) = 1 THEN 'glyph' WHEN unicode(bare) < 128 THEN 'plain'
             ELSE 'constructed' END AS form,
+        if(len(split(digits, '-')) = 2, -1, 1) AS sign,
+        try_cast(minus || nullif(trim(left(spelling, -length(bare)), '-−+ '), '') AS BIGINT)
+            AS whole,
         try_cast(split_part(digits, '/', 1) AS BIGINT) AS n,
         try_cast(split_part(digits, '/', 2) AS BIGINT) AS d
     FROM in_ascii"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from statframe.models.holdout import cross_validate
 from statframe.operators.joins import join_large_lookup
+from statframe.operators.lines import between_markers
 from statframe.operators.profile import describe
+from statframe.sources.jdbc import Database, write_jdbc
 
 
 class Metered:
@@ -59,3 +61,15 @@ def test_a_large_lookup_is_read_once_for_a_few_hot_keys(spark, table, tiny_limit
     rows = spark.range(300).select((F.col("id") % 3).alias("id"))
     assert join_large_lookup(rows, table.df, ["id"], "inner").count() == 300
     assert table.passes == 1
+
+
+def test_blocks_take_two_passes_however_long_a_document_is(table, any_limits):
+    text = "CASE id % 1000 WHEN 0 THEN 'open' WHEN 49 THEN 'shut' END AS line_text"
+    document = table.df.selectExpr("1 AS doc", "id AS line_no", text)
+    assert between_markers(document, "doc", "open", "shut").count() == 101 * 50
+    assert table.passes == 2
+
+
+def test_a_jdbc_load_computes_its_rows_once(spark, table):
+    assert write_jdbc(table.df.where("id % 1000 = 0"), Database.embedded(spark), "numbers") == 101
+    assert table.passes == 1

@@ -117,7 +117,9 @@ def test_heatmap_with_a_constant_axis(spark):
 
 
 def test_bubble_area_is_linear_in_size(spark):
-    df = from_local(spark, [(1, 1, 0.0), (2, 1, 1.0), (3, 1, 2.0)], "x int, y int, w double")
-    expected = [(1, 1, 0.0, 3.0), (2, 1, 1.0, 76.5**0.5), (3, 1, 2.0, 12.0)]
-    assert_rows(bubble_table(df, "x", "y", F.avg("w")), expected)
-    assert {row.radius for row in bubble_table(df, "x", "y", F.count("*")).collect()} == {12.0}
+    rows = [(1, 1, 0.0, None), (2, 1, 0.5, "b"), (2, 1, 1.5, "a"), (3, 1, 2.0, "c")]
+    df = from_local(spark, rows, "x int, y int, w double, name string")
+    halfway = 76.5**0.5
+    expected = [(1, 1, 1, 0.0, None, 3.0), (2, 1, 2, 1.0, "a", halfway), (3, 1, 1, 2.0, "c", 12.0)]
+    assert_rows(bubble_table(df, "x", "y", F.avg("w"), "name"), expected)
+    assert {row.radius for row in bubble_table(df, "x", "y", F.max("y")).collect()} == {12.0}

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from statframe.functions.text import label_measures
 from statframe.operators import lines
-from statframe.operators.fractions import missing_digits, read_fractions, reduced_fractions
+from statframe.operators.fractions import (
+    fraction_label,
+    missing_digits,
+    read_fractions,
+    reduced_fractions,
+)
 from statframe.operators.glyphs import SECTION_MARKERS, standard_glyphs, transliterate
 from statframe.operators.ordered import TOTAL, Ordering, concat_ordered, fold_preceding
 from statframe.operators.uploads import UploadFormat
@@ -54,6 +59,19 @@ def test_tags_pairs_and_blocks_do_not_leak_between_documents(two_documents, any_
     assert_rows(lines.between_markers(two_documents, "doc", "^su", "[}]"), blocks)
 
 
+def test_blocks_are_followed_across_any_number_of_pages(spark, tiny_limits):
+    texts = random.Random(6).choices(["plain", None, "su", "}", "su }"], [40, 2, 2, 1, 1], k=3000)
+    expected, blocks, is_open = [], 0, False
+    for at, text in enumerate(texts, start=-500):
+        if not is_open and text in ("su", "su }"):
+            blocks, is_open = blocks + 1, True
+        if is_open:
+            expected.append((1, at, text, blocks))
+            is_open = text not in ("}", "su }")
+    document = from_local(spark, [(1, *line) for line in enumerate(texts, start=-500)], LINE_SCHEMA)
+    assert_rows(lines.between_markers(document, "doc", "^su", "[}]"), expected)
+
+
 def test_whole_texts_are_tagged_like_tables_of_lines(two_documents):
     texts = concat_ordered(two_documents, ["doc"], "line_no", "line_text").select("doc", "body")
     by_window = lines.tag_sections(lines.number_lines(texts, "body"), "doc", SECTION_MARKERS)
@@ -127,11 +145,36 @@ def test_reading_a_label_gives_its_fraction_back(spark):
     assert_rows(read, labelled.selectExpr("was_n", "was_d", "was_n AS n", "was_d AS d"))
 
 
+def test_reading_inverts_negative_labels_too(spark):
+    terms = range(-13, 14)
+    pairs = from_local(spark, [(n, d) for n in terms for d in terms], "n long, d long")
+    labelled = fraction_label(pairs, standard_glyphs(spark)).toDF("was_n", "was_d", "f")
+    read = read_fractions(labelled, "f").select("was_n", "was_d", "n", "d")
+    assert_rows(read, [(n, d, n, d) for n in terms for d in terms])
+
+
+def test_signs_and_whole_parts_are_read_and_decimals_are_not(spark):
+    readings = {
+        "-1/2": [(-1, None, -1, 2)],
+        "⁻¹⁄₂": [(-1, None, -1, 2)],
+        "2½": [(1, 2, 1, 2)],
+        "(−12 3/4)": [(-1, -12, -3, 4)],
+        "+3¹⁄₁₆": [(1, 3, 1, 16)],
+        "↉": [(1, None, 0, 3)],
+        "1/2-3/4.": [(1, None, 1, 2), (1, None, 3, 4)],
+        "1.5 1/-2": [(-1, None, 1, -2)],
+        **dict.fromkeys(["1.5/2", "3/4.5", "1,000/3", ".5/2", "1/2,000", "1/-2/3"], []),
+    }
+    texts = from_local(spark, [(text, text) for text in readings], "key string, text string")
+    read = read_fractions(texts, "text").select("key", "sign", "whole", "n", "d")
+    assert_rows(read, [(text, *each) for text, found in readings.items() for each in found])
+
+
 def test_only_whole_fractions_are_read(spark):
     text = f"1½ on 1/22/2024, 007∕0 ²⁄ ⁄₃ ²/₁₀ {'9' * 20}⁄3 {'1' * 200_000}"
     read = read_fractions(from_local(spark, [(text,), (None,), ("",)], "text string"), "text")
     expected = [(1, "glyph", 1, 2), (2, "plain", 7, 0), (3, "constructed", 2, 10)]
-    assert_rows(read.drop("spelling"), [*expected, (4, "plain", None, 3)])
+    assert_rows(read.select("fraction_no", "form", "n", "d"), [*expected, (4, "plain", None, 3)])
 
 
 @pytest.mark.parametrize("pattern", ["a}", "^a|é ", "a|", "^", r"a\|b", "(a|x)b", "a.", "[a|]"])
