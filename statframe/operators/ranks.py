@@ -62,19 +62,16 @@ def exact_summary(
     wanted = _exact_fractions(probabilities)
 
     def mark_near_a_quantile(cells: DataFrame, _: WindowSpec) -> DataFrame:
-        least = F.expr("(n_before - 2) / greatest(n_total, 1)")
-        most = F.expr("(n_before + n + 2) / greatest(n_total, 1)")
-        near = F.exists(double_array(probabilities), lambda p: (p >= least) & (p <= most))
-        return cells.withColumn("relevant", near)
+        placed = _among_probabilities(cells, probabilities)
+        return placed.withColumn("relevant", F.expr("passed < reached")).drop("passed", "reached")
 
     counter = _CellCounter.over(df, value, by, {"n": F.lit(True)}, mark_near_a_quantile)
     coarse = counter.first_pass(rows=F.count("*"), mean=F.avg("value"), variance=F.var_pop("value"))
     coarse = checkpoint(with_group_mean(coarse, counter.keys))
 
     hits = (
-        counter.narrow(coarse)
-        .select("*", F.posexplode(wanted).alias("place", "wanted"))
-        .select("*", "wanted.*")
+        _among_probabilities(counter.narrow(coarse), probabilities)
+        .select("*", F.inline(F.slice(wanted, F.expr("passed + 1"), F.expr("reached - passed"))))
         .withColumns({name: F.expr(rank) for name, rank in _RANKS[rule].items()})
         .where("n_before < upper AND n_before + n >= lower")
         .select(*counter.keys, F.struct("place", "low", "weight").alias("hit"))
@@ -237,11 +234,37 @@ def _total_below(count: str, siblings: WindowSpec) -> Column:
 
 
 def _exact_fractions(probabilities: Sequence[float]) -> Column:
+    """The probabilities in ascending order, each as ``a/b`` with its ``place`` as given."""
     if not probabilities or not all(0 <= each <= 1 for each in probabilities):
         raise ValueError(f"expected probabilities between 0 and 1, not {probabilities}")
-    exact = [Fraction(each).limit_denominator(10**6) for each in probabilities]
-    listed = json.dumps([{"a": each.numerator, "b": each.denominator} for each in exact])
-    return F.from_json(F.lit(listed), "array<struct<a: bigint, b: bigint>>")
+    exact = sorted((_as_fraction(each), place) for place, each in enumerate(probabilities))
+    listed = json.dumps([{"place": at, "a": p.numerator, "b": p.denominator} for p, at in exact])
+    return F.from_json(F.lit(listed), "array<struct<place: int, a: bigint, b: bigint>>")
+
+
+def _as_fraction(probability: float) -> Fraction:
+    return Fraction(probability).limit_denominator(10**6)
+
+
+def _among_probabilities(cells: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Add how many quantiles lie clearly before a cell (``passed``) or not after it (``reached``).
+
+    Both come from a binary search, so a cell meets only the quantiles that it may hold.
+    """
+    ascending = double_array(sorted(map(_as_fraction, probabilities)))
+    shares = {
+        "passed": F.expr("(n_before - 2) / greatest(n_total, 1)"),
+        "reached": F.expr("(n_before + n + 2) / greatest(n_total, 1)"),
+    }
+
+    def advanced(name: str, step: int) -> Column:
+        is_below = F.get(ascending, F.col(name) + (step - 1)) < shares[name]
+        return F.col(name) + F.when(is_below, step).otherwise(0)
+
+    cells = cells.withColumns(dict.fromkeys(shares, F.lit(0)))
+    for bit in reversed(range(len(probabilities).bit_length())):
+        cells = cells.withColumns({name: advanced(name, 1 << bit) for name in shares})
+    return cells
 
 
 def _interpolate(place: Column) -> Column:

@@ -11,9 +11,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from statframe.functions.names import col, cols
 from statframe.operators.joins import fits_broadcast, join_lookup, join_on_keys, table_bytes
@@ -28,6 +28,8 @@ WHOLE = "whole"
 
 _MARKER = "_COMMITTED"
 _REVISION = "_revision"
+_BUCKET = "_bucket"
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,26 @@ class Revisions:
         filesystem.write_new_file(self.spark, f"{path}/{_MARKER}")
 
 
+class AppendLog(Revisions):
+    """Revisions that only ever add rows.
+
+    A whole one gathers just the partial ones since the whole one before it, so compacting copies
+    each row once, however long the log grows.
+    """
+
+    def pending(self) -> list[Revision]:
+        """The partial revisions that no whole one has gathered yet."""
+        return [revision for revision in super().current() if revision.kind == PARTIAL]
+
+    def current(self) -> list[Revision]:
+        """All whole revisions and the pending ones, oldest first."""
+        return [each for each in self.newest_first() if each.kind == WHOLE][::-1] + self.pending()
+
+    def superseded(self) -> list[Revision]:
+        """The partial revisions that have been gathered."""
+        return [revision for revision in super().superseded() if revision.kind == PARTIAL]
+
+
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
     return spark.read.schema(schema).parquet(*paths) if paths else from_local(spark, [], schema)
@@ -98,6 +120,9 @@ class KeyedTable:
     with null counting as least; then the one written last. Since that rule is applied on reading,
     an upsert writes only its own rows, and neither replays nor their order do harm. After
     ``compact_every`` upserts the table is written out whole, which keeps reads cheap.
+
+    Rows are stored in the order of a hash bucket of their first key column, so that Parquet's
+    statistics lead a reader of a few keys to a few pages.
     """
 
     def __init__(
@@ -121,15 +146,14 @@ class KeyedTable:
         return self._merged(self.revisions.current()).drop(_REVISION)
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The inner join of the table with ``wanted``, which is unique in the key columns ``on``.
+        """The inner join of the table with ``wanted``, which is unique in the leading keys ``on``.
 
-        Files outside the range of the wanted keys are skipped. Other rows are dropped before
+        Only the buckets of the wanted keys are read. Other rows in them are dropped before
         revisions are merged, so they are never shuffled for that.
         """
-        leading = col(on[0])
-        low, high, size = wanted.agg(F.min(leading), F.max(leading), table_bytes(wanted)).first()
-        stored = self._stored(self.revisions.current(), WHOLE, PARTIAL)
-        near = stored.where(leading.between(low, high) | leading.isNull())
+        buckets, size = wanted.agg(F.collect_set(self._bucket()), table_bytes(wanted)).first()
+        touched = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        near = self._stored(self.revisions.current(), WHOLE, PARTIAL, only=touched)
         return self._combined(join_lookup(near, wanted, on, "inner", size)).drop(_REVISION)
 
     def replace(self, rows: DataFrame) -> None:
@@ -148,19 +172,27 @@ class KeyedTable:
         """Write the table out whole, so that later reads have nothing to merge."""
         current = self.revisions.current()
         if current and current[-1].kind == PARTIAL:
-            self._commit(self._merged(current), WHOLE, current[-1].number)
+            by_bucket = self._merged(current).withColumn(_BUCKET, self._bucket())
+            self._commit(by_bucket.hint("rebalance", _BUCKET), WHOLE, current[-1].number)
+
+    def _bucket(self) -> Column:
+        leading = self.schema[self.key[0]]
+        return F.pmod(F.hash(col(leading.name).cast(leading.dataType)), _BUCKETS)
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
         with self.revisions.writing(kind, number) as path:
-            rows.write.parquet(path)
+            bucketed = rows.withColumn(_BUCKET, self._bucket())
+            bucketed.sortWithinPartitions(_BUCKET).write.parquet(path)
 
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.schema).withColumn(_REVISION, F.lit(number).cast("long"))
 
-    def _stored(self, revisions: Sequence[Revision], *kinds: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_REVISION, LongType())])
+    def _stored(
+        self, revisions: Sequence[Revision], *kinds: str, only: Column | str = "true"
+    ) -> DataFrame:
+        schema = StructType([*self.schema, *as_struct(f"{_REVISION} bigint, {_BUCKET} int")])
         paths = [revision.path for revision in revisions if revision.kind in kinds]
-        return read_folders(self.spark, paths, schema)
+        return read_folders(self.spark, paths, schema).where(only).drop(_BUCKET)
 
     def _merged(self, revisions: Sequence[Revision]) -> DataFrame:
         kinds = {revision.kind for revision in revisions}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,15 @@ def backfill(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
 
 def slices_by_time(df: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Divide a table into consecutive periods of equal length. Rows without a time come first."""
-    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), col(time))
-    least, greatest = df.agg(F.min(seconds), F.max(seconds)).collect()[0]
-    period = F.lit(0)
-    if least is not None:
-        period = F.coalesce(F.floor((seconds - least) * count / (greatest - least + 1)), period)
-    return [df.where(period == number) for number in range(count)]
+    moment, epoch = col(time), F.lit("1970-01-01").cast(df.schema[time].dataType)
+    seconds = F.timestamp_diff("SECOND", epoch, moment)
+    least, greatest = (bound or 0 for bound in df.agg(F.min(seconds), F.max(seconds)).first())
+    starts = (least + (greatest - least + 1) * number // count for number in range(1, count))
+    # Constant bounds reach the scan, which then skips the files of other periods.
+    early = [moment < F.timestamp_add("SECOND", F.lit(start), epoch) for start in starts]
+    early.append(F.lit(True))
+    periods = [moment.isNull() | early[0], *(~sooner & later for sooner, later in pairwise(early))]
+    return [df.where(period) for period in periods]
 
 
 def slices_by_hash(df: DataFrame, key: Sequence[str], count: int) -> list[DataFrame]:

@@ -5,7 +5,7 @@ Lines may arrive in any order, and more than once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from statframe.operators.lines import is_marker_or_entry, marker_tag, tag_sectio
 from statframe.operators.relational import keep
 from statframe.operators.uploads import STATUSES, UploadFormat
 from statframe.sources.local import from_local
-from statframe.sources.revisions import PARTIAL, Revisions, RunningTotals, read_folders
+from statframe.sources.revisions import (
+    PARTIAL,
+    WHOLE,
+    AppendLog,
+    Revision,
+    RunningTotals,
+    read_folders,
+)
 from statframe.sources.workspace import cached
 from statframe.streaming.job import UpsertingJob, each_record_once
 
@@ -30,15 +37,16 @@ class UploadIngest(UpsertingJob):
         doc = upload_format.doc
         super().__init__(spark, folder, f"{quoted(doc)} bigint, {counts}", [doc])
         self.format = upload_format
-        self._loads = Revisions(spark, f"{folder}/loads")
+        self.loads = AppendLog(spark, f"{folder}/loads")
+        self._parts = {"accepted": upload_format.accepted, "quarantine": upload_format.quarantined}
 
     def accepted(self) -> DataFrame:
         """The typed records so far."""
-        return self._loaded("accepted", self.format.accepted)
+        return self._loaded("accepted", self.loads.current())
 
     def quarantined(self) -> DataFrame:
         """The rejected lines so far, with their raw text and reason."""
-        return self._loaded("quarantine", self.format.quarantined)
+        return self._loaded("quarantine", self.loads.current())
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return self.format.validate(each_record_once(stream, [self.format.doc, "line_no"]))
@@ -46,16 +54,20 @@ class UploadIngest(UpsertingJob):
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes) as validated:
             # A stop may have come after the rows were committed but before the counts were.
-            if batch_id >= self._loads.next_number():
-                with self._loads.writing(PARTIAL, batch_id) as path:
-                    self.format.accepted(validated).write.parquet(f"{path}/accepted")
-                    self.format.quarantined(validated).write.parquet(f"{path}/quarantine")
+            if batch_id >= self.loads.next_number():
+                with self.loads.writing(PARTIAL, batch_id) as path:
+                    for part, select in self._parts.items():
+                        select(validated).write.parquet(f"{path}/{part}")
             self.table.upsert(self.format.status_counts(validated), batch_id)
+        if len(pending := self.loads.pending()) > self.table.compact_every:
+            with self.loads.writing(WHOLE, batch_id) as path:
+                for part in self._parts:
+                    self._loaded(part, pending).hint("rebalance").write.parquet(f"{path}/{part}")
 
-    def _loaded(self, part: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _loaded(self, part: str, loads: Sequence[Revision]) -> DataFrame:
         no_lines = from_local(self.spark, [], _line_schema(self.format.doc))
-        paths = [f"{load.path}/{part}" for load in self._loads.current()]
-        return read_folders(self.spark, paths, select(self.format.validate(no_lines)).schema)
+        schema = self._parts[part](self.format.validate(no_lines)).schema
+        return read_folders(self.spark, [f"{load.path}/{part}" for load in loads], schema)
 
 
 class PairExtraction(UpsertingJob):

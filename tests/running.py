@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from statframe.limits import Limit
 from statframe.plans.registry import jobs
@@ -59,3 +59,19 @@ class Runs:
             if settings.contains(_LABEL) and settings.apply(_LABEL) in labels:
                 plans[settings.apply(_LABEL)].append(execution.physicalPlanDescription())
         return plans
+
+
+def rows_made_by(df: DataFrame, operator: str) -> int:
+    """Compute ``df``, and add up the rows that the plan nodes with this name put out."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        named = node.nodeName().strip() == operator
+        own = node.metrics().apply("numOutputRows").value() if named else 0
+        return own + sum(count(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())

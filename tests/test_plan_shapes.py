@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from statframe.operators import lines
 from statframe.operators.glyphs import SECTION_MARKERS
+from statframe.operators.ranks import exact_summary
 from statframe.plans.registry import jobs
+from statframe.sources.tables import load_table
+from statframe.streaming.landing import slices_by_time
+from tests.running import rows_made_by
 
 NEVER = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 PYTHON = re.compile("EvalPython|InPandas|InArrow")
 JOBS_WITH_PYTHON = {
-    "school_group_apply", "score_code_listing", "text_file_lines", "trend_band_bootstrap",
+    "score_code_listing", "text_file_lines", "trend_band_bootstrap",
     "stream_csv_ingest", "stream_daily_error", "stream_feed_profile", "stream_model_refit",
     "stream_score_feed",
 }
 JOBS_WITHOUT_SHUFFLE = [
     "caption_fractions", "caption_glyph_fallback", "caption_measures", "caption_superscript",
     "car_filter_derive", "car_holdout_evaluation", "car_influence", "number_lines", "pair_reduce",
-    "script_search", "split_fields", "text_file_lines",
+    "script_search", "split_fields",
 ]
 
 
@@ -29,9 +33,10 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("limits", [{}, {"tiny_limits": True}], ids=["small", "huge"])
 @pytest.mark.parametrize("name", jobs())
-def test_no_step_is_a_cross_join_or_needless_python(runs, awkward_dir, name):
-    plans = runs(awkward_dir).plans(name)
+def test_no_step_is_a_cross_join_or_needless_python(runs, awkward_dir, name, limits):
+    plans = runs(awkward_dir, **limits).plans(name)
     assert "Scan parquet" in plans
     assert not NEVER.search(plans)
     assert bool(PYTHON.search(plans)) == (name in JOBS_WITH_PYTHON)
@@ -48,6 +53,33 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert "qsec" not in plan
 
 
+def test_a_filter_on_reduced_pairs_reaches_the_scan(spark, awkward_dir):
+    reduced = jobs()["pair_reduce"](spark, awkward_dir)
+    assert "EqualTo(pair_id,7)" in final_plan(reduced.where("pair_id = 7"))
+
+
+def test_time_slices_reach_the_scan_and_lose_no_row(spark, awkward_dir):
+    feed = load_table(spark, awkward_dir, "car_feed")
+    slices = slices_by_time(feed, "received_at", 3)
+    for each in slices:
+        assert re.search(r"PushedFilters: .*Than\w*\(received_at", final_plan(each))
+    assert sum(each.count() for each in slices) == feed.count()
+
+
+def test_files_are_dealt_to_tasks_but_their_lines_are_not_shuffled(spark, awkward_dir):
+    plan = final_plan(jobs()["text_file_lines"](spark, awkward_dir))
+    above_the_reader, _ = plan.split("MapInArrow")
+    assert "Exchange" not in above_the_reader
+
+
+def test_quantile_candidates_grow_with_the_probabilities_and_not_with_the_table(spark):
+    probabilities = [number / 200 for number in range(200, -1, -1)]
+    for size in (20_001, 200_001):
+        summary = exact_summary(spark.range(size), "id", [], probabilities, "interpolated")
+        assert 201 <= rows_made_by(summary, "Generate") <= 6 * 201
+        assert summary.first().quantiles == pytest.approx([p * (size - 1) for p in probabilities])
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(jobs()["largest_residuals"](spark, awkward_dir))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -18,6 +18,7 @@ from statframe.streaming.job import StreamJob
 from statframe.streaming.landing import Landing
 from statframe.streaming.lines import PairExtraction, UploadIngest
 from tests.comparing import assert_rows
+from tests.running import rows_made_by
 
 FEED = "id long, make string, x double, y double, at timestamp_ntz"
 LINES = "doc long, line_no long, line_text string"
@@ -102,6 +103,27 @@ def test_ingest_survives_a_stop_between_its_two_commits(spark, tmp_path, monkeyp
     assert_rows(job.quarantined(), bad)
 
 
+def test_loads_are_gathered_once_each_and_lose_nothing(spark, tmp_path):
+    job = UploadIngest(spark, str(tmp_path), UploadFormat("doc", "name string, age double"))
+    job.table.compact_every = 1
+    for doc in range(5):
+        deliver(job, LINES, [(doc, 2, "Ann;12"), (doc, 3, "cut off")])
+    loads = [(load.number, load.kind) for load in job.loads.current()]
+    assert loads == [(1, "whole"), (3, "whole"), (4, "partial")]
+    assert [load.number for load in job.loads.superseded()] == [3, 2, 1, 0]
+    assert_rows(job.accepted(), [(doc, 2, "Ann", 12.0) for doc in range(5)])
+    assert job.quarantined().count() == 5
+
+
+def test_a_small_batch_skips_the_documents_that_it_does_not_touch(spark, tmp_path):
+    job = PairExtraction(spark, str(tmp_path), "doc", SECTION_MARKERS)
+    history = ["id div 10 AS doc", "id % 10 AS line_no", "'subscript' AS line_text", "'B' AS tag"]
+    job.table.upsert(spark.range(1_000_000).selectExpr(*history))
+    context = job._with_stored_context(from_local(spark, [(70_007, 11, "'k': 'v'")], LINES))
+    assert 10 <= rows_made_by(context, "Scan parquet") < 150_000
+    assert context.count() == 11
+
+
 def test_a_late_marker_retags_only_the_entries_it_governs(spark, tmp_path):
     job = PairExtraction(spark, str(tmp_path), "doc", SECTION_MARKERS)
 
