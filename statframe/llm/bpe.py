@@ -79,9 +79,10 @@ class Codec:
         letters = _spell(bytes(range(256)))
         self._inner_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
         self._final_ids = np.array([vocabulary[letter + suffix] for letter in letters], np.int32)
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
-        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
-        self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
+        listed = spec["model"]["merges"]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
+        self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in merges])
+        self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int32)
 
         by_id = {number: token for token, number in (vocabulary | self._special).items()}
         tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
@@ -168,7 +169,8 @@ class Codec:
                 words.append(_SPECIAL + part.encode())
                 continue
             normal = self._library.normalizer.normalize_str(part) if self._drops_spaces else part
-            words += [_read(word) for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
+            spelled = self._library.pre_tokenizer.pre_tokenize_str(normal)
+            words += [_read(word) for word, _ in spelled]
         return words
 
     def _merge_alone(self, word: bytes) -> list[int]:

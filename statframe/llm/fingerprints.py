@@ -106,5 +106,5 @@ def _draw(terms: DataFrame, samples: int) -> DataFrame:
 
 
 def _once(value: Column) -> Column:
-    """``value`` as a generator, which the optimiser does not copy into the expressions that use it."""
+    """``value`` as a generator, so that the optimiser does not copy it to where it is used."""
     return F.explode_outer(F.array(value))

@@ -187,8 +187,8 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._pieces.append(None)
-            ended = _ENDED_BY.get(tag, ())
-            while (block := self._open[self._open[-1].block_depth]).tag == "p" or block.tag in ended:
+            ended = ("p", *_ENDED_BY.get(tag, ()))
+            while (block := self._open[self._open[-1].block_depth]).tag in ended:
                 self._close_from(block.block_depth)
         elif tag == "a":
             self._end(tag)
@@ -213,7 +213,8 @@ class Page:
         depths = self._depths[tag]
         if tag in _BLOCKS:
             self._pieces.append(None)
-        if depths and (tag in _BLOCKS or tag in _FURNITURE or depths[-1] > self._open[-1].block_depth):
+        ends_blocks = tag in _BLOCKS or tag in _FURNITURE
+        if depths and (ends_blocks or depths[-1] > self._open[-1].block_depth):
             self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:

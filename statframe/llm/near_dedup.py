@@ -173,7 +173,8 @@ def _shared_weights(members: DataFrame, bodies: DataFrame, rules: NearRules) ->
 
     texts = members.select("node", "root").distinct().join(bodies, "node")
     listed = map_slices(texts, shingles, "node bigint, root bigint, shingle bigint, weight double")
-    return _in_several_classes(listed, "shingle").groupBy("node").agg(F.sum("weight").alias("shared"))
+    shared = _in_several_classes(listed, "shingle")
+    return shared.groupBy("node").agg(F.sum("weight").alias("shared"))
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,8 @@ def stored_with_serials(df: DataFrame, label: str, compression: str | None = Non
 
     The numbers are arbitrary, but once written they no longer change when a task is repeated.
     """
-    return working_copy(df.withColumn("serial", F.monotonically_increasing_id()), label, compression)
+    numbered = df.withColumn("serial", F.monotonically_increasing_id())
+    return working_copy(numbered, label, compression)
 
 
 def running_total(df: DataFrame, order: Sequence[str], weight: Column) -> tuple[DataFrame, int]:

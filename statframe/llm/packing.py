@@ -95,7 +95,7 @@ def pack(
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """``(sequence_id, n_tokens, piece_offsets, ids)``: the pieces joined and padded to ``window``."""
+    """``(sequence_id, n_tokens, piece_offsets, ids)``: pieces joined and padded to ``window``."""
     joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)")
     return pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

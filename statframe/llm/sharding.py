@@ -74,7 +74,8 @@ class Permutation:
         return _cell(row, place)
 
     def _shift(self, key: Column, half: Column, modulus: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.seed).cast("bigint"), key.cast("bigint"), half), modulus)
+        seed = F.lit(self.seed).cast("bigint")
+        return F.pmod(F.xxhash64(seed, key.cast("bigint"), half), modulus)
 
 
 def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:

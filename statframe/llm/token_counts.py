@@ -36,7 +36,7 @@ def length_histogram(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def with_suffix_sums(counts: DataFrame) -> DataFrame:
-    """The histogram of ``(n_tokens, documents)``. Lengths may repeat, so histograms can be added."""
+    """The histogram of ``(n_tokens, documents)``, such as the union of several histograms."""
     length = F.col("n_tokens")
     bars = counts.groupBy(length).agg(F.sum("documents").alias("documents"))
     bars = bars.withColumns(

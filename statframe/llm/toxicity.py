@@ -3,9 +3,9 @@
 A word scores the log-odds of toxic against clean text, estimated under a Dirichlet prior centred on
 the pooled frequencies (Monroe, Colaresi and Quinn, 2008). Word beginnings are scored too, which
 catches unseen inflections and compounds. In ``n`` clean words, about ``K n exp(-S)`` segments reach
-the score ``S`` (Karlin and Altschul, 1990). That extreme-value law, with ``K`` fitted to the labels,
-says which passages are significant and turns them into one probability. A short passage is thus
-found in a long text, and length alone does not make a text toxic.
+the score ``S`` (Karlin and Altschul, 1990). That extreme-value law, with ``K`` fitted to the
+labels, says which passages are significant and turns them into one probability. A short passage is
+thus found in a long text, and length alone does not make a text toxic.
 """
 
 from __future__ import annotations
@@ -154,12 +154,13 @@ def _without_near_copies(examples: DataFrame, max_examples: int) -> DataFrame:
 
     def sketch(texts: pa.Array) -> Columns:
         offsets, shingles, _ = shingle_counts(texts, 5)
-        return [[each[:_SKETCH_SHINGLES] for each in np.split(shingles.view(np.int64), offsets[1:-1])]]
+        ascending = np.split(shingles.view(np.int64), offsets[1:-1])
+        return [[each[:_SKETCH_SHINGLES] for each in ascending]]
 
     named = examples.withColumn("example", F.xxhash64("text", "toxic"))
     sketches = derive_columns(named, ["text"], sketch, "sketch array<bigint>")
-    claims = sketches.select("example", "toxic", F.size("sketch").alias("size"), F.explode("sketch"))
-    owners = claims.groupBy("col", "toxic").agg(
+    claims = sketches.withColumns({"size": F.size("sketch"), "shingle": F.explode("sketch")})
+    owners = claims.groupBy("shingle", "toxic").agg(
         F.min("example").alias("example"), F.min_by("size", "example").alias("size")
     )
     original = owners.groupBy("example", "size").count().where("2 * count > size")

@@ -11,7 +11,6 @@ import io
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain, groupby
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,7 +24,7 @@ from statframe.llm.corpus import smallest_first, text_or_empty
 from statframe.llm.ordering import stored_with_serials
 from statframe.llm.tasks import map_batches
 from statframe.llm.warc_format import Header, read_records, write_record
-from statframe.sources.filesystem import exists, make_folder, qualified
+from statframe.sources.filesystem import arrow_uri, exists, make_folder, qualified
 from statframe.sources.workspace import working_copy
 
 CHUNK_BYTES = 64 << 10
@@ -62,7 +61,8 @@ def page_chunks(
         {"digest": F.sha2("payload", 256), "size": F.length("payload")}
     )
     large = F.col("size") >= revisit_bytes
-    rows = stored_with_serials(sized.withColumn("payload", F.when(~large, F.col("payload"))), "pages")
+    if_small = F.when(~large, F.col("payload"))
+    rows = stored_with_serials(sized.withColumn("payload", if_small), "pages")
     first = F.min(smallest_first("page_id", "url", "serial", "size")).alias("first")
     originals = rows.where(large).groupBy("digest").agg(first).select("digest", "first.*")
     payloads = sized.where(large).select("digest", "payload").dropDuplicates(["digest"])
@@ -116,7 +116,7 @@ def write_archives(
         records = groupby(_rows(batches), lambda row: Header(*row[:-1]))
         for first in records:
             path = f"{folder}/{uuid4().hex}.warc.gz"
-            file_system, name = _locate(path)
+            file_system, name = fs.FileSystem.from_uri(arrow_uri(path))
             with file_system.open_output_stream(name, None, _BUFFER_BYTES) as stream:
                 for count, (header, rows) in enumerate(chain([first], records), start=1):
                     write_record(stream, header, (row[-1] for row in rows), gzip_level)
@@ -144,7 +144,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path,) in _rows(batches):
-            file_system, name = _locate(path)
+            file_system, name = fs.FileSystem.from_uri(arrow_uri(path))
             with io.BufferedReader(file_system.open_input_stream(name), _BUFFER_BYTES) as stream:
                 rows, size = [], 0
                 for header, chunk in read_records(stream, chunk_bytes):
@@ -196,10 +196,6 @@ def _record_id(series: str, serial: str) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, 128):

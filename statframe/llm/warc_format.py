@@ -1,4 +1,4 @@
-"""WARC 1.1 records as streams of chunks. No function here holds more than one chunk of a payload."""
+"""WARC 1.1 records as streams. No function here holds more than one chunk of a payload."""
 
 from __future__ import annotations
 
@@ -101,9 +101,10 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[Header, C
 
 
 def _read_header(stream: BinaryIO) -> Header:
-    lines = re.split(r"\r?\n(?![ \t])", _read_head(stream, _LONGEST_HEAD_BYTES).decode(errors="replace"))
-    pairs = (line.partition(":") for line in lines)
-    fields = {name.lower(): re.sub(r"\r?\n[ \t]+", " ", value).strip(" \t") for name, _, value in pairs}
+    head = _read_head(stream, _LONGEST_HEAD_BYTES).decode(errors="replace")
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", head)
+    pairs = (line.partition(":") for line in unfolded.split("\n"))
+    fields = {name.lower(): value.strip(" \t\r") for name, _, value in pairs}
     if not fields.get("content-length", "").isdecimal():
         raise CorruptRecordError(f"record {fields.get('warc-record-id')} has no valid length")
     block_bytes = int(fields["content-length"])
