@@ -79,6 +79,10 @@ class _Kind(NamedTuple):
     bonus: float
 
 
+# The page as a whole wins only if no container holds the better part of its prose.
+_WHOLE_PAGE = _Kind("body", furniture=False, foreign=False, bonus=0.8)
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
@@ -103,7 +107,7 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
-        self._root = _Element("body", _Kind("body", False, False, 1.0), None, 0, False, 0)
+        self._root = _Element("body", _WHOLE_PAGE, None, 0, False, 0)
         self._elements, self._open = [self._root], [self._root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._paths: dict[tuple[int, str], int] = {(-1, "body"): 0}

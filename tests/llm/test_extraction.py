@@ -71,7 +71,7 @@ def test_a_host_outvotes_a_page_that_misleads(spark, any_limits):
     def page(number: int, article: str) -> str:
         return f'<div class="b">{prose(0, 30)}</div><div id="n{number}" class="a">{article}</div>'
 
-    rows = [(at, f"https://News.test:8{at}/{at}", page(at, prose(at, 150))) for at in range(1, 9)]
+    rows = [(at, f"https://News.test:8{at}/{at}", page(at, prose(at, 90))) for at in range(1, 9)]
     rows += [(10, "http://www.news.test", page(10, "Brief.")), (11, "//news.test/", "<p>Plain.")]
     rows += [(12, "https://alone.test/", page(12, "Brief.")), (13, None, page(13, "Brief."))]
     rows += [(at, f"http://h{at // 2}.test", "<main>Other.</main>") for at in range(20, 40)]
