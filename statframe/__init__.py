@@ -52,7 +52,7 @@ from statframe.sources.csv import read_csv, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.local import from_local
 from statframe.sources.text import read_lines
-from statframe.sources.workspace import snapshot
+from statframe.sources.workspace import snapshot, tidied_up
 
 __version__ = "0.1.0"
 
@@ -118,6 +118,7 @@ __all__ = [
     "split_exact",
     "split_fields",
     "tag_sections",
+    "tidied_up",
     "transliterate",
     "trend_band",
     "where_equal",

@@ -25,6 +25,7 @@ from statframe.session import build_session
 from statframe.sources import catalog
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.tables import SCHEMAS
+from statframe.sources.workspace import tidied_up
 from statframe.streaming.landing import Landing
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -42,11 +43,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("statframe").setLevel(logging.INFO)
-    result = args.command(build_session(args.local), args)
-    if args.output is None:
-        result.show(truncate=60)
-    else:
-        result.write.parquet(args.output)
+    spark = build_session(args.local)
+    with tidied_up(spark):
+        result = args.command(spark, args)
+        if args.output is None:
+            result.show(truncate=60)
+        else:
+            result.write.parquet(args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:

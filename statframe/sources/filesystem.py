@@ -12,14 +12,15 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, so that two spellings of one place compare equal."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -30,13 +31,13 @@ def arrow_uri(qualified_path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -44,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds anything that Spark's readers would not skip as hidden."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return False
     entries = file_system.listStatusIterator(hadoop_path)
@@ -56,7 +57,7 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents, if absent."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
 
 
@@ -78,10 +79,10 @@ def move_into_place(spark: SparkSession, draft: str, path: str, replace: bool =
     """Rename a finished file or folder. To ``replace`` is to :func:`set_aside` what was there."""
     if replace:
         set_aside(spark, path)
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
-    if not file_system.rename(_resolve(spark, draft)[1], target):
+    if not file_system.rename(resolve(spark, draft)[1], target):
         raise OSError(f"could not move {draft} to {path}")
 
 
@@ -92,7 +93,7 @@ def write_new_file(
     if not replace and exists(spark, path):
         raise FileExistsError(path)
     draft = hidden_sibling(spark, path, "draft")
-    file_system, hadoop_path = _resolve(spark, draft)
+    file_system, hadoop_path = resolve(spark, draft)
     stream = file_system.create(hadoop_path, False)
     try:
         stream.write(content.encode() if isinstance(content, str) else content)

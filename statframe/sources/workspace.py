@@ -6,16 +6,20 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from statframe.session import runs_in_one_process
+from statframe.sources.filesystem import resolve
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -44,6 +48,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/statframe/{unique_name(label)}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that is needed only until a result is stored. See :func:`tidied_up`."""
+    folder = new_folder(spark, label)
+    _working_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def tidied_up(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the working folders that this thread made inside it.
+
+    Results that still read them must be written or collected before then.
+    """
+    made: list[str] = []
+    token = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(token)
+        for folder in made:
+            file_system, hadoop_path = resolve(spark, folder)
+            file_system.delete(hadoop_path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage. Meant for summaries."""
     shared_folder(df.sparkSession)
@@ -52,7 +80,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def working_copy(df: DataFrame, label: str = "copy", compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but in Parquet, so later scans read only the columns they use."""
-    folder = new_folder(df.sparkSession, label)
+    folder = working_folder(df.sparkSession, label)
     df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

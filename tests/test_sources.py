@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from statframe.plans.car_study import run_car_study
-from statframe.sources import catalog, jdbc, workspace
+from statframe.sources import catalog, filesystem, jdbc, workspace
 from statframe.sources.catalog import Namespace
 from statframe.sources.csv import read_csv, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
@@ -156,6 +156,16 @@ def test_study_finishes_over_the_leftovers_of_stopped_writes(spark, sample_dir,
     assert [catalog.describe_table(spark, name).provider for name in tables] == ["orc"] * 5
 
 
+def test_only_the_working_copies_of_a_block_are_removed_with_it(spark):
+    before = workspace.working_copy(spark.range(3))
+    with workspace.tidied_up(spark):
+        inside, result = workspace.working_copy(before), workspace.new_folder(spark, "result")
+        files = inside.inputFiles()
+        inside.write.parquet(result)
+    assert not any(filesystem.exists(spark, file) for file in files)
+    assert_rows(spark.read.parquet(result), before)
+
+
 def test_snapshot_outlives_its_source(spark, namespace):
     name = namespace.table("source")
     workspace.snapshot(catalog.save_managed(spark.range(3), name), "kept")
