@@ -8,17 +8,31 @@ from pyspark.sql import functions as F
 from statframe.functions.names import col
 from statframe.operators.joins import fits_broadcast
 from statframe.operators.relational import first_per_key
+from statframe.sources.filesystem import resolve
 from statframe.sources.workspace import working_copy
 
+_SMALL_FILE_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 2 << 20
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with all the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with all the columns it has.
+
+    A single small file is dealt to several tasks, since one task reads a whole Parquet row group.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    file_system, hadoop_path = resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    if status.isFile() and status.getLen() <= _SMALL_FILE_BYTES:
+        tasks = min(status.getLen() // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+        return table.repartition(tasks) if tasks > 1 else table
+    return table
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(col(column).cast("string"), F.lit(""))
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(col(column).cast("string")), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

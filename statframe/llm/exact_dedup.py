@@ -20,7 +20,7 @@ from statframe.llm.corpus import kept_rows, text_or_empty
 from statframe.llm.ordering import stored_with_serials
 from statframe.operators.joins import join_on_keys
 from statframe.sources.filesystem import list_names, write_new_file
-from statframe.sources.workspace import new_folder, unique_name, working_copy
+from statframe.sources.workspace import unique_name, working_copy, working_folder
 
 # The directory, which is collected and broadcast, has at most 2**20 slots. Then buckets just grow.
 _MAX_DEPTH = 20
@@ -137,7 +137,7 @@ class HashIndex:
         return self.spark.read.schema(_ENTRY).parquet(*paths)
 
     def _slots(self, directory: Directory) -> DataFrame:
-        path = f"{new_folder(self.spark, 'directory')}.json"
+        path = f"{working_folder(self.spark, 'directory')}.json"
         write_new_file(self.spark, path, directory.as_json_lines())
         return self.spark.read.json(path, _SLOT)
 
@@ -195,7 +195,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     other columns are ignored, and an empty table stays empty.
     """
     spark = docs.sparkSession
-    return HashIndex(spark, new_folder(spark, "hash_index")).add(docs)
+    return HashIndex(spark, working_folder(spark, "hash_index")).add(docs)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statframe.llm.corpus import id_and_text, load_corpus_table
 from statframe.llm.exact_dedup import exact_duplicates
 from statframe.llm.extraction import extract_main_text
+from statframe.llm.fingerprints import fingerprint
 from statframe.llm.near_dedup import near_duplicates
 from statframe.llm.packing import PackingRules, pack
 from statframe.llm.sharding import assign_shards
@@ -66,6 +67,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, so that any two can later be compared without their texts."""
+    return fingerprint(_documents(spark, data_dir))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, each payload once, and list the records that are read back."""
     pages, folder = load_corpus_table(spark, data_dir, "pages"), new_folder(spark, "archives")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from statframe.llm import fingerprint, likeness
+from statframe.llm.__main__ import main
 from statframe.sources.local import from_local
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, generalised_jaccard, prose
@@ -74,3 +75,9 @@ def test_keys_of_any_name_are_carried_and_an_empty_table_stays_empty(no_document
     prints = fingerprint(no_documents, ["weight", "content"])
     assert prints.columns == ["weight", "content", "fingerprint"]
     assert prints.isEmpty()
+
+
+def test_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "a b a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document_fingerprints", str(tmp_path), f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, brute_force_fingerprint("a b a", 64))])

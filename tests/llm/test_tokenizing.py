@@ -114,3 +114,9 @@ def test_job_reports_the_digests_of_the_librarys_results(spark, sample_dir):
 
     expected = [(key, len(ids), *digests(ids)) for key, ids in zip(keys, library_ids(originals))]
     assert_rows(jobs.document_tokens(spark, sample_dir), expected)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, lexicon):
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    assert_rows(encode(broken, lexicon), [library_ids(["a\N{REPLACEMENT CHARACTER}b"])])
