@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statframe.llm import drop_exact_duplicates, drop_near_duplicates, drop_toxic
 from statframe.llm.corpus import load_corpus_table
 from statframe.llm.jobs import toxicity_model, training_pieces
-from statframe.sources.workspace import working_copy
+from statframe.sources.workspace import new_folder, tidied_up
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,5 +49,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in the folder ``sf_dir``."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = working_copy(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with tidied_up(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
