@@ -24,7 +24,7 @@ from statframe.sources.workspace import unique_name, working_copy, working_folde
 
 # The directory, which is collected and broadcast, has at most 2**20 slots. Then buckets just grow.
 _MAX_DEPTH = 20
-# A key is reduced before the shuffle if it has more than this share of the bytes, at the least.
+# The bar for a hot key rises until at most this many can pass it, which bounds their broadcast.
 _MOST_HOT_KEYS = 1 << 16
 _ENTRY_OVERHEAD_BYTES = 64
 _SLOT = "slot bigint, bucket int, batch string"
@@ -151,13 +151,17 @@ class HashIndex:
         return self._read_buckets({bucket: directory.batches.pop(bucket) for bucket in filled})
 
     def _split_overfull(self, directory: Directory, loads: DataFrame) -> list[int]:
-        """Split until no bucket with several keys is overfull; return those that get entries."""
+        """Split until no bucket is overfull, and return those that get entries.
+
+        A bucket's largest text does not count, since no split could make it smaller.
+        """
+        movable = F.sum("bytes") - F.max("bytes")
         while True:
             routed = _route(loads, self._slots(directory), directory.depth)
-            buckets = routed.groupBy("bucket").agg(F.sum("bytes"), F.count("*")).collect()
+            buckets = routed.groupBy("bucket").agg(movable).collect()
             before = list(directory.slots)
-            for bucket, size, keys in buckets:
-                if keys > 1:
+            for bucket, size in buckets:
+                if size > self.bucket_bytes:
                     directory.split(bucket, ceil(log2(size / self.bucket_bytes)))
             if directory.slots == before:
                 return [row.bucket for row in buckets]

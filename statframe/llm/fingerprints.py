@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.names import col, cols
 from statframe.llm.corpus import text_or_empty
+from statframe.operators.relational import expand_range
 
 _SAMPLE_BITS = 16
 _SAMPLE_MASK = (1 << _SAMPLE_BITS) - 1
@@ -42,7 +43,7 @@ def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int
     )
     digits = f"transform(draws, draw -> lpad(hex(nvl(draw, 0) & {_SAMPLE_MASK}), 4, '0'))"
     prints = winners.withColumn("fingerprint", F.lower(F.array_join(F.expr(digits), "")))
-    every_row = prints.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    every_row = expand_range(prints, F.lit(1), "rows", "row", spread=False)
     return every_row.select(*carried, "fingerprint").toDF(*keys, "fingerprint")
 
 

@@ -25,7 +25,7 @@ from statframe.llm.corpus import text_or_empty
 from statframe.llm.tasks import derive_columns, map_slices
 from statframe.llm.transducer import Transducer
 from statframe.sources.filesystem import qualified, write_new_file
-from statframe.sources.workspace import new_folder, unique_name
+from statframe.sources.workspace import new_folder, unique_name, working_copy
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Work is done once per distinct word of a slice, so large slices pay.
@@ -71,7 +71,7 @@ def compile_lexicon(
     )
     short = counts.where(F.length("word").between(1, SHORT_WORD_BYTES))
     repeated = short.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    ranked = repeated.orderBy(F.desc("n"), "word").limit(words)
+    ranked = _most_frequent(working_copy(repeated, "words"), words)
     frequent = ranked.select("word").toArrow()["word"].combine_chunks().cast(pa.binary())
 
     definition = _read_definition(tokenizer_file)
@@ -114,6 +114,17 @@ def count_tokens(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _from_text(docs, lengths, "n_tokens bigint")
 
 
+def _most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """A histogram of the counts finds the bar first, so that not every partition sends its best."""
+    grade = F.floor(8 * F.log2("n"))
+    found = 0
+    for least, size in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+        if (found := found + size) >= words:
+            counts = counts.where(grade >= least)
+            break
+    return counts.orderBy(F.desc("n"), "word").limit(words)
+
+
 def _from_text(docs: DataFrame, function, fields: str) -> DataFrame:
     whole = docs.withColumn("text", text_or_empty())
     return derive_columns(whole, ["text"], function, fields, TOKENIZING_SLICE_BYTES)

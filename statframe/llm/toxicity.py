@@ -100,7 +100,9 @@ def fit_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     marks = known.agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))
-    sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = marks.where(lot * marks.count() <= 2 * max_examples)
+    sample = likely.orderBy(lot, "doc_id").limit(max_examples)
     labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id").select("text", "toxic")
     examples = working_copy(labelled.distinct(), "examples", "zstd")
     examples = _without_near_copies(examples, max_examples)

@@ -42,9 +42,9 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("key_bits", [64, 3])
 def test_splits_and_colliding_keys_change_no_result(spark, tmp_path, key_bits):
-    docs, index = documents(spark, MANY), HashIndex(spark, str(tmp_path), 1200, key_bits)
+    docs, index = documents(spark, MANY), HashIndex(spark, str(tmp_path), 250, key_bits)
     assert_rows(index.add(docs), expected_for(docs))
-    assert index.directory().depth >= (3 if key_bits == 64 else 1)
+    assert index.directory().depth >= (5 if key_bits == 64 else 2)
     longest_chain = index.entries().agg(F.max("link")).first()[0]
     assert (longest_chain > 1) == (key_bits == 3)
 
