@@ -65,10 +65,13 @@ _FURNITURE_WORDS = set(
 _FOREIGN_WORDS = set(
     "comment comments discussion disqus recommended related replies reply responses".split()
 )
-_CONTENT_WORDS = set("article content entry main post story text".split())
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main", "text"}
 
 # A container passes only this share of its score upwards, so the tightest one wins.
 _INHERITED = 0.75
+# An element with a main heading and no more text than this is just the title of its parent.
+_TITLE_CHARACTERS = 300
 _MENU_LINKS, _MENU_LINK_SHARE = 2, 0.7
 
 
@@ -199,7 +202,7 @@ class Page:
         elif attributes.endswith("/"):
             return
         parent, depth = self._open[-1], len(self._open)
-        kind = _kind_of(tag, attributes, bool(self._depths["article"]))
+        kind = _kind_of(tag, attributes, bool(self._depths["article"] or self._depths["main"]))
         path = parent.path
         if tag in _CONTAINERS:
             step = kind.step
@@ -228,9 +231,7 @@ class Page:
     def _score(self) -> None:
         for element in self._elements[:0:-1]:
             parent = element.parent
-            element.holds_article |= element.tag == "main" or (
-                element.titled and element.kind.bonus > 1
-            )
+            element.holds_article |= _is_article(element)
             # A form or a class like "sidebar-layout" may wrap the whole page.
             if element.holds_article and not element.kind.foreign:
                 element.dropped = False
@@ -241,12 +242,21 @@ class Page:
                 parent.linked_characters += element.linked_characters
                 parent.links += element.links
                 parent.score += element.score * (_INHERITED if element.tag in _CONTAINERS else 1)
-                parent.titled |= element.tag == "h1" or (element.titled and element.tag == "header")
+                parent.titled |= _is_title(element)
                 parent.holds_article |= element.holds_article
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
 
 
+def _is_title(element: _Element) -> bool:
+    return element.tag == "h1" or (element.titled and element.characters <= _TITLE_CHARACTERS)
+
+
+def _is_article(element: _Element) -> bool:
+    named_so = element.kind.bonus > 1 and not element.kind.furniture and not _is_title(element)
+    return element.tag == "main" or (element.titled and (element.tag == "article" or named_so))
+
+
 def _is_menu(element: _Element) -> bool:
     return (
         element.links >= _MENU_LINKS
@@ -281,8 +291,10 @@ def _kind_of(tag: str, source: str, in_article: bool) -> _Kind:
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
     foreign = hidden or tag == "aside" or bool(words & _FOREIGN_WORDS)
-    # The header of an article holds its title, unlike that of the page.
-    signs = (words & _FURNITURE_WORDS | {tag} & _FURNITURE) - ({"header"} if in_article else set())
+    signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+    if in_article or words & _ARTICLE_WORDS:
+        # The header of an article holds its title, unlike that of the page.
+        signs.discard("header")
     bonus = 2.5 if tag == "article" else 1.25 if tag == "main" or words & _CONTENT_WORDS else 1.0
     general = sorted({re.sub(r"\d+|>", "#", name.lower()) for name in names})
     return _Kind(".".join([tag, *general]), foreign or bool(signs), foreign, bonus)

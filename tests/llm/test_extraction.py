@@ -33,6 +33,9 @@ LAYOUTS = [
     f'<form><div class="layout-sidebar"><article>{BODY}</article>{FURNITURE}</div></form>',
     f'<body class="sidebar"><div class="has-sidebar">{BODY}</div><div role=navigation>Go</div>',
     f"<ul><li>{LINKS}</ul><h1>Title</h1>{FIRST}<br>\n<br>{SECOND}",
+    '<div class="main-header"><div class="content"><h1>Site</h1></div></div>' + BODY,
+    '<div class="post"><div class="post-header"><h1>Title</h1></div>'
+    f'<div class="post-text"><p>{FIRST}<p>{SECOND}</div></div><div>Follow us</div>',
 ]
 
 
