@@ -175,6 +175,12 @@ class KeyedTable:
             by_bucket = self._merged(current).withColumn(_BUCKET, self._bucket())
             self._commit(by_bucket.hint("rebalance", _BUCKET), WHOLE, current[-1].number)
 
+    def keep_reads_local(self) -> None:
+        """Compact if more keys have changed than can be broadcast, so that no read shuffles all."""
+        changes = self._stored(self.revisions.current(), PARTIAL)
+        if not fits_broadcast(keep(changes, *self.key)):
+            self.compact()
+
     def _bucket(self) -> Column:
         leading = self.schema[self.key[0]]
         return F.pmod(F.hash(col(leading.name).cast(leading.dataType)), _BUCKETS)

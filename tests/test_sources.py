@@ -311,6 +311,16 @@ def test_keyed_table_keeps_the_greatest_row_across_compactions(spark, tmp_path,
     assert [revision.number for revision in table.revisions.superseded()] == [4, 3, 2, 2, 1, 0]
 
 
+def test_many_changed_keys_are_merged_on_writing_and_not_on_reading(spark, tmp_path, tiny_limits):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(50))
+    for changed, revisions in [(2, 2), (60, 1)]:
+        table.upsert(spark.range(changed))
+        table.keep_reads_local()
+        assert len(table.revisions.current()) == revisions
+    assert_rows(table.read(), spark.range(60))
+
+
 def test_a_stop_during_an_upsert_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(3))
