@@ -5,11 +5,13 @@ weighted word shingles reaches the threshold. Classes are the connected componen
 No bucket is capped, and none is expanded into all its pairs:
 
 1. Equal texts become one node.
-2. Each member of a bucket is compared with the bucket's most central member. That settles the
-   buckets whose members end up in one class, however large they are.
+2. Each node is compared with the most central node of its buckets. That settles the buckets whose
+   members end up in one class, however large they are.
 3. In the other buckets, only a link between classes can still change anything, and it can rest
-   only on shingles that occur in several classes. The weight of those bounds each text's
-   similarity from above, and just the pairs that this bound cannot rule out are compared.
+   only on shingles that occur in several classes. The weight of those bounds a text's similarity
+   from above, which rules out texts that merely share a passage.
+4. The outsiders that remain meet the rest of their buckets in tiles of bounded size, each of which
+   returns just the links that join classes.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ from statframe.llm.darts import band_keys, dart_signatures
 from statframe.llm.ordering import stored_with_serials
 from statframe.llm.ragged import as_lists
 from statframe.llm.tasks import Columns, derive_columns, map_slices
+from statframe.llm.tiles import spanning_links
 from statframe.llm.words import WeightedSets, shingle_counts
 from statframe.operators.joins import join_lookup
 from statframe.sources.workspace import working_copy
 
-# A text that is in more pairs than this is sent to several tasks.
-_PAIRS_PER_COPY = 256
+# Either side of a tile has about this shingle weight, where each text counts for a little more.
+_TILE_WEIGHT = 500_000
+_WEIGHT_PER_TEXT = 100
 _SIGNING_SLICE_BYTES = 256 << 10
 _ROUNDING = 1e-9
 
@@ -88,12 +92,12 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
 
     needed = working_copy(nodes.join(members, "node", "semi").select("digest", "node"), "needed")
     found = join_lookup(texts.drop("doc_id"), needed, ["digest"], "inner")
-    bodies = working_copy(found.select("node", "text").dropDuplicates(["node"]), "bodies")
+    bodies = working_copy(found.select("node", "text").dropDuplicates(["node"]), "bodies", "zstd")
 
-    roots = connected_components(_confirmed(_central_pairs(members, rules), bodies, rules))
-    doubtful = working_copy(_pairs_across_classes(members, roots, bodies, rules), "pairs")
-    if not doubtful.isEmpty():
-        roots = connected_components(roots.union(_confirmed(doubtful, bodies, rules)))
+    roots = connected_components(_links(_seat_around_centres(members), bodies, rules))
+    outsiders = _seat_outsiders(members, roots, bodies, rules)
+    if not outsiders.isEmpty():
+        roots = connected_components(roots.union(_links(outsiders, bodies, rules)))
     return _classes(rows, _with_roots(nodes, roots))
 
 
@@ -122,20 +126,22 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket").withColumn("centrality", centrality).drop("count")
 
 
-def _central_pairs(members: DataFrame, rules: NearRules) -> DataFrame:
-    """Each member with the one of its bucket that shares the most buckets with others."""
-    central = F.max(F.struct("centrality", "node", "weight")).alias("centre")
+def _seat_around_centres(members: DataFrame) -> DataFrame:
+    """Each node asks those for which it is the bucket mate that has the most bucket mates."""
+    central = F.max(F.struct("centrality", "node")).alias("centre")
     joined = members.join(members.groupBy("bucket").agg(central), "bucket")
-    weights = ("weight", "centre.weight")
-    possible = joined.where(rules.reached_by(F.least(*weights), F.greatest(*weights)))
-    pairs = possible.selectExpr("node AS one", "centre.node AS other").where("one <> other")
-    return working_copy(pairs.distinct(), "pairs")
+    nodes = joined.groupBy("node", "weight").agg(
+        F.max("centre")["node"].alias("centre"), F.collect_list("bucket").alias("buckets")
+    )
+    meeting = F.explode(F.array_distinct(F.array("node", "centre"))).alias("meeting")
+    seats = nodes.select(meeting, "node", F.col("node").alias("root"), "weight", "buckets")
+    return _in_tiles(seats.withColumn("asks", F.expr("node = meeting")))
 
 
-def _pairs_across_classes(
+def _seat_outsiders(
     members: DataFrame, roots: DataFrame, bodies: DataFrame, rules: NearRules
 ) -> DataFrame:
-    """The pairs that share a bucket, lie in different classes and may reach the threshold."""
+    """Buckets with the same largest class meet, and their members outside that class ask."""
     placed = _with_roots(members.drop("centrality"), roots)
     mixed = working_copy(_in_several_classes(placed, "bucket"), "mixed")
     weight, shared = F.col("weight"), F.col("shared")
@@ -147,31 +153,66 @@ def _pairs_across_classes(
         F.count("*").alias("size"), F.min(weight).alias("weight"), F.min(private).alias("private")
     )
     by_bucket = by_class.groupBy("bucket").agg(
-        F.max_by("root", F.struct("size", "root")).alias("largest_class"),
+        F.max_by("root", F.struct("size", "root")).alias("meeting"),
         F.min("weight").alias("least_weight"),
         F.min("private").alias("least_private"),
     )
     least_union = private + F.greatest("least_weight", shared + F.col("least_private"))
     left = hopeful.join(by_bucket, "bucket").where(rules.reached_by(shared, least_union))
+    seats = left.groupBy("meeting", "node", "root", "weight").agg(
+        F.collect_list("bucket").alias("buckets")
+    )
+    return _in_tiles(seats.withColumn("asks", F.expr("root <> meeting")))
 
-    outsiders = left.where("root <> largest_class").alias("a")
-    overlap = F.least("a.shared", "b.shared")
-    possible = rules.reached_by(overlap, F.col("a.weight") + F.col("b.weight") - overlap)
-    once = F.expr("b.root = b.largest_class OR a.root < b.root")
-    pairs = outsiders.join(left.alias("b"), F.expr("a.bucket = b.bucket") & once & possible)
-    ends = ("a.node", "b.node")
-    return pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Give each meeting a grid, with ``rows`` for those that ask and ``columns`` for everyone."""
+    share = (F.col("weight") + _WEIGHT_PER_TEXT) / _TILE_WEIGHT
+    grids = seats.groupBy("meeting").agg(
+        F.ceil(F.sum(F.when(F.col("asks"), share))).alias("rows"),
+        F.ceil(F.sum(share)).alias("columns"),
+        (F.min("root") < F.max("root")).alias("several"),
+    )
+    needed = grids.where("several AND rows > 0").drop("several")
+    return working_copy(seats.join(needed, "meeting"), "seats")
+
+
+def _links(seats: DataFrame, bodies: DataFrame, rules: NearRules) -> DataFrame:
+    """Pairs of roots to be joined. A text goes to the tiles of its column, and of its row."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        roots, buckets = tile["root"].to_numpy(), list(map(set, tile["buckets"].to_pylist()))
+        found = spanning_links(
+            rules.sets(tile["text"]),
+            roots,
+            np.flatnonzero(tile["asks"]),
+            np.flatnonzero(tile["answers"]),
+            rules.threshold - _ROUNDING,
+            lambda one, other: not buckets[one].isdisjoint(buckets[other]),
+        )
+        ends = np.array(list(found), np.int64).reshape(-1, 2).T
+        return pa.table(list(roots[ends]), ["one", "other"])
+
+    row, column = "pmod(xxhash64(node), rows)", "pmod(xxhash64(node), columns)"
+    in_column = f"sequence({column}, rows * columns - 1, columns)"
+    in_row = f"if(asks, sequence({row} * columns, ({row} + 1) * columns - 1), array())"
+    dealt = join_lookup(bodies, seats, ["node"], "inner").withColumn(
+        "tile", F.explode(F.expr(f"array_union({in_column}, {in_row})"))
+    )
+    roles = f"asks AND tile div columns = {row} AS asks", f"tile % columns = {column} AS answers"
+    tiles = dealt.selectExpr("meeting", "tile", "root", "buckets", "text", *roles)
+    return tiles.groupBy("meeting", "tile").applyInArrow(link, "one bigint, other bigint")
 
 
 def _shared_weights(members: DataFrame, bodies: DataFrame, rules: NearRules) -> DataFrame:
     """``(node, shared)``: the weight of a member's shingles that another class also has."""
 
-    def shingles(node: pa.Array, root: pa.Array, texts: pa.Array) -> Columns:
+    def shingles(node: pa.Array, texts: pa.Array, root: pa.Array) -> Columns:
         sets = rules.sets(texts)
         owners = np.repeat(np.arange(len(texts)), np.diff(sets.offsets))
         return node.take(owners), root.take(owners), sets.elements.view(np.int64), sets.weights
 
-    texts = members.select("node", "root").distinct().join(bodies, "node")
+    texts = join_lookup(bodies, members.select("node", "root").distinct(), ["node"], "inner")
     listed = map_slices(texts, shingles, "node bigint, root bigint, shingle bigint, weight double")
     shared = _in_several_classes(listed, "shingle")
     return shared.groupBy("node").agg(F.sum("weight").alias("shared"))
@@ -182,34 +223,6 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(spans.where("several"), key, "semi")
 
 
-def _confirmed(pairs: DataFrame, bodies: DataFrame, rules: NearRules) -> DataFrame:
-    """The ``(one, other)`` pairs whose exact similarity reaches the threshold."""
-
-    def compare(ones: pa.Array, others: pa.Array) -> Columns:
-        distinct = pa.concat_arrays([ones, others]).dictionary_encode()
-        sets, places = rules.sets(distinct.dictionary), distinct.indices.to_numpy().reshape(2, -1)
-        overlaps = np.array([sets.overlap(one, other) for one, other in places.T.tolist()])
-        return overlaps, sets.totals()[places].sum(axis=0) - overlaps
-
-    sides = ("one", "other")
-    copies = {side: _copies_needed(pairs, side) for side in sides}
-    for side in sides:
-        salt = F.pmod(F.xxhash64(*sides), "copies")
-        pairs = pairs.join(copies[side], side).withColumn(f"{side}_salt", salt).drop("copies")
-    for side in sides:
-        texts = bodies.toDF(side, f"{side}_text").join(copies[side], side)
-        salt = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        salted = texts.withColumn(f"{side}_salt", salt).drop("copies")
-        pairs = pairs.join(salted, [side, f"{side}_salt"]).drop(f"{side}_salt")
-    fields = "overlap double, union_weight double"
-    compared = derive_columns(pairs, ["one_text", "other_text"], compare, fields)
-    return compared.where(rules.reached_by(F.col("overlap"), F.col("union_weight"))).select(*sides)
-
-
-def _copies_needed(pairs: DataFrame, side: str) -> DataFrame:
-    return pairs.groupBy(side).agg(F.ceil(F.count("*") / _PAIRS_PER_COPY).alias("copies"))
-
-
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -127,6 +127,7 @@ def _character_values(in_word: Callable[[str], bool]) -> np.ndarray:
     return mix(folded)
 
 
+@lru_cache(maxsize=64)
 def _powers(base: np.uint64, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` modulo 2**64: those within a block, and those at which blocks start."""
     within = np.power(base, np.arange(_BLOCK, dtype=np.uint64))

@@ -99,7 +99,7 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
 
 
 def test_no_link_is_lost_or_invented_around_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_PAIRS_PER_COPY", 4)
+    monkeypatch.setattr(near_dedup, "_TILE_WEIGHT", 1000)
     rows = tangled_corpus()
     found = near_duplicates(documents(spark, rows)).drop("text_sha256")
     assert_rows(found, brute_force_classes(rows))
