@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statframe.llm.skew import per_key
 from statframe.sources.workspace import working_copy
 
 
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    return per_key(edges, "node", least=F.min("root")).withColumnRenamed("node", name)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from statframe.llm.corpus import id_and_text, kept_rows, smallest_first, text_or
 from statframe.llm.darts import band_keys, dart_signatures
 from statframe.llm.ordering import stored_with_serials
 from statframe.llm.ragged import as_lists
+from statframe.llm.skew import per_key
 from statframe.llm.tasks import Columns, derive_columns, map_slices
 from statframe.llm.tiles import spanning_links
 from statframe.llm.words import WeightedSets, shingle_counts
@@ -121,15 +122,15 @@ def band_buckets(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """``(bucket, node, weight, centrality)`` for the buckets that hold several nodes."""
     members = signed.select("node", "weight", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
+    sizes = per_key(members, "bucket", count=F.count("*")).where("count > 1")
     centrality = F.sum("count").over(Window.partitionBy("node"))
     return members.join(sizes, "bucket").withColumn("centrality", centrality).drop("count")
 
 
 def _seat_around_centres(members: DataFrame) -> DataFrame:
     """Each node asks those for which it is the bucket mate that has the most bucket mates."""
-    central = F.max(F.struct("centrality", "node")).alias("centre")
-    joined = members.join(members.groupBy("bucket").agg(central), "bucket")
+    centres = per_key(members, "bucket", centre=F.max(F.struct("centrality", "node")))
+    joined = members.join(centres, "bucket")
     nodes = joined.groupBy("node", "weight").agg(
         F.max("centre")["node"].alias("centre"), F.collect_list("bucket").alias("buckets")
     )
@@ -152,10 +153,12 @@ def _seat_outsiders(
     by_class = hopeful.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.min(weight).alias("weight"), F.min(private).alias("private")
     )
-    by_bucket = by_class.groupBy("bucket").agg(
-        F.max_by("root", F.struct("size", "root")).alias("meeting"),
-        F.min("weight").alias("least_weight"),
-        F.min("private").alias("least_private"),
+    by_bucket = per_key(
+        by_class,
+        "bucket",
+        meeting=F.max_by("root", F.struct("size", "root")),
+        least_weight=F.min("weight"),
+        least_private=F.min("private"),
     )
     least_union = private + F.greatest("least_weight", shared + F.col("least_private"))
     left = hopeful.join(by_bucket, "bucket").where(rules.reached_by(shared, least_union))
@@ -167,11 +170,13 @@ def _seat_outsiders(
 
 def _in_tiles(seats: DataFrame) -> DataFrame:
     """Give each meeting a grid, with ``rows`` for those that ask and ``columns`` for everyone."""
-    share = (F.col("weight") + _WEIGHT_PER_TEXT) / _TILE_WEIGHT
-    grids = seats.groupBy("meeting").agg(
-        F.ceil(F.sum(F.when(F.col("asks"), share))).alias("rows"),
-        F.ceil(F.sum(share)).alias("columns"),
-        (F.min("root") < F.max("root")).alias("several"),
+    load = F.ceil("weight") + _WEIGHT_PER_TEXT
+    grids = per_key(
+        seats,
+        "meeting",
+        rows=F.ceil(F.sum(F.when(F.col("asks"), load)) / _TILE_WEIGHT),
+        columns=F.ceil(F.sum(load) / _TILE_WEIGHT),
+        several=F.min("root") < F.max("root"),
     )
     needed = grids.where("several AND rows > 0").drop("several")
     return working_copy(seats.join(needed, "meeting"), "seats")
@@ -219,7 +224,7 @@ def _shared_weights(members: DataFrame, bodies: DataFrame, rules: NearRules) ->
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    spans = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("several"))
+    spans = per_key(rows, key, several=F.min("root") < F.max("root"))
     return rows.join(spans.where("several"), key, "semi")
 
 
@@ -228,11 +233,9 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _classes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    classes = nodes.groupBy("root").agg(
-        F.min("doc_id").alias("class_id"),
-        F.sum("rows").alias("class_size"),
-        F.min_by("node", smallest_first("doc_id", "digest")).alias("keeper"),
-    )
+    keeper = F.min_by("node", smallest_first("doc_id", "digest"))
+    sums = {"class_id": F.min("doc_id"), "class_size": F.sum("rows"), "keeper": keeper}
+    classes = per_key(nodes, "root", **sums)
     by_text = nodes.select("digest", "root").join(classes, "root")
     return rows.join(by_text, "digest").select(
         "doc_id",

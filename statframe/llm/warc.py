@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from statframe.llm.corpus import smallest_first, text_or_empty
 from statframe.llm.ordering import stored_with_serials
+from statframe.llm.skew import per_key
 from statframe.llm.tasks import map_batches
 from statframe.llm.warc_format import Header, read_records, write_record
 from statframe.sources.filesystem import arrow_uri, exists, make_folder, qualified
@@ -63,8 +64,8 @@ def page_chunks(
     large = F.col("size") >= revisit_bytes
     if_small = F.when(~large, F.col("payload"))
     rows = stored_with_serials(sized.withColumn("payload", if_small), "pages")
-    first = F.min(smallest_first("page_id", "url", "serial", "size")).alias("first")
-    originals = rows.where(large).groupBy("digest").agg(first).select("digest", "first.*")
+    first = F.min(smallest_first("page_id", "url", "serial", "size"))
+    originals = per_key(rows.where(large), "digest", first=first).select("digest", "first.*")
     payloads = sized.where(large).select("digest", "payload").dropDuplicates(["digest"])
     responses = payloads.join(originals.drop("missing"), "digest")
     placed = rows.join(originals.selectExpr("digest", "serial AS original"), "digest", "left")
