@@ -43,4 +43,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
     degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
-    return degrees.where("side = 0 AND edges > 1").isEmpty()
+    return degrees.where("side = 0 AND edges > 1").count() == 0

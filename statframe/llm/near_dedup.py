@@ -5,8 +5,8 @@ weighted word shingles reaches the threshold. Classes are the connected componen
 No bucket is capped, and none is expanded into all its pairs:
 
 1. Equal texts become one node.
-2. Each node is compared with the most central node of its buckets. That settles the buckets whose
-   members end up in one class, however large they are.
+2. Each node is compared with the most central node of its buckets. Those that match form a first
+   class, which settles the buckets that lie inside it, however large they are.
 3. In the other buckets, only a link between classes can still change anything, and it can rest
    only on shingles that occur in several classes. The weight of those bounds a text's similarity
    from above, which rules out texts that merely share a passage.
@@ -91,15 +91,14 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFram
     signed = rows.withColumnRenamed("serial", "node").join(nodes, "node", "semi")
     members = working_copy(_shared_buckets(signed), "members")
 
-    needed = working_copy(nodes.join(members, "node", "semi").select("digest", "node"), "needed")
+    needed = nodes.join(members, "node", "semi").select("digest", "node")
     found = join_lookup(texts.drop("doc_id"), needed, ["digest"], "inner")
     bodies = working_copy(found.select("node", "text").dropDuplicates(["node"]), "bodies", "zstd")
 
-    roots = connected_components(_links(_seat_around_centres(members), bodies, rules))
-    outsiders = _seat_outsiders(members, roots, bodies, rules)
-    if not outsiders.isEmpty():
-        roots = connected_components(roots.union(_links(outsiders, bodies, rules)))
-    return _classes(rows, _with_roots(nodes, roots))
+    central = _links(_seat_around_centres(members), bodies, rules)
+    stars = working_copy(central.toDF("root", "node"), "stars")
+    across = _links(_seat_outsiders(members, stars, bodies, rules), bodies, rules)
+    return _classes(rows, _with_roots(nodes, connected_components(stars.union(across))))
 
 
 def drop_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
@@ -146,8 +145,8 @@ def _seat_outsiders(
     placed = _with_roots(members.drop("centrality"), roots)
     mixed = working_copy(_in_several_classes(placed, "bucket"), "mixed")
     weight, shared = F.col("weight"), F.col("shared")
-    hopeful = mixed.join(_shared_weights(mixed, bodies, rules), "node")
-    hopeful = working_copy(hopeful.where(rules.reached_by(shared, weight)), "hopeful")
+    measured = mixed.join(_shared_weights(mixed, bodies, rules), "node")
+    hopeful = measured.where(rules.reached_by(shared, weight))
 
     private = weight - shared
     by_class = hopeful.groupBy("bucket", "root").agg(
@@ -183,7 +182,7 @@ def _in_tiles(seats: DataFrame) -> DataFrame:
 
 
 def _links(seats: DataFrame, bodies: DataFrame, rules: NearRules) -> DataFrame:
-    """Pairs of roots to be joined. A text goes to the tiles of its column, and of its row."""
+    """The roots of linked askers and answerers. A text goes to its column's and row's tiles."""
 
     def link(tile: pa.Table) -> pa.Table:
         roots, buckets = tile["root"].to_numpy(), list(map(set, tile["buckets"].to_pylist()))
