@@ -92,8 +92,9 @@ def _with_rows_before(points: DataFrame, n_chunks: int, most_chunks: int) -> Dat
     sizes = points.groupBy(*chunk).agg(F.sum("_copies").alias("_rows"))
     ordering = Ordering(("_group",), "_chunk", 0, most_chunks, max(limits.BLOCK_ROWS.of(spark), 2))
     places = fold_preceding(sizes, ordering, F.col("_rows"), TOTAL, "_before")
-    dealt = points.repartition(task_count(spark, n_chunks, _CHUNKS_PER_TASK), *chunk)
-    return dealt.join(places.fillna(0, "_before"), chunk)
+    placed = points.join(places.fillna(0, "_before"), chunk)
+    # Dealing comes last, since a join that Spark turns into a broadcast would undo it.
+    return placed.repartition(task_count(spark, n_chunks, _CHUNKS_PER_TASK), *chunk)
 
 
 def _resampled_lines(points: DataFrame, resamples: int, seed: int) -> DataFrame:
