@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from statframe.functions.names import col
 
@@ -24,19 +27,16 @@ def gcd(a: Column | str, b: Column | str) -> Column:
     """Greatest common divisor of the absolute values; 0 for two zeros.
 
     Null if either side is null or is -2^63, whose absolute value no 64-bit integer holds.
-    Euclid's algorithm ends within five steps per decimal digit of the divisor (Lamé, 1844).
+    Spark has no such function, and interprets a fold of Euclid's steps over ten times more slowly
+    than NumPy works through Arrow batches. Like any UDF, this cannot stand inside a lambda.
     """
 
-    def pair(first: Column, second: Column) -> Column:
-        return F.struct(first.alias("a"), second.alias("b"))
-
-    def step(last: Column, _: Column) -> Column:
-        return F.when(last.b == 0, last).otherwise(pair(last.b, last.a % last.b))
+    @F.arrow_udf(LongType())
+    def common_divisor(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(np.gcd(first.fill_null(0).to_numpy(), second.fill_null(0).to_numpy()))
 
     a, b = col(a).cast("long"), col(b).cast("long")
-    steps = F.array_repeat(F.lit(0), 5 * F.length(b.cast("string")) + 1)
-    divisor = F.aggregate(steps, pair(a, b), step, lambda last: F.abs(last.a))
-    return F.when((a != _LEAST_LONG) & (b != _LEAST_LONG), divisor)
+    return F.when((a != _LEAST_LONG) & (b != _LEAST_LONG), common_divisor(a, b))
 
 
 def exact_quotient(dividend: Column | str, divisor: Column | str) -> Column:

@@ -164,11 +164,12 @@ def own_glyphs(docs: DataFrame, entries: DataFrame, doc: str, max_d: int) -> Dat
     """
     key, glyph_type, slot = F.col("ascii_text"), F.col("glyph_type"), F.col("slot")
     n, d = (F.substring_index(key, "/", side).try_cast("long") for side in (1, -1))
-    is_wanted = (n < d) & (d <= max_d) & (gcd(n, d) == 1)
+    is_wanted = (n < d) & (d <= max_d)
     is_fraction = key.contains("/") & key.rlike(r"\A[1-9][0-9]*/[1-9][0-9]*\z") & is_wanted
     is_digit = key.isin(*DIGITS) & glyph_type.isin(SUPERSCRIPT, SUBSCRIPT)
-    fills = F.when(is_digit, F.concat(glyph_type, key)).when(is_fraction, key).alias("slot")
-    usable = entries.select(col(doc), fills, "line_no", "utf8_text").where(slot.isNotNull())
+    fills = F.when(is_digit, F.concat(glyph_type, key)).otherwise(key).alias("slot")
+    reduced = entries.where(is_digit | is_fraction).where(is_digit | (gcd(n, d) == 1))
+    usable = reduced.select(col(doc), fills, "line_no", "utf8_text")
 
     firsts = first_per_key(usable, [doc, "slot"], ["line_no"])
     terms = {"n": F.substring_index(slot, "/", 1), "d": F.substring_index(slot, "/", -1)}

@@ -21,6 +21,9 @@ JOBS_WITH_PYTHON = {
     "score_code_listing", "text_file_lines", "trend_band_bootstrap",
     "stream_csv_ingest", "stream_daily_error", "stream_feed_profile", "stream_model_refit",
     "stream_score_feed",
+    # These take greatest common divisors in NumPy.
+    "fraction_bubble_chart", "fraction_study_run", "fraction_table_report", "glyph_map_gaps",
+    "pair_bubble_table", "pair_reduce", "requested_fraction_tables",
 }
 JOBS_WITHOUT_SHUFFLE = [
     "caption_fractions", "caption_glyph_fallback", "caption_measures", "caption_superscript",
@@ -80,6 +83,13 @@ def test_quantile_candidates_grow_with_the_probabilities_and_not_with_the_table(
         assert summary.first().quantiles == pytest.approx([p * (size - 1) for p in probabilities])
 
 
+def test_resampling_runs_on_the_tasks_that_were_sized_for_it(spark, awkward_dir):
+    band = jobs()["trend_band_bootstrap"](spark, awkward_dir)
+    band.collect()
+    _, below = final_plan(band).split("FlatMapGroupsInArrow", 1)
+    assert "REPARTITION_BY_NUM" in re.search("(Exchange|Join|AQEShuffleRead).*", below)[0]
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(jobs()["largest_residuals"](spark, awkward_dir))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
