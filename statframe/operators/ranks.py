@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from statframe import limits
 from statframe.functions.names import cols
-from statframe.functions.numeric import double_array, finite
+from statframe.functions.numeric import finite
 from statframe.operators.joins import fits_broadcast, join_lookup, table_bytes
 from statframe.operators.summary import pool_parts, with_group_mean
 from statframe.sources.workspace import checkpoint, working_copy
@@ -251,7 +251,9 @@ def _among_probabilities(cells: DataFrame, probabilities: Sequence[float]) -> Da
 
     Both come from a binary search, so a cell meets only the quantiles that it may hold.
     """
-    ascending = double_array(sorted(map(_as_fraction, probabilities)))
+    # As JSON the list is one node of the plan, which every step of the search repeats.
+    listed = json.dumps(sorted(float(_as_fraction(each)) for each in probabilities))
+    ascending = F.from_json(F.lit(listed), "array<double>")
     shares = {
         "passed": F.expr("(n_before - 2) / greatest(n_total, 1)"),
         "reached": F.expr("(n_before + n + 2) / greatest(n_total, 1)"),
