@@ -1,7 +1,8 @@
 """Outputs that change over time, kept as numbered Parquet folders.
 
 Nothing is overwritten or removed. Each attempt writes to a folder of its own, and a marker file
-makes it visible, so a stop at any moment leaves the previous state readable.
+makes it visible, so a stop at any moment leaves the previous state readable. The folders stand on
+shelves of consecutive numbers, so finding the latest ones does not list the whole history.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PARTIAL = "partial"
 WHOLE = "whole"
 
 _MARKER = "_COMMITTED"
+_SHELF = "_shelf"
+_NUMBERS_PER_SHELF = 128
 _REVISION = "_revision"
 _BUCKET = "_bucket"
 _BUCKETS = 4096
@@ -50,11 +53,7 @@ class Revisions:
 
     def newest_first(self) -> Iterator[Revision]:
         """Committed revisions, from the latest backwards."""
-        for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            path = f"{self.folder}/{name}"
-            if name[0].isdigit() and filesystem.exists(self.spark, f"{path}/{_MARKER}"):
-                number, kind, _ = name.split("_")
-                yield Revision(int(number), kind, path)
+        return self._committed_in(self.folder)
 
     def latest(self) -> Revision | None:
         """The last revision committed, if there is one."""
@@ -83,10 +82,20 @@ class Revisions:
     def writing(self, kind: str = WHOLE, number: int | None = None) -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""
         number = self.next_number() if number is None else number
-        path = f"{self.folder}/{number:012d}_{unique_name(kind)}"
+        shelf_end = (number // _NUMBERS_PER_SHELF + 1) * _NUMBERS_PER_SHELF - 1
+        path = f"{self.folder}/{shelf_end:012d}{_SHELF}/{number:012d}_{unique_name(kind)}"
         yield path
         filesystem.write_new_file(self.spark, f"{path}/{_MARKER}")
 
+    def _committed_in(self, folder: str) -> Iterator[Revision]:
+        for name in reversed(filesystem.list_names(self.spark, folder)):
+            path = f"{folder}/{name}"
+            if name.endswith(_SHELF):
+                yield from self._committed_in(path)
+            elif name[0].isdigit() and filesystem.exists(self.spark, f"{path}/{_MARKER}"):
+                number, kind, _ = name.split("_")
+                yield Revision(int(number), kind, path)
+
 
 class AppendLog(Revisions):
     """Revisions that only ever add rows.

@@ -21,7 +21,7 @@ from statframe.sources.catalog import Namespace
 from statframe.sources.csv import read_csv, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.local import from_local
-from statframe.sources.revisions import WHOLE, KeyedTable, RunningTotals
+from statframe.sources.revisions import PARTIAL, WHOLE, KeyedTable, Revisions, RunningTotals
 from statframe.sources.tables import load_table
 from statframe.sources.text import file_key, read_lines, write_text_files
 from tests.awkward_tables import BOM, TEXTS
@@ -355,3 +355,21 @@ def test_jdbc_ranges_may_be_of_fractions_dates_or_times(spark, key):
     rows, database = spark.range(100).selectExpr(f"{key} AS k"), Database.embedded(spark)
     write_jdbc(rows, database, "keyed", index_on="k")
     assert_rows(read_jdbc(spark, database, "keyed", split_on="k"), rows)
+
+
+def test_the_current_revisions_are_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    revisions = Revisions(spark, str(tmp_path))
+    for number in range(0, 400, 10):
+        with revisions.writing(WHOLE if number == 370 else PARTIAL, number):
+            pass
+    assert [each.number for each in revisions.superseded()] == list(range(360, -1, -10))
+
+    listed, list_names = [], filesystem.list_names
+
+    def recording(*arguments) -> list[str]:
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", recording)
+    assert [each.number for each in revisions.current()] == [370, 380, 390]
+    assert len(listed) < 20
