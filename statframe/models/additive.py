@@ -6,7 +6,7 @@ effect for each level of a hierarchy of categories, such as make and then model
 Missing or implausible measures count as average, and unseen levels have no effect. A row with an
 implausible target is trained on with the nearest plausible one.
 
-Training is three aggregates and draws no random numbers, so it gives the same model every time.
+Training takes two passes and draws no random numbers, so it gives the same model every time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from statframe.functions.names import col, cols
 from statframe.functions.numeric import finite, total
 from statframe.models.linear import FitError
-from statframe.models.moments import moments_of
+from statframe.models.moments import Moments, product_sums
 from statframe.operators.joins import join_lookup, measure_bytes
 from statframe.operators.missing import complete_rows
 from statframe.sources.workspace import checkpoint
@@ -107,25 +107,38 @@ def fit_additive(
     target_scale, *others = (_Scale(mean or 0.0, stddev or 1.0) for mean, stddev in found)
     scales = dict(zip(measures, others, strict=True))
 
-    rows = rows.withColumn("_wanted", target_scale.clipped_score(response))
-    moments = moments_of(rows, [*_features(scales), F.col("_wanted")])
+    values = [*_features(scales), target_scale.clipped_score(response)]
+    cells = _sums_per_cell(rows, values, hierarchy)
+    totals = cells.select(F.posexplode("_sums")).groupBy("pos").sum("col").collect()
+    moments = Moments.from_sums([each for _, each in sorted(totals)], np.zeros(len(values)))
     damped = moments.scatter[:-1, :-1] + prior_rows * np.eye(len(measures))
     slopes = np.linalg.solve(damped, moments.scatter[:-1, -1])
     intercept = float(moments.mean[-1] - moments.mean[:-1] @ slopes)
     model = AdditiveModel(moments.n, target_scale, scales, intercept, slopes.tolist())
-    return replace(model, effects=_fit_effects(model._scored(rows), hierarchy, prior_rows))
+    return replace(model, effects=_fit_effects(model, cells, hierarchy, prior_rows))
 
 
-def _fit_effects(scored: DataFrame, hierarchy: Sequence[str], prior_rows: float) -> list[_Effects]:
-    """Each level of the hierarchy explains what those above it left, from one table of cells."""
+def _sums_per_cell(rows: DataFrame, values: list[Column], hierarchy: Sequence[str]) -> DataFrame:
+    """The product ``_sums`` of 1 and the values, which begin with the count and the plain sums."""
+    names = [f"_x{place}" for place in range(len(values))]
+    named = rows.select(*cols(hierarchy), *values).toDF(*hierarchy, *names)
+    sums = product_sums(["1D", *names]).alias("_sums")
+    return checkpoint(named.groupBy(*cols(hierarchy)).agg(sums))
+
+
+def _fit_effects(
+    model: AdditiveModel, sums: DataFrame, hierarchy: Sequence[str], prior_rows: float
+) -> list[_Effects]:
+    """Each level of the hierarchy explains what the regression and the levels above it left."""
     if not hierarchy:
         return []
-    cells = checkpoint(
-        scored.groupBy(*cols(hierarchy)).agg(
-            F.count("*").alias("_rows"),
-            F.avg("_wanted").alias("_wanted"),
-            F.avg("_score").alias("_score"),
-        )
+    count, *features, wanted = (F.col("_sums")[place] for place in range(len(model.slopes) + 2))
+    explained = total([each * b for each, b in zip(features, model.slopes, strict=True)])
+    cells = sums.select(
+        *cols(hierarchy),
+        count.alias("_rows"),
+        (wanted / count).alias("_wanted"),
+        (explained / count + model.intercept).alias("_score"),
     )
     unexplained = F.sum(F.col("_rows") * (F.col("_wanted") - F.col("_score")))
     effect = (unexplained / (F.sum("_rows") + prior_rows)).alias("_effect")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statframe.models.additive import fit_additive
 from statframe.models.holdout import cross_validate
 from statframe.operators.joins import join_large_lookup
 from statframe.operators.lines import between_markers
@@ -57,6 +58,13 @@ def test_all_folds_share_one_pass(table):
     assert table.passes == 1
 
 
+def test_slopes_and_effects_of_the_additive_model_share_a_pass(table):
+    rows = table.df.selectExpr("id % 3 AS kind", "x", "sinh(x / 1000 + id % 3) AS y")
+    model = fit_additive(rows, "y", ["x"], ["kind"])
+    assert table.passes == 2
+    assert model.predict(rows, "p").agg(F.expr("max(abs(asinh(p) - asinh(y)))")).first()[0] < 0.01
+
+
 def test_a_large_lookup_is_read_once_for_a_few_hot_keys(spark, table, tiny_limits):
     rows = spark.range(300).select((F.col("id") % 3).alias("id"))
     assert join_large_lookup(rows, table.df, ["id"], "inner").count() == 300
