@@ -52,6 +52,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     scripts and reader comments. References are decoded, white space inside a block is one space,
     and blocks are joined by an empty line. It comes from the first of the host's ``paths``, by
     default :func:`host_paths` of these pages, that holds text, or else from the page's own best.
+    A page that leaves its host's container empty has no text, unless it marks another article.
 
     The whole page is read. Null, empty or textless html gives an empty text and a null path. A
     page with a null or hostless url is judged alone. Repeated rows stay repeated, other columns
@@ -77,5 +78,6 @@ def _main_text(html: str, winners: Sequence[str] | None) -> tuple[str, str | Non
     for path in winners or ():
         if text := page.text_at(path):
             return text, path, True
-    path = page.best_path()
+    # Where the host's container is empty, the best of the rest is usually a sidebar or footer.
+    path = page.best_path(evident=any(map(page.has, winners or ())))
     return page.text_at(path) if path else "", path, False

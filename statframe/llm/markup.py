@@ -73,6 +73,10 @@ _INHERITED = 0.75
 # An element with a main heading and no more text than this is just the title of its parent.
 _TITLE_CHARACTERS = 300
 _MENU_LINKS, _MENU_LINK_SHARE = 2, 0.7
+# So many like siblings that each open with a line this short are a thread of comments or teasers.
+_THREAD_ENTRIES, _BYLINE_CHARACTERS = 3, 60
+_ENTRIES = {"article", "div", "li", "section"}
+_SECTION_HEADINGS = {"h1", "h2", "h3"}
 
 
 class _Kind(NamedTuple):
@@ -100,6 +104,8 @@ class _Element:
     score: float = 0.0
     titled: bool = False
     holds_article: bool = False
+    # Whether its first text could be a byline. None until it has text.
+    signed: bool | None = None
 
 
 class Page:
@@ -121,9 +127,13 @@ class Page:
         self._read(html)
         self._score()
 
-    def best_path(self) -> str | None:
-        """The path of the container that looks most like the article, if any has prose."""
-        best = max(self._containers(), key=_merit, default=None)
+    def best_path(self, evident: bool = False) -> str | None:
+        """The path of the container that looks most like the article, if any has prose.
+
+        An ``evident`` one must be marked up as an article, or have a main heading and prose.
+        """
+        candidates = filter(_is_evident, self._containers()) if evident else self._containers()
+        best = max(candidates, key=_merit, default=None)
         if best is None:
             return None
         links, steps, path = list(self._paths), [], best.path
@@ -132,11 +142,13 @@ class Page:
             steps.append(step)
         return ">".join(reversed(steps))
 
+    def has(self, path: str) -> bool:
+        """Whether any container, even an empty one, has that path."""
+        return self._number_of(path) is not None
+
     def text_at(self, path: str) -> str:
         """The blocks inside the containers with that path, without page furniture."""
-        number = -1
-        for step in path.split(">"):
-            number = self._paths.get((number, step))
+        number = self._number_of(path)
         inside = {each for each in self._containers() if each.path == number}
         for element in self._elements:
             if element.parent in inside and not element.dropped:
@@ -149,6 +161,12 @@ class Page:
                 blocks[-1].append(piece[1])
         return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
+    def _number_of(self, path: str) -> int | None:
+        number = -1
+        for step in path.split(">"):
+            number = self._paths.get((number, step))
+        return number
+
     def _containers(self) -> Iterable[_Element]:
         return (
             each
@@ -182,6 +200,10 @@ class Page:
                 element.linked_characters += size
             else:
                 element.score += size
+            heads = self._open[element.block_depth].tag in _SECTION_HEADINGS
+            while element and element.signed is None:
+                element.signed = size <= _BYLINE_CHARACTERS and not heads
+                element = element.parent
 
     def _add_void(self, tag: str) -> None:
         """One line break is white space, while two in a row, or a rule, end the block."""
@@ -228,9 +250,23 @@ class Page:
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 
+    def _thread_sizes(self) -> dict[_Element, int]:
+        """For each entry of a thread, how many entries that thread has."""
+        holders = {each.parent for each in self._elements if each.tag in _BLOCKS}
+        threads = defaultdict(list)
+        for holder in holders:
+            if holder.signed and holder.tag in _ENTRIES:
+                threads[holder.parent, holder.kind.step].append(holder)
+        long = (entries for entries in threads.values() if len(entries) >= _THREAD_ENTRIES)
+        return {entry: len(entries) for entries in long for entry in entries}
+
     def _score(self) -> None:
+        thread_sizes = self._thread_sizes()
         for element in self._elements[:0:-1]:
             parent = element.parent
+            if not element.titled:
+                # A thread weighs as much as its average entry, whatever its classes are called.
+                element.score /= thread_sizes.get(element, 1)
             element.holds_article |= _is_article(element)
             # A form or a class like "sidebar-layout" may wrap the whole page.
             if element.holds_article and not element.kind.foreign:
@@ -257,6 +293,10 @@ def _is_article(element: _Element) -> bool:
     return element.tag == "main" or (element.titled and (element.tag == "article" or named_so))
 
 
+def _is_evident(element: _Element) -> bool:
+    return element.tag in ("article", "main") or (element.titled and not _is_title(element))
+
+
 def _is_menu(element: _Element) -> bool:
     return (
         element.links >= _MENU_LINKS

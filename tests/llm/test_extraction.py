@@ -19,6 +19,7 @@ FIRST, SECOND = prose(1, 40), prose(2, 30)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<a href=/>Home</a> | <a href='/a>b'>News and more</a> | <a>About us</a>"
 COMMENTS = f'<section id="comments"><article><h1>Re</h1><p>{prose(3, 900)}</article></section>'
+REPLIES = [f"<span>reader {seed}</span><p>{prose(seed, 60)}</p>" for seed in range(10, 22)]
 FURNITURE = (
     '<aside>Also read</aside><div class="ad-slot">Buy</div><form><p>Sign up<input></form>'
     '<p class="cookieNotice">We use cookies</p><div hidden>Unseen</div><!-- <p>gone</p> -->'
@@ -36,6 +37,9 @@ LAYOUTS = [
     '<div class="main-header"><div class="content"><h1>Site</h1></div></div>' + BODY,
     '<div class="post"><div class="post-header"><h1>Title</h1></div>'
     f'<div class="post-text"><p>{FIRST}<p>{SECOND}</div></div><div>Follow us</div>',
+    f"<div class=q><div class=x>{BODY}</div><div class=y>"
+    + "".join(f"<div class=z>{reply}</div>" for reply in REPLIES),
+    f"<div>{BODY}</div><div><ol>" + "".join(f"<li>{reply}" for reply in REPLIES),
 ]
 
 
@@ -85,6 +89,21 @@ def test_a_host_outvotes_a_page_that_misleads(spark, any_limits):
     assert_rows(found.select("page_id", "text", "by_consensus"), [(10, "Brief.", True), *alone])
 
 
+def test_an_article_made_of_like_entries_stays_whole():
+    entries = "".join(f"<div class=z>{reply}</div>" for reply in REPLIES)
+    text = main_text(f"<div class=x><h1>Interview</h1>{entries}</div><div>Follow us</div>")
+    assert text.split("\n\n") == ["Interview", *re.findall(">([^<]+)<", entries)]
+
+
+def test_an_empty_container_of_the_host_does_not_give_way_to_furniture(spark):
+    side = f'<div class="b">{prose(0, 10)}</div>'
+    rows = [(at, "a.test", f'<div class="a">{prose(at, 90)}</div>{side}') for at in range(3, 12)]
+    rows += [(1, "a.test", f'<div class="a"></div>{side}')]
+    rows += [(2, "a.test", f'<div class="a"></div>{side}<article>Moved.</article>')]
+    found = extract_main_text(pages_of(spark, rows)).where("page_id < 3")
+    assert_rows(found.select("page_id", "text"), [(1, ""), (2, "Moved.")])
+
+
 def test_odd_rows_each_give_a_row(spark):
     long = prose(5, 200_000)
     rows = [(None, None, None), (1, "", ""), (2, "::", f"<nav>{LINKS}</nav><footer>Bye</footer>")]
