@@ -105,7 +105,7 @@ def test_no_link_is_lost_or_invented_around_the_threshold(spark, monkeypatch):
     assert_rows(found, brute_force_classes(rows))
 
 
-def test_one_unchanged_row_of_each_odd_class_stays(spark):
+def test_one_unchanged_row_of_each_odd_class_stays(spark, any_limits):
     words = [f"w{number}" for number in range(14)]
     # Eight of ten shingles are exactly the threshold, and seven of nine fall short.
     tie = [(10, " ".join(words)), (11, " ".join(words[:12]).upper())]
