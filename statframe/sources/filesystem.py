@@ -67,23 +67,36 @@ def hidden_sibling(spark: SparkSession, path: str, label: str) -> str:
     return f"{parent}/_{label}-{uuid4().hex[:12]}-{name}"
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free ``path``. Whatever lies there is kept beside it, under a hidden name that is logged."""
-    if exists(spark, path):
-        kept = hidden_sibling(spark, path, "earlier")
-        move_into_place(spark, path, kept)
-        log.info("What lay at %s is kept as %s", path, kept)
+def set_aside(spark: SparkSession, path: str) -> str | None:
+    """Free ``path``. Whatever lies there is kept beside it, under the hidden name returned."""
+    if not exists(spark, path):
+        return None
+    kept = hidden_sibling(spark, path, "earlier")
+    rename(spark, path, kept)
+    log.info("What lay at %s is kept as %s", path, kept)
+    return kept
 
 
 def move_into_place(spark: SparkSession, draft: str, path: str, replace: bool = False) -> None:
-    """Rename a finished file or folder. To ``replace`` is to :func:`set_aside` what was there."""
-    if replace:
-        set_aside(spark, path)
+    """Rename a finished file or folder.
+
+    To ``replace`` is to :func:`set_aside` what was there, and to put it back if the move fails.
+    """
+    earlier = set_aside(spark, path) if replace else None
+    try:
+        rename(spark, draft, path)
+    finally:
+        if earlier is not None and not exists(spark, path):
+            rename(spark, earlier, path)
+
+
+def rename(spark: SparkSession, source: str, path: str) -> None:
+    """Move a file or folder to an unused ``path``."""
     file_system, target = resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
-    if not file_system.rename(resolve(spark, draft)[1], target):
-        raise OSError(f"could not move {draft} to {path}")
+    if not file_system.rename(resolve(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {path}")
 
 
 def write_new_file(
