@@ -57,12 +57,15 @@ def literal_pattern(text: str) -> str:
     return "".join(each if each.isalnum() else "\\" + each for each in text)
 
 
-def strict_fields(line: Column | str, width: int, sep: str = ";") -> Column:
+def strict_fields(
+    line: Column | str, width: int, sep: str = ";", bare_empty_is_null: bool = False
+) -> Column:
     """The line's unquoted fields, or null unless it has exactly ``width`` well-formed ones.
 
     A field wholly in double quotes may hold the separator and doubled quotes. Any other double
     quote makes the line malformed. Fields are not trimmed. Spark's CSV parser would repair stray
-    quotes and pad short lines, and validation has to see both.
+    quotes and pad short lines, and validation has to see both. With ``bare_empty_is_null``, only
+    an empty field in quotes is the empty text.
     """
     if len(sep) != 1 or sep == '"':
         raise ValueError(f"the separator must be one character other than a quote, not {sep!r}")
@@ -70,12 +73,17 @@ def strict_fields(line: Column | str, width: int, sep: str = ";") -> Column:
     field = rf'(?:{_QUOTED_FIELD}|[^{separator}"]*+)'
     well_formed = line.rlike(rf"\A{field}(?:{separator}{field}){{{width - 1}}}\z")
     raw = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(f"({field}){separator}"), 1)
-    with_quotes = F.when(well_formed, F.transform(raw, _unquote))
-
     plain = F.split(line, separator)
+    if bare_empty_is_null:
+        raw, plain = F.transform(raw, _unless_empty), F.transform(plain, _unless_empty)
+    with_quotes = F.when(well_formed, F.transform(raw, _unquote))
     return F.when(line.contains('"'), with_quotes).when(F.array_size(plain) == width, plain)
 
 
+def _unless_empty(field: Column) -> Column:
+    return F.when(field != "", field)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.char_length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

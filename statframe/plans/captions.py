@@ -14,7 +14,7 @@ from statframe.operators.glyphs import (
     spell_out_glyphs,
     transliterate,
 )
-from statframe.sources.csv import read_csv, write_csv
+from statframe.sources.csv import read_csv, read_records, write_csv
 from statframe.sources.tables import SCHEMAS, load_table
 from statframe.sources.workspace import new_folder
 
@@ -63,3 +63,19 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "captions")
     write_csv(load_table(spark, data_dir, "captions"), folder, escaped=True)
     return read_csv(spark, folder, SCHEMAS["captions"], escaped=True)
+
+
+def exchange_captions(
+    captions: DataFrame, outgoing: str, incoming: str, line_end: str = "\r\n"
+) -> DataFrame:
+    """Replace the plain export in ``outgoing``, and set it beside another tool's ``incoming``.
+
+    Per ``caption_id`` of either side: the exported ``record_text``, the caption that it means, as
+    ``exported``, and the caption ``loaded`` from the incoming files, which have this ``line_end``.
+    """
+    spark, schema = captions.sparkSession, SCHEMAS["captions"]
+    write_csv(captions, outgoing, replace=True)
+    sent = read_records(spark, outgoing, schema).withColumnRenamed("caption", "exported")
+    got = read_csv(spark, incoming, schema, multi_line=True, line_end=line_end, empty_text=True)
+    both = sent.join(got.withColumnRenamed("caption", "loaded"), "caption_id", "full")
+    return both.select("caption_id", "record_text", "exported", "loaded")

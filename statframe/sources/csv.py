@@ -1,21 +1,27 @@
 """UTF-8 delimited files with a header.
 
-By default they are plain CSV, as other programs read and write it. That cannot restore every text:
-quoting alone does not tell null from a text that looks like the null marker, and quoted line
-breaks force each file into one task. ``escaped`` files therefore have backslash escapes for the
-backslash, CR, LF and NUL. Every record is then one line, and files of any size can be split.
+By default they are plain CSV, as other programs read and write it: null is an empty field, the
+empty text is ``""``, and backslashes mean nothing. Quoted line breaks then force each file into one
+task, or cost the shuffle of :func:`read_records`. ``escaped`` files have backslash escapes for the
+backslash, CR, LF and NUL instead. Every record is one line, and files of any size can be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from statframe.functions.delimited import strict_fields
 from statframe.functions.names import col
+from statframe.operators.ordered import TOTAL, Ordering, fold_preceding
 from statframe.sources import filesystem
+from statframe.sources.local import as_struct
+from statframe.sources.text import read_lines
+from statframe.sources.workspace import working_copy
 
 NULL_MARKER = r"\N"
 
@@ -58,26 +64,69 @@ def read_csv(
     sep: str = ";",
     escaped: bool = False,
     multi_line: bool = False,
+    line_end: str | None = None,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Read delimited files, failing on a record or header that does not fit ``schema``.
 
     Without a schema, types are inferred in an extra pass. Unless the files were written
     ``escaped``, backslashes are ordinary text and an empty field is null. If quoted fields hold
-    line breaks, set ``multi_line``, which gives each file to one task.
+    line breaks, set ``multi_line``, which gives each file to one task, and name the ``line_end``
+    of the records, without which Spark may turn a quoted CRLF into LF. With ``empty_text``, an
+    empty field in quotes is the empty text.
     """
-    rows = spark.read.options(**_DIALECT).csv(
+    # Spark takes any field that equals the marker for null, so it gets one that no file holds.
+    plain_null = uuid4().hex if empty_text else ""
+    # Left unset, this is NUL, which the parser would then drop from quoted fields.
+    rows = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"').csv(
         path,
         schema=schema,
         sep=sep,
         inferSchema=schema is None,
         enforceSchema=False,
-        nullValue=NULL_MARKER if escaped else "",
+        nullValue=NULL_MARKER if escaped else plain_null,
         multiLine=multi_line,
+        lineSep=line_end,
         mode="FAILFAST",
     )
     return _map_text(rows, _unescape) if escaped else rows
 
 
+def read_records(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = ";"
+) -> DataFrame:
+    """Audit plain files: ``(path, line_no, record_text)`` for every record, and then its fields.
+
+    ``record_text`` is the record as it stands, less its final LF or CRLF, and ``line_no`` is where
+    it begins. A header or record that does not strictly fit ``schema`` fails the job, which names
+    its line. Files of any size are read in pieces, quoted line breaks or not.
+    """
+    struct, fields, is_header = as_struct(schema), F.col("_fields"), F.col("line_no") == 1
+    records = _join_quoted_lines(working_copy(read_lines(spark, path), "lines"))
+    bare = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+    split = strict_fields("record_text", len(struct), sep, bare_empty_is_null=True)
+    fits = F.when(is_header, fields == F.lit(struct.names)).otherwise(fields.isNotNull())
+    problem = F.format_string("%s, line %d does not fit the schema", "path", "line_no")
+    is_data = F.when(fits, ~is_header).otherwise(F.raise_error(problem))
+    values = [fields[at].cast(field.dataType).alias(field.name) for at, field in enumerate(struct)]
+    return bare.withColumn("_fields", split).where(is_data).select(*bare.columns, *values)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, record_text)``. Lines with an odd number of quotes open and close spans."""
+    text, before = F.col("line_text"), F.coalesce("_before", F.lit(0))
+    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    ordering = Ordering.measure(lines, ["path"], "line_no")
+    counted = fold_preceding(lines, ordering, F.when(is_odd, 1), TOTAL, "_before")
+    span = F.when(before % 2 == 1, before).when(is_odd, before + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    return (
+        counted.groupBy("path", F.coalesce(-span, "line_no").alias("_record"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("record_text"))
+        .drop("_record")
+    )
+
+
 def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     names = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     return df.withColumns({name: change(col(name)) for name in names})
