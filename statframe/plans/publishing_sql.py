@@ -1,7 +1,7 @@
 """What the jobs in :mod:`statframe.plans.publishing` return, in DuckDB's SQL."""
 
 from statframe.plans.fuel_model_sql import finite, not_nan
-from statframe.sources.tables import PUPIL_MEASURES
+from statframe.sources.tables import PUPIL_MEASURES, SCHEMAS
 
 _WITHOUT_NAN = ", ".join(f"{not_nan(name)} AS {name}" for name in PUPIL_MEASURES)
 _ONLY_FINITE = ", ".join(f"{finite(name)} AS {name}" for name in PUPIL_MEASURES)
@@ -34,3 +34,20 @@ WORKSPACE_TEARDOWN = """
     UNION ALL SELECT 'pupils_external', 'EXTERNAL', count(*), false, count(*) FROM pupils
     UNION ALL SELECT 'cars_managed', 'MANAGED', count(*), false, 0 FROM cars
     UNION ALL SELECT 'cars_external', 'EXTERNAL', count(*), false, count(*) FROM cars"""
+
+
+def _census(table: str, table_type: str, column: str, kind: str) -> str:
+    n_nan = f"count({column}) - count({not_nan(column)})" if kind == "double" else "0"
+    text_bytes = f"coalesce(sum(strlen({column})), 0)" if kind == "string" else "0"
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{table_type}' AS table_type,
+        'orc' AS provider, count(*) AS n_rows, count(*) - count({column}) AS n_null,
+        ({n_nan})::BIGINT AS n_nan, ({text_bytes})::BIGINT AS text_bytes
+    FROM {table}"""
+
+
+DATABASE_TRANSFER = " UNION ALL ".join(
+    _census(table, table_type, *column.split())
+    for table, table_type in [("pupils", "MANAGED"), ("cars", "EXTERNAL"), ("captions", "EXTERNAL")]
+    for column in SCHEMAS[table].split(", ")
+)

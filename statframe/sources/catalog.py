@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 MANAGED = "MANAGED"
 EXTERNAL = "EXTERNAL"
 
+# Is shown the stored rows before they get their table's name, and refuses them by raising.
+Check = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -106,7 +109,9 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
     )
 
 
-def save_managed(df: DataFrame, name: str, format: str = "parquet") -> DataFrame:
+def save_managed(
+    df: DataFrame, name: str, format: str = "parquet", check: Check | None = None
+) -> DataFrame:
     """Store ``df`` as a managed table, replacing any table of that name, and read it back.
 
     The rows are written under a name of their own and then swapped in, so a write that fails or is
@@ -116,6 +121,12 @@ def save_managed(df: DataFrame, name: str, format: str = "parquet") -> DataFrame
     spark, staging = df.sparkSession, unique_name(f"{name}_staging")
     _create_database_of(spark, name)
     df.write.format(format).saveAsTable(staging)
+    if check is not None:
+        try:
+            check(scan_table(spark, staging))
+        except Exception:
+            spark.sql(f"DROP TABLE {_identifier(staging)}")
+            raise
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {_identifier(name)}")
 
@@ -129,7 +140,9 @@ def save_managed(df: DataFrame, name: str, format: str = "parquet") -> DataFrame
     return scan_table(spark, name)
 
 
-def save_external(df: DataFrame, name: str, folder: str, format: str = "parquet") -> bool:
+def save_external(
+    df: DataFrame, name: str, folder: str, format: str = "parquet", check: Check | None = None
+) -> bool:
     """Write ``df`` to ``folder`` and register it, unless the catalog already has the name.
 
     Returns whether this call published the table. A folder that holds other data is refused.
@@ -155,6 +168,9 @@ def save_external(df: DataFrame, name: str, folder: str, format: str = "parquet"
             filesystem.make_folder(spark, folder)
             spark.catalog.createTable(pending, path=folder, source=format, schema=df.schema)
         _write_apart_from_earlier_attempts(df, folder, format)
+    if check is not None:
+        spark.catalog.refreshTable(pending)
+        check(scan_table(spark, pending))
 
     spark.sql(f"ALTER TABLE {_identifier(pending)} RENAME TO {_identifier(name)}")
     _confirm_type(spark, name, EXTERNAL)
