@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from statframe.functions.names import col
 from statframe.functions.numeric import finite, total
-from statframe.operators.factors import indicator, level_number, term_name
+from statframe.operators.factors import indicator, level_number, level_text, term_name
 
 
 @dataclass(frozen=True)
 class Term:
-    """A numeric ``column``, one ``level`` of a text column, or, with neither, the constant 1."""
+    """A numeric ``column``, one ``level`` of a category, or, with neither, the constant 1."""
 
     column: str | None = None
     level: str | None = None
@@ -71,3 +71,17 @@ class Formula:
     def prediction(self) -> Column:
         """The predicted value, null if any term is missing."""
         return finite(self.weighted_sum())
+
+    def status(self) -> Column:
+        """``missing`` if a predictor is, else ``unseen`` if a level is not listed, else ``ok``."""
+        levels = self.levels
+        numbers = [finite(self.value_of(term)) for term in self.coefficients if term.level is None]
+        return (
+            F.when(_any_null([*numbers, *map(level_text, levels)]), "missing")
+            .when(_any_null(map(level_number, levels, levels.values())), "unseen")
+            .otherwise("ok")
+        )
+
+
+def _any_null(values: Iterable[Column]) -> Column:
+    return total([value.isNull().cast("int") for value in values]) > 0

@@ -14,6 +14,7 @@ from statframe.functions.numeric import finite, total
 from statframe.models.design import design_moments
 from statframe.models.formula import INTERCEPT, Formula, Term
 from statframe.models.moments import Moments
+from statframe.operators.factors import level_text
 
 # A share of variance below this is taken to be floating-point residue.
 NEGLIGIBLE_SHARE = 1e-12
@@ -142,13 +143,18 @@ class LinearModel:
         return finite(self.solution.distance(self.centred_terms())) + 1 / self.solution.n
 
 
-def fit_ols(df: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel:
+def fit_ols(
+    df: DataFrame, target: str, predictors: Sequence[str], categories: Sequence[str] = ()
+) -> LinearModel:
     """Fit on the rows missing no value. Text predictors get one indicator per level but the first.
 
+    So do the numeric predictors named in ``categories``, with a level for each distinct value.
+
     Raises :class:`FitError` for collinear predictors or too few rows. The model holds the
     covariance of every two terms; ``fit_factor_model`` does without, for a factor with very many.
     """
-    terms, baselines, moments = design_moments(df, predictors, target)
+    rows = df.withColumns({name: level_text(name) for name in categories})
+    terms, baselines, moments = design_moments(rows, predictors, target)
     return LinearModel(target, terms, moments.mean, solve(moments), baselines)
 
 

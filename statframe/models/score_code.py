@@ -4,6 +4,7 @@
     + 32.8
     + -2.4e-03 * disp
     + 7.4 * (sex = "M")
+    + -1.9 * (cyl = "6.0")
 
 Lines may be empty or padded with spaces, a level is a JSON string, and repeated terms add up.
 Code is never evaluated as SQL: it is checked against the columns of the table to be scored, and
@@ -64,7 +65,7 @@ def load_score(spark: SparkSession, path: str, inputs: StructType) -> Formula:
     """Read a code file that may use the columns in ``inputs``, or raise ``InvalidCodeError``."""
     lines = number_lines(spark.read.text(path, wholetext=True), "value")
     coefficients: dict[Term, float] = {}
-    for line in sorted(check_lines(lines, "line_text", inputs).collect()):
+    for line in sorted(check_lines(lines, "line_text", inputs, numeric_levels=True).collect()):
         if line.is_offending:
             raise InvalidCodeError(f"{path}, line {line.line_no}: {line.line_text!r}")
         if line.is_term:
@@ -82,18 +83,27 @@ def score_table(
     keep: Iterable[str] | None = None,
     into: str | None = None,
     format: str = "parquet",
+    status: str | None = None,
 ) -> DataFrame:
     """Add the prediction of a code file as ``name``, after the columns to ``keep`` (default all).
 
     With ``into``, the result is stored as that managed table and returned as read from it.
+    ``status`` names a column that tells why a row has no prediction: see ``Formula.status``.
     """
-    prediction = load_score(df.sparkSession, path, df.schema).prediction()
-    scored = df.select(*cols(df.columns if keep is None else keep), prediction.alias(name))
+    formula = load_score(df.sparkSession, path, df.schema)
+    kept = cols(df.columns if keep is None else keep)
+    reason = [] if status is None else [formula.status().alias(status)]
+    scored = df.select(*kept, *reason, formula.prediction().alias(name))
     return scored if into is None else save_managed(scored, into, format)
 
 
-def check_lines(lines: DataFrame, code: str, inputs: StructType) -> DataFrame:
-    """Add ``is_term``, ``is_offending``, and a term's ``coefficient``, ``column`` and ``level``."""
+def check_lines(
+    lines: DataFrame, code: str, inputs: StructType, numeric_levels: bool = False
+) -> DataFrame:
+    """Add ``is_term``, ``is_offending``, and a term's ``coefficient``, ``column`` and ``level``.
+
+    Text columns may have levels. With ``numeric_levels``, so may numeric ones.
+    """
     numbers = [field.name for field in inputs if isinstance(field.dataType, NumericType)]
     texts = [field.name for field in inputs if isinstance(field.dataType, StringType)]
     line = F.trim(F.coalesce(col(code), F.lit("")))
@@ -102,7 +112,8 @@ def check_lines(lines: DataFrame, code: str, inputs: StructType) -> DataFrame:
     )
     level = F.try_parse_json(json_level).cast("string")
     is_known = (
-        F.when(factor.isNotNull(), factor.isin(texts) & level.isNotNull())
+        F.when(factor.isin(numbers) & numeric_levels, level.try_cast("double").isNotNull())
+        .when(factor.isNotNull(), factor.isin(texts) & level.isNotNull())
         .when(measure.isNotNull(), measure.isin(numbers))
         .otherwise(True)
     )

@@ -26,10 +26,17 @@ def term_name(column: str, level: Column | str) -> Column | str:
     return prefix + level if isinstance(level, str) else F.concat(F.lit(prefix), level)
 
 
+def level_text(column: str) -> Column:
+    """The row's value as a level. Numbers keep every digit, -0 is 0, and missing ones are null."""
+    text = col(column).cast("string")
+    number = F.when(text == "-0.0", "0.0").when(~text.isin("NaN", "Infinity", "-Infinity"), text)
+    return F.when(F.typeof(col(column)).isin("double", "float"), number).otherwise(text)
+
+
 def level_number(column: str, levels: Sequence[str]) -> Column:
     """The place of the row's value among ``levels``, from 0, and null for any other value."""
     listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
-    return F.nullif(F.array_position(listed, col(column).cast("string")), F.lit(0)).cast("int") - 1
+    return F.nullif(F.array_position(listed, level_text(column)), F.lit(0)).cast("int") - 1
 
 
 def indicator(column: str, level: str, levels: Sequence[str]) -> Column:

@@ -1,6 +1,14 @@
 """What the jobs in :mod:`statframe.plans.car_study` return, in DuckDB's SQL."""
 
-from statframe.plans.fuel_model_sql import SCORED_HOLDOUT, SPLIT, squared_correlation
+from statframe.plans.fuel_model_sql import (
+    DISTINCT_TESTS,
+    PREDICTED,
+    SCORED_HOLDOUT,
+    SPLIT,
+    cleaned,
+    fit,
+    squared_correlation,
+)
 
 _R2 = squared_correlation("act", "prd")
 
@@ -30,3 +38,15 @@ HOLDOUT_METRICS_BY_MAKE = f"""
     FROM scored WHERE rsd IS NOT NULL GROUP BY make"""
 
 JDBC_SCORE_TABLE = f"WITH {SCORED_HOLDOUT} SELECT car_id, mpg, prd AS p_mpg FROM scored"
+
+CAR_MODEL_REFRESH = f"""
+    WITH tests AS (
+        SELECT *, date_trunc('month', received_at)::DATE AS month_start
+        FROM {cleaned(DISTINCT_TESTS)}),
+    known AS (
+        SELECT * FROM (SELECT DISTINCT month_start FROM tests) JOIN (
+            SELECT '-infinity'::DATE AS since, mpg, wt, hp, am FROM cars
+            UNION ALL SELECT month_start, mpg, wt, hp, am FROM tests) ON since < month_start),
+    {fit("known", "month_start")}
+    SELECT test_id, month_start, n AS n_fitted, mpg, {PREDICTED} AS p_mpg
+    FROM tests JOIN fit ON grp = month_start"""

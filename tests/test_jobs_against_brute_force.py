@@ -45,6 +45,25 @@ def test_car_full_model(result, cars):
     assert_rows(result, expected, rel=1e-7, absolute=0)
 
 
+def test_car_category_scoring(result, cars):
+    in_train, categories = is_train(cars.car_id), ["make", "cyl"]
+    train, test = cars[in_train].dropna(subset=["mpg", *PREDICTORS, *categories]), cars[~in_train]
+    levels = {name: sorted(set(train[name])) for name in categories}
+
+    def design(rows: pd.DataFrame) -> pd.DataFrame:
+        # The last level is the baseline here, and the first in the library.
+        terms = [rows[name] == level for name in categories for level in levels[name][:-1]]
+        return pd.concat([rows[list(PREDICTORS)].assign(intercept=1), *terms], axis=1)
+
+    predicted = design(test).to_numpy(float) @ Fit(design(train), train.mpg).estimates
+    is_missing = test[[*PREDICTORS, *categories]].isna().any(axis=1)
+    is_unseen = ~test[categories].isin(levels).all(axis=1)
+    status = np.select([is_missing, is_unseen], ["missing", "unseen"], "ok")
+    scores = np.where(status == "ok", predicted, np.nan)
+    expected = test[["car_id", "mpg"]].assign(status=status, p_mpg=scores)
+    assert_rows(result, pa.Table.from_pandas(expected, preserve_index=False), rel=1e-7)
+
+
 def test_car_make_effects(result, cars):
     expected = regress(cars, "mpg", PREDICTORS, "make").terms()
     assert_rows(result, expected, rel=1e-7, absolute=0)
