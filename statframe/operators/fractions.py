@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.names import col, cols
-from statframe.functions.numeric import exact_quotient, gcd
+from statframe.functions.numeric import exact_quotient, finite, gcd
 from statframe.functions.text import FRACTION_SLASH, characters, map_all_characters
 from statframe.operators.glyphs import (
     DIGITS,
@@ -101,6 +101,40 @@ def fraction_label(pairs: DataFrame, glyphs: DataFrame) -> DataFrame:
     return lookup_first(keyed, whole, ["_key"], ["_place"], "f", constructed).drop("_key", "_place")
 
 
+def nearest_fraction(df: DataFrame, value: str, max_d: int = 12) -> DataFrame:
+    """Add the mixed number ``whole + n/d`` nearest to ``value``, with ``d`` up to ``max_d``.
+
+    The fraction is reduced and below 1, and a tie goes to the smaller. All three are null unless
+    the value lies from 0 to below 2^53, beyond which doubles skip whole numbers.
+    """
+    if max_d < 1:
+        raise ValueError(f"max_d must be at least 1, not {max_d}")
+    number, rest, best = finite(value), F.col("_rest"), F.col("_best")
+    floor = F.floor(F.when((number >= 0) & (number < 2.0**53), number))
+
+    def candidate(d: int, step: int) -> Column:
+        n = F.floor(rest * d) + step
+        # Equal fractions tie in the first two fields, so the least d brings the lowest terms.
+        order = [F.abs(rest - n / d).alias("gap"), (n / d).alias("r")]
+        return F.struct(*order, F.lit(d).cast("long").alias("d"), n.alias("n"))
+
+    nearest = F.least(*(candidate(d, step) for d in range(1, max_d + 1) for step in (0, 1)))
+    carry = exact_quotient(best["n"], best["d"])
+    return (
+        df.withColumns({"_floor": floor, "_rest": number - floor})
+        .withColumn("_best", F.when(rest.isNotNull(), nearest))
+        .withColumns({"whole": F.col("_floor") + carry, "n": best["n"] % best["d"], "d": best["d"]})
+        .drop("_floor", "_rest", "_best")
+    )
+
+
+def mixed_number_label(numbers: DataFrame, glyphs: DataFrame) -> DataFrame:
+    """Add ``label``: ``whole``, followed by the fraction's label unless ``n`` is 0."""
+    fraction = F.when(F.col("n") == 0, "").otherwise(F.col("f"))
+    label = F.concat(F.col("whole").cast("string"), fraction)
+    return fraction_label(numbers, glyphs).withColumn("label", label).drop("f")
+
+
 def reduced_fractions(
     spark: SparkSession, max_d: int = 12, glyphs: DataFrame | None = None
 ) -> DataFrame:

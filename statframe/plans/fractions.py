@@ -17,7 +17,7 @@ from statframe.plans.report import log, report
 from statframe.plans.scripts import store_glyph_entries
 from statframe.sources.catalog import Namespace, save_managed
 from statframe.sources.revisions import Revisions
-from statframe.sources.tables import load_table
+from statframe.sources.tables import load_distinct, load_table
 from statframe.sources.workspace import cached, new_folder
 
 MAX_D = 12
@@ -130,6 +130,13 @@ def pair_bubble_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def height_nearest_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round every height to the nearest fraction up to twelfths, and label the mixed number."""
+    heights = load_distinct(spark, data_dir, "pupils", "height")
+    rounded = fractions.nearest_fraction(heights, "height", MAX_D).drop("height")
+    return fractions.mixed_number_label(rounded, load_table(spark, data_dir, "glyphs"))
+
+
 def _rejected_files(lookups: DataFrame) -> DataFrame:
     n_lacking = F.array_size("lacking")
     lacking = F.array_join("lacking", ",").alias("lacking")

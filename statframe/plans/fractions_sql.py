@@ -105,3 +105,19 @@ _BUBBLES = """(
 PAIR_BUBBLE_TABLE = f"""
     SELECT n, d, n / d AS r, f, n_pairs, {_radius("n_pairs")} AS radius
     FROM {_labelled(_BUBBLES)}"""
+
+_MIXED_HEIGHTS = """(
+    SELECT pupil_id, base + top // bottom AS whole, top % bottom AS n, bottom AS d
+    FROM (
+        SELECT *, unnest(generate_series(0, bottom)) AS top FROM (
+            SELECT pupil_id, floor(height)::BIGINT AS base, height - floor(height) AS rest,
+                unnest(generate_series(1, 12)) AS bottom
+            FROM pupils WHERE isfinite(height) AND height >= 0 AND height < 2 ** 53))
+    WHERE gcd(top, bottom) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY pupil_id ORDER BY abs(rest - top / bottom), top / bottom) = 1)"""
+
+HEIGHT_NEAREST_FRACTION = f"""
+    SELECT pupil_id, whole, n, d, whole || if(n = 0, '', f) AS label
+    FROM (SELECT DISTINCT pupil_id FROM pupils)
+    LEFT JOIN {_labelled(_MIXED_HEIGHTS)} USING (pupil_id)"""

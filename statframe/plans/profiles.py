@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from statframe.models.selection import corr_matrix
 from statframe.operators import profile
-from statframe.operators.charts import heatmap, histogram
-from statframe.operators.missing import missing_patterns
+from statframe.operators.charts import bubble_table, heatmap, histogram
+from statframe.operators.missing import complete_rows, missing_patterns
 from statframe.operators.relational import row_count
 from statframe.plans.fuel_model import PREDICTORS, TARGET, split_cars
 from statframe.sources.tables import CAR_MEASURES, PUPIL_MEASURES, load_distinct, load_table
@@ -67,6 +67,15 @@ def car_snapshot_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap(cars, "mpg", "cyl").withColumn("snapshot_rows", row_count(cars).scalar())
 
 
+def car_bubble_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bubble per horsepower and cylinders, sized by mean mpg and named by its first model."""
+    cars = complete_rows(load_table(spark, data_dir, "cars"), ["hp", "cyl", TARGET])
+    # Rounding can push a mean of equal values off that value, and the radii would magnify it.
+    mean = F.greatest(F.min(TARGET), F.least(F.avg(TARGET), F.max(TARGET)))
+    bubbles = bubble_table(cars, "hp", "cyl", size=mean, label="model_name")
+    return bubbles.withColumnsRenamed({"n_rows": "n", "size": "mean_mpg"})
+
+
 def car_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation, and its square, of every pair of measures over the complete cars."""
     return corr_matrix(load_table(spark, data_dir, "cars"), CAR_MEASURES)

@@ -158,3 +158,10 @@ COPY_RECONCILE = " UNION ALL ".join(
         FROM {DISTINCT_TESTS} t LEFT JOIN cars c ON c.car_id = t.car_id)"""
     for name in ("make", "model_name", *CAR_MEASURES)
 )
+
+CAR_BUBBLE_POINTS = """
+    SELECT *, sqrt(9 + 135 * coalesce((mean_mpg - min(mean_mpg) OVER ())
+        / nullif(max(mean_mpg) OVER () - min(mean_mpg) OVER (), 0), 1)) AS radius
+    FROM (
+        SELECT hp, cyl, count(*) AS n, avg(mpg) AS mean_mpg, min(model_name) AS label
+        FROM cars WHERE isfinite(hp) AND isfinite(cyl) AND isfinite(mpg) GROUP BY hp, cyl)"""
