@@ -16,7 +16,12 @@ from statframe.models.score_code import export_score, score_table
 from statframe.models.selection import corr_matrix
 from statframe.operators.charts import bubble_table, heatmap, histogram
 from statframe.operators.factors import encode_factors
-from statframe.operators.fractions import fraction_label, read_fractions, reduced_fractions
+from statframe.operators.fractions import (
+    fraction_label,
+    nearest_fraction,
+    read_fractions,
+    reduced_fractions,
+)
 from statframe.operators.glyphs import transliterate
 from statframe.operators.groups import apply_by_group, apply_in_pandas
 from statframe.operators.joins import lookup_first
@@ -48,10 +53,11 @@ from statframe.sources.catalog import (
     save_managed,
     scan_table,
 )
-from statframe.sources.csv import read_csv, write_csv
+from statframe.sources.csv import read_csv, read_records, write_csv
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.local import from_local
 from statframe.sources.text import read_lines
+from statframe.sources.transfer import transfer_database
 from statframe.sources.workspace import snapshot, tidied_up
 
 __version__ = "0.1.0"
@@ -98,12 +104,14 @@ __all__ = [
     "keep",
     "list_tables",
     "lookup_first",
+    "nearest_fraction",
     "number_lines",
     "predict",
     "read_csv",
     "read_fractions",
     "read_jdbc",
     "read_lines",
+    "read_records",
     "reduced_fractions",
     "reset_namespace",
     "residual_summary",
@@ -119,6 +127,7 @@ __all__ = [
     "split_fields",
     "tag_sections",
     "tidied_up",
+    "transfer_database",
     "transliterate",
     "trend_band",
     "where_equal",

@@ -14,7 +14,7 @@ from statframe.models.inference import coef_table, fit_stats
 from statframe.models.linear import fit_ols
 from statframe.models.score_code import export_score, score_table
 from statframe.operators.profile import contents, describe
-from statframe.plans.car_study import run_car_study
+from statframe.plans.car_study import refresh_monthly, run_car_study
 from statframe.plans.fractions import MAX_D, run_fraction_study
 from statframe.plans.publishing import CurrentCars
 from statframe.plans.registry import jobs
@@ -25,6 +25,7 @@ from statframe.session import build_session
 from statframe.sources import catalog
 from statframe.sources.jdbc import Database, read_jdbc, write_jdbc
 from statframe.sources.tables import SCHEMAS
+from statframe.sources.transfer import column_census, transfer_database
 from statframe.sources.workspace import tidied_up
 from statframe.streaming.landing import Landing
 
@@ -81,7 +82,7 @@ def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the predictions of a scoring code file to a Parquet table."""
     rows = spark.read.parquet(args.source)
-    return score_table(rows, args.code, args.name, args.keep, args.into, args.format)
+    return score_table(rows, args.code, args.name, args.keep, args.into, args.format, args.status)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,6 +101,19 @@ def _car_study(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_car_study(spark.read.parquet(args.source), args.database, args.folder, args.format)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit the fuel model month by month, and score each month's tests."""
+    cars, feed = spark.read.parquet(args.cars), spark.read.parquet(args.feed)
+    return refresh_monthly(cars, feed, args.database, args.folder, args.format)
+
+
+def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy or finish copying a database's tables to another, and list the copies' columns."""
+    copied = transfer_database(spark, args.source, args.target, args.folder, args.format)
+    log.info("Tables copied by this run: %s", copied)
+    return column_census(spark, args.target)
+
+
 def _fraction_study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label fractions with each source file's own glyphs."""
     return run_fraction_study(spark.read.parquet(args.source), args.folder, args.max_d).labels
@@ -175,6 +189,7 @@ def _parser() -> ArgumentParser:
     argument("code", help="file of scoring code")
     argument("name", help="name of the predicted column")
     argument("--keep", nargs="+", metavar="COLUMN", help="columns to keep, by default all")
+    argument("--status", metavar="COLUMN", help="add a column that says ok, missing or unseen")
     argument("--into", metavar="TABLE", help="also store the scores as this managed table")
     argument("--format", default="parquet", help=_FORMAT_HELP)
 
@@ -193,6 +208,19 @@ def _parser() -> ArgumentParser:
     argument("folder", help="folder for the splits and the scoring code")
     argument("--format", default="parquet", help=_FORMAT_HELP)
 
+    argument = add("refresh", _refresh)
+    argument("cars", help="Parquet table of cars")
+    argument("feed", help="Parquet table of tests")
+    argument("database", help="database for the estimates and the scores")
+    argument("folder", help="folder for the scoring code")
+    argument("--format", default="parquet", help=_FORMAT_HELP)
+
+    argument = add("transfer", _transfer)
+    argument("source", help="database to copy")
+    argument("target", help="database for the copies")
+    argument("folder", help="folder for the copies of external tables")
+    argument("--format", default="parquet", help=_FORMAT_HELP)
+
     argument = add("fraction-study", _fraction_study)
     argument("source", help="Parquet table of source files")
     argument("folder", help="folder for entries, labels and rejected files")
