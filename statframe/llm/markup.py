@@ -224,7 +224,14 @@ class Page:
         elif attributes.endswith("/"):
             return
         parent, depth = self._open[-1], len(self._open)
-        kind = _kind_of(tag, attributes, bool(self._depths["article"] or self._depths["main"]))
+        block = tag if tag in _BLOCKS else self._open[parent.block_depth].tag
+        kind = _kind_of(
+            tag,
+            attributes,
+            in_article=bool(self._depths["article"] or self._depths["main"]),
+            in_heading=block in _HEADINGS,
+            in_code=tag not in _BLOCKS and bool(self._depths["pre"] or self._depths["code"]),
+        )
         path = parent.path
         if tag in _CONTAINERS:
             step = kind.step
@@ -318,13 +325,22 @@ def _decode(source: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "�", source))
 
 
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_PART.findall(names)}
+
+
 @lru_cache(maxsize=1024)
-def _kind_of(tag: str, source: str, in_article: bool) -> _Kind:
+def _kind_of(tag: str, source: str, in_article: bool, in_heading: bool, in_code: bool) -> _Kind:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    given = f"{attributes.get('id', '')} {attributes.get('class', '')}".split()
+    anchor = attributes.get("id", "")
+    if in_heading and _words_of(anchor) - _FURNITURE_WORDS - _FOREIGN_WORDS:
+        # An id like "binary-search" only spells the heading.
+        anchor = ""
+    # In code, a class like "comment" only chooses a colour.
+    given = [] if in_code else f"{anchor} {attributes.get('class', '')}".split()
     names = [name for name in given if not _STATE_NAME.match(name)]
     hints = " ".join([*names, attributes.get("role", ""), attributes.get("itemprop", "")])
-    words = {word.lower() for word in _NAME_PART.findall(hints)}
+    words = _words_of(hints)
     hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
