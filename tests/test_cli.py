@@ -17,6 +17,7 @@ from statframe.plans.streams_sql import STREAM_SCORE_FEED
 from statframe.plans.uploads_sql import CSV_INGEST
 from statframe.sources import catalog
 from statframe.sources.catalog import Namespace
+from statframe.sources.revisions import Revisions
 from statframe.sources.tables import load_table
 from statframe.sources.workspace import unique_name
 from statframe.streaming.landing import slices_by_time
@@ -94,7 +95,8 @@ def test_rerun_of_the_fraction_study_replaces_its_output(spark, awkward_dir, tmp
         study = FractionStudy.read(spark, str(tmp_path))
         assert study.labels.groupBy().max("d").first()[0] == max_d
     assert study.rejected.where("lacking = 'B2,B3,P1,P2'").count() > 0
-    headers = {file.read_bytes().split(b"\n")[0] for file in tmp_path.glob("*/entries/*.csv")}
+    latest = Path(Revisions(spark, str(tmp_path)).latest().path)
+    headers = {file.read_bytes().split(b"\n")[0] for file in latest.glob("entries/*.csv")}
     assert headers == {b"file_id;line_no;ASCII;UTF8;TYPE"}
 
 
