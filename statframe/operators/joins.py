@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ _ROW_OVERHEAD_BYTES = 48
 _HOT_KEYS = 1000
 # A task's share is raised until at most this many keys exceed it, which bounds their broadcast.
 _SALTED_KEYS = 1 << 16
+# A row of a Bloom filter with this many longs and keys lets about one other key in 1000 pass.
+_FILTER_WORDS = 8
+_FILTER_KEYS = 32
 
 
 def table_bytes(df: DataFrame) -> Column:
@@ -99,6 +104,39 @@ def join_large_lookup(
     return in_place.unionByName(join_on_keys(others, lookup, on, how))
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``keys``, and all others, whose key certainly does not.
+
+    ``rows`` are not shuffled. They are sent the keys, null included, or a Bloom filter of them if
+    they are too many. The filter stays within the broadcast limit, where further keys only put
+    more rows into the first part.
+    """
+    keys = keep(keys, *on)
+    if fits_broadcast(keys):
+        sent = F.broadcast(keys)
+        return join_on_keys(rows, sent, on, "semi"), join_on_keys(rows, sent, on, "anti")
+
+    row_bytes = _ROW_OVERHEAD_BYTES + 8 * (1 + _FILTER_WORDS)
+    most_blocks = limits.BROADCAST_BYTES.of(rows.sparkSession) // row_bytes
+    blocks = max(min(keys.count() // _FILTER_KEYS, most_blocks), 1)
+
+    key_hash = _key_hash(rows, on)
+    block, places = F.pmod(key_hash, blocks), F.xxhash64(key_hash)
+    bits = {}
+    for word in range(_FILTER_WORDS):
+        place = F.shiftright(places, 6 * word).bitwiseAND(63).cast("int")
+        bits[f"_word_{word}"] = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    words = [F.bit_or(bit).alias(name) for name, bit in bits.items()]
+    bloom = keys.groupBy(block.alias("_block")).agg(*words)
+    joined = rows.join(F.broadcast(bloom), block == F.col("_block"), "left")
+    all_set = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
+    passes = F.coalesce(all_set, F.lit(False))
+    return keep(joined.where(passes), *rows.columns), keep(joined.where(~passes), *rows.columns)
+
+
 def lookup_first(
     rows: DataFrame,
     entries: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statframe.functions.names import col, cols
-from statframe.operators.joins import fits_broadcast, join_lookup, join_on_keys, table_bytes
+from statframe.operators.joins import fits_broadcast, join_lookup, split_by_keys, table_bytes
 from statframe.operators.relational import keep, last_per_key
 from statframe.sources import filesystem
 from statframe.sources.local import as_struct, from_local
@@ -33,6 +33,8 @@ _NUMBERS_PER_SHELF = 128
 _REVISION = "_revision"
 _BUCKET = "_bucket"
 _BUCKETS = 4096
+# Changes are worth a rewrite of the table once they number this share of its rows.
+_COMPACT_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -185,9 +187,15 @@ class KeyedTable:
             self._commit(by_bucket.hint("rebalance", _BUCKET), WHOLE, current[-1].number)
 
     def keep_reads_local(self) -> None:
-        """Compact if more keys have changed than can be broadcast, so that no read shuffles all."""
-        changes = self._stored(self.revisions.current(), PARTIAL)
-        if not fits_broadcast(keep(changes, *self.key)):
+        """Compact if the changes are so many that a read would shuffle much of a large table.
+
+        The bar rises with the table, so all these rewrites together cost in proportion to the
+        rows upserted, however those are divided into batches.
+        """
+        current = self.revisions.current()
+        base, changes = self._stored(current, WHOLE), self._stored(current, PARTIAL)
+        is_large = not fits_broadcast(keep(changes, *self.key))
+        if is_large and changes.count() >= _COMPACT_SHARE * base.count():
             self.compact()
 
     def _bucket(self) -> Column:
@@ -214,13 +222,12 @@ class KeyedTable:
         base, changes = self._stored(revisions, WHOLE), self._stored(revisions, PARTIAL)
         if PARTIAL not in kinds:
             return base
+        if WHOLE not in kinds:
+            return self._combined(changes)
 
-        changed_keys = keep(changes, *self.key)
-        if WHOLE not in kinds or not fits_broadcast(changed_keys):
-            return self._combined(base.unionByName(changes))
-        # With few changes, the bulk of the table passes through without a shuffle.
-        touched = join_on_keys(base, F.broadcast(changed_keys), self.key, "semi")
-        untouched = join_on_keys(base, F.broadcast(changed_keys), self.key, "anti")
+        # The bulk of the table passes through without a shuffle. A row that is wrongly taken
+        # for touched is alone with its key, so combining leaves it as it is.
+        touched, untouched = split_by_keys(base, changes, self.key)
         return untouched.unionByName(self._combined(touched.unionByName(changes)))
 
     def _combined(self, rows: DataFrame) -> DataFrame:

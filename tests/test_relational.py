@@ -14,7 +14,7 @@ from statframe.operators.groups import (
     apply_by_group,
     apply_in_pandas,
 )
-from statframe.operators.joins import fits_broadcast, join_lookup, lookup_first
+from statframe.operators.joins import fits_broadcast, join_lookup, lookup_first, split_by_keys
 from statframe.operators.relational import (
     complement,
     expand_range,
@@ -40,6 +40,18 @@ def test_names_are_taken_literally(spark):
     assert_rows(row_count(where_equal(df, **{"a.b": None})), [(0,)])
 
 
+def test_a_split_by_keys_loses_no_row_and_misses_no_key(spark, any_limits):
+    wanted = [(None, None), ("a", None), ("", 0.0), *(("b", float(n)) for n in range(40))]
+    others = [("c", float(n)) for n in range(400)]
+    numbered = [(number, *key) for number, key in enumerate([*wanted, *wanted, *others])]
+    rows = from_local(spark, numbered, "id long, `the.key` string, x double")
+    keys = from_local(spark, [*wanted, ("absent", 1.0)], "`the.key` string, x double")
+    maybe, never = map(ids, split_by_keys(rows, keys, ["the.key", "x"]))
+    assert sorted(maybe + never) == list(range(len(numbered)))
+    assert min(never) >= 2 * len(wanted)
+    assert len(never) > 0.95 * len(others)
+
+
 def test_a_picked_row_comes_whole(spark):
     rows = [("a", 2, "late"), ("a", 1, None), (None, None, "undated"), (None, 5, "dated")]
     df = from_local(spark, rows, "`the.key` string, at int, note string")

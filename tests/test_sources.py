@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from statframe import limits
 from statframe.plans.car_study import run_car_study
 from statframe.sources import catalog, filesystem, jdbc, workspace
 from statframe.sources.catalog import Namespace
@@ -26,6 +27,7 @@ from statframe.sources.tables import load_table
 from statframe.sources.text import file_key, read_lines, write_text_files
 from tests.awkward_tables import BOM, TEXTS
 from tests.comparing import assert_rows
+from tests.running import rows_made_by
 
 
 def failing(df):
@@ -321,6 +323,27 @@ def test_many_changed_keys_are_merged_on_writing_and_not_on_reading(spark, tmp_p
     assert_rows(table.read(), spark.range(60))
 
 
+def test_a_large_table_is_not_rewritten_for_every_batch(spark, tmp_path, tiny_limits):
+    table = KeyedTable(spark, str(tmp_path), "id long, note string", ["id"])
+    table.replace(spark.range(100).withColumn("note", F.lit("old")))
+    for start, revisions in [(0, 2), (20, 3), (40, 1), (60, 2)]:
+        table.upsert(spark.range(start, start + 20).withColumn("note", F.lit("new")))
+        table.keep_reads_local()
+        assert len(table.revisions.current()) == revisions
+    assert_rows(table.read(), [(key, "new" if key < 80 else "old") for key in range(100)])
+
+
+def test_unchanged_rows_are_not_merged_when_the_changed_keys_are_too_many_to_send(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, 4000)
+    table = KeyedTable(session, str(tmp_path), "id long, note string", ["id"])
+    table.replace(session.range(10_000).withColumn("note", F.lit("old")))
+    table.upsert(session.range(0, 10_000, 20).withColumn("note", F.lit("new")))
+    assert_rows(table.read(), [(key, "old" if key % 20 else "new") for key in range(10_000)])
+    # A changed key counts three times: its two rows before the shuffle, and the winner after it.
+    assert 1500 <= rows_made_by(table.read(), "SortAggregate") < 1700
+
+
 def test_a_stop_during_an_upsert_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(3))
