@@ -94,7 +94,8 @@ def _with_rows_before(points: DataFrame, n_chunks: int, most_chunks: int) -> Dat
     places = fold_preceding(sizes, ordering, F.col("_rows"), TOTAL, "_before")
     placed = points.join(places.fillna(0, "_before"), chunk)
     # Dealing comes last, since a join that Spark turns into a broadcast would undo it.
-    return placed.repartition(task_count(spark, n_chunks, _CHUNKS_PER_TASK), *chunk)
+    # Its keys are reversed, or Spark may drop it as a repeat of the join's own shuffle.
+    return placed.repartition(task_count(spark, n_chunks, _CHUNKS_PER_TASK), *reversed(chunk))
 
 
 def _resampled_lines(points: DataFrame, resamples: int, seed: int) -> DataFrame:

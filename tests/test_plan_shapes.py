@@ -90,6 +90,15 @@ def test_resampling_runs_on_the_tasks_that_were_sized_for_it(spark, awkward_dir)
     assert "REPARTITION_BY_NUM" in re.search("(Exchange|Join|AQEShuffleRead).*", below)[0]
 
 
+def test_resampling_keeps_its_tasks_after_a_shuffled_join(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    band = jobs()["trend_band_bootstrap"](session, awkward_dir)
+    band.collect()
+    _, below = final_plan(band).split("FlatMapGroupsInArrow", 1)
+    assert "REPARTITION_BY_NUM" in re.search("(Exchange|Join|AQEShuffleRead).*", below)[0]
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(jobs()["largest_residuals"](spark, awkward_dir))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
